@@ -1,4 +1 @@
-"""Models that fill gaps in the catalogue and flag its likely errors.
-
-Words are hashed, so a model has a fixed size whatever the vocabulary, and predicting needs no shuffle.
-"""
+"""Models that fill gaps in the catalogue and flag its likely errors. Each is trained in one scan of its input."""
