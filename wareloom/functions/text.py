@@ -10,17 +10,21 @@ BLANK = r"[\x00-\x20]"
 NON_BLANK = r"[^\x00-\x20]"
 NULL_TOKEN = "null"
 
+_LEAST_NON_BLANK = "!"
 _PADDED_INTEGER = rf"\A{BLANK}*+[+-]?[0-9]++{BLANK}*+\z"
 
 
 def trim(text: Column) -> Column:
     """Remove blanks from both ends. Spark's own ``trim`` removes spaces only."""
-    return F.regexp_extract(text, rf"(?s){NON_BLANK}(?:.*{NON_BLANK})?", 0)
+    # Spaces are nearly always all there is to remove, and checking that is much cheaper than the pattern.
+    spaceless = F.trim(text)
+    done = (spaceless >= _LEAST_NON_BLANK) & (F.substring(spaceless, -1, 1) >= _LEAST_NON_BLANK)
+    return F.when(done, spaceless).otherwise(F.regexp_extract(text, rf"(?s){NON_BLANK}(?:.*{NON_BLANK})?", 0))
 
 
 def is_blank(text: Column) -> Column:
     """Tell whether the text is empty once trimmed."""
-    return ~text.rlike(NON_BLANK)
+    return (text < _LEAST_NON_BLANK) & ~text.rlike(NON_BLANK)
 
 
 def words(text: Column) -> Column:

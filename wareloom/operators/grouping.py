@@ -47,19 +47,20 @@ def join_cogrouped(groups: DataFrame, keys: Names, left: str, right: str, how: s
     keep_left, keep_right = kept_sides(how)
     if "page_no" in groups.columns:
         raise ValueError("Pages of a co-group cannot be joined one by one; use join_pairs")
+    keys = as_list(keys)
 
     def sides(lefts: Column, rights: Column) -> Column:
         return F.struct(lefts.alias("lefts"), rights.alias("rights"))
 
-    has_null_key = F.array_max(F.array(*(F.col(key).isNull() for key in as_list(keys))))
+    has_null_key = F.array_max(F.array(*(F.col(key).isNull() for key in keys)))
     apart = F.array(sides(F.col(left), F.slice(right, 1, 0)), sides(F.slice(left, 1, 0), F.col(right)))
     together = F.array(sides(F.col(left), F.col(right)))
     explode_lefts = F.explode_outer if keep_right else F.explode
     explode_rights = F.explode_outer if keep_left else F.explode
     return (
-        groups.select(F.inline(F.when(has_null_key, apart).otherwise(together)))
-        .select(explode_lefts("lefts").alias("lhs"), "rights")
-        .select("lhs", explode_rights("rights").alias("rhs"))
+        groups.select(*keys, F.inline(F.when(has_null_key, apart).otherwise(together)))
+        .select(*keys, explode_lefts("lefts").alias("lhs"), "rights")
+        .select(*keys, "lhs", explode_rights("rights").alias("rhs"))
     )
 
 

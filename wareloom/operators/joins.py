@@ -25,14 +25,16 @@ def kept_sides(how: str) -> tuple[bool, bool]:
     return JOIN_KINDS[how]
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a table and mark it for broadcast if it fits. Otherwise a join with it is left to Spark.
-
-    The size is measured on the rows themselves, as a compressed file says little about it.
-    """
+def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Tell whether a table is small, by measuring its rows. The size of a compressed file says little."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     (size,) = table.agg(total(row_bytes)).first()
-    return F.broadcast(table) if size <= max_bytes else table
+    return size <= max_bytes
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a table and mark it for broadcast if it fits. Otherwise a join with it is left to Spark."""
+    return F.broadcast(table) if fits_broadcast(table, max_bytes) else table
 
 
 def join_pairs(
@@ -60,12 +62,17 @@ def join_pairs(
     lhs = left.select(*left_keys, F.struct("*")).toDF(*keys, "lhs")
     rhs = right.select(*right_keys, F.struct("*")).toDF(*keys, "rhs")
 
-    partners = broadcast_if_small(lhs) if small_left else lhs
-    pairs = rhs.join(partners, keys, "left" if keep_right else "inner").select("lhs", "rhs")
-    if keep_left:
-        unmatched = lhs.join(rhs.select(*keys).distinct(), keys, "left_anti").select("lhs")
-        pairs = pairs.unionByName(unmatched, allowMissingColumns=True)
-    return pairs
+    is_small = small_left and fits_broadcast(lhs)
+    pairs = rhs.join(F.broadcast(lhs) if is_small else lhs, keys, "left" if keep_right else "inner")
+    pairs = pairs.select("lhs", "rhs")
+    if not keep_left:
+        return pairs
+    if is_small:
+        # The keys that both sides share are no larger than the left side.
+        used = F.broadcast(rhs.select(*keys).join(F.broadcast(lhs), keys, "left_semi").distinct())
+    else:
+        used = rhs.select(*keys).distinct()
+    return pairs.unionByName(lhs.join(used, keys, "left_anti").select("lhs"), allowMissingColumns=True)
 
 
 def unambiguous_lookup(table: DataFrame, key: str, value: str) -> DataFrame:

@@ -9,8 +9,9 @@ from wareloom.operators.bags import union_tagged
 from wareloom.plans.catalog.inputs import PRODUCTS, TYPES, InputPaths, load_inputs
 from wareloom.plans.catalog.jobs import LABELLED_FIELDS, JobOptions
 from wareloom.plans.catalog.nightly import refresh_catalog
-from wareloom.plans.catalog.runner import prepare_job, run_jobs, write_outputs
+from wareloom.plans.catalog.runner import prepare_job, run_job, run_jobs, write_outputs
 from wareloom.plans.policies import join_types
+from wareloom.sources.delimited import PRODUCT_FORMAT, read_delimited
 from wareloom.workspace import new_folder
 
 # The run date is fixed so that a query gives the same rows on any day.
@@ -63,8 +64,9 @@ def snapshot_union(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def snapshot_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge all snapshots into the newest version of every product."""
-    return _run(spark, sf_dir, "snapshot_merge")["main"]
+    """Merge all snapshots into the newest version of every product, and read the merged files back."""
+    written = run_job(spark, "snapshot_merge", InputPaths.in_folder(sf_dir), new_folder(spark, "snapshot_merge"))
+    return read_delimited(spark, [written.first().path], PRODUCT_FORMAT)
 
 
 def price_split(spark: SparkSession, sf_dir: str) -> DataFrame:

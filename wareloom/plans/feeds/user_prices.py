@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from wareloom.sinks.tables import write_table
-from wareloom.sources.records import INCOMPLETE, conform_records
+from wareloom.sources.records import INCOMPLETE, conform_records, quarantine_faulty
 from wareloom.sources.tables import load_table
 from wareloom.workspace import new_folder
 
@@ -28,9 +27,8 @@ def valid_prices(records: DataFrame) -> DataFrame:
 
 def extract_prices(records: DataFrame, quarantine: str) -> DataFrame:
     """Return user and price of the valid records. Those that lack either are dropped, other faults set aside."""
-    faulty = parse_prices(records).where(F.col("problem") != INCOMPLETE)
-    write_table(faulty.select(*records.columns, "problem"), quarantine)
-    return valid_prices(records).select("user_id", "price")
+    kept = parse_prices(records).where(~F.col("problem").eqNullSafe(INCOMPLETE))
+    return quarantine_faulty(kept, quarantine).select("user_id", "price")
 
 
 def totals_per_user(records: DataFrame) -> DataFrame:

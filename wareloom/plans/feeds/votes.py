@@ -15,7 +15,7 @@ from wareloom.operators.aggregates import count_values, greatest_per_key
 from wareloom.operators.columns import Names, computed_once
 from wareloom.sinks.releases import latest_release, publish
 from wareloom.sinks.tables import write_table
-from wareloom.sources.records import conform_records
+from wareloom.sources.records import conform_records, quarantine_faulty
 from wareloom.sources.schema_files import schema_from_json
 from wareloom.sources.tables import SCHEMAS, literal_table, load_table
 from wareloom.workspace import materialize, new_folder, scratch_folder
@@ -36,9 +36,7 @@ def vote_record_schema() -> StructType:
 
 def conform_feed(records: DataFrame, schema: StructType, quarantine: str) -> DataFrame:
     """Return the records in a target schema, and write those that do not fit it to ``quarantine``."""
-    conformed, fits = conform_records(records, schema), F.col("problem").isNull()
-    write_table(conformed.where(~fits).drop(*schema.names), quarantine)
-    return conformed.where(fits).drop(*records.columns, "problem")
+    return quarantine_faulty(conform_records(records, schema), quarantine).drop(*records.columns)
 
 
 def parse_votes(records: DataFrame) -> DataFrame:

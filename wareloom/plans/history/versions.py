@@ -42,6 +42,11 @@ def cogroup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return grouping.cogroup(tables, "product_id")
 
 
+def cogroup_full(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Derive the full join of base rows (``lhs``) and snapshot rows (``rhs``) from their co-group."""
+    return grouping.join_cogrouped(cogroup(spark, sf_dir), "product_id", "base_rows", "snapshot_rows", "full")
+
+
 def _versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     snapshots = load_table(spark, sf_dir, "product_snapshots")
     return snapshots.select("product_id", "snapshot_date", "product_name", "product_type_id", "price")

@@ -34,7 +34,7 @@ def export_balanced(products: DataFrame, output_dir: str, output_count: int = 4)
     if output_count < 1:
         raise ValueError("There must be at least one output")
     shares = [1 - number / output_count for number in range(1, output_count)]
-    limits = [int(limit) for limit in products.approxQuantile("price", shares, LIMIT_RANK_ERROR)]
+    limits = [int(limit) for limit in products.approxQuantile("price", shares, LIMIT_RANK_ERROR)] if shares else []
     ranges = zip(range(1, len(limits) + 2), [*limits, None], [None, *limits], strict=True)
     record = literal_table(products.sparkSession, ranges, "output_no int, price_over int, price_up_to int")
     write_table(record.coalesce(1), f"{output_dir}/limits")

@@ -69,7 +69,7 @@ class KeyedTable:
         if not pending:
             return
         with files.staging_folder(self.spark, self.folder) as staging:
-            backlog = self.merge(rows.where(F.col(column).isin(pending)), [column, *self.keys])
+            backlog = self.merge(rows.where(F.col(column).isin(pending)), [*self.keys, column])
             backlog.write.parquet(f"{staging}/backlog", partitionBy=column)
             for source in pending:
                 move = partial(files.rename, self.spark, f"{staging}/backlog/{column}={source}")

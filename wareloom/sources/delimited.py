@@ -56,14 +56,15 @@ class ParsedLines:
     def valid(self, *keep: str, strict: bool = False) -> DataFrame:
         """Return the typed fields of the valid lines, followed by the columns in ``keep``.
 
-        With ``strict``, any action on the result fails at the first bad line. The check is a filter, so it
-        holds whichever columns the action uses.
+        With ``strict``, any action on the result fails at the first bad line, whichever columns it uses.
         """
-        wanted = F.col("status") == VALID
-        if strict:
-            message = F.format_string("Bad %s in %s: %s", "bad_field", "source_file", "line")
-            wanted = F.when(F.col("status") == BAD, F.raise_error(message)).otherwise(wanted)
-        return self.table.where(wanted).select(*self.line_format.schema.names, *keep)
+        columns = [*self.line_format.schema.names, *keep]
+        if not strict:
+            return self.table.where(F.col("status") == VALID).select(*columns)
+        # The rows come out of the check itself, so that Spark can neither prune it nor move a filter before it.
+        failure = F.raise_error(F.format_string("Bad %s in %s: %s", "bad_field", "source_file", "line"))
+        checked = F.when(F.col("status") == VALID, F.array(F.struct(*columns))).when(F.col("status") == BAD, failure)
+        return self.table.select(F.inline(checked))
 
     def bad(self) -> DataFrame:
         """Return the bad lines as they came, each with its ``bad_field``."""
@@ -134,4 +135,5 @@ def _is_skipped(line: Column, header: str) -> Column:
 
 
 def _split(line: Column, field_count: int) -> Column:
-    return F.split(F.rtrim(line, F.lit(",")), ",", field_count + 1)
+    closed = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
+    return F.split(closed, ",", field_count + 1)

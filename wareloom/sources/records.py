@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from wareloom.functions.json_values import is_absent, kind_of, value_as
 from wareloom.operators.columns import computed_once
+from wareloom.workspace import materialize
 
 UNREADABLE, INCOMPLETE, MISTYPED = "unreadable", "incomplete", "mistyped"
 
@@ -19,6 +20,8 @@ def conform_records(records: DataFrame, schema: StructType, column: str = "recor
     - ``incomplete``: a field that is not nullable is missing or null;
     - ``mistyped``: a field holds another kind of value, or one that does not fit its type.
     """
+    if taken := {name.lower() for name in schema.names} & {name.lower() for name in (*records.columns, "problem")}:
+        raise ValueError(f"The schema's fields {sorted(taken)} clash with other columns")
     record = F.col("_record")
     raw = {field.name: F.try_element_at(record, F.lit(field.name)) for field in schema}
     table = _with_record(records, column)
@@ -33,6 +36,17 @@ def conform_records(records: DataFrame, schema: StructType, column: str = "recor
     return table.withColumn("problem", problem).drop("_record")
 
 
+def quarantine_faulty(conformed: DataFrame, path: str, column: str = "record_json") -> DataFrame:
+    """Write the conformed records that have a problem to ``path`` and return the others, without their JSON.
+
+    Parsing costs far more than storing its result, so both come from one stored copy.
+    """
+    faulty = F.col("problem").isNotNull()
+    stored = materialize(conformed.withColumn(column, F.when(faulty, F.col(column))))
+    stored.where(faulty).write.parquet(path, mode="overwrite")
+    return stored.where(~faulty).drop(column, "problem")
+
+
 def field_profile(records: DataFrame, column: str = "record_json") -> DataFrame:
     """Count records by top-level field name and kind of value. Unreadable ones count under a null name."""
     record = F.col("_record")

@@ -3,12 +3,15 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wareloom.sinks.keyed_table import KeyedTable
+from wareloom.sources.tables import stream_table
+from wareloom.workspace import new_folder
 
 # The source name under which a job's tables record its batch ids.
 STREAM = "stream"
@@ -16,7 +19,9 @@ STREAM = "stream"
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A streaming job and the folder in which it keeps everything."""
+    """A streaming job and the folder in which it keeps everything. It reads rows of the table ``source``."""
+
+    source: ClassVar[str]
 
     spark: SparkSession
     folder: str
@@ -29,11 +34,28 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """Return the job's result so far."""
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has arrived since the last run, stop, and return the result."""
-        self.writer(stream).trigger(availableNow=True).start().awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Process what has arrived since the last run and return the result.
+
+        With an interval such as ``"1 minute"`` for ``every``, the job goes on until it is stopped.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        self.writer(stream).trigger(**trigger).start().awaitTermination()
         return self.read()
 
+    @classmethod
+    def run_on_folder(
+        cls, spark: SparkSession, sf_dir: str, folder: str | None = None, every: str | None = None
+    ) -> DataFrame:
+        """Run the job on the files of its table in a source folder, by default into a new shared folder."""
+        job = cls._for_source(spark, sf_dir, folder or new_folder(spark, cls.__name__))
+        return job.run(stream_table(spark, sf_dir, cls.source), every)
+
+    @classmethod
+    def _for_source(cls, spark: SparkSession, sf_dir: str, folder: str) -> Self:
+        """Set the job up. One that needs further tables of the source folder reads them here."""
+        return cls(spark, folder)
+
     def _checkpointed(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
 
@@ -45,7 +67,7 @@ class AppendJob(StreamJob):
     above them, since only the log knows which files count.
     """
 
-    schema: str
+    schema: ClassVar[str]
 
     @abstractmethod
     def route(self, stream: DataFrame) -> DataFrame:

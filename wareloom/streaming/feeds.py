@@ -15,14 +15,15 @@ from wareloom.plans.feeds.votes import (
     valid_votes,
 )
 from wareloom.sinks.keyed_table import KeyedTable
-from wareloom.sources.tables import stream_table
 from wareloom.streaming.base import STREAM, UpsertJob
-from wareloom.workspace import materialize, new_folder, scratch_folder
+from wareloom.workspace import materialize, scratch_folder
 
 
 class UserPriceHours(UpsertJob):
     """Keeps each user's record count and total price per hour, taking every record once."""
 
+    source = "price_records"
+
     @property
     def seen(self) -> KeyedTable:
         """The state: the ids of the records counted so far. They never expire, as a copy may come at any time."""
@@ -52,6 +53,8 @@ class UserPriceHours(UpsertJob):
 class VoteCounts(UpsertJob):
     """Keeps the number of votes per day and type. A corrected vote is taken out of its former count."""
 
+    source = "vote_records"
+
     @property
     def votes(self) -> KeyedTable:
         """The state: the delivery that counts for each vote."""
@@ -84,14 +87,12 @@ class VoteCounts(UpsertJob):
 
 def stream_user_price_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Total each user's prices per hour, despite redeliveries and late records."""
-    job = UserPriceHours(spark, new_folder(spark, "stream_user_price_hours"))
-    return job.catch_up(stream_table(spark, sf_dir, "price_records"))
+    return UserPriceHours.run_on_folder(spark, sf_dir)
 
 
 def stream_vote_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep daily vote counts per type current while votes come late, again or corrected."""
-    job = VoteCounts(spark, new_folder(spark, "stream_vote_counts"))
-    return job.catch_up(stream_table(spark, sf_dir, "vote_records"))
+    return VoteCounts.run_on_folder(spark, sf_dir)
 
 
 def _tallied(votes: DataFrame, weight: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Snapshot files, loaded and labelled as they arrive."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +10,14 @@ from wareloom.operators.joins import lookup_join
 from wareloom.plans.ingest.loads import load_valid_lines, parsed_table
 from wareloom.plans.policies import type_labels
 from wareloom.sources.delimited import BAD, PRODUCT_FORMAT, SKIPPED, parse_lines
-from wareloom.sources.tables import SCHEMAS, stream_table
+from wareloom.sources.tables import SCHEMAS
 from wareloom.streaming.base import AppendJob
-from wareloom.workspace import new_folder
 
 
 class SnapshotIngest(AppendJob):
     """Appends valid lines to the output ``valid``, typed, and bad lines to ``quarantine``."""
 
+    source = "snapshot_lines"
     schema = f"{SCHEMAS['snapshot_lines']}, {PRODUCT_FORMAT.ddl}, bad_field string"
 
     def route(self, stream: DataFrame) -> DataFrame:
@@ -30,9 +31,11 @@ class SnapshotIngest(AppendJob):
 class CatalogLookup(AppendJob):
     """Appends products to ``labelled`` or ``unlabelled``, by the fixed ``types``, and bad lines to ``quarantine``."""
 
-    types: DataFrame
+    source = "snapshot_lines"
     schema = f"{SnapshotIngest.schema}, product_type string"
 
+    types: DataFrame
+
     def route(self, stream: DataFrame) -> DataFrame:
         rows = lookup_join(_checked_lines(stream), type_labels(self.types), "product_type_id", keep_misses=True)
         by_label = F.when(F.col("product_type").isNull(), "unlabelled").otherwise("labelled")
@@ -41,18 +44,20 @@ class CatalogLookup(AppendJob):
     def read(self) -> DataFrame:
         return self.output("labelled").select("product_id", "product_name", "price", "product_type", "snapshot_date")
 
+    @classmethod
+    def _for_source(cls, spark: SparkSession, sf_dir: str, folder: str) -> Self:
+        types = load_valid_lines(parsed_table(spark, sf_dir, "product_type_lines"), f"{folder}/types")
+        return cls(spark, folder, types)
+
 
 def stream_snapshot_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the arriving snapshot lines into a typed table, each exactly once."""
-    job = SnapshotIngest(spark, new_folder(spark, "stream_snapshot_ingest"))
-    return job.catch_up(stream_table(spark, sf_dir, "snapshot_lines"))
+    return SnapshotIngest.run_on_folder(spark, sf_dir)
 
 
 def stream_catalog_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Label the arriving products from the type list, setting aside those without a label."""
-    folder = new_folder(spark, "stream_catalog_lookup")
-    types = load_valid_lines(parsed_table(spark, sf_dir, "product_type_lines"), f"{folder}/types")
-    return CatalogLookup(spark, folder, types).catch_up(stream_table(spark, sf_dir, "snapshot_lines"))
+    return CatalogLookup.run_on_folder(spark, sf_dir)
 
 
 def _checked_lines(lines: DataFrame) -> DataFrame:

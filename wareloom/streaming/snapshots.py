@@ -12,9 +12,9 @@ from wareloom.operators.aggregates import greatest_per_key, sum_per_key
 from wareloom.operators.bags import union_all, union_tagged
 from wareloom.plans.policies import HIGH_OUTPUT, LOW_OUTPUT, PRICE_LIMIT, newest_versions
 from wareloom.sinks.keyed_table import KeyedTable
-from wareloom.sources.tables import SCHEMAS, stream_table
+from wareloom.sources.tables import SCHEMAS
 from wareloom.streaming.base import STREAM, AppendJob, UpsertJob
-from wareloom.workspace import materialize, new_folder, scratch_folder
+from wareloom.workspace import materialize, scratch_folder
 
 _VERSION_SCHEMA = f"{SCHEMAS['products']}, snapshot_date date"
 _DAILY_KEY = ["product_id", "snapshot_date"]
@@ -25,9 +25,11 @@ _DAILY_PRICE_SCHEMA = "product_id bigint, snapshot_date date, price int"
 class PriceSplit(AppendJob):
     """Appends rows to ``high`` or ``low`` by their price, and to ``quarantine`` if they have none."""
 
-    price_limit: int = PRICE_LIMIT
+    source = "product_snapshots"
     schema = _VERSION_SCHEMA
 
+    price_limit: int = PRICE_LIMIT
+
     def route(self, stream: DataFrame) -> DataFrame:
         price = F.col("price")
         output = F.when(price.isNull(), "quarantine").when(price > self.price_limit, "high").otherwise("low")
@@ -40,6 +42,8 @@ class PriceSplit(AppendJob):
 class SnapshotMerge(UpsertJob):
     """Keeps each product's newest version. A late row adds an unseen product but never displaces a newer row."""
 
+    source = "product_snapshots"
+
     @property
     def catalog(self) -> KeyedTable:
         """The merged catalogue."""
@@ -55,6 +59,8 @@ class SnapshotMerge(UpsertJob):
 class TypeTotals(UpsertJob):
     """Keeps the row count and total price of each snapshot date and type, from a streaming aggregation."""
 
+    source = "product_snapshots"
+
     @property
     def totals(self) -> KeyedTable:
         """The running totals. A group's count only grows, so its greatest is its latest."""
@@ -67,7 +73,11 @@ class TypeTotals(UpsertJob):
         return super().writer(stream.groupBy(*self.totals.keys).agg(*measures)).outputMode("update")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.upsert(batch, STREAM, batch_id)
+        if self.totals.has_applied(STREAM, batch_id):
+            # Spark saves the aggregation's state only while a batch is being read, even a replayed one.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            self.totals.upsert(batch, STREAM, batch_id)
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -80,6 +90,8 @@ class PriceChanges(UpsertJob):
     touches and stores only the entries that this adds, alters or withdraws.
     """
 
+    source = "product_snapshots"
+
     @property
     def prices(self) -> KeyedTable:
         """The state: each product's highest price on each date."""
@@ -108,26 +120,22 @@ class PriceChanges(UpsertJob):
 
 def stream_price_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Route the arriving rows to a high-price and a low-price output."""
-    return PriceSplit(spark, new_folder(spark, "stream_price_split")).catch_up(_snapshots(spark, sf_dir))
+    return PriceSplit.run_on_folder(spark, sf_dir)
 
 
 def stream_snapshot_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a table of each product's newest version current."""
-    return SnapshotMerge(spark, new_folder(spark, "stream_snapshot_merge")).catch_up(_snapshots(spark, sf_dir))
+    return SnapshotMerge.run_on_folder(spark, sf_dir)
 
 
 def stream_type_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep running totals per type and snapshot date, corrected by late deliveries."""
-    return TypeTotals(spark, new_folder(spark, "stream_type_totals")).catch_up(_snapshots(spark, sf_dir))
+    return TypeTotals.run_on_folder(spark, sf_dir)
 
 
 def stream_price_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a log of price changes, revised when a late snapshot fills a gap."""
-    return PriceChanges(spark, new_folder(spark, "stream_price_changes")).catch_up(_snapshots(spark, sf_dir))
-
-
-def _snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return stream_table(spark, sf_dir, "product_snapshots")
+    return PriceChanges.run_on_folder(spark, sf_dir)
 
 
 def _revisions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
