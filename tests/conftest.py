@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.shop import write_shop
 from wareloom.session import build_session
 
 
@@ -21,3 +22,13 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def shop(tmp_path):
+    return write_shop(tmp_path / "shop")
+
+
+@pytest.fixture
+def out(tmp_path) -> Path:
+    return tmp_path / "out"

@@ -4,8 +4,7 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
-PRODUCT_HEADER = "ProductId, ProductName, ProductTypeId, Price"
-TYPE_HEADER = "ProductTypeId, ProductType"
+from tests.shop import PRODUCT_HEADER, TYPE_HEADER
 
 DAYS = [date(2024, 12, 28), date(2024, 12, 29), date(2024, 12, 30), date(2025, 1, 2), date(2025, 1, 3)]
 IDS = [-(2**63), -5, 0, *range(1, 40), 2**63 - 1]
@@ -13,11 +12,11 @@ TYPE_IDS = [None, -1, 0, 1, 1, 1, 2, 3, 99, 2**63 - 1]
 PRICES = [None, -(2**31), -1, 0, 1, 100, 100, 549, 550, 551, 65535, 65536, 900000, 2**31 - 1]
 NAMES = [
     *(None, "", " ", "null", "rice", "RICE bin", " Ricer\t", "Wild rice", "Ríce", "weiß", "WEISS", "a a A"),
-    *("a,b", "two\nlines", "cr\rhere", '"quoted"', "back\\slash", "#hash", "no break", "￿", "🌿"),
+    *("a,b", "two\nlines", "cr\rhere", '"quoted"', "back\\slash", "#hash", "no\u00a0break", "\uffff", "🌿"),
     *(f"article {number}" for number in range(150)),
 ]
 NUMBER_TEXTS = [*"1234", " 1", "\t2 ", "+3", "-4", "007", "550", "551", "2147483647"] * 4 + [
-    *("", " ", "1.0", "1e3", "0x1", "1 2", "+", "1\x7f", " 1", "١", "2147483648", "9223372036854775808")
+    *("", " ", "1.0", "1e3", "0x1", "1 2", "+", "1\x7f", "\u00a01", "١", "2147483648", "9223372036854775808")
 ]
 BROKEN_JSON = [None, "", " ", "null", "7", '"text"', "[]", "{}", "{", '{"a":1} x', '{"a":1}{"a":2}', "{'a':1}"]
 STRAY_VALUES = [None, 7, 1.5, True, ["1"], {"a": "1"}]
@@ -35,7 +34,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         return datetime(day.year, day.month, day.day) + timedelta(hours=pick([0, 20, 24, 25, 100]))
 
     def text_line(header: str, fields: list[str]) -> str:
-        odd = ["", " \t", header, f"﻿{header}", header.lower(), ",,,", ",".join(fields[:-1]), ";".join(fields)]
+        odd = ["", " \t", header, f"\ufeff{header}", header.lower(), ",,,", ",".join(fields[:-1]), ";".join(fields)]
         line = pick(odd) if chance.random() < 0.15 else ",".join(fields) + pick(["", "", "", ",", ",,", ",extra"])
         return line.replace("\n", " ").replace("\r", " ")
 

@@ -17,6 +17,10 @@ from wareloom.registry import Query
 from wareloom.sources.tables import SCHEMAS, literal_table, table_path
 
 
+class Stop(Exception):
+    """Raised by a test to cut a job short at a chosen point."""
+
+
 def table_of(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
     """Make one of the input tables from literal rows."""
     return literal_table(spark, rows, SCHEMAS[name])
