@@ -9,6 +9,7 @@ from tests.shop import PRODUCT_HEADER, TYPE_HEADER
 DAYS = [date(2024, 12, 28), date(2024, 12, 29), date(2024, 12, 30), date(2025, 1, 2), date(2025, 1, 3)]
 IDS = [-(2**63), -5, 0, *range(1, 40), 2**63 - 1]
 TYPE_IDS = [None, -1, 0, 1, 1, 1, 2, 3, 99, 2**63 - 1]
+TYPES = [(None, None), (None, "a"), (1, "b"), (1, "b"), (1, None), (2, "c"), (2, "C"), (3, ""), (8, "d")]
 PRICES = [None, -(2**31), -1, 0, 1, 100, 100, 549, 550, 551, 65535, 65536, 900000, 2**31 - 1]
 NAMES = [
     *(None, "", " ", "null", "rice", "RICE bin", " Ricer\t", "Wild rice", "Ríce", "weiß", "WEISS", "a a A"),
@@ -76,7 +77,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         ]
         + [("header-only.csv", 1, PRODUCT_HEADER, date(2024, 12, 1), datetime(2024, 12, 1))],
         "products": products + products[:10] + [(1000, None, None, None), (1001, "alone", 5, 7), (1002, "x", 6, None)],
-        "product_types": [(None, None), (None, "a"), (1, "b"), (1, "b"), (1, None), (2, "c"), (2, "C"), (3, ""), (8, "d")],
+        "product_types": TYPES,
         "product_snapshots": snapshots + snapshots[::7],
         "price_records": prices + prices[::5],
         "vote_records": [(number, spring_forward, record(vote_fields)) for number in range(200)],

@@ -3,7 +3,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, table_of
-from wareloom.functions.numbers import mean_ceiling
+from wareloom.functions.numbers import distinct_in_id_block, id_block, mean_ceiling
 from wareloom.operators.aggregates import (
     at_or_above_group_mean,
     at_or_above_mean,
@@ -54,6 +54,12 @@ def test_rows_at_or_above_the_mean(spark, values, data_type, kept):
     assert_rows(by_group.select("value"), [(value,) for value in kept])
 
 
+def test_counts_per_id_block_add_up_to_the_distinct_count(spark):
+    ids = [*range(-70, 130), 0, 63, 64, -1, -(2**63), 2**63 - 1, 2**40, 2**40 + 64]
+    blocks = numbers(spark, [*ids, None], "bigint").groupBy(id_block("value")).agg(distinct_in_id_block("value"))
+    assert sum(count for _, count in blocks.collect()) == len(set(ids))
+
+
 def test_a_key_listed_twice_gets_its_true_total_twice(spark):
     dimension = literal_table(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, label string")
     facts = literal_table(spark, [(1, 100), (1, 200), (3, 5), (None, 5)], "key int, price int")

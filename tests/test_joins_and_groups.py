@@ -1,13 +1,13 @@
 import random
-from collections import Counter
+from itertools import batched
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_rows, write_source_folder
+from tests.support import assert_rows, settings, write_source_folder
 from wareloom.operators.columns import key_by
-from wareloom.operators.grouping import cogroup, collect_groups, concat_groups, join_cogrouped
+from wareloom.operators.grouping import PAGE_COLUMNS, cogroup, collect_groups, concat_groups, join_cogrouped
 from wareloom.operators.joins import JOIN_KINDS, join_pairs, lookup_join, unambiguous_lookup
 from wareloom.plans.history.versions import group_collect, group_collect_paged
 from wareloom.plans.products.type_joins import join_grouped
@@ -42,9 +42,10 @@ def test_pairs_equal_a_nested_loop_join(sides, how, small_left):
     assert_rows(pairs, nested_loop_join(how))
 
 
+@pytest.mark.parametrize("page_rows", [1, 2, 4, 100])
 @pytest.mark.parametrize("how", JOIN_KINDS)
-def test_a_cogroup_gives_the_same_joins(sides, how):
-    groups = cogroup(dict(zip(("labels", "amounts"), sides, strict=True)), "key")
+def test_a_cogroup_gives_the_same_joins(sides, how, page_rows):
+    groups = cogroup(dict(zip(("labels", "amounts"), sides, strict=True)), "key", page_rows)
     expected = [((left or right)[0], left and left[1:], right and right[1:]) for left, right in nested_loop_join(how)]
     assert_rows(join_cogrouped(groups, "key", "labels", "amounts", how), expected)
 
@@ -59,8 +60,6 @@ def test_wrong_join_arguments_are_refused(sides):
         join_pairs(*sides, "key", how="cross")
     with pytest.raises(ValueError, match="Cannot match"):
         join_pairs(*sides, ["key", "label"], "key")
-    with pytest.raises(ValueError, match="Pages of a co-group"):
-        join_cogrouped(cogroup({"a": sides[0], "b": sides[1]}, "key", page_rows=2), "key", "a", "b")
 
 
 def test_a_lookup_never_multiplies_rows(spark, sides):
@@ -94,26 +93,28 @@ def test_a_cogroup_has_sorted_lists_and_empty_ones_for_missing_sides(sides):
     )
 
 
-def test_pages_are_bounded_and_lose_nothing(spark):
+def test_pages_are_bounded_and_together_hold_the_sorted_group(spark):
     chance = random.Random(3)
-    rows = [(None, number) for number in range(300)] + [(1, 7)] * 300
+    rows = [(None, number) for number in range(301)] + [(1, 7)] * 300 + [(0, number) for number in range(25)]
     rows += [(chance.randrange(2, 60), chance.choice([None, 1, 2])) for _ in range(300)]
-    table = literal_table(spark, rows, "key int, value int")
+    table = literal_table(spark, chance.sample(rows, len(rows)), "key int, value int")
 
-    pages = collect_groups(table, "key", "entries", page_rows=25).collect()
-    listings = concat_groups(table, "key", page_rows=25).collect()
+    def pages_of(render, order=None):
+        for key in dict(rows):
+            pages = list(batched(sorted((render(value) for other, value in rows if other == key), key=order), 25))
+            yield from ((key, number, len(pages), page) for number, page in enumerate(pages, 1))
 
-    assert max(len(page.entries) for page in pages) == 25
-    assert len({(page.key, page.page_no) for page in pages}) == len(pages)
-    assert {page.page_no for page in pages if page.key not in (None, 1)} == {1}
-    assert Counter((page.key, entry.value) for page in pages for entry in page.entries) == Counter(rows)
-    rendered = Counter((key, "null" if value is None else str(value)) for key, value in rows)
-    assert Counter((page.key, line) for page in listings for line in page.listing.split("\n")) == rendered
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        lists, listings = collect_groups(table, "key", "entries", 25), concat_groups(table, "key", 25)
+
+    assert_rows(lists, pages_of(lambda value: (value,), order=lambda entry: (entry != (None,), entry)))
+    texts = pages_of(lambda value: "null" if value is None else str(value))
+    assert_rows(listings, [(*place, len(lines), "\n".join(lines)) for *place, lines in texts])
 
 
 def test_small_groups_fill_one_page(spark, tmp_path):
     folder = write_source_folder(tmp_path, odd_tables(seed=2))
-    assert_rows(group_collect_paged(spark, folder).drop("page_no"), group_collect(spark, folder))
+    assert_rows(group_collect_paged(spark, folder).drop(*PAGE_COLUMNS), group_collect(spark, folder))
 
 
 def test_a_large_type_is_listed_on_several_pages(spark, tmp_path):

@@ -59,9 +59,9 @@ def test_a_stop_after_any_table_update_loses_nothing(spark, tmp_path, out, monke
     folder = Source(tmp_path, job.source).deliver(0, 1)
     upsert, stops = KeyedTable.upsert, []
 
-    def stop_after_each_new_update(table, rows, source, position):
+    def stop_after_each_new_update(table, rows, source, position, **options):
         is_new = not table.has_applied(source, position)
-        upsert(table, rows, source, position)
+        upsert(table, rows, source, position, **options)
         if is_new and position == 1:
             raise Stop
 

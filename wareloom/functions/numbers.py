@@ -27,3 +27,17 @@ def mean_ceiling(value: Column | str) -> Column:
     """
     summed, count = F.sum(value), F.nullif(F.count(value), F.lit(0))
     return F.call_function("div", summed + F.pmod(-summed, count), count)
+
+
+def id_block(name: str) -> Column:
+    """Put every 64 consecutive values of an integer column into one block."""
+    return F.shiftright(name, 6)
+
+
+def distinct_in_id_block(name: str) -> Column:
+    """Count the distinct values of an integer column in a group that lies within one ``id_block``.
+
+    Each value is a bit of one number, so dense ids cost a 64th of what ``count_distinct`` would shuffle.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(name).bitwiseAND(63).cast("int"))
+    return or_zero(F.bit_count(F.bit_or(bit)))

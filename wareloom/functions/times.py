@@ -16,6 +16,11 @@ def clock_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def on_utc_clock(instant: Column) -> Column:
+    """Turn an instant into the timestamp without zone that a clock in UTC shows for it."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), clock_time(datetime(1970, 1, 1)))
+
+
 def hour_start(moment: Column) -> Column:
     """Truncate a timestamp without zone to its hour. ``date_trunc`` would go through the session's zone."""
     return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wareloom.models.features import is_held_out, name_terms
 from wareloom.operators.aggregates import count_values
-from wareloom.operators.joins import broadcast_if_small
+from wareloom.operators.joins import join_by_size
 from wareloom.sinks.tables import write_table
 from wareloom.sources.tables import load_table
 from wareloom.workspace import new_folder
@@ -73,7 +73,7 @@ def suggest_types(products: DataFrame, types: DataFrame, report_path: str) -> Da
     The accuracy on the held-out products is logged and written to ``report_path``.
     """
     products = products.select("product_id", "product_name", "product_type_id", is_held_out().alias("held_out"))
-    labelled = products.join(broadcast_if_small(types.select("product_type_id")), "product_type_id", "left_semi")
+    labelled = join_by_size(products, types.select("product_type_id"), "product_type_id", "left_semi")
     model = TypeModel.fit(labelled.where(~F.col("held_out")))
     hit = F.col("predicted_type_id").eqNullSafe(F.col("product_type_id")).cast("int")
     scores = model.predict(labelled.where("held_out")).agg(F.count("*").alias("rows"), F.avg(hit).alias("accuracy"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType
 
 from wareloom.functions.numbers import mean, mean_ceiling, or_zero, total
 from wareloom.operators.columns import Names, as_list
-from wareloom.operators.joins import broadcast_if_small
+from wareloom.operators.joins import join_by_size
 from wareloom.workspace import materialize
 
 
@@ -64,11 +64,7 @@ def at_or_above_group_mean(table: DataFrame, keys: Names, column: str, name: str
     keys = as_list(keys)
     bound = mean_ceiling if _is_integer(table, column) else mean
     means = materialize(table.groupBy(*keys).agg(mean(column).alias(name), bound(column).alias("_bound")))
-    return (
-        table.join(broadcast_if_small(means), keys)
-        .where(F.col(column) >= F.col("_bound"))
-        .select(*table.columns, name)
-    )
+    return join_by_size(table, means, keys).where(F.col(column) >= F.col("_bound")).select(*table.columns, name)
 
 
 def _is_integer(table: DataFrame, column: str) -> bool:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wareloom.operators.skew import salted_join
 from wareloom.workspace import materialize, scratch_folder
 
 CHUNK_BATCHES = 100
@@ -37,7 +38,7 @@ def connected_components(links: DataFrame, chunk_batches: int = CHUNK_BATCHES) -
             edges = materialize(edges.distinct().mapInArrow(contract, _EDGE_SCHEMA), scratch)
             if _are_stars(edges):
                 return materialize(edges.toDF("node", "component"))
-            edges = _small_star(materialize(_large_star(edges, scratch), scratch), scratch)
+            edges = _small_star(materialize(_large_star(edges), scratch))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -47,23 +48,20 @@ def _are_stars(edges: DataFrame) -> bool:
     return tangled.where("tangled").isEmpty()
 
 
-def _least_parents(edges: DataFrame, scratch: str) -> DataFrame:
-    # Stored, because Spark splits a hub's rows in a join only if neither side ends in an aggregation.
-    return materialize(edges.groupBy("node").agg(F.min("parent").alias("least")), scratch)
+def _least_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("parent").alias("least"))
 
 
-def _large_star(edges: DataFrame, scratch: str) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node to its parent's least parent."""
-    above = _least_parents(edges, scratch).withColumnRenamed("node", "parent")
-    return edges.join(above, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    above = _least_parents(edges).withColumnRenamed("node", "parent")
+    return salted_join(edges, above, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
 
 
-def _small_star(edges: DataFrame, scratch: str) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node its least parent, and attach its other parents to that one."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(_least_parents(edges, scratch), "node").select(
-        moved.alias("node"), F.col("least").alias("parent")
-    )
+    return salted_join(edges, _least_parents(edges), "node").select(moved.alias("node"), F.col("least").alias("parent"))
 
 
 def _contract_chunks(chunk_batches: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

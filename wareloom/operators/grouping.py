@@ -1,91 +1,102 @@
 """Gathering the rows of each key into a list or a block of text.
 
-A whole group becomes one value, which has to fit in memory. That suits keys with a natural bound, such as a
-product and its daily versions. For any key that may be hot, pass ``page_rows``: large groups are then spread
-over many tasks and come back complete, as several rows of at most that many elements, told apart by
-``page_no``. Joins, totals and merges never go through these operators.
+A list is one value and has to fit into one task's memory, which a hot key may not. So a group of more than
+``page_rows`` rows is sorted by many tasks and comes back as several rows, numbered by ``page_no`` from 1 to
+its ``page_count``. One after the other, its pages hold the whole sorted group. Any other group is one page.
+
+Totals, merges and plain joins never go through these operators.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wareloom.functions.text import join_fields
 from wareloom.operators.bags import union_all
 from wareloom.operators.columns import Names, as_list, key_by
-from wareloom.operators.joins import broadcast_if_small, kept_sides
-from wareloom.workspace import materialize
+from wareloom.operators.joins import join_null_safe, join_pairs, kept_sides
+from wareloom.operators.numbering import number_sorted
+from wareloom.operators.skew import keys_larger_than
+
+# At some 100 bytes a row this is half of the 2 GiB that Spark allows a value.
+LARGEST_PAGE_ROWS = 10_000_000
+PAGE_COLUMNS = ("page_no", "page_count")
 
 
-def collect_groups(table: DataFrame, keys: Names, name: str, page_rows: int | None = None) -> DataFrame:
+def collect_groups(table: DataFrame, keys: Names, name: str, page_rows: int = LARGEST_PAGE_ROWS) -> DataFrame:
     """Gather the other columns of each key's rows into a sorted list of structs."""
     return cogroup({name: table}, keys, page_rows)
 
 
-def cogroup(tables: Mapping[str, DataFrame], keys: Names, page_rows: int | None = None) -> DataFrame:
+def cogroup(tables: Mapping[str, DataFrame], keys: Names, page_rows: int = LARGEST_PAGE_ROWS) -> DataFrame:
     """Gather any number of tables by key in one shuffle, with a sorted and possibly empty list from each."""
     stacked = union_all((key_by(table, keys, name) for name, table in tables.items()), fill_missing=True)
     lists = [F.sort_array(F.collect_list(name)).alias(name) for name in tables]
     return _gather(stacked, as_list(keys), lists, page_rows)
 
 
-def concat_groups(table: DataFrame, keys: Names, page_rows: int | None = None) -> DataFrame:
+def concat_groups(table: DataFrame, keys: Names, page_rows: int = LARGEST_PAGE_ROWS) -> DataFrame:
     """Render the other columns of each row as a line, and each key's sorted lines as one ``listing``."""
     keys = as_list(keys)
-    line = join_fields(name for name in table.columns if name not in keys)
+    line = join_fields(table.drop(*keys).columns)
     listing = F.array_join(F.sort_array(F.collect_list("line")), "\n")
     aggregates = [F.count("*").alias("line_count"), listing.alias("listing")]
     return _gather(table.select(*keys, line.alias("line")), keys, aggregates, page_rows)
 
 
 def join_cogrouped(groups: DataFrame, keys: Names, left: str, right: str, how: str = "inner") -> DataFrame:
-    """Turn two lists of an unpaged co-group into the ``lhs`` and ``rhs`` pairs of a join, with no shuffle.
+    """Turn two lists of a co-group into the ``lhs`` and ``rhs`` pairs of a join.
 
+    Only groups of several pages are shuffled again, so that each page of one side meets each of the other.
     A co-group puts null keys together, but in a join they match nothing.
     """
     keep_left, keep_right = kept_sides(how)
-    if "page_no" in groups.columns:
-        raise ValueError("Pages of a co-group cannot be joined one by one; use join_pairs")
     keys = as_list(keys)
+    groups = groups.select(*keys, "page_count", F.col(left).alias("lefts"), F.col(right).alias("rights"))
+    is_whole = F.col("page_count") == 1
+    facing = _part_null_keys(groups.where(is_whole), keys).unionByName(_pair_pages(groups.where(~is_whole), keys, how))
+    explode_lefts = F.explode_outer if keep_right else F.explode
+    explode_rights = F.explode_outer if keep_left else F.explode
+    one_left_each = facing.select(*keys, explode_lefts("lefts").alias("lhs"), "rights")
+    return one_left_each.select(*keys, "lhs", explode_rights("rights").alias("rhs"))
+
+
+def _gather(table: DataFrame, keys: list[str], aggregates: list[Column], page_rows: int) -> DataFrame:
+    def as_single_pages(rows: DataFrame) -> DataFrame:
+        # Partial lists are no smaller than their rows, so it is quicker to build none before the shuffle.
+        one_page = (F.lit(1).cast("bigint").alias(name) for name in PAGE_COLUMNS)
+        return rows.repartition(*keys).groupBy(*keys).agg(*one_page, *aggregates)
+
+    def page_of(position: str) -> Column:
+        return F.ceil(F.col(position) / page_rows)
+
+    large = keys_larger_than(table, keys, page_rows)
+    if large is None:
+        return as_single_pages(table)
+    page_counts = large.select(*keys, page_of("row_count").alias("page_count"))
+    pages = (
+        number_sorted(join_null_safe(table, page_counts, keys), keys, "_row_no")
+        .groupBy(*keys, page_of("_row_no").alias("page_no"), "page_count")
+        .agg(*aggregates)
+    )
+    return as_single_pages(join_null_safe(table, large, keys, "left_anti")).unionByName(pages)
+
+
+def _part_null_keys(groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Give the two sides of a group with a null key a row each, so that they do not face each other."""
 
     def sides(lefts: Column, rights: Column) -> Column:
         return F.struct(lefts.alias("lefts"), rights.alias("rights"))
 
+    lefts, rights, nothing = F.col("lefts"), F.col("rights"), F.lit(None)
     has_null_key = F.array_max(F.array(*(F.col(key).isNull() for key in keys)))
-    apart = F.array(sides(F.col(left), F.slice(right, 1, 0)), sides(F.slice(left, 1, 0), F.col(right)))
-    together = F.array(sides(F.col(left), F.col(right)))
-    explode_lefts = F.explode_outer if keep_right else F.explode
-    explode_rights = F.explode_outer if keep_left else F.explode
-    return (
-        groups.select(*keys, F.inline(F.when(has_null_key, apart).otherwise(together)))
-        .select(*keys, explode_lefts("lefts").alias("lhs"), "rights")
-        .select(*keys, "lhs", explode_rights("rights").alias("rhs"))
-    )
+    apart, together = F.array(sides(lefts, nothing), sides(nothing, rights)), F.array(sides(lefts, rights))
+    return groups.select(*keys, F.inline(F.when(has_null_key, apart).otherwise(together)))
 
 
-def _gather(table: DataFrame, keys: list[str], aggregates: list[Column], page_rows: int | None) -> DataFrame:
-    if page_rows is None:
-        return table.groupBy(*keys).agg(*aggregates)
-    # The window and the aggregation both go by key and shard, so they share one shuffle.
-    values = [name for name in table.columns if name not in keys]
-    position = F.row_number().over(Window.partitionBy(*keys, "_shard").orderBy(*values)) - 1
-    page_no = F.floor(position / page_rows) * F.col("_shards") + F.col("_shard") + 1
-    paged = _with_shards(table, keys, page_rows).withColumn("page_no", page_no)
-    return paged.groupBy(*keys, "_shard", "page_no").agg(*aggregates).drop("_shard")
-
-
-def _with_shards(table: DataFrame, keys: list[str], shard_rows: int) -> DataFrame:
-    """Salt each key in proportion to its size, adding ``_shard`` and the key's number of ``_shards``."""
-    # Unlike plain columns, structs with null fields match each other in a join.
-    key = F.struct(*keys).alias("_key")
-    sizes = table.groupBy(*keys).agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
-    large = materialize(sizes.where(F.col("_shards") > 1).select(key, "_shards"))
-    # The partition id spreads identical rows, and unlike a random number it is the same when a task is retried.
-    salt = F.xxhash64(*table.columns, F.spark_partition_id()).alias("_salt")
-    return (
-        table.select("*", key, salt)
-        .join(broadcast_if_small(large), "_key", "left")
-        .fillna({"_shards": 1})
-        .select(*table.columns, "_shards", F.pmod("_salt", "_shards").alias("_shard"))
+def _pair_pages(pages: DataFrame, keys: list[str], how: str) -> DataFrame:
+    lefts, rights = (pages.where(F.size(side) > 0).select(*keys, side) for side in ("lefts", "rights"))
+    return join_pairs(lefts, rights, keys, how=how).select(
+        *(F.coalesce(F.col("lhs")[key], F.col("rhs")[key]).alias(key) for key in keys), "lhs.lefts", "rhs.rights"
     )

@@ -1,10 +1,11 @@
-"""Equi-joins that hold up when one key owns much of the large side. A null key matches nothing."""
+"""Equi-joins that hold up when one key owns much of the large side. Unless stated, a null key matches nothing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wareloom.functions.numbers import total
 from wareloom.operators.columns import Names, as_list, key_by
+from wareloom.operators.skew import salted_join
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
@@ -25,16 +26,28 @@ def kept_sides(how: str) -> tuple[bool, bool]:
     return JOIN_KINDS[how]
 
 
-def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether a table is small, by measuring its rows. The size of a compressed file says little."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     (size,) = table.agg(total(row_bytes)).first()
-    return size <= max_bytes
+    return size <= MAX_BROADCAST_BYTES
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a table and mark it for broadcast if it fits. Otherwise a join with it is left to Spark."""
-    return F.broadcast(table) if fits_broadcast(table, max_bytes) else table
+def join_by_size(table: DataFrame, other: DataFrame, keys: Names, how: str = "inner") -> DataFrame:
+    """Join a large table to one that is likely small: by broadcast if it measures so, else by a salted shuffle."""
+    if fits_broadcast(other):
+        return table.join(F.broadcast(other), as_list(keys), how)
+    # A stream's keys cannot be counted ahead. Its batch size bounds what a hot key brings to one task.
+    return table.join(other, as_list(keys), how) if table.isStreaming else salted_join(table, other, keys, how)
+
+
+def join_null_safe(table: DataFrame, other: DataFrame, keys: Names, how: str = "inner") -> DataFrame:
+    """Join rows to facts about their group, as ``join_by_size`` does, but with a null key matching a null key."""
+    keys = as_list(keys)
+    # Unlike plain columns, structs with null fields are equal.
+    key = F.struct(*keys).alias("_key")
+    facts = other.select(key, *other.drop(*keys).columns)
+    return join_by_size(table.select("*", key), facts, "_key", how).drop("_key")
 
 
 def join_pairs(
@@ -47,12 +60,11 @@ def join_pairs(
 ) -> DataFrame:
     """Join two tables into pairs of whole rows, ``lhs`` and ``rhs``. A missing side is null as a whole.
 
-    Put the larger or more skewed table on the right. ``small_left`` says that the left one is worth
-    measuring for a broadcast.
+    Put the larger or more skewed table on the right, where hot keys are salted; those on the left are left to
+    adaptive execution. ``small_left`` says that the left table is worth measuring for a broadcast.
 
-    Spark can neither broadcast a side whose unmatched rows are kept nor split a hot key opposite it. So the
-    unmatched left rows come from a second join, with only the distinct keys of the right side, and the main
-    join stays free to broadcast or to be split by adaptive execution.
+    A side whose unmatched rows are kept can be neither broadcast nor copied to shards. So the unmatched left
+    rows come from a second join, with only the distinct keys of the right side.
     """
     keep_left, keep_right = kept_sides(how)
     left_keys, right_keys = as_list(left_on), as_list(right_on or left_on)
@@ -62,17 +74,16 @@ def join_pairs(
     lhs = left.select(*left_keys, F.struct("*")).toDF(*keys, "lhs")
     rhs = right.select(*right_keys, F.struct("*")).toDF(*keys, "rhs")
 
-    is_small = small_left and fits_broadcast(lhs)
-    pairs = rhs.join(F.broadcast(lhs) if is_small else lhs, keys, "left" if keep_right else "inner")
-    pairs = pairs.select("lhs", "rhs")
-    if not keep_left:
-        return pairs
-    if is_small:
+    main_kind, used_keys = "left" if keep_right else "inner", rhs.select(*keys)
+    if small_left and fits_broadcast(lhs):
+        pairs = rhs.join(F.broadcast(lhs), keys, main_kind)
         # The keys that both sides share are no larger than the left side.
-        used = F.broadcast(rhs.select(*keys).join(F.broadcast(lhs), keys, "left_semi").distinct())
+        used_keys = F.broadcast(used_keys.join(F.broadcast(lhs), keys, "left_semi").distinct())
     else:
-        used = rhs.select(*keys).distinct()
-    return pairs.unionByName(lhs.join(used, keys, "left_anti").select("lhs"), allowMissingColumns=True)
+        pairs, used_keys = salted_join(rhs, lhs, keys, main_kind), used_keys.distinct()
+    if keep_left:
+        pairs = pairs.unionByName(lhs.join(used_keys, keys, "left_anti"), allowMissingColumns=True)
+    return pairs.select("lhs", "rhs")
 
 
 def unambiguous_lookup(table: DataFrame, key: str, value: str) -> DataFrame:
@@ -101,5 +112,5 @@ def lookup_join(table: DataFrame, lookup: DataFrame, keys: Names, keep_misses: b
         .where(F.when(F.col("_entries") > 1, repeated).otherwise(True))
         .select(*keys, "_entry.*")
     )
-    joined = table.join(broadcast_if_small(entries), keys, "left" if keep_misses else "inner")
-    return joined.select(*table.columns, *(name for name in lookup.columns if name not in keys))
+    joined = join_by_size(table, entries, keys, "left" if keep_misses else "inner")
+    return joined.select(*table.columns, *lookup.drop(*keys).columns)

@@ -104,6 +104,20 @@ def vote_shares(votes: DataFrame) -> DataFrame:
     return counts.withColumn("vote_share", F.col("vote_count") / post_total)
 
 
+def redelivered_types(votes: DataFrame) -> DataFrame:
+    """Count the votes that were delivered more than once, by the type they first had and the one they have now."""
+    histories = votes.groupBy("vote_id").agg(
+        F.count("*").alias("deliveries"),
+        F.min_by("vote_type_id", "delivery_id").alias("first_type_id"),
+        F.max_by("vote_type_id", "delivery_id").alias("current_type_id"),
+    )
+    return (
+        histories.where(F.col("deliveries") > 1)
+        .groupBy("first_type_id", "current_type_id")
+        .agg(F.count("*").alias("vote_count"), F.sum("deliveries").alias("delivery_count"))
+    )
+
+
 def vote_conform(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert the vote records to the schema in the package's schema file."""
     quarantine = f"{new_folder(spark, 'vote_conform')}/quarantine"
@@ -120,3 +134,8 @@ def vote_typed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def post_vote_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the current votes of each post by type."""
     return vote_shares(latest_deliveries(valid_votes(parse_votes(load_table(spark, sf_dir, "vote_records")))))
+
+
+def vote_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show how redeliveries move votes between types, which explains why published counts get revised."""
+    return redelivered_types(valid_votes(parse_votes(load_table(spark, sf_dir, "vote_records"))))

@@ -3,47 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wareloom.functions.numbers import distinct_in_id_block, id_block
 from wareloom.operators.aggregates import count_values
 from wareloom.operators.bags import bag_difference
 from wareloom.operators.calendar import distinct_days
+from wareloom.operators.skew import in_one_shuffle
+from wareloom.plans.history.timelines import DAILY_KEY, PRODUCT_VALUES
 from wareloom.sources.tables import load_table
 
-_VALUES = ("product_name", "product_type_id", "price")
-
 
 def delivery_report(snapshots: DataFrame) -> DataFrame:
     """Give each snapshot's size, distinct ids, rows with missing values, late rows and span of arrival."""
     incomplete = F.col("product_name").isNull() | F.col("product_type_id").isNull() | F.col("price").isNull()
-    return snapshots.groupBy("snapshot_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("product_id").alias("product_count"),
-        F.count_if(incomplete).alias("incomplete_rows"),
-        F.count_if(F.col("arrived_at").cast("date") > F.col("snapshot_date")).alias("late_rows"),
+    counts = {
+        "row_count": F.count("*"),
+        "product_count": distinct_in_id_block("product_id"),
+        "incomplete_rows": F.count_if(incomplete),
+        "late_rows": F.count_if(F.col("arrived_at").cast("date") > F.col("snapshot_date")),
+    }
+    blocks = snapshots.groupBy("snapshot_date", id_block("product_id")).agg(
+        *(count.alias(name) for name, count in counts.items()),
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
     )
+    return blocks.groupBy("snapshot_date").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.min("first_arrival").alias("first_arrival"),
+        F.max("last_arrival").alias("last_arrival"),
+    )
 
 
 def repeated_products(snapshots: DataFrame) -> DataFrame:
     """List the ids that a snapshot holds more than once. More than one variant means that the rows conflict."""
-    variants = count_values(snapshots, ["product_id", "snapshot_date", *_VALUES], "copies")
-    return (
-        variants.groupBy("product_id", "snapshot_date")
-        .agg(
+
+    def count_variants(rows: DataFrame) -> DataFrame:
+        variants = count_values(rows, [*DAILY_KEY, *PRODUCT_VALUES], "copies")
+        return variants.groupBy(*DAILY_KEY).agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("variant_count"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
         )
-        .where(F.col("row_count") > 1)
-    )
+
+    return in_one_shuffle(snapshots, "product_id", count_variants).where(F.col("row_count") > 1)
 
 
 def newest_snapshot_difference(snapshots: DataFrame) -> DataFrame:
     """Reconcile the newest snapshot with the one before it, or with nothing if it is the only one."""
     days = [None, None, *distinct_days(snapshots, "snapshot_date")][-2:]
     expected, actual = (
-        snapshots.where(F.col("snapshot_date") == F.lit(day)).select("product_id", *_VALUES) for day in days
+        snapshots.where(F.col("snapshot_date") == F.lit(day)).select("product_id", *PRODUCT_VALUES) for day in days
     )
     return bag_difference(expected, actual)
 

@@ -1,124 +1,81 @@
-"""How products change from snapshot to snapshot.
+"""How single products change from snapshot to snapshot."""
 
-Every job here first reduces the snapshots to the one row that counts per product and date. After that, a
-product's window holds at most one row per day, however often the product was delivered.
-"""
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareloom.functions.numbers import or_zero
 from wareloom.operators.calendar import distinct_days, with_adjacent_days
-from wareloom.plans.policies import PRICE_LIMIT, newest_versions
+from wareloom.plans.history.timelines import DAILY_KEY, PRODUCT_VALUES, along_timelines, by_day, on_previous_day
+from wareloom.plans.policies import PRICE_LIMIT
 from wareloom.sinks.tables import write_table
 from wareloom.sources.tables import load_table
 from wareloom.workspace import new_folder
 
-_DAILY_KEY = ["product_id", "snapshot_date"]
-_VALUES = ("product_name", "product_type_id", "price")
+ADDED, REMOVED, CHANGED = "added", "removed", "changed"
 
 
-def change_feed(snapshots: DataFrame) -> DataFrame:
-    """List the products that were added, removed or changed since the snapshot before."""
-    day, version = F.col("snapshot_date"), F.struct(*_VALUES)
-    timeline = _with_calendar(_daily(snapshots, *_VALUES), snapshots).withColumns(
-        {
-            "before": _on_previous_day(version),
-            "leaves": ~F.lead(day).over(_by_day()).eqNullSafe(F.col("next_day")),
-        }
-    )
-
-    def change(on: Column, kind: Column, old: Column, new: Column) -> Column:
-        return F.struct(on.alias("snapshot_date"), kind.alias("change_kind"), old.alias("old"), new.alias("new"))
+def changes_in(snapshots: DataFrame, values: Sequence[str]) -> DataFrame:
+    """List the products that were added, removed or changed in ``values`` since the snapshot before.
 
-    before = F.col("before")
+    The structs ``old`` and ``new`` hold those values, and are null on a date without the product.
+    """
+    days = distinct_days(snapshots, "snapshot_date")
+    version, before = F.struct(*values), F.col("before")
     differs = F.col("previous_day").isNotNull() & ~version.eqNullSafe(before)
-    arrival = change(day, F.when(before.isNull(), "added").otherwise("changed"), before, version)
-    departure = change(F.col("next_day"), F.lit("removed"), version, F.lit(None))
-    changes = F.array(F.when(differs, arrival), F.when(F.col("leaves"), departure))
+    leaves = ~F.col("next_seen").eqNullSafe(F.col("next_day"))
+    arrival = _change("snapshot_date", F.when(before.isNull(), ADDED).otherwise(CHANGED), before, version)
+    departure = _change("next_day", F.lit(REMOVED), version, F.lit(None))
+
+    def compare(timelines: DataFrame) -> DataFrame:
+        return (
+            with_adjacent_days(timelines, "snapshot_date", days)
+            .withColumns({"before": on_previous_day(version), "next_seen": F.lead("snapshot_date").over(by_day())})
+            .select("product_id", F.inline(F.array(F.when(differs, arrival), F.when(leaves, departure))))
+            .where(F.col("change_kind").isNotNull())
+        )
+
+    return along_timelines(snapshots, values, compare)
+
+
+def change_feed(snapshots: DataFrame) -> DataFrame:
+    """List every change of a product's presence, name, type or price, with its old and new values."""
     values = [
         F.col(side)[field].alias(f"{side}_{field.removeprefix('product_')}")
         for side in ("old", "new")
-        for field in _VALUES
+        for field in PRODUCT_VALUES
     ]
-    return (
-        timeline.select("product_id", F.inline(changes))
-        .where(F.col("change_kind").isNotNull())
-        .select(*_DAILY_KEY, "change_kind", *values)
-    )
+    return changes_in(snapshots, PRODUCT_VALUES).select(*DAILY_KEY, "change_kind", *values)
 
 
 def version_history(snapshots: DataFrame) -> DataFrame:
     """Condense the snapshots to one row per run of equal values, valid until the next version begins."""
-    version = F.struct(*_VALUES)
-    starts = _daily(snapshots, *_VALUES).withColumn("starts", ~version.eqNullSafe(F.lag(version).over(_by_day())))
-    return starts.where("starts").select(
-        "product_id",
-        F.row_number().over(_by_day()).alias("version_no"),
-        *_VALUES,
-        F.col("snapshot_date").alias("valid_from"),
-        F.lead("snapshot_date").over(_by_day()).alias("valid_to"),
-    )
-
-
-def daily_prices(snapshots: DataFrame) -> DataFrame:
-    """Return each product's price on the dates on which it has one: the highest of that date."""
-    return snapshots.where(F.col("price").isNotNull()).groupBy(*_DAILY_KEY).agg(F.max("price").alias("price"))
-
+    version = F.struct(*PRODUCT_VALUES)
+
+    def condense(timelines: DataFrame) -> DataFrame:
+        starts = timelines.withColumn("starts", ~version.eqNullSafe(F.lag(version).over(by_day()))).where("starts")
+        return starts.select(
+            "product_id",
+            F.row_number().over(by_day()).alias("version_no"),
+            *PRODUCT_VALUES,
+            F.col("snapshot_date").alias("valid_from"),
+            F.lead("snapshot_date").over(by_day()).alias("valid_to"),
+        )
 
-def with_previous_price(prices: DataFrame) -> DataFrame:
-    """Add ``previous_date`` and ``previous_price`` to daily prices, however long ago that date is."""
-    return prices.withColumns(
-        {"previous_date": F.lag("snapshot_date").over(_by_day()), "previous_price": F.lag("price").over(_by_day())}
-    )
+    return along_timelines(snapshots, PRODUCT_VALUES, condense)
 
 
 def limit_crossings(snapshots: DataFrame, price_limit: int = PRICE_LIMIT) -> DataFrame:
-    """List the price changes that take a product over the limit or back."""
+    """List the price changes that take a product over the limit or back, however long ago its last price was."""
     is_high, was_high = F.col("price") > price_limit, F.col("previous_price") > price_limit
+    previous = {"previous_date": F.lag("snapshot_date").over(by_day()), "previous_price": F.lag("price").over(by_day())}
     return (
-        with_previous_price(daily_prices(snapshots))
+        along_timelines(snapshots.where(F.col("price").isNotNull()), ["price"], lambda rows: rows.withColumns(previous))
         .where(is_high != was_high)
         .withColumn("direction", F.when(is_high, "up").otherwise("down"))
     )
 
 
-def price_movement(snapshots: DataFrame) -> DataFrame:
-    """Compute a price index per type and date from the products priced on that date and the one before."""
-    price, earlier = F.col("price"), F.col("earlier_price")
-    priced = _daily(snapshots.where(price > 0), "product_type_id", "price")
-    return (
-        _with_calendar(priced, snapshots)
-        .withColumn("earlier_price", _on_previous_day(price))
-        .where(earlier.isNotNull())
-        .groupBy("product_type_id", "snapshot_date")
-        .agg(
-            F.count("*").alias("matched_count"),
-            F.count_if(price > earlier).alias("raised_count"),
-            F.count_if(price < earlier).alias("lowered_count"),
-            F.exp(F.avg(F.log(price / earlier))).alias("price_index"),
-        )
-    )
-
-
-def daily_totals(snapshots: DataFrame, types: DataFrame) -> DataFrame:
-    """Count and total every listed type's products on every snapshot date, with the change since the last."""
-    keys = ["product_type_id", "snapshot_date"]
-    totals = (
-        _daily(snapshots, "product_type_id", "price")
-        .groupBy(*keys)
-        .agg(F.count("*").alias("product_count"), F.sum("price").alias("total_price"))
-    )
-    days = F.lit(distinct_days(snapshots, "snapshot_date")).cast("array<date>")
-    grid = types.select("product_type_id").dropna().distinct().withColumn("snapshot_date", F.explode(days))
-    earlier_total = F.lag("total_price").over(Window.partitionBy("product_type_id").orderBy("snapshot_date"))
-    return (
-        grid.join(totals, keys, "left")
-        .withColumns({name: or_zero(name) for name in ("product_count", "total_price")})
-        .withColumn("total_change", F.col("total_price") - earlier_total)
-    )
-
-
 def snapshot_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Derive a change feed from the daily snapshots."""
     return change_feed(load_table(spark, sf_dir, "product_snapshots"))
@@ -135,28 +92,5 @@ def split_crossings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return limit_crossings(load_table(spark, sf_dir, "product_snapshots"))
 
 
-def type_price_movement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Measure like-for-like price movement per type, unaffected by products that come and go."""
-    return price_movement(load_table(spark, sf_dir, "product_snapshots"))
-
-
-def daily_type_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Track every listed type's size and total price from snapshot to snapshot."""
-    return daily_totals(load_table(spark, sf_dir, "product_snapshots"), load_table(spark, sf_dir, "product_types"))
-
-
-def _daily(snapshots: DataFrame, *values: str) -> DataFrame:
-    return newest_versions(snapshots.select(*_DAILY_KEY, *values), _DAILY_KEY)
-
-
-def _with_calendar(daily: DataFrame, snapshots: DataFrame) -> DataFrame:
-    return with_adjacent_days(daily, "snapshot_date", distinct_days(snapshots, "snapshot_date"))
-
-
-def _by_day() -> WindowSpec:
-    return Window.partitionBy("product_id").orderBy("snapshot_date")
-
-
-def _on_previous_day(value: Column) -> Column:
-    """The value in the product's row of the snapshot just before, null if it has no row there."""
-    return F.when(F.lag("snapshot_date").over(_by_day()) == F.col("previous_day"), F.lag(value).over(_by_day()))
+def _change(day: str, kind: Column, old: Column, new: Column) -> Column:
+    return F.struct(F.col(day).alias("snapshot_date"), kind.alias("change_kind"), old.alias("old"), new.alias("new"))

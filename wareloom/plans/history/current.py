@@ -1,4 +1,4 @@
-"""The merged catalogue: kept current by upserts, rebuilt for a past moment, or ranked."""
+"""The merged catalogue: kept current by upserts, rebuilt for a past moment, checked for stale rows, or ranked."""
 
 from datetime import date, datetime
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wareloom.functions.times import clock_time
 from wareloom.operators.aggregates import count_values
+from wareloom.operators.calendar import distinct_days
 from wareloom.plans.policies import VERSION_RANKING, newest_versions
 from wareloom.sinks.keyed_table import KeyedTable
 from wareloom.sources.tables import SCHEMAS, load_table
@@ -39,6 +40,17 @@ def catalog_known_at(snapshots: DataFrame, day: date, cutoff: datetime) -> DataF
     return newest_versions(known.drop("arrived_at"))
 
 
+def lapsed_products(snapshots: DataFrame) -> DataFrame:
+    """List the merged products that the newest snapshot lacks, with the number of snapshots they have missed."""
+    newest_first = F.lit(distinct_days(snapshots, "snapshot_date")[::-1]).cast("array<date>")
+    return (
+        newest_versions(snapshots.drop("arrived_at"))
+        .withColumnRenamed("snapshot_date", "last_seen")
+        .withColumn("missed_snapshots", F.array_position(newest_first, F.col("last_seen")) - 1)
+        .where(F.col("missed_snapshots") > 0)
+    )
+
+
 def dearest_per_type(catalog: DataFrame, count: int = 10) -> DataFrame:
     """Rank each type's dearest products. Every task keeps only its own leaders, so a large type stays cheap."""
     by_price = Window.partitionBy("product_type_id").orderBy(F.desc("price"), "product_id")
@@ -63,6 +75,11 @@ def catalog_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     return catalog_known_at(load_table(spark, sf_dir, "product_snapshots"), date(2024, 12, 30), datetime(2024, 12, 31))
 
 
+def stale_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the products that the merge, which deletes nothing, keeps although the shop no longer delivers them."""
+    return lapsed_products(load_table(spark, sf_dir, "product_snapshots"))
+
+
 def top_priced_per_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the ten dearest products of each type in the merged catalogue."""
     return dearest_per_type(newest_versions(load_table(spark, sf_dir, "product_snapshots").drop("arrived_at")))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from wareloom.functions.text import trim
 from wareloom.operators.components import connected_components
+from wareloom.operators.skew import salted_join
 from wareloom.sources.tables import load_table
-from wareloom.workspace import materialize, scratch_folder
+from wareloom.workspace import materialize
 
 
 def relisting_groups(snapshots: DataFrame) -> DataFrame:
@@ -14,12 +15,13 @@ def relisting_groups(snapshots: DataFrame) -> DataFrame:
 
     Every id gets its ``group_id``, the least id of the group, and the ``group_size``.
     """
-    with scratch_folder(snapshots.sparkSession) as scratch:
-        members = connected_components(_links(snapshots, scratch)).toDF("product_id", "group_id")
+    spellings = snapshots.select("product_id", "product_type_id", "product_name").distinct()
+    listings = materialize(spellings.withColumn("product_name", F.upper(trim(F.col("product_name")))))
+    members = connected_components(_links(listings)).toDF("product_id", "group_id")
     sizes = materialize(members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size")))
-    linked = members.join(sizes, "group_id").unionByName(sizes.withColumn("product_id", F.col("group_id")))
+    linked = salted_join(members, sizes, "group_id").unionByName(sizes.withColumn("product_id", F.col("group_id")))
     return (
-        snapshots.select("product_id")
+        listings.select("product_id")
         .distinct()
         .join(linked, "product_id", "left")
         .select(
@@ -35,18 +37,13 @@ def relisted_product_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return relisting_groups(load_table(spark, sf_dir, "product_snapshots"))
 
 
-def _links(snapshots: DataFrame, scratch: str) -> DataFrame:
+def _links(listings: DataFrame) -> DataFrame:
     """Link every id to the least id of each of its listings: one link per id, never one per pair."""
-    article = ["product_type_id", "name"]
-    spellings = snapshots.select("product_id", "product_type_id", "product_name").dropna().distinct()
-    name = F.upper(trim(F.col("product_name"))).alias("name")
-    listings = materialize(spellings.select("product_id", "product_type_id", name), scratch)
-    # Stored, because Spark splits a common name's rows in a join only if neither side ends in an aggregation.
-    shared = materialize(
-        listings.where(F.col("name") != "")
-        .groupBy(*article)
+    article = ["product_type_id", "product_name"]
+    named = listings.where(F.col("product_type_id").isNotNull() & (F.col("product_name") != ""))
+    shared = (
+        named.groupBy(*article)
         .agg(F.min("product_id").alias("least_id"), F.max("product_id").alias("greatest_id"))
-        .where(F.col("least_id") != F.col("greatest_id")),
-        scratch,
+        .where(F.col("least_id") != F.col("greatest_id"))
     )
-    return listings.join(shared, article).select("product_id", "least_id")
+    return salted_join(named, shared, article).select("product_id", "least_id")

@@ -27,24 +27,47 @@ def join_on_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def group_collect(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gather all delivered versions of each product into one sorted list."""
-    return grouping.collect_groups(_versions(spark, sf_dir), "product_id", "versions")
+    """Gather all versions of each product into one sorted list, or several if one value cannot hold them."""
+    return grouping.collect_groups(_versions(spark, sf_dir), "product_id", "versions").drop(*grouping.PAGE_COLUMNS)
 
 
 def group_collect_paged(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gather the versions in pages, for feeds in which one id may have more rows than a list can hold."""
+    """Gather the versions in numbered pages that stay small enough for any reader, however hot an id is."""
     return grouping.collect_groups(_versions(spark, sf_dir), "product_id", "versions", VERSION_PAGE_ROWS)
 
 
 def cogroup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gather each product's base rows and snapshot rows side by side."""
-    tables = {"base_rows": load_table(spark, sf_dir, "products"), "snapshot_rows": _versions(spark, sf_dir)}
-    return grouping.cogroup(tables, "product_id")
+    """Gather each product's base rows and snapshot rows side by side, in one row if one can hold them."""
+    return grouping.cogroup(_both_sides(spark, sf_dir), "product_id").drop(*grouping.PAGE_COLUMNS)
+
+
+def cogroup_inner(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Derive the matching pairs of base rows (``lhs``) and snapshot rows (``rhs``) from their co-group."""
+    return _cogroup_join(spark, sf_dir, "inner")
+
+
+def cogroup_left(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Derive the matching pairs from the co-group, and the base rows of products that no snapshot has."""
+    return _cogroup_join(spark, sf_dir, "left")
+
+
+def cogroup_right(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Derive the matching pairs from the co-group, and the snapshot rows of products that came later."""
+    return _cogroup_join(spark, sf_dir, "right")
 
 
 def cogroup_full(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Derive the full join of base rows (``lhs``) and snapshot rows (``rhs``) from their co-group."""
-    return grouping.join_cogrouped(cogroup(spark, sf_dir), "product_id", "base_rows", "snapshot_rows", "full")
+    """Derive the matching pairs from the co-group, and the unmatched rows of both sides."""
+    return _cogroup_join(spark, sf_dir, "full")
+
+
+def _cogroup_join(spark: SparkSession, sf_dir: str, how: str) -> DataFrame:
+    groups = grouping.cogroup(_both_sides(spark, sf_dir), "product_id", VERSION_PAGE_ROWS)
+    return grouping.join_cogrouped(groups, "product_id", "base_rows", "snapshot_rows", how)
+
+
+def _both_sides(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    return {"base_rows": load_table(spark, sf_dir, "products"), "snapshot_rows": _versions(spark, sf_dir)}
 
 
 def _versions(spark: SparkSession, sf_dir: str) -> DataFrame:

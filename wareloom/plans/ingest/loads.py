@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wareloom.functions.numbers import or_zero
 from wareloom.operators.aggregates import count_values
 from wareloom.operators.bags import union_tagged
-from wareloom.operators.joins import broadcast_if_small
+from wareloom.operators.joins import join_by_size
 from wareloom.sinks.tables import write_table
 from wareloom.sources.delimited import BAD, PRODUCT_FORMAT, SKIPPED, TYPE_FORMAT, VALID, ParsedLines, parse_lines
 from wareloom.sources.tables import load_table
@@ -38,7 +38,7 @@ def load_clean_files(parsed: ParsedLines, output_dir: str) -> DataFrame:
     rejected = write_table(verdicts.where(~F.col("accepted")).drop("accepted"), f"{output_dir}/rejected_files")
 
     rows = parsed.valid(*(name for name in ("source_file", "snapshot_date") if name in parsed.table.columns))
-    clean = rows.join(broadcast_if_small(rejected.select("source_file")), "source_file", "left_anti")
+    clean = join_by_size(rows, rejected.select("source_file"), "source_file", "left_anti")
     loaded = count_values(write_table(clean, f"{output_dir}/table"), "source_file", "loaded_rows")
     return verdicts.join(loaded, "source_file", "left").withColumn("loaded_rows", or_zero("loaded_rows"))
 

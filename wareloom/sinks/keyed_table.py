@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom import files
-from wareloom.operators.joins import broadcast_if_small
+from wareloom.operators.joins import join_by_size
 from wareloom.sinks.releases import Release, latest_release, publish
 from wareloom.sources.tables import literal_table
 
@@ -34,13 +34,14 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """Return the current rows. The result does not change with later upserts."""
-        parts = _parts(self._latest())
-        return self._merged(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+        current = self._latest()
+        rows = self._scan(_parts(current))
+        return self._merged(rows) if _may_repeat_keys(current) else rows
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """Return the current rows that match ``wanted`` on its columns, which must be among the keys.
 
-        Files outside the wanted range are skipped, and for few keys the stored rows are not shuffled.
+        Rows outside the wanted range are skipped by the scan, and for few keys the stored rows are not shuffled.
         """
         parts = _parts(self._latest())
         if not parts:
@@ -48,19 +49,22 @@ class KeyedTable:
         first = wanted.columns[0]
         least, greatest = wanted.agg(F.min(first), F.max(first)).first()
         in_range = self._scan(parts).where(F.col(first).between(least, greatest))
-        return self._merged(in_range.join(broadcast_if_small(wanted.distinct()), wanted.columns, "left_semi"))
+        return self._merged(join_by_size(in_range, wanted.distinct(), wanted.columns, "left_semi"))
 
     def has_applied(self, source: str, position: int) -> bool:
         """Tell whether a source, such as a stream, has been applied up to a position, such as a batch id."""
         return _applied(self._latest()).get(source, -1) >= position
 
-    def upsert(self, rows: DataFrame, source: str, position: int = 0) -> None:
-        """Merge rows into the table, unless their source has already been applied up to their position."""
+    def upsert(self, rows: DataFrame, source: str, position: int = 0, unique: bool = False) -> None:
+        """Merge rows into the table, unless their source has already been applied up to their position.
+
+        ``unique`` promises that no key occurs twice in ``rows``, which saves a shuffle.
+        """
         if not self.has_applied(source, position):
-            self._add_part(self._merged(rows).write.parquet, {source: position})
+            self._add_part((rows if unique else self._merged(rows)).write.parquet, {source: position}, unique=True)
 
     def upsert_each(self, rows: DataFrame, column: str, positions: Mapping[str, int]) -> None:
-        """Apply a backlog as one upsert per source, in the order given, but in a single scan and shuffle.
+        """Apply a backlog as one upsert per source, in the order given, but in a single scan and with no shuffle.
 
         ``column`` holds each row's source, a plain name such as a date. Every source must have rows.
         """
@@ -69,16 +73,15 @@ class KeyedTable:
         if not pending:
             return
         with files.staging_folder(self.spark, self.folder) as staging:
-            backlog = self.merge(rows.where(F.col(column).isin(pending)), [*self.keys, column])
-            backlog.write.parquet(f"{staging}/backlog", partitionBy=column)
+            rows.where(F.col(column).isin(pending)).write.parquet(f"{staging}/backlog", partitionBy=column)
             for source in pending:
                 move = partial(files.rename, self.spark, f"{staging}/backlog/{column}={source}")
-                self._add_part(move, {source: positions[source]})
+                self._add_part(move, {source: positions[source]}, unique=False)
 
     def compact(self) -> None:
         """Fold all parts into one, which any Parquet reader can use as it is."""
-        current = self._latest()
-        self._fold(current, _parts(current))
+        if _may_repeat_keys(current := self._latest()):
+            self._fold(current, _parts(current))
 
     def unused_releases(self) -> list[str]:
         """List the folders that the current rows no longer need, for a retention job to clear."""
@@ -86,8 +89,8 @@ class KeyedTable:
         names = files.list_names(self.spark, self.folder, "release-") if current else []
         return [f"{self.folder}/{name}" for name in names if name < current.name and name not in _parts(current)]
 
-    def _add_part(self, write: Callable[[str], None], progress: Mapping[str, int]) -> None:
-        self._commit(self._latest(), write, replaced={}, progress=progress)
+    def _add_part(self, write: Callable[[str], None], progress: Mapping[str, int], unique: bool) -> None:
+        self._commit(self._latest(), write, unique, replaced={}, progress=progress)
         current = self._latest()
         parts = _parts(current)
         if len(parts) > MAX_PARTS:
@@ -96,14 +99,16 @@ class KeyedTable:
             others = {name: size for name, size in parts.items() if name != largest}
             self._fold(current, others if sum(others.values()) < parts[largest] else parts)
 
-    def _fold(self, current: Release | None, parts: Mapping[str, int]) -> None:
-        if len(parts) > 1:
-            self._commit(current, self._merged(self._scan(parts)).write.parquet, replaced=parts, progress={})
+    def _fold(self, current: Release, parts: Mapping[str, int]) -> None:
+        # Sorted files let a later lookup skip most of their rows.
+        folded = self._merged(self._scan(parts)).sortWithinPartitions(*self.keys)
+        self._commit(current, folded.write.parquet, unique=True, replaced=parts, progress={})
 
     def _commit(
         self,
         current: Release | None,
         write: Callable[[str], None],
+        unique: bool,
         replaced: Mapping[str, int],
         progress: Mapping[str, int],
     ) -> None:
@@ -112,6 +117,7 @@ class KeyedTable:
             kept = {name: size for name, size in _parts(current).items() if name not in replaced}
             draft.manifest["parts"] = {**kept, draft.name: files.size_in_bytes(self.spark, draft.path)}
             draft.manifest["applied"] = {**_applied(current), **progress}
+            draft.manifest["unique_keys"] = unique and not kept
 
     def _latest(self) -> Release | None:
         return latest_release(self.spark, self.folder)
@@ -131,3 +137,7 @@ def _parts(release: Release | None) -> dict[str, int]:
 
 def _applied(release: Release | None) -> dict[str, int]:
     return release.manifest["applied"] if release else {}
+
+
+def _may_repeat_keys(release: Release | None) -> bool:
+    return release is not None and not release.manifest["unique_keys"]

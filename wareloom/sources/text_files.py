@@ -8,13 +8,13 @@ from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wareloom.functions.times import on_utc_clock
 from wareloom.operators.bags import union_all
-from wareloom.operators.joins import broadcast_if_small
-from wareloom.sources.tables import SCHEMAS
-from wareloom.workspace import materialize
+from wareloom.operators.numbering import number_in_place
+from wareloom.sources.tables import MAX_FILES_PER_BATCH, SCHEMAS
 
 _DATED_PATH = re.compile(r"(?:(\d{4}-\d{2}-\d{2})=)?(.+)")
 _DATE_IN_FILE_NAME = r"(?<![0-9])([0-9]{8})(?![0-9])[^/]*$"
@@ -33,7 +33,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str], numbered: bool = False
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
-    return _number_lines(lines) if numbered else lines.drop("block")
+    return number_in_place(lines, "source_file", "block", "line_no") if numbered else lines.drop("block")
 
 
 def read_snapshot_lines(spark: SparkSession, paths: Sequence[str], numbered: bool = False) -> DataFrame:
@@ -56,6 +56,22 @@ def read_snapshot_lines(spark: SparkSession, paths: Sequence[str], numbered: boo
     return union_all([read(day, group) for day, group in paths_by_day.items()], fill_missing=True)
 
 
+def stream_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the dated text files that land in a folder as a stream of lines, which have no ``line_no``.
+
+    A file must appear complete, as by a rename. One without eight digits in its name is left alone.
+    """
+    reader = spark.readStream.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, pathGlobFilter=f"*{'[0-9]' * 8}*")
+    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    return reader.text(folder).select(
+        path.alias("source_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
+        _date_in_name(path).alias("snapshot_date"),
+        on_utc_clock(modified).alias("arrived_at"),
+    )
+
+
 def fingerprint_files(spark: SparkSession, paths: Sequence[str]) -> str:
     """Return a text that changes when a file is added, removed or rewritten. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
@@ -73,16 +89,3 @@ def _are_line_tables(paths: Sequence[str]) -> bool:
 def _date_in_name(path: Column) -> Column:
     day = F.try_to_date(F.regexp_extract(path, _DATE_IN_FILE_NAME, 1), "yyyyMMdd")
     return F.coalesce(day, F.raise_error(F.concat(F.lit("No snapshot date in the file name: "), path)))
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number each file's lines without gathering the file: only one row per block is shuffled."""
-    placed = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
-    blocks = placed.groupBy("source_file", "block").agg(
-        F.count("*").alias("lines"), F.max("position").alias("last_position")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("source_file").orderBy("block"))
-    shifts = blocks.select("source_file", "block", (last_line_no - F.col("last_position")).alias("shift"))
-    return placed.join(broadcast_if_small(shifts), ["source_file", "block"]).select(
-        "source_file", (F.col("position") + F.col("shift")).alias("line_no"), "line"
-    )

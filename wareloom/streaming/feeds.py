@@ -43,8 +43,8 @@ class UserPriceHours(UpsertJob):
             shares = unseen.groupBy(*self.totals.keys).agg(
                 F.count("*").alias("record_count"), F.sum("price").alias("total_price")
             )
-            self.totals.upsert(shares, STREAM, batch_id)
-            self.seen.upsert(records.select("record_id"), STREAM, batch_id)
+            self.totals.upsert(shares, STREAM, batch_id, unique=True)
+            self.seen.upsert(records.select("record_id"), STREAM, batch_id, unique=True)
 
     def read(self) -> DataFrame:
         return self.totals.read()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wareloom.functions.numbers import total
-from wareloom.operators.aggregates import greatest_per_key, sum_per_key
+from wareloom.operators.aggregates import greatest_per_key
 from wareloom.operators.bags import union_all, union_tagged
+from wareloom.plans.history.timelines import DAILY_KEY, by_day
 from wareloom.plans.policies import HIGH_OUTPUT, LOW_OUTPUT, PRICE_LIMIT, newest_versions
 from wareloom.sinks.keyed_table import KeyedTable
 from wareloom.sources.tables import SCHEMAS
@@ -17,7 +18,6 @@ from wareloom.streaming.base import STREAM, AppendJob, UpsertJob
 from wareloom.workspace import materialize, scratch_folder
 
 _VERSION_SCHEMA = f"{SCHEMAS['products']}, snapshot_date date"
-_DAILY_KEY = ["product_id", "snapshot_date"]
 _DAILY_PRICE_SCHEMA = "product_id bigint, snapshot_date date, price int"
 
 
@@ -77,7 +77,7 @@ class TypeTotals(UpsertJob):
             # Spark saves the aggregation's state only while a batch is being read, even a replayed one.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            self.totals.upsert(batch, STREAM, batch_id)
+            self.totals.upsert(batch, STREAM, batch_id, unique=True)
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -95,24 +95,25 @@ class PriceChanges(UpsertJob):
     @property
     def prices(self) -> KeyedTable:
         """The state: each product's highest price on each date."""
-        return self._table("prices", _DAILY_PRICE_SCHEMA, _DAILY_KEY, greatest_per_key)
+        return self._table("prices", _DAILY_PRICE_SCHEMA, DAILY_KEY, greatest_per_key)
 
     @property
     def log(self) -> KeyedTable:
         """The latest revision of each entry. A withdrawn one has no previous date."""
         schema = f"{_DAILY_PRICE_SCHEMA}, previous_date date, previous_price int, revision bigint"
-        return self._table("log", schema, _DAILY_KEY, partial(greatest_per_key, ranking="revision"))
+        return self._table("log", schema, DAILY_KEY, partial(greatest_per_key, ranking="revision"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where(F.col("price").isNotNull()).select(*_DAILY_KEY, "price")
+        arrived = batch.where(F.col("price").isNotNull()).select(*DAILY_KEY, "price")
         stored = self.prices.lookup(arrived.select("product_id"))
         with scratch_folder(self.spark) as scratch:
             revised = materialize(_revisions(arrived, stored), scratch)
             entries = revised.where("entry_changed").select(
-                *_DAILY_KEY, "entry.*", F.lit(batch_id).cast("bigint").alias("revision")
+                *DAILY_KEY, "entry.*", F.lit(batch_id).cast("bigint").alias("revision")
             )
-            self.log.upsert(entries, STREAM, batch_id)
-            self.prices.upsert(revised.where("price_changed").select(*_DAILY_KEY, "price"), STREAM, batch_id)
+            prices = revised.where("price_changed").select(*DAILY_KEY, "price")
+            self.log.upsert(entries, STREAM, batch_id, unique=True)
+            self.prices.upsert(prices, STREAM, batch_id, unique=True)
 
     def read(self) -> DataFrame:
         return self.log.read().where(F.col("previous_date").isNotNull()).drop("revision")
@@ -142,13 +143,13 @@ def _revisions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Work out every date's log ``entry`` with and without the new prices, and keep the dates that differ."""
     history = (
         union_all([arrived, stored.withColumn("stored_price", F.col("price"))], fill_missing=True)
-        .groupBy(*_DAILY_KEY)
+        .groupBy(*DAILY_KEY)
         .agg(F.max("price").alias("price"), F.max("stored_price").alias("stored_price"))
     )
     return (
         history.withColumns({"entry": _log_entry(F.col("price")), "stored_entry": _log_entry(F.col("stored_price"))})
         .select(
-            *_DAILY_KEY,
+            *DAILY_KEY,
             "price",
             "entry",
             (~F.col("price").eqNullSafe(F.col("stored_price"))).alias("price_changed"),
@@ -159,7 +160,7 @@ def _revisions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _log_entry(price: Column) -> Column:
-    earlier = Window.partitionBy("product_id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = by_day().rowsBetween(Window.unboundedPreceding, -1)
     previous_date = F.max(F.when(price.isNotNull(), F.col("snapshot_date"))).over(earlier)
     previous_price = F.last(price, ignorenulls=True).over(earlier)
     entry = F.struct(price.alias("price"), previous_date.alias("previous_date"), previous_price.alias("previous_price"))
