@@ -1,5 +1,6 @@
 """The catalogue jobs from text files to text files."""
 
+import csv
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -77,6 +78,15 @@ def test_union_keeps_both_copies_and_tags_them(spark, shop, out):
     assert_rows([(row, Path(source).name) for row, _, source in written], older + newer)
 
 
+def test_union_keeps_the_rows_of_a_file_with_a_comma_in_its_name(spark, tmp_path, out):
+    path = write_file(tmp_path / "20241230,again.csv", PRODUCT_HEADER, PRODUCTS)
+
+    report = run_job(spark, "snapshot_union", InputPaths(snapshots=[path]), str(out)).first()
+
+    sources = [Path(row[-1]).name for row in csv.reader(data_lines(report.path))]
+    assert sources == ["20241230,again.csv"] * len(PRODUCTS) and report.row_count == len(PRODUCTS)
+
+
 def test_merge_takes_given_dates_and_keeps_products_that_left(spark, tmp_path, out):
     newer = write_file(tmp_path / "a.csv", PRODUCT_HEADER, [(1, "stool", 1, 5), (2, "table", 1, "soon")])
     older = write_file(tmp_path / "b.csv", PRODUCT_HEADER, PRODUCTS[:3])
@@ -97,9 +107,9 @@ def test_a_rerun_replaces_the_output_and_an_empty_one_has_its_header(spark, shop
 @pytest.mark.parametrize("single_file", [False, True])
 def test_a_types_rows_are_adjacent_in_every_file(spark, shop, tmp_path, out, single_file):
     mixed = [(number, "thing", number % 4 + 1, 1) for number in range(200)]
-    paths = [write_file(tmp_path / f"{name}.csv", PRODUCT_HEADER, mixed) for name in "abc"]
+    paths = replace(shop, products=[write_file(tmp_path / f"{name}.csv", PRODUCT_HEADER, mixed) for name in "abc"])
 
-    report = run_job(spark, "catalog_by_type", replace(shop, products=paths), str(out), JobOptions(single_file=single_file))
+    report = run_job(spark, "catalog_by_type", paths, str(out), JobOptions(single_file=single_file))
 
     for file in file_lines(report.first().path):
         labels = [line.rpartition(",")[2] for line in file[1:]]

@@ -1,5 +1,6 @@
 """Reading and writing delimited text. The malformed lines here are made up for the tests."""
 
+import csv
 import re
 from datetime import date
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.shop import PRODUCT_HEADER, PRODUCTS, write_file
 from tests.support import assert_rows, file_lines, settings, table_of
-from wareloom.sinks.delimited import write_delimited
+from wareloom.sinks.delimited import write_delimited, write_quoted
 from wareloom.sources.delimited import (
     PRODUCT_FORMAT,
     TYPE_FORMAT,
@@ -178,3 +179,15 @@ def test_rows_that_cannot_be_written_unquoted_are_never_lost(spark, out):
 
     write_delimited(table.where("id = 3"), str(out / "rows"), "Id, Name", quarantine=quarantine)
     assert spark.read.parquet(quarantine).isEmpty()
+
+
+@pytest.mark.parametrize("names", [["a,b", "a\nb", "a\rb", '5" nail', '"', " a\\", "#", "", None], []], ids=len)
+def test_quoted_files_give_any_text_back_to_a_csv_reader(spark, out, names):
+    table = literal_table(spark, enumerate(names), "id int, name string")
+
+    written = write_quoted(table, str(out / "rows"), "Id, Name", null_token="NA", single_file=True)
+
+    with open(written.path, encoding="utf-8", newline="") as file:
+        header, *rows = csv.reader(file)
+    assert (header, written.row_count) == (["Id", " Name"], len(names))
+    assert_rows(rows, [(str(number), "NA" if name is None else name) for number, name in enumerate(names)])

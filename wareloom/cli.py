@@ -21,8 +21,8 @@ from wareloom.session import build_session
 from wareloom.sinks.tables import write_table
 from wareloom.sources.delimited import PRODUCT_FORMAT, TYPE_FORMAT, BadInputError, LineFormat, parse_lines
 from wareloom.sources.schema_files import read_schema_file
-from wareloom.sources.tables import load_table, stream_table
-from wareloom.sources.text_files import read_lines, read_snapshot_lines
+from wareloom.sources.tables import load_table
+from wareloom.sources.text_files import read_lines, read_snapshot_lines, stream_snapshot_lines
 from wareloom.streaming.feeds import UserPriceHours, VoteCounts
 from wareloom.streaming.lines import CatalogLookup, SnapshotIngest
 from wareloom.streaming.snapshots import PriceChanges, PriceSplit, SnapshotMerge, TypeTotals
@@ -51,6 +51,7 @@ _ARGUMENTS = {
     "--snapshots": {**_PATHS, "help": "snapshot files with a date in their name, or given as YYYY-MM-DD=PATH"},
     "--input": {**_PATHS, "required": True, "help": "files, folders or patterns"},
     "--source": {"required": True, "metavar": "FOLDER", "help": "the folder of Parquet input tables"},
+    "--landing": {"required": True, "metavar": "FOLDER", "help": "the folder in which dated snapshot files arrive"},
     "--output": {"required": True, "metavar": "FOLDER", "help": "the folder under which results are written"},
     "--strict": {"action": "store_true", "help": "fail on faulty input instead of only setting it aside"},
     "--single-file": {"action": "store_true", "help": "write each output as one .csv file"},
@@ -63,6 +64,7 @@ _ARGUMENTS = {
     "--reload": {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE", "help": "dates to load again"},
     "--schema-file": {"required": True, "metavar": "PATH", "help": "the target schema, as Avro or Spark JSON"},
     "--every": {"metavar": "INTERVAL", "help": "keep running with a batch every, say, '1 minute'"},
+    "--conf": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Spark setting"},
 }
 
 
@@ -134,6 +136,15 @@ def stream_command(spark: SparkSession, args: Namespace) -> DataFrame:
     return STREAM_JOBS[args.stream].run_on_folder(spark, args.source, args.output, args.every)
 
 
+def watch_command(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load snapshot text files as they land, and label their products if type files are given."""
+    job = SnapshotIngest(spark, args.output)
+    if args.types:
+        types = load_valid_lines(parse_lines(read_lines(spark, args.types), TYPE_FORMAT), f"{args.output}/types")
+        job = CatalogLookup(spark, args.output, types)
+    return job.run(stream_snapshot_lines(spark, args.landing), args.every)
+
+
 def query_command(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query and store its result as a Parquet table of the same name."""
     return write_table(QUERIES[args.query](spark, args.source), f"{args.output}/{args.query}")
@@ -152,6 +163,7 @@ _COMMANDS = {
     "conform": (conform_command, "--input --schema-file"),
     "votes": (votes_command, "--source"),
     "stream": (stream_command, "stream --source --every"),
+    "watch": (watch_command, "--landing --types --every"),
     "query": (query_command, "query --source"),
 }
 
@@ -162,7 +174,7 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (handler, names) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        for argument in (*names.split(), "--output"):
+        for argument in (*names.split(), "--output", "--conf"):
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.set_defaults(handler=handler)
     return parser
@@ -173,8 +185,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("wareloom").setLevel(logging.INFO)
+    spark = build_session(f"wareloom {args.command}", settings=dict(pair.split("=", 1) for pair in args.conf))
     try:
-        args.handler(build_session(f"wareloom {args.command}"), args).show(truncate=False)
+        args.handler(spark, args).show(truncate=False)
     except BadInputError as error:
         print(error, file=sys.stderr)
         return 1

@@ -41,7 +41,7 @@ class JobOptions:
 class Output:
     """One set of files. ``name`` tells a job's outputs apart in reports.
 
-    Parsed fields never hold a comma. An output with other text needs a quarantine for the rows that do.
+    Parsed fields never hold a comma. An output with other text, such as file names, has to be ``quoted``.
     """
 
     file_name: str
@@ -49,7 +49,7 @@ class Output:
     rows: DataFrame
     name: str = "main"
     grouped_by: str | None = None
-    needs_quarantine: bool = False
+    quoted: bool = False
 
 
 @dataclass(frozen=True)
@@ -128,7 +128,7 @@ def lookup(products: DataFrame, types: DataFrame) -> list[Output]:
 
 def union(snapshots: DataFrame) -> list[Output]:
     """The rows of all snapshots, each with the file that it came from."""
-    return [Output("union_products", TAGGED_HEADER, snapshots.drop("snapshot_date"), needs_quarantine=True)]
+    return [Output("union_products", TAGGED_HEADER, snapshots.drop("snapshot_date"), quoted=True)]
 
 
 def merge(snapshots: DataFrame) -> list[Output]:

@@ -1,6 +1,7 @@
 """Running the catalogue jobs: one in place, or many as releases that a stopped run resumes from."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from wareloom.plans.catalog.inputs import TYPES, InputPaths, load_inputs
 from wareloom.plans.catalog.jobs import JOBS, Job, JobOptions, Output
 from wareloom.session import run_concurrently
-from wareloom.sinks.delimited import WrittenFiles, write_delimited
+from wareloom.sinks.delimited import WrittenFiles, write_delimited, write_quoted
 from wareloom.sinks.releases import latest_release, publish
 from wareloom.sinks.tables import write_table
 from wareloom.sources.delimited import BadInputError
@@ -79,14 +80,9 @@ def write_outputs(
     """Write each output under its own file name and return the results by output name."""
 
     def write(output: Output) -> tuple[str, WrittenFiles]:
-        return output.name, write_delimited(
-            output.rows,
-            f"{output_dir}/{output.file_name}",
-            output.header,
-            single_file=options.single_file,
-            grouped_by=output.grouped_by,
-            quarantine=f"{output_dir}/quarantine/{output.file_name}" if output.needs_quarantine else None,
-        )
+        sink = write_quoted if output.quoted else partial(write_delimited, grouped_by=output.grouped_by)
+        path = f"{output_dir}/{output.file_name}"
+        return output.name, sink(output.rows, path, output.header, single_file=options.single_file)
 
     return dict(run_concurrently(spark, write, outputs))
 

@@ -7,17 +7,21 @@ from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
 
 CONCURRENT_ACTIONS = 4
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.ui.enabled": "false",
+}
 
 
 def build_session(
     app_name: str = "wareloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with adaptive execution on, which the joins rely on to split hot keys."""
+    """Return a session with the ``DEFAULT_SETTINGS``, of which ``settings`` may override any."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def run_concurrently[Item, Result](

@@ -1,5 +1,6 @@
-"""Unquoted comma-separated files under a literal header."""
+"""Comma-separated files under a literal header."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -12,18 +13,11 @@ from pyspark.sql.types import NumericType
 from wareloom import files
 from wareloom.functions.text import NULL_TOKEN, join_fields
 
-# Spark's CSV writer is used because it starts every file with the header. It is given finished lines, and
-# separator and quote characters that no line can hold, so that it changes nothing.
-_VERBATIM_OPTIONS = {
-    "header": True,
-    "sep": "\r",
-    "quote": "\r",
-    "escape": "\r",
-    "comment": "\r",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_CSV_OPTIONS = {"header": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Unquoted files go through Spark's CSV writer too, because it starts every file with the header. It is given
+# finished lines, and separator and quote characters that no line can hold, so that it changes nothing.
+_VERBATIM_OPTIONS = {"sep": "\r", "quote": "\r", "escape": "\r", "comment": "\r"}
+_QUOTING_OPTIONS = {"escape": '"', "emptyValue": ""}
 
 
 @dataclass(frozen=True)
@@ -45,7 +39,7 @@ def write_delimited(
     grouped_by: str | None = None,
     quarantine: str | None = None,
 ) -> WrittenFiles:
-    """Write a table as UTF-8 lines, replacing what an earlier run wrote. An empty table still gets its header.
+    """Write a table as unquoted UTF-8 lines, replacing an earlier output. An empty table still gets its header.
 
     By default the folder ``path`` gets one file per task. ``single_file`` writes the one file ``path`` +
     ``suffix`` instead, through one task, which is only fit for small outputs.
@@ -71,7 +65,7 @@ def write_delimited(
     lines = lines.observe(counts, F.count("*").alias("rows"), F.count_if("unwritable").alias("rejected"))
     refusal = F.lit(False) if quarantine else F.raise_error(F.concat(F.lit("Cannot write unquoted: "), "line"))
     lines = lines.where(F.when(F.col("unwritable"), refusal).otherwise(True)).select("line").toDF(header)
-    written = _write_one_file(lines, path + suffix) if single_file else _write_folder(lines, path, suffix)
+    written = _save(lines, _VERBATIM_OPTIONS, path, suffix, single_file)
 
     rows, rejected = counts.get["rows"], counts.get["rejected"]
     if quarantine:
@@ -80,6 +74,23 @@ def write_delimited(
     return WrittenFiles(written, rows - rejected)
 
 
+def write_quoted(
+    table: DataFrame,
+    path: str,
+    header: str,
+    *,
+    suffix: str = ".csv",
+    null_token: str = NULL_TOKEN,
+    single_file: bool = False,
+) -> WrittenFiles:
+    """Write files as ``write_delimited`` does, but quote values where RFC 4180 asks for it, so that any row fits."""
+    counts = Observation()
+    rows = (table.repartition(1) if single_file else table).observe(counts, F.count("*").alias("rows"))
+    options = {**_QUOTING_OPTIONS, "nullValue": null_token}
+    written = _save(rows.toDF(*header.split(",")), options, path, suffix, single_file)
+    return WrittenFiles(written, counts.get["rows"])
+
+
 def _is_unwritable(values: DataFrame) -> Column:
     texts = [
         F.col(field.name).cast("string") for field in values.schema if not isinstance(field.dataType, NumericType)
@@ -90,15 +101,13 @@ def _is_unwritable(values: DataFrame) -> Column:
     return reduce(or_, faults, F.lit(False)).eqNullSafe(True)
 
 
-def _write_folder(lines: DataFrame, folder: str, suffix: str) -> str:
-    lines.write.options(**_VERBATIM_OPTIONS, extension=suffix.lstrip(".")).csv(folder, mode="overwrite")
-    return folder
-
-
-def _write_one_file(lines: DataFrame, path: str) -> str:
-    spark = lines.sparkSession
+def _save(rows: DataFrame, options: Mapping[str, str], path: str, suffix: str, single_file: bool) -> str:
+    spark, writer = rows.sparkSession, rows.write.options(**_CSV_OPTIONS, **options)
+    if not single_file:
+        writer.option("extension", suffix.lstrip(".")).csv(path, mode="overwrite")
+        return path
     with files.staging_folder(spark, dirname(path) or ".") as staging:
-        folder = _write_folder(lines, f"{staging}/lines", ".csv")
-        (part,) = files.list_names(spark, folder, "part-")
-        files.rename(spark, f"{folder}/{part}", path, replace=True)
-    return path
+        writer.option("maxRecordsPerFile", 0).csv(f"{staging}/lines")
+        (part,) = files.list_names(spark, f"{staging}/lines", "part-")
+        files.rename(spark, f"{staging}/lines/{part}", path + suffix, replace=True)
+    return path + suffix
