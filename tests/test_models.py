@@ -84,6 +84,31 @@ def test_entry_errors_are_flagged_and_ordinary_moves_are_not(spark, catalog):
     assert_rows(flagged.select("product_id", "snapshot_date", "reason"), expected)
 
 
+def test_a_misfiled_product_is_not_taken_for_a_mispriced_one(spark, catalog):
+    product_id, name, _, price = next(row for row in catalog if row[2] == 0)
+    snapshots = [
+        (product_id, name, type_id, price, date(2025, 1, day), datetime(2025, 1, 5))
+        for day, type_id in enumerate([19, 19, None], 1)
+    ]
+    assert flag_prices(table_of(spark, "products", catalog), table_of(spark, "product_snapshots", snapshots)).isEmpty()
+
+
+def test_slipped_decimal_places_are_found_though_they_are_in_the_training_rows(spark, catalog):
+    chance = random.Random(6)
+    slips = {row[0]: chance.choice([0.1, 10, 100]) for row in chance.sample(catalog, 100)}
+    products = [(*row[:3], round(row[3] * slips.get(row[0], 1))) for row in catalog]
+
+    flagged = flag_prices(table_of(spark, "products", products), table_of(spark, "product_snapshots", []))
+
+    assert {row.product_id for row in flagged.collect()} == slips.keys()
+
+
+def test_a_free_product_is_flagged_even_with_nothing_to_learn_from(spark):
+    products = table_of(spark, "products", [(1, "gift", 1, 0)])
+    flagged = flag_prices(products, table_of(spark, "product_snapshots", []))
+    assert_rows(flagged, [(1, None, 0, None, None, "not_positive")])
+
+
 def test_the_models_beat_plain_guesses_on_the_sample_catalogue(spark, data_root):
     folder = str(data_root / "sf0.01")
     typed = [row for row in product_type_model(spark, folder).collect() if row.product_type_id is not None]
