@@ -49,6 +49,14 @@ def test_of_two_concurrent_publishers_the_second_fails(spark, out):
     assert len(list(out.iterdir())) == 1
 
 
+def test_the_highest_number_is_the_current_release_whatever_the_folder_is_called(spark, tmp_path):
+    folder = str(tmp_path / "shop [a] 10:30")
+    for number in range(12):
+        with publish(spark, folder, after=latest_release(spark, folder)) as draft:
+            draft.manifest["number"] = number
+        assert latest_release(spark, folder).manifest == {"number": number}
+
+
 def test_an_upsert_is_applied_once_and_does_not_disturb_a_reader(spark, sums):
     assert sums.read().isEmpty()
     sums.upsert(literal_table(spark, [(1, 1), (1, 2), (None, 5)], SUMS), "feed", 0)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import basename
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -28,8 +29,10 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if name.startswith(prefix))
+    paths = _hadoop_class(spark, "FileUtil").stat2Paths(system.listStatus(location))
+    # Fetched as one text, because a call into the JVM per name would slow down a stream with many releases.
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(name for name in map(basename, listing.splitlines()) if name.startswith(prefix))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

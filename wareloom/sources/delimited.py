@@ -24,6 +24,8 @@ from wareloom.workspace import materialize
 
 VALID, BAD, SKIPPED = "valid", "bad", "skipped"
 
+_CLOSING_COMMAS = r"(?<!,),++\z"
+
 
 @dataclass(frozen=True)
 class LineFormat:
@@ -135,5 +137,5 @@ def _is_skipped(line: Column, header: str) -> Column:
 
 
 def _split(line: Column, field_count: int) -> Column:
-    closed = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
+    closed = F.when(line.endswith(","), F.regexp_replace(line, _CLOSING_COMMAS, "")).otherwise(line)
     return F.split(closed, ",", field_count + 1)
