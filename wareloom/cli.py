@@ -2,7 +2,7 @@
 
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import date
 
@@ -45,7 +45,7 @@ _ARGUMENTS = {
     "job": {"choices": JOBS},
     "jobs": {"nargs": "*", "metavar": "JOB", "help": "the jobs to run (default: all)"},
     "stream": {"choices": STREAM_JOBS},
-    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "%(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of those below"},
     "--products": {**_PATHS, "help": "product files, folders or patterns"},
     "--types": {**_PATHS, "help": "type files"},
     "--snapshots": {**_PATHS, "help": "snapshot files with a date in their name, or given as YYYY-MM-DD=PATH"},
@@ -173,10 +173,14 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wareloom", description="Product catalogue ETL on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (handler, names) in _COMMANDS.items():
-        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        purpose = handler.__doc__
+        command = commands.add_parser(
+            name, help=purpose, description=purpose, formatter_class=RawDescriptionHelpFormatter
+        )
         for argument in (*names.split(), "--output", "--conf"):
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.set_defaults(handler=handler)
+    commands.choices["query"].epilog = "\n".join(f"{name:26}{QUERIES[name].__doc__}" for name in sorted(QUERIES))
     return parser
 
 
