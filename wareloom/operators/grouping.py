@@ -17,9 +17,9 @@ from wareloom.operators.bags import union_all
 from wareloom.operators.columns import Names, as_list, key_by
 from wareloom.operators.joins import join_null_safe, join_pairs, kept_sides
 from wareloom.operators.numbering import number_sorted
-from wareloom.operators.skew import keys_larger_than
+from wareloom.operators.skew import in_one_shuffle, keys_larger_than
 
-# At some 100 bytes a row this is half of the 2 GiB that Spark allows a value.
+# At some 100 bytes a row this is half of the 2 GiB that Spark allows a value. Such a page needs a large heap.
 LARGEST_PAGE_ROWS = 10_000_000
 PAGE_COLUMNS = ("page_no", "page_count")
 
@@ -64,9 +64,8 @@ def join_cogrouped(groups: DataFrame, keys: Names, left: str, right: str, how: s
 
 def _gather(table: DataFrame, keys: list[str], aggregates: list[Column], page_rows: int) -> DataFrame:
     def as_single_pages(rows: DataFrame) -> DataFrame:
-        # Partial lists are no smaller than their rows, so it is quicker to build none before the shuffle.
-        one_page = (F.lit(1).cast("bigint").alias(name) for name in PAGE_COLUMNS)
-        return rows.repartition(*keys).groupBy(*keys).agg(*one_page, *aggregates)
+        one_page = [F.lit(1).cast("bigint").alias(name) for name in PAGE_COLUMNS]
+        return in_one_shuffle(rows, keys, lambda part: part.groupBy(*keys).agg(*one_page, *aggregates))
 
     def page_of(position: str) -> Column:
         return F.ceil(F.col(position) / page_rows)

@@ -41,19 +41,16 @@ def load_inputs(
     paths: InputPaths,
     names: Iterable[str],
     quarantine_dir: str,
+    work_dir: str,
     strict: bool = False,
-    keep_in: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Quarantine the bad lines of the named inputs and return their valid rows.
+    """Quarantine the bad lines of the named inputs and return their valid rows. With ``strict``, any is an error.
 
-    With ``strict``, any bad line is an error. Inputs that will be read several times should be given a folder
-    to ``keep_in``, so that their text is parsed only once.
+    The text is read and parsed once, into a typed copy in ``work_dir`` that serves the quarantine and all outputs.
     """
 
     def load(name: str) -> DataFrame:
-        parsed = _parse(spark, name, paths.of(name))
-        if keep_in:
-            parsed = parsed.stored(keep_in)
+        parsed = _parse(spark, name, paths.of(name)).stored(work_dir)
         parsed.quarantine(f"{quarantine_dir}/{name}", strict)
         return parsed.valid("source_file", "snapshot_date") if name == SNAPSHOTS else parsed.valid()
 

@@ -56,14 +56,12 @@ class Output:
 class Job:
     """A function from the named inputs, followed by the named options, to outputs.
 
-    ``rereads_input`` marks jobs that go over an input more than once. ``needs_unique_types`` marks those for
-    which a repeated type id is a fault.
+    ``needs_unique_types`` marks the jobs for which a repeated type id is a fault.
     """
 
     build: Callable[..., list[Output]]
     inputs: tuple[str, ...]
     options: tuple[str, ...] = ()
-    rereads_input: bool = False
     needs_unique_types: bool = False
 
 
@@ -149,12 +147,12 @@ JOBS = {
     "catalog_export": Job(export, (PRODUCTS,), ("run_date",)),
     "catalog_search": Job(search, (PRODUCTS,), ("prefix", "run_date")),
     "catalog_join": Job(join, (PRODUCTS, TYPES)),
-    "catalog_four_joins": Job(four_joins, (PRODUCTS, TYPES), rereads_input=True),
+    "catalog_four_joins": Job(four_joins, (PRODUCTS, TYPES)),
     "catalog_by_type": Job(by_type, (PRODUCTS, TYPES)),
     "type_totals": Job(totals, (PRODUCTS, TYPES)),
-    "above_average": Job(above_average, (PRODUCTS,), rereads_input=True),
+    "above_average": Job(above_average, (PRODUCTS,)),
     "catalog_lookup": Job(lookup, (PRODUCTS, TYPES), needs_unique_types=True),
     "snapshot_union": Job(union, (SNAPSHOTS,)),
     "snapshot_merge": Job(merge, (SNAPSHOTS,)),
-    "price_split": Job(split, (NEWEST_SNAPSHOT,), ("price_limit",), rereads_input=True),
+    "price_split": Job(split, (NEWEST_SNAPSHOT,), ("price_limit",)),
 }

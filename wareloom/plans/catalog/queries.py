@@ -77,8 +77,8 @@ def price_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_inner_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Render every matching pair of a product and a type as one ``line``."""
-    quarantine_dir = f"{new_folder(spark, 'catalog_inner_join')}/quarantine"
-    inputs = load_inputs(spark, InputPaths.in_folder(sf_dir), (PRODUCTS, TYPES), quarantine_dir)
+    folder, paths = new_folder(spark, "catalog_inner_join"), InputPaths.in_folder(sf_dir)
+    inputs = load_inputs(spark, paths, (PRODUCTS, TYPES), f"{folder}/quarantine", f"{folder}/work")
     labelled = join_types(inputs[PRODUCTS], inputs[TYPES], "inner").select(*LABELLED_FIELDS)
     return labelled.select(join_fields(labelled.columns).alias("line"))
 

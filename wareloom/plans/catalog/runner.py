@@ -101,9 +101,8 @@ def _checked_inputs(
     spark: SparkSession, jobs: Sequence[Job], paths: InputPaths, output_dir: str, options: JobOptions, work_dir: str
 ) -> dict[str, DataFrame]:
     names = {name for job in jobs for name in job.inputs}
-    reread = len(jobs) > 1 or any(job.rereads_input for job in jobs)
     quarantine_dir = f"{output_dir}/quarantine"
-    inputs = load_inputs(spark, paths, names, quarantine_dir, options.strict, work_dir if reread else None)
+    inputs = load_inputs(spark, paths, names, quarantine_dir, work_dir, options.strict)
     if any(job.needs_unique_types for job in jobs):
         _report_repeated_types(inputs[TYPES], f"{quarantine_dir}/repeated_type_ids", options.strict)
     return inputs
