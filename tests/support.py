@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import hypothesis
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from wareloom.definitions import sql_definition
 from wareloom.registry import Query
 from wareloom.sources.tables import SCHEMAS, literal_table, table_path
 
+few_examples = hypothesis.settings(max_examples=12, deadline=None, database=None, derandomize=True)
+
 
 class Stop(Exception):
     """Raised by a test to cut a job short at a chosen point."""

@@ -5,13 +5,13 @@ import re
 from datetime import date
 
 import pytest
-from hypothesis import given, settings as hypothesis_settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.shop import PRODUCT_HEADER, PRODUCTS, write_file
-from tests.support import assert_rows, file_lines, settings, table_of
+from tests.support import assert_rows, few_examples, file_lines, settings, table_of
 from wareloom.sinks.delimited import write_delimited, write_quoted
 from wareloom.sources.delimited import (
     PRODUCT_FORMAT,
@@ -26,7 +26,6 @@ from wareloom.sources.tables import literal_table
 from wareloom.sources.text_files import fingerprint_files, read_lines, read_snapshot_lines
 
 BLANKS = "".join(map(chr, range(33)))
-few_examples = hypothesis_settings(max_examples=12, deadline=None, database=None, derandomize=True)
 
 
 def line_table(spark, lines):

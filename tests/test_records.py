@@ -4,10 +4,12 @@ import json
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
-from tests.support import assert_rows, table_of
-from wareloom.plans.feeds.user_prices import extract_prices
+from tests.support import assert_rows, few_examples, table_of
+from wareloom.plans.feeds.user_prices import extract_prices, parse_prices
 from wareloom.plans.feeds.votes import conform_feed, load_votes, read_votes, vote_record_schema
 from wareloom.sources.records import conform_records, field_profile
 from wareloom.sources.schema_files import read_schema_file, schema_from_json
@@ -37,6 +39,36 @@ def test_prices_are_kept_dropped_or_set_aside(spark, out):
     assert_rows(spark.read.parquet(str(out)).select("record_json", "problem"), expected)
 
 
+def price_by_pythons_parser(text):
+    try:
+        record = json.loads(text, parse_int=float)
+    except ValueError:
+        return "unreadable"
+    user, price = record.get("UserID"), record.get("Price")
+    if user is None or price is None:
+        return "incomplete"
+    return (user, price) if isinstance(user, str) and isinstance(price, float) else "mistyped"
+
+
+number_texts = st.text("-0123456789.", min_size=1, max_size=4) | st.floats(-1e300, 1e300).map(repr)
+long_number_texts = st.from_regex(r"-?[1-9][0-9]{0,24}\.[0-9]{1,24}", fullmatch=True)
+string_texts = st.text('7"\\n ,:}$\t\x7fé🌿', max_size=4).map('"{}"'.format) | st.text(max_size=4).map(json.dumps)
+price_texts = st.builds(
+    '{{"UserID":{2}{0},{2}"Price":{2}{1}{3}'.format,
+    st.one_of(*[string_texts] * 4, number_texts, st.just("null")),
+    number_texts | long_number_texts | string_texts,
+    st.sampled_from(["", "", " ", "\n", " "]),
+    st.sampled_from([*["}"] * 6, "", "}\n", "}}", ",}", ',"more":[{}]}']),
+)
+
+
+@few_examples
+@given(st.lists(price_texts, min_size=40, max_size=60))
+def test_plain_and_unusual_layouts_agree_with_pythons_parser(spark, texts):
+    parsed = parse_prices(records(spark, texts, "price_records")).orderBy("record_id").collect()
+    assert [row.problem or (row.user_id, row.price) for row in parsed] == list(map(price_by_pythons_parser, texts))
+
+
 def test_a_value_must_be_of_its_fields_kind_and_fit_its_type(spark):
     schema = StructType.fromDDL("n int, flag boolean, day date, tags array<string>, `a.b` string")
     fitting = '{"n":2.0,"flag":false,"day":"2024-12-30","tags":["x"],"a.b":"dot"}'

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, MapType, NumericType, StructType
+from pyspark.sql import types as T
 
 # Spark's names for the JSON kinds. Every other name is one of its numeric types.
 _KIND_BY_TYPE_NAME = {
@@ -12,6 +12,11 @@ _KIND_BY_TYPE_NAME = {
     "ARRAY": "array",
     "OBJECT": "object",
 }
+# The values that need no decoding: strings without escapes, and short numbers without an exponent.
+_PLAIN_VALUE = {
+    T.StringType(): r'"([^"\\\x00-\x1f]*+)"',
+    T.DoubleType(): r"(-?(?:0|[1-9][0-9]{0,17})(?:\.[0-9]{1,18})?)",
+}
 
 
 def kind_of(value: Column) -> Column:
@@ -26,24 +31,36 @@ def is_absent(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def value_as(value: Column, data_type: DataType) -> Column:
+def value_as(value: Column, data_type: T.DataType) -> Column:
     """Convert a variant, giving null if it is of another kind than the type asks for, or does not fit."""
     converted = F.try_variant_get(value, "$", data_type.simpleString())
     fits = kind_of(value) == _kind_holding(data_type)
-    if isinstance(data_type, IntegralType):
+    if isinstance(data_type, T.IntegralType):
         fits &= F.try_variant_get(value, "$", "double") % 1 == 0
     return F.when(fits, converted)
 
 
-def _kind_holding(data_type: DataType) -> str:
+def plain_values(text: Column, schema: T.StructType) -> Column:
+    """Return a record's values as texts if it has just the schema's fields, in order and plain; otherwise null.
+
+    A feed's producer writes nearly all records that way, and matching them is much cheaper than parsing them.
+    """
+    if not schema or not all(field.dataType in _PLAIN_VALUE and field.name.isidentifier() for field in schema):
+        return F.lit(None).cast("array<string>")
+    layout = r"\A\{" + ", ?".join(f'"{field.name}": ?{_PLAIN_VALUE[field.dataType]}' for field in schema) + r"\}\z"
+    between_quotes = '"'.join(f"${number}" for number in range(1, len(schema) + 1))
+    return F.when(text.rlike(layout), F.split(F.regexp_replace(text, layout, between_quotes), '"'))
+
+
+def _kind_holding(data_type: T.DataType) -> str:
     match data_type:
-        case NumericType():
+        case T.NumericType():
             return "number"
-        case BooleanType():
+        case T.BooleanType():
             return "boolean"
-        case ArrayType():
+        case T.ArrayType():
             return "array"
-        case StructType() | MapType():
+        case T.StructType() | T.MapType():
             return "object"
         case _:
             return "string"

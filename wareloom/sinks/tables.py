@@ -1,11 +1,14 @@
 """Parquet tables, plain or with one folder per value of a column."""
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 
 def write_table(table: DataFrame, path: str, partition_by: str | None = None, cluster: bool = False) -> DataFrame:
     """Replace the table at ``path``, folders of vanished values included, and return a scan of it.
@@ -28,3 +31,12 @@ def replace_days(table: DataFrame, path: str, column: str, days: Iterable[date])
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=column)
     for day in {day.isoformat() for day in days} - set(written.get["days"]):
         table.drop(column).limit(0).write.parquet(f"{path}/{column}={day}", mode="overwrite")
+
+
+def write_quarantine(rows: DataFrame, path: str) -> int:
+    """Replace a table of rows that a job set aside. Returns their number, and logs it if there are any."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, mode="overwrite")
+    if count := written.get["rows"]:
+        logger.info("Set aside %d row(s) in %s", count, path)
+    return count

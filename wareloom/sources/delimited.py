@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructType
 
 from wareloom.functions.text import is_blank, parse_as, trim
 from wareloom.operators.columns import computed_once
+from wareloom.sinks.tables import write_quarantine
 from wareloom.sources.tables import SCHEMAS
 from wareloom.sources.text_files import read_lines
 from wareloom.workspace import materialize
@@ -82,9 +83,7 @@ class ParsedLines:
 
     def quarantine(self, path: str, strict: bool = False) -> None:
         """Write the bad lines to ``path``. With ``strict``, then fail if there are any."""
-        bad = self.bad()
-        bad.write.parquet(path, mode="overwrite")
-        if strict and (count := bad.sparkSession.read.parquet(path).count()):
+        if (count := write_quarantine(self.bad(), path)) and strict:
             raise BadInputError(f"{count} bad line(s), listed in {path}")
 
 

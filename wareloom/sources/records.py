@@ -1,11 +1,12 @@
 """Typed rows from schemaless JSON records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, DataType, StructType
 
-from wareloom.functions.json_values import is_absent, kind_of, value_as
+from wareloom.functions.json_values import is_absent, kind_of, plain_values, value_as
 from wareloom.operators.columns import computed_once
+from wareloom.sinks.tables import write_quarantine
 from wareloom.workspace import materialize
 
 UNREADABLE, INCOMPLETE, MISTYPED = "unreadable", "incomplete", "mistyped"
@@ -22,10 +23,14 @@ def conform_records(records: DataFrame, schema: StructType, column: str = "recor
     """
     if taken := {name.lower() for name in schema.names} & {name.lower() for name in (*records.columns, "problem")}:
         raise ValueError(f"The schema's fields {sorted(taken)} clash with other columns")
-    record = F.col("_record")
+    text, plain, record = F.col(column), F.col("_plain"), F.col("_record")
     raw = {field.name: F.try_element_at(record, F.lit(field.name)) for field in schema}
-    table = _with_record(records, column)
-    table = computed_once(table, {field.name: value_as(raw[field.name], field.dataType) for field in schema})
+    values = {
+        field.name: F.coalesce(_plain_value(plain, position, field.dataType), value_as(raw[field.name], field.dataType))
+        for position, field in enumerate(schema)
+    }
+    table = computed_once(records, {"_plain": plain_values(text, schema)})
+    table = computed_once(_with_record(table, F.when(plain.isNull(), text)), values)
 
     problem = F.when(record.isNull(), UNREADABLE)
     for field in schema:
@@ -33,7 +38,7 @@ def conform_records(records: DataFrame, schema: StructType, column: str = "recor
             problem = problem.when(is_absent(raw[field.name]), INCOMPLETE)
     for name, value in raw.items():
         problem = problem.when(F.col(f"`{name}`").isNull() & ~is_absent(value), MISTYPED)
-    return table.withColumn("problem", problem).drop("_record")
+    return table.withColumn("problem", F.when(plain.isNull(), problem)).drop("_plain", "_record")
 
 
 def quarantine_faulty(conformed: DataFrame, path: str, column: str = "record_json") -> DataFrame:
@@ -43,7 +48,7 @@ def quarantine_faulty(conformed: DataFrame, path: str, column: str = "record_jso
     """
     faulty = F.col("problem").isNotNull()
     stored = materialize(conformed.withColumn(column, F.when(faulty, F.col(column))))
-    stored.where(faulty).write.parquet(path, mode="overwrite")
+    write_quarantine(stored.where(faulty), path)
     return stored.where(~faulty).drop(column, "problem")
 
 
@@ -51,7 +56,7 @@ def field_profile(records: DataFrame, column: str = "record_json") -> DataFrame:
     """Count records by top-level field name and kind of value. Unreadable ones count under a null name."""
     record = F.col("_record")
     fields = (
-        _with_record(records, column)
+        _with_record(records, F.col(column))
         .where(record.isNull() | (F.size(record) > 0))
         .select(F.explode_outer(record).alias("field_name", "value"))
     )
@@ -59,12 +64,16 @@ def field_profile(records: DataFrame, column: str = "record_json") -> DataFrame:
     return fields.groupBy("field_name", value_kind).agg(F.count("*").alias("row_count"))
 
 
-def _with_record(records: DataFrame, column: str) -> DataFrame:
+def _plain_value(plain: Column, position: int, data_type: DataType) -> Column:
+    return plain[position].cast(data_type) if isinstance(data_type, AtomicType) else F.lit(None)
+
+
+def _with_record(records: DataFrame, text: Column) -> DataFrame:
     """Add ``_record``, a map from field name to variant that is null unless the text is one JSON object."""
     # Spark's parser ignores whatever follows the first value. So the text goes into an array, followed by
     # its own hash, which is the second element only if the text held one value and nothing else.
-    seal = F.xxhash64(column).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), column, F.lit(',"'), seal, F.lit('"]')))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
     record = F.when(
         F.try_variant_get("_sealed", "$[1]", "string") == seal,
         F.try_variant_get("_sealed", "$[0]", "map<string,variant>"),
