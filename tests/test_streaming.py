@@ -7,10 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables
 from tests.support import Stop, assert_matches_sql, assert_rows, write_rows
-from wareloom.cli import STREAM_JOBS
 from wareloom.plans.feeds.votes import invalid_records, parse_votes
 from wareloom.plans.ingest.loads import parsed_table
-from wareloom.registry import all_queries
+from wareloom.registry import STREAM_JOBS, all_queries
 from wareloom.sinks.keyed_table import KeyedTable
 from wareloom.sources.tables import load_table, stream_table
 from wareloom.streaming.base import AppendJob, UpsertJob

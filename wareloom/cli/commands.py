@@ -1,116 +1,76 @@
-"""The command line. Every command takes its paths as arguments and prints a short report."""
+"""What each command does with its arguments. Each returns the table whose first rows are printed."""
 
-import logging
-import sys
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Sequence
+from argparse import Namespace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wareloom.operators.bags import bag_difference
 from wareloom.plans.catalog.inputs import InputPaths
 from wareloom.plans.catalog.jobs import JOBS, JobOptions
 from wareloom.plans.catalog.nightly import refresh_catalog
 from wareloom.plans.catalog.runner import run_job, run_jobs
+from wareloom.plans.feeds.user_prices import extract_prices
 from wareloom.plans.feeds.votes import conform_feed, load_votes, read_votes
-from wareloom.plans.history.current import apply_deliveries, stored_catalog
+from wareloom.plans.history.current import apply_deliveries, catalog_known_at, stored_catalog
 from wareloom.plans.ingest.archive import SnapshotArchive
 from wareloom.plans.ingest.loads import load_clean_files, load_valid_lines, report_bad_lines
-from wareloom.registry import all_queries
-from wareloom.session import build_session
+from wareloom.plans.products.exports import export_balanced, export_by_type
+from wareloom.registry import STREAM_JOBS, all_queries
+from wareloom.sinks.delimited import write_delimited
 from wareloom.sinks.tables import write_table
-from wareloom.sources.delimited import PRODUCT_FORMAT, TYPE_FORMAT, BadInputError, LineFormat, parse_lines
+from wareloom.sources.delimited import PRODUCT_FORMAT, TYPE_FORMAT, LineFormat, parse_lines
 from wareloom.sources.schema_files import read_schema_file
-from wareloom.sources.tables import load_table
+from wareloom.sources.tables import literal_table, load_table
 from wareloom.sources.text_files import read_lines, read_snapshot_lines, stream_snapshot_lines
-from wareloom.streaming.feeds import UserPriceHours, VoteCounts
 from wareloom.streaming.lines import CatalogLookup, SnapshotIngest
-from wareloom.streaming.snapshots import PriceChanges, PriceSplit, SnapshotMerge, TypeTotals
 
-QUERIES = all_queries()
 LINE_FORMATS = {"product": PRODUCT_FORMAT, "type": TYPE_FORMAT}
-STREAM_JOBS = {
-    "snapshot_ingest": SnapshotIngest,
-    "catalog_lookup": CatalogLookup,
-    "price_split": PriceSplit,
-    "snapshot_merge": SnapshotMerge,
-    "type_totals": TypeTotals,
-    "price_changes": PriceChanges,
-    "user_price_hours": UserPriceHours,
-    "vote_counts": VoteCounts,
-}
-
-_PATHS = {"nargs": "+", "default": [], "metavar": "PATH"}
-_ARGUMENTS = {
-    "job": {"choices": JOBS},
-    "jobs": {"nargs": "*", "metavar": "JOB", "help": "the jobs to run (default: all)"},
-    "stream": {"choices": STREAM_JOBS},
-    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of those below"},
-    "--products": {**_PATHS, "help": "product files, folders or patterns"},
-    "--types": {**_PATHS, "help": "type files"},
-    "--snapshots": {**_PATHS, "help": "snapshot files with a date in their name, or given as YYYY-MM-DD=PATH"},
-    "--input": {**_PATHS, "required": True, "help": "files, folders or patterns"},
-    "--source": {"required": True, "metavar": "FOLDER", "help": "the folder of Parquet input tables"},
-    "--landing": {"required": True, "metavar": "FOLDER", "help": "the folder in which dated snapshot files arrive"},
-    "--output": {"required": True, "metavar": "FOLDER", "help": "the folder under which results are written"},
-    "--strict": {"action": "store_true", "help": "fail on faulty input instead of only setting it aside"},
-    "--single-file": {"action": "store_true", "help": "write each output as one .csv file"},
-    "--run-date": {"type": date.fromisoformat, "metavar": "DATE", "help": "the load date (default: today)"},
-    "--prefix": {"default": JobOptions.prefix, "help": "the start of the names to search for"},
-    "--price-limit": {"type": int, "default": JobOptions.price_limit, "help": "the greatest low price"},
-    "--kind": {"choices": LINE_FORMATS, "default": "product", "help": "the format of the lines"},
-    "--header": {"help": "header text, in place of the format's"},
-    "--fields": {"metavar": "DDL", "help": "fields such as 'id bigint, name string', in place of the format's"},
-    "--reload": {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE", "help": "dates to load again"},
-    "--schema-file": {"required": True, "metavar": "PATH", "help": "the target schema, as Avro or Spark JSON"},
-    "--every": {"metavar": "INTERVAL", "help": "keep running with a batch every, say, '1 minute'"},
-    "--conf": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Spark setting"},
-}
-
-
-def job_command(spark: SparkSession, args: Namespace) -> DataFrame:
+
+
+def job(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one catalogue job, replacing its earlier files."""
     return run_job(spark, args.job, _input_paths(args), args.output, _job_options(args))
 
 
-def run_command(spark: SparkSession, args: Namespace) -> DataFrame:
+def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run catalogue jobs as atomic releases, passing over those that are up to date."""
     return run_jobs(spark, _input_paths(args), args.output, args.jobs or tuple(JOBS), _job_options(args))
 
 
-def nightly_command(spark: SparkSession, args: Namespace) -> DataFrame:
+def nightly(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge, label, split and summarise the snapshots, and publish the results together."""
     paths = InputPaths(types=args.types, snapshots=args.snapshots)
     return refresh_catalog(spark, paths, args.output, args.price_limit, args.strict)
 
 
-def load_command(spark: SparkSession, args: Namespace) -> DataFrame:
+def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load delimited files into a typed table."""
     return load_valid_lines(parse_lines(read_lines(spark, args.input), _line_format(args)), args.output, args.strict)
 
 
-def load_files_command(spark: SparkSession, args: Namespace) -> DataFrame:
+def load_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load each snapshot file whole or not at all."""
     return load_clean_files(parse_lines(read_snapshot_lines(spark, args.input), PRODUCT_FORMAT), args.output)
 
 
-def bad_lines_command(spark: SparkSession, args: Namespace) -> DataFrame:
+def bad_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the bad lines of delimited files, with their line numbers."""
     parsed = parse_lines(read_lines(spark, args.input, numbered=True), _line_format(args))
     return report_bad_lines({args.kind: parsed}, f"{args.output}/quarantine")
 
 
-def archive_command(spark: SparkSession, args: Namespace) -> DataFrame:
+def archive(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the missing dates of snapshot files to an archive, or load given dates again."""
-    archive, lines = SnapshotArchive(spark, args.output), read_snapshot_lines(spark, args.input)
+    history, lines = SnapshotArchive(spark, args.output), read_snapshot_lines(spark, args.input)
     if args.reload:
-        archive.load(lines, args.reload)
+        history.load(lines, args.reload)
     else:
-        archive.backfill(lines)
-    return archive.report()
+        history.backfill(lines)
+    return history.report()
 
 
-def upsert_command(spark: SparkSession, args: Namespace) -> DataFrame:
+def upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply the deliveries that a stored catalogue does not have yet."""
     catalog = stored_catalog(spark, args.output)
     base, snapshots = (load_table(spark, args.source, name) for name in ("products", "product_snapshots"))
@@ -118,84 +78,80 @@ def upsert_command(spark: SparkSession, args: Namespace) -> DataFrame:
     return catalog.read()
 
 
-def conform_command(spark: SparkSession, args: Namespace) -> DataFrame:
+def as_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the merged catalogue of a past date from what had been delivered by a given time."""
+    known = catalog_known_at(load_table(spark, args.source, "product_snapshots"), args.date, args.cutoff)
+    return write_table(known, f"{args.output}/table")
+
+
+def diff(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the rows that a Parquet table lacks, or has too often, compared with another."""
+    differences = bag_difference(spark.read.parquet(*args.expected), spark.read.parquet(*args.input))
+    return write_table(differences, f"{args.output}/differences")
+
+
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a Parquet table as unquoted comma-separated text, by default under its column names."""
+    table = spark.read.parquet(*args.input)
+    written = write_delimited(
+        table,
+        f"{args.output}/export",
+        args.header or ", ".join(table.columns),
+        suffix=args.suffix,
+        null_token=args.null_token,
+        single_file=args.single_file,
+        quarantine=f"{args.output}/quarantine",
+    )
+    return literal_table(spark, [(written.row_count, written.path)], "row_count bigint, path string")
+
+
+def split_by_type(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the typed catalogue as one folder per listed type."""
+    products, types = (load_table(spark, args.source, name) for name in ("products", "product_types"))
+    return export_by_type(products, types, f"{args.output}/outputs")
+
+
+def split_evenly(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the typed catalogue as price ranges of nearly equal size."""
+    return export_balanced(load_table(spark, args.source, "products"), args.output, args.parts)
+
+
+def conform(spark: SparkSession, args: Namespace) -> DataFrame:
     """Convert files of JSON lines to a target schema."""
     records = read_lines(spark, args.input).withColumnRenamed("line", "record_json")
     conformed = conform_feed(records, read_schema_file(spark, args.schema_file), f"{args.output}/quarantine")
     return write_table(conformed, f"{args.output}/table")
 
 
-def votes_command(spark: SparkSession, args: Namespace) -> DataFrame:
+def prices(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the price records into a typed table of users and prices."""
+    pairs = extract_prices(load_table(spark, args.source, "price_records"), f"{args.output}/quarantine")
+    return write_table(pairs, f"{args.output}/table")
+
+
+def votes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge vote records into a typed table with one current row per vote."""
     load_votes(load_table(spark, args.source, "vote_records"), args.output)
     return read_votes(spark, args.output)
 
 
-def stream_command(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a streaming job until it has caught up, or for good."""
-    return STREAM_JOBS[args.stream].run_on_folder(spark, args.source, args.output, args.every)
+def watch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load snapshot text files as they land, and label their products if type files are given."""
+    lines = stream_snapshot_lines(spark, args.landing)
+    if not args.types:
+        return SnapshotIngest(spark, args.output).run(lines, args.every)
+    types = load_valid_lines(parse_lines(read_lines(spark, args.types), TYPE_FORMAT), f"{args.output}/types")
+    return CatalogLookup(spark, args.output, types).run(lines, args.every)
 
 
-def watch_command(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load snapshot text files as they land, and label their products if type files are given."""
-    job = SnapshotIngest(spark, args.output)
-    if args.types:
-        types = load_valid_lines(parse_lines(read_lines(spark, args.types), TYPE_FORMAT), f"{args.output}/types")
-        job = CatalogLookup(spark, args.output, types)
-    return job.run(stream_snapshot_lines(spark, args.landing), args.every)
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a streaming job until it has caught up, or for good."""
+    return STREAM_JOBS[args.stream].run_on_folder(spark, args.source, args.output, args.every)
 
 
-def query_command(spark: SparkSession, args: Namespace) -> DataFrame:
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query and store its result as a Parquet table of the same name."""
-    return write_table(QUERIES[args.query](spark, args.source), f"{args.output}/{args.query}")
-
-
-_JOB_ARGUMENTS = "--products --types --snapshots --strict --single-file --run-date --prefix --price-limit"
-_COMMANDS = {
-    "job": (job_command, f"job {_JOB_ARGUMENTS}"),
-    "run": (run_command, f"jobs {_JOB_ARGUMENTS}"),
-    "nightly": (nightly_command, "--snapshots --types --strict --price-limit"),
-    "load": (load_command, "--input --kind --header --fields --strict"),
-    "load-files": (load_files_command, "--input"),
-    "bad-lines": (bad_lines_command, "--input --kind --header --fields"),
-    "archive": (archive_command, "--input --reload"),
-    "upsert": (upsert_command, "--source"),
-    "conform": (conform_command, "--input --schema-file"),
-    "votes": (votes_command, "--source"),
-    "stream": (stream_command, "stream --source --every"),
-    "watch": (watch_command, "--landing --types --every"),
-    "query": (query_command, "query --source"),
-}
-
-
-def build_parser() -> ArgumentParser:
-    """Declare the commands and their arguments."""
-    parser = ArgumentParser(prog="wareloom", description="Product catalogue ETL on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, (handler, names) in _COMMANDS.items():
-        purpose = handler.__doc__
-        command = commands.add_parser(
-            name, help=purpose, description=purpose, formatter_class=RawDescriptionHelpFormatter
-        )
-        for argument in (*names.split(), "--output", "--conf"):
-            command.add_argument(argument, **_ARGUMENTS[argument])
-        command.set_defaults(handler=handler)
-    commands.choices["query"].epilog = "\n".join(f"{name:26}{QUERIES[name].__doc__}" for name in sorted(QUERIES))
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status, which is 1 if strict mode refused the input."""
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("wareloom").setLevel(logging.INFO)
-    spark = build_session(f"wareloom {args.command}", settings=dict(pair.split("=", 1) for pair in args.conf))
-    try:
-        args.handler(spark, args).show(truncate=False)
-    except BadInputError as error:
-        print(error, file=sys.stderr)
-        return 1
-    return 0
+    return write_table(all_queries()[args.query](spark, args.source), f"{args.output}/{args.query}")
 
 
 def _input_paths(args: Namespace) -> InputPaths:

@@ -1,5 +1,6 @@
 """Running the catalogue jobs: one in place, or many as releases that a stopped run resumes from."""
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
@@ -11,12 +12,14 @@ from wareloom.plans.catalog.jobs import JOBS, Job, JobOptions, Output
 from wareloom.session import run_concurrently
 from wareloom.sinks.delimited import WrittenFiles, write_delimited, write_quoted
 from wareloom.sinks.releases import latest_release, publish
-from wareloom.sinks.tables import write_table
+from wareloom.sinks.tables import write_quarantine
 from wareloom.sources.delimited import BadInputError
 from wareloom.sources.tables import literal_table
 from wareloom.sources.text_files import fingerprint_files
 from wareloom.workspace import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 REPORT_SCHEMA = "job_name string, output_name string, row_count bigint, path string"
 
 
@@ -49,6 +52,7 @@ def run_jobs(
     recipes = _recipes(spark, jobs, paths, options)
     releases = {name: latest_release(spark, f"{output_dir}/{name}") for name in jobs}
     due = [name for name, release in releases.items() if not release or release.manifest["recipe"] != recipes[name]]
+    logger.info("%d of %d job(s) are due: %s", len(due), len(jobs), ", ".join(due) or "none")
 
     with scratch_folder(spark) as scratch:
         inputs = _checked_inputs(spark, [jobs[name] for name in due], paths, output_dir, options, scratch)
@@ -112,8 +116,7 @@ def _report_repeated_types(types: DataFrame, path: str, strict: bool) -> None:
     listings = types.groupBy("product_type_id").agg(
         F.count("*").alias("line_count"), (F.min("product_type") != F.max("product_type")).alias("ambiguous")
     )
-    repeated = write_table(listings.where(F.col("line_count") > 1), path)
-    if strict and (count := repeated.count()):
+    if (count := write_quarantine(listings.where(F.col("line_count") > 1), path)) and strict:
         raise BadInputError(f"{count} repeated type id(s), listed in {path}")
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from wareloom.operators.joins import lookup_join
 from wareloom.operators.routing import output_by_limits
 from wareloom.sinks.delimited import write_delimited
-from wareloom.sinks.tables import write_table
+from wareloom.sinks.tables import write_quarantine, write_table
 from wareloom.sources.delimited import PRODUCT_FORMAT, drop_skipped_lines
 from wareloom.sources.tables import literal_table, load_table
 from wareloom.sources.text_files import read_lines
 from wareloom.workspace import new_folder
 
+BALANCED_OUTPUTS = 4
 LIMIT_RANK_ERROR = 0.001
 
 
@@ -25,7 +26,7 @@ def export_by_type(products: DataFrame, types: DataFrame, path: str) -> DataFram
     return write_table(routed, path, partition_by="output_name", cluster=True)
 
 
-def export_balanced(products: DataFrame, output_dir: str, output_count: int = 4) -> DataFrame:
+def export_balanced(products: DataFrame, output_dir: str, output_count: int = BALANCED_OUTPUTS) -> DataFrame:
     """Write the priced products to ``outputs`` in folders of nearly equal size, from 1 (dearest) upwards.
 
     Equal prices share an output. ``limits`` records each output's price range, and products without a price
@@ -40,7 +41,7 @@ def export_balanced(products: DataFrame, output_dir: str, output_count: int = 4)
     write_table(record.coalesce(1), f"{output_dir}/limits")
 
     price = F.col("price")
-    write_table(products.where(price.isNull()), f"{output_dir}/quarantine")
+    write_quarantine(products.where(price.isNull()), f"{output_dir}/quarantine")
     routed = products.where(price.isNotNull()).select(output_by_limits(price, limits).alias("output_no"), "*")
     return write_table(routed, f"{output_dir}/outputs", partition_by="output_no")
 

@@ -1,4 +1,4 @@
-"""Finding the ready-made queries by name."""
+"""Finding the ready-made queries and streaming jobs by name."""
 
 import inspect
 from collections.abc import Callable
@@ -8,9 +8,23 @@ from pkgutil import walk_packages
 from pyspark.sql import DataFrame, SparkSession
 
 from wareloom import models, plans, streaming
+from wareloom.streaming.feeds import UserPriceHours, VoteCounts
+from wareloom.streaming.lines import CatalogLookup, SnapshotIngest
+from wareloom.streaming.snapshots import PriceChanges, PriceSplit, SnapshotMerge, TypeTotals
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+STREAM_JOBS = {
+    "snapshot_ingest": SnapshotIngest,
+    "catalog_lookup": CatalogLookup,
+    "price_split": PriceSplit,
+    "snapshot_merge": SnapshotMerge,
+    "type_totals": TypeTotals,
+    "price_changes": PriceChanges,
+    "user_price_hours": UserPriceHours,
+    "vote_counts": VoteCounts,
+}
+
 
 def all_queries() -> dict[str, Query]:
     """Return every public function of ``(spark, sf_dir)`` in the packages of jobs, streams and models."""
