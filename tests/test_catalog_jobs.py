@@ -180,6 +180,13 @@ def test_only_jobs_whose_files_or_options_changed_run_again(spark, shop, out):
     assert [row.row_count for row in report.collect()] == [7, 0, 1]
 
 
+def test_a_job_runs_again_if_its_files_are_given_other_dates(spark, shop, out):
+    for days, expected in ((("01", "02"), NEWER_PRODUCTS), (("02", "01"), PRODUCTS + NEWER_PRODUCTS[7:])):
+        dated = [f"2025-01-{day}={path}" for day, path in zip(days, shop.snapshots, strict=True)]
+        report = run_jobs(spark, InputPaths(snapshots=dated), str(out), ["snapshot_merge"])
+        assert data_lines(report.first().path) == sorted(lines(expected))
+
+
 def test_the_nightly_run_publishes_all_outputs_or_none(spark, shop, out, monkeypatch):
     summary = nightly.refresh_catalog(spark, shop, str(out))
     first = latest_release(spark, str(out))

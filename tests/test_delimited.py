@@ -23,7 +23,7 @@ from wareloom.sources.delimited import (
     read_delimited,
 )
 from wareloom.sources.tables import literal_table
-from wareloom.sources.text_files import fingerprint_files, read_lines, read_snapshot_lines
+from wareloom.sources.text_files import fingerprint_files, read_lines, read_snapshot_lines, snapshot_days
 
 BLANKS = "".join(map(chr, range(33)))
 
@@ -129,6 +129,22 @@ def test_a_snapshot_needs_a_date(spark, tmp_path):
         read_snapshot_lines(spark, [undated]).collect()
 
 
+@pytest.mark.parametrize("name", ["20241230", "shop 20241230.csv", "7-123456789_20241230-20250101.txt", "é20241230"])
+def test_the_date_is_the_first_run_of_eight_digits(spark, tmp_path, name):
+    write_file(tmp_path / name, PRODUCT_HEADER, [])
+    assert snapshot_days(spark, [str(tmp_path)]) == [date(2024, 12, 30)]
+    assert read_snapshot_lines(spark, [str(tmp_path)]).first().snapshot_date == date(2024, 12, 30)
+
+
+def test_files_of_other_dates_are_not_opened(spark, tmp_path):
+    write_file(tmp_path / "p-20241231.csv", PRODUCT_HEADER, [])
+    (tmp_path / "p-20241230.csv.gz").write_text("made up for the test: not compressed, so reading it fails")
+
+    _, newest = snapshot_days(spark, [str(tmp_path)])
+
+    assert read_snapshot_lines(spark, [str(tmp_path)]).where(F.col("snapshot_date") == newest).count() == 1
+
+
 def test_a_fingerprint_changes_with_the_files(spark, tmp_path):
     write_file(tmp_path / "a.csv", PRODUCT_HEADER, PRODUCTS)
     before = fingerprint_files(spark, [str(tmp_path)])

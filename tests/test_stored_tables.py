@@ -124,6 +124,16 @@ def test_a_late_row_adds_a_product_but_overwrites_nothing_newer(spark, out):
     assert_rows(catalog.read(), [(1, "new", None, None, TUESDAY, True), (2, "old", 1, 5, MONDAY, False)])
 
 
+def test_a_second_delivery_on_one_day_is_applied_even_if_it_is_smaller(spark, out):
+    catalog, base = stored_catalog(spark, str(out)), table_of(spark, "products", [])
+
+    for hour, ids in ((8, [1, 2]), (20, [3])):
+        rows = [(product_id, "new", 1, 5, TUESDAY, datetime(2025, 1, 2, hour)) for product_id in ids]
+        apply_deliveries(catalog, base, table_of(spark, "product_snapshots", rows))
+
+    assert_rows(catalog.read().select("product_id"), [(1,), (2,), (3,)])
+
+
 def test_a_reload_replaces_its_date_even_by_nothing(spark, out):
     archive = SnapshotArchive(spark, str(out))
     archive.backfill(snapshot_lines(spark, [("a", MONDAY, ["1,a,1,5", "bad"]), ("b", TUESDAY, ["1,a,1,7", "bad"])]))
@@ -154,6 +164,25 @@ def test_a_stopped_backfill_loses_and_doubles_nothing(spark, out, monkeypatch):
     assert_rows(archive.report(), [(MONDAY, 1, 0, 2, 10), (TUESDAY, 1, 1, 1, 7)])
 
 
+def test_a_date_whose_reload_was_stopped_counts_as_missing(spark, out, monkeypatch):
+    archive = SnapshotArchive(spark, str(out))
+    archive.backfill(snapshot_lines(spark, [("a", MONDAY, ["1,a,1,5", "bad"])]))
+    corrected = snapshot_lines(spark, [("a", MONDAY, ["1,a,1,5", "2,b,1,7"])])
+    replace_days = archive_module.replace_days
+
+    def stop_at_the_history(table, path, column, days):
+        if path.endswith("history"):
+            raise Stop
+        replace_days(table, path, column, days)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(archive_module, "replace_days", stop_at_the_history)
+        archive.load(corrected, [MONDAY])
+
+    assert archive.backfill(corrected) == [MONDAY]
+    assert_rows(archive.report(), [(MONDAY, 1, 0, 2, 12)])
+
+
 def test_one_bad_line_rejects_only_its_own_file(spark, out):
     lines = snapshot_lines(spark, [("a", MONDAY, ["1,a,1,5", ""]), ("b", MONDAY, ["2,b,1,5", "bad"])])
 

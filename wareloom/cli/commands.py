@@ -22,7 +22,7 @@ from wareloom.sinks.tables import write_table
 from wareloom.sources.delimited import PRODUCT_FORMAT, TYPE_FORMAT, LineFormat, parse_lines
 from wareloom.sources.schema_files import read_schema_file
 from wareloom.sources.tables import literal_table, load_table
-from wareloom.sources.text_files import read_lines, read_snapshot_lines, stream_snapshot_lines
+from wareloom.sources.text_files import read_lines, read_snapshot_lines, snapshot_days, stream_snapshot_lines
 from wareloom.streaming.lines import CatalogLookup, SnapshotIngest
 
 LINE_FORMATS = {"product": PRODUCT_FORMAT, "type": TYPE_FORMAT}
@@ -66,7 +66,7 @@ def archive(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.reload:
         history.load(lines, args.reload)
     else:
-        history.backfill(lines)
+        history.backfill(lines, snapshot_days(spark, args.input))
     return history.report()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wareloom.session import run_concurrently
 from wareloom.sources.delimited import PRODUCT_FORMAT, TYPE_FORMAT, ParsedLines, parse_lines
 from wareloom.sources.tables import table_path
-from wareloom.sources.text_files import read_lines, read_snapshot_lines
+from wareloom.sources.text_files import read_lines, read_snapshot_lines, snapshot_days
 
 PRODUCTS, TYPES, SNAPSHOTS, NEWEST_SNAPSHOT = "products", "types", "snapshots", "newest_snapshot"
 
@@ -62,6 +62,6 @@ def _parse(spark: SparkSession, name: str, paths: list[str]) -> ParsedLines:
     lines = read_lines(spark, paths) if name in (PRODUCTS, TYPES) else read_snapshot_lines(spark, paths)
     if name == NEWEST_SNAPSHOT:
         # As a literal, the date lets the scan skip the other snapshots.
-        (newest,) = lines.agg(F.max("snapshot_date")).first()
+        newest = max(snapshot_days(spark, paths), default=None)
         lines = lines.where(F.col("snapshot_date") == F.lit(newest))
     return parse_lines(lines, TYPE_FORMAT if name == TYPES else PRODUCT_FORMAT)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wareloom.functions.times import clock_time
-from wareloom.operators.aggregates import count_values
 from wareloom.operators.calendar import distinct_days
 from wareloom.plans.policies import VERSION_RANKING, newest_versions
 from wareloom.sinks.keyed_table import KeyedTable
@@ -24,13 +23,13 @@ def apply_deliveries(catalog: KeyedTable, base: DataFrame, snapshots: DataFrame)
     """Start a stored catalogue from ``base`` and upsert the snapshot rows, one delivery per day of arrival.
 
     Deliveries that the catalogue already has are passed over, so this resumes after a stop and serves as the
-    daily run too. A day that has gained rows since it was applied is applied again.
+    daily run too. A day whose number of rows or span of arrival has changed since is applied again.
     """
     catalog.upsert(base.withColumns({"snapshot_date": F.lit(None).cast("date"), "in_base": F.lit(True)}), "base")
-    arrival_day = F.col("arrived_at").cast("date")
-    sizes = count_values(snapshots.select(arrival_day.alias("day")), "day").collect()
-    rows = snapshots.withColumns({"in_base": F.lit(False), "delivery": arrival_day.cast("string")})
-    catalog.upsert_each(rows.drop("arrived_at"), "delivery", {day.isoformat(): size for day, size in sorted(sizes)})
+    rows = snapshots.withColumns({"in_base": F.lit(False), "delivery": F.col("arrived_at").cast("date")})
+    fingerprint = F.xxhash64(F.count("*"), F.min("arrived_at"), F.max("arrived_at"))
+    deliveries = sorted(rows.groupBy("delivery").agg(fingerprint).collect())
+    catalog.upsert_each(rows.drop("arrived_at"), "delivery", {day.isoformat(): mark for day, mark in deliveries})
     catalog.compact()
 
 

@@ -11,7 +11,7 @@ from wareloom import files
 from wareloom.functions.numbers import or_zero
 from wareloom.operators.calendar import distinct_days
 from wareloom.session import run_concurrently
-from wareloom.sinks.tables import replace_days
+from wareloom.sinks.tables import empty_days, replace_days
 from wareloom.sources.delimited import PRODUCT_FORMAT, parse_lines
 from wareloom.sources.tables import literal_table, load_table
 from wareloom.workspace import new_folder
@@ -27,8 +27,8 @@ _SCHEMAS = {
 class SnapshotArchive:
     """Three Parquet tables in a folder, each partitioned by ``snapshot_date``.
 
-    ``history`` holds the valid rows and ``quarantine`` the bad lines. ``loads`` is written last, so a date
-    that it lists has been loaded completely.
+    ``history`` holds the valid rows and ``quarantine`` the bad lines. A date is taken off ``loads`` first
+    and put back last, so one that is listed there has been loaded completely.
     """
 
     spark: SparkSession
@@ -41,10 +41,13 @@ class SnapshotArchive:
             return literal_table(self.spark, [], _SCHEMAS[table])
         return self.spark.read.schema(_SCHEMAS[table]).parquet(path)
 
-    def backfill(self, lines: DataFrame) -> list[date]:
-        """Load the dates that are not in the archive yet, and return them. Repeat it after a stop."""
-        loaded = set(distinct_days(self.read("loads"), "snapshot_date"))
-        missing = [day for day in distinct_days(lines, "snapshot_date") if day not in loaded]
+    def backfill(self, lines: DataFrame, days: Collection[date] | None = None) -> list[date]:
+        """Load the dates that are not in the archive yet, and return them. Repeat it after a stop.
+
+        Passing the ``days`` that ``lines`` covers saves a scan to find them.
+        """
+        days = distinct_days(lines, "snapshot_date") if days is None else days
+        missing = sorted(set(days) - set(distinct_days(self.read("loads"), "snapshot_date")))
         self.load(lines, missing)
         return missing
 
@@ -63,6 +66,7 @@ class SnapshotArchive:
         def replace(name: str) -> None:
             replace_days(tables[name], f"{self.folder}/{name}", "snapshot_date", days)
 
+        empty_days(tables["loads"], f"{self.folder}/loads", "snapshot_date", days)
         run_concurrently(self.spark, replace, ("history", "quarantine"))
         replace("loads")
 

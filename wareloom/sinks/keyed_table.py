@@ -63,20 +63,21 @@ class KeyedTable:
         if not self.has_applied(source, position):
             self._add_part((rows if unique else self._merged(rows)).write.parquet, {source: position}, unique=True)
 
-    def upsert_each(self, rows: DataFrame, column: str, positions: Mapping[str, int]) -> None:
+    def upsert_each(self, rows: DataFrame, column: str, fingerprints: Mapping[str, int]) -> None:
         """Apply a backlog as one upsert per source, in the order given, but in a single scan and with no shuffle.
 
-        ``column`` holds each row's source, a plain name such as a date. Every source must have rows.
+        ``column`` holds each row's source, a plain name such as a date. Every source must have rows. One whose
+        fingerprint has changed is applied again in full, so this suits only merges that ignore repeats.
         """
         applied = _applied(self._latest())
-        pending = [source for source, position in positions.items() if applied.get(source, -1) < position]
+        pending = [source for source, fingerprint in fingerprints.items() if applied.get(source) != fingerprint]
         if not pending:
             return
         with files.staging_folder(self.spark, self.folder) as staging:
             rows.where(F.col(column).isin(pending)).write.parquet(f"{staging}/backlog", partitionBy=column)
             for source in pending:
                 move = partial(files.rename, self.spark, f"{staging}/backlog/{column}={source}")
-                self._add_part(move, {source: positions[source]}, unique=False)
+                self._add_part(move, {source: fingerprints[source]}, unique=False)
 
     def compact(self) -> None:
         """Fold all parts into one, which any Parquet reader can use as it is."""

@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from wareloom import files
+
 logger = logging.getLogger(__name__)
 
 
@@ -29,8 +31,15 @@ def replace_days(table: DataFrame, path: str, column: str, days: Iterable[date])
     written = Observation()
     writer = table.observe(written, F.collect_set(F.col(column).cast("string")).alias("days")).write
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=column)
-    for day in {day.isoformat() for day in days} - set(written.get["days"]):
-        table.drop(column).limit(0).write.parquet(f"{path}/{column}={day}", mode="overwrite")
+    filled = set(written.get["days"])
+    empty_days(table, path, column, [day for day in days if day.isoformat() not in filled])
+
+
+def empty_days(like: DataFrame, path: str, column: str, days: Iterable[date]) -> None:
+    """Leave no rows for the given days in a table that is partitioned by date and has the columns of ``like``."""
+    for folder in (f"{path}/{column}={day}" for day in days):
+        if files.exists(like.sparkSession, folder):
+            like.drop(column).limit(0).write.parquet(folder, mode="overwrite")
 
 
 def write_quarantine(rows: DataFrame, path: str) -> int:

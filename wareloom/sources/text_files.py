@@ -1,11 +1,14 @@
 """Text files as line tables: one row per line, with ``source_file``, ``line`` and, if known, ``line_no``.
 
 A path that ends in ``.parquet`` is taken to be a line table already, as a landing zone would store it.
+
+A snapshot file's date is the eight digits in its name, as in ``products-20241230.csv``, unless its path is
+given as ``2024-12-30=path``.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +16,13 @@ from pyspark.sql import functions as F
 
 from wareloom.functions.times import on_utc_clock
 from wareloom.operators.bags import union_all
+from wareloom.operators.calendar import distinct_days
 from wareloom.operators.numbering import number_in_place
 from wareloom.sources.tables import MAX_FILES_PER_BATCH, SCHEMAS
 
 _DATED_PATH = re.compile(r"(?:(\d{4}-\d{2}-\d{2})=)?(.+)")
-_DATE_IN_FILE_NAME = r"(?<![0-9])([0-9]{8})(?![0-9])[^/]*$"
+# The first run of exactly eight digits. Spark reports paths as URLs, whose escapes such as %20 are no digits.
+_DATE_IN_FILE_NAME = r"\A(?:[^%0-9]++|%..|[0-9]{1,7}+(?![0-9])|[0-9]{9,}+)*+([0-9]{8})"
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], numbered: bool = False) -> DataFrame:
@@ -37,23 +42,17 @@ def read_lines(spark: SparkSession, paths: Sequence[str], numbered: bool = False
 
 
 def read_snapshot_lines(spark: SparkSession, paths: Sequence[str], numbered: bool = False) -> DataFrame:
-    """Read dated files line by line, adding ``snapshot_date``.
+    """Read dated files line by line, adding ``snapshot_date``. A filter on the date skips whole files."""
+    return _with_dates(spark, paths, lambda group: read_lines(spark, group, numbered))
 
-    The date is the eight digits in a file's name, as in ``products-20241230.csv``, unless the path is
-    given as ``2024-12-30=path``.
-    """
-    paths_by_day = defaultdict(list)
-    for dated_path in paths:
-        day, path = _DATED_PATH.fullmatch(dated_path).groups()
-        paths_by_day[day].append(path)
 
-    def read(day: str | None, group: list[str]) -> DataFrame:
-        if not day and _are_line_tables(group):
-            return spark.read.schema(SCHEMAS["snapshot_lines"]).parquet(*group).drop("arrived_at")
-        snapshot_date = F.lit(date.fromisoformat(day)) if day else _date_in_name(F.col("source_file"))
-        return read_lines(spark, group, numbered).withColumn("snapshot_date", snapshot_date)
+def snapshot_days(spark: SparkSession, paths: Sequence[str]) -> list[date]:
+    """Return the dates of snapshot files in ascending order, without reading any text file."""
 
-    return union_all([read(day, group) for day, group in paths_by_day.items()], fill_missing=True)
+    def names(group: list[str]) -> DataFrame:
+        return spark.read.format("binaryFile").load(group).select(F.col("_metadata.file_path").alias("source_file"))
+
+    return distinct_days(_with_dates(spark, paths, names), "snapshot_date")
 
 
 def stream_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,12 +72,33 @@ def stream_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprint_files(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Return a text that changes when a file is added, removed or rewritten. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    """Return a text that changes when a file is added, removed, rewritten or given another date, reading none."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = union_all(reader.load(group).withColumn("day", F.lit(day)) for day, group in _by_given_day(paths).items())
+    file_hash = F.xxhash64("path", "length", "modificationTime", "day")
+    count, digest = listing.agg(F.count("*"), F.bit_xor(file_hash)).first()
     return f"{count} files, digest {digest}"
 
 
+def _with_dates(spark: SparkSession, paths: Sequence[str], read: Callable[[list[str]], DataFrame]) -> DataFrame:
+    def dated(day: str, group: list[str]) -> DataFrame:
+        if not day and _are_line_tables(group):
+            return spark.read.schema(SCHEMAS["snapshot_lines"]).parquet(*group).drop("arrived_at")
+        snapshot_date = F.lit(date.fromisoformat(day)) if day else _date_in_name(F.col("source_file"))
+        return read(group).withColumn("snapshot_date", snapshot_date)
+
+    return union_all([dated(day, group) for day, group in _by_given_day(paths).items()], fill_missing=True)
+
+
+def _by_given_day(paths: Sequence[str]) -> dict[str, list[str]]:
+    """Group paths by the date written before them, which is empty if there is none."""
+    groups = defaultdict(list)
+    for dated_path in paths:
+        day, path = _DATED_PATH.fullmatch(dated_path).groups(default="")
+        groups[day].append(path)
+    return groups
+
+
 def _are_line_tables(paths: Sequence[str]) -> bool:
     kinds = {path.rstrip("/").endswith(".parquet") for path in paths}
     if len(kinds) != 1:
@@ -87,5 +107,8 @@ def _are_line_tables(paths: Sequence[str]) -> bool:
 
 
 def _date_in_name(path: Column) -> Column:
-    day = F.try_to_date(F.regexp_extract(path, _DATE_IN_FILE_NAME, 1), "yyyyMMdd")
-    return F.coalesce(day, F.raise_error(F.concat(F.lit("No snapshot date in the file name: "), path)))
+    digits = F.regexp_extract(F.substring_index(path, "/", -1), _DATE_IN_FILE_NAME, 1)
+    # This runs for every line, and a cast is much quicker than a date pattern.
+    dashed = F.overlay(F.overlay(digits, F.lit("-"), 7, 0), F.lit("-"), 5, 0)
+    missing = F.raise_error(F.concat(F.lit("No snapshot date in the file name: "), path))
+    return F.coalesce(dashed.try_cast("date"), missing)
