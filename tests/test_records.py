@@ -2,15 +2,18 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from tests.support import assert_rows, few_examples, table_of
 from wareloom.plans.feeds.user_prices import extract_prices, parse_prices
-from wareloom.plans.feeds.votes import conform_feed, load_votes, read_votes, vote_record_schema
+from wareloom.plans.feeds.votes import conform_feed, load_votes, stored_votes, vote_record_schema
+from wareloom.sinks.releases import unused_releases
 from wareloom.sources.records import conform_records, field_profile
 from wareloom.sources.schema_files import read_schema_file, schema_from_json
 
@@ -122,9 +125,31 @@ def test_votes_load_in_steps_and_a_repeat_changes_nothing(spark, out):
         load_votes(batch, str(out))
 
     assert_rows(
-        read_votes(spark, str(out)).select("vote_id", "vote_type_id", "created_at"),
+        stored_votes(spark, str(out)).read().select("vote_id", "vote_type_id", "created_at"),
         [(7, 3, datetime(2024, 12, 28, 10)), (8, 2, datetime(2024, 12, 27))],
     )
-    assert_rows(read_votes(spark, str(out), "quarantine").select("delivery_id"), [(2,), (11,)])
-    days = {path.name for path in (max(out.glob("release-*")) / "votes").glob("creation_day=*")}
-    assert days == {"creation_day=2024-12-27", "creation_day=2024-12-28"}
+    assert_rows(spark.read.parquet(str(out / "quarantine")).select("delivery_id"), [(2,), (11,)])
+    days = {path.name for path in (max(out.glob("votes/release-*")) / "rows").glob("day=*")}
+    assert days == {"day=2024-12-27", "day=2024-12-28"}
+
+
+def test_a_load_rewrites_only_the_days_that_it_touches(spark, out):
+    def load(first_id, days_by_vote):
+        texts = [vote(vote_id, f"2024-12-{day} 00:00:00 UTC") for vote_id, day in days_by_vote.items()]
+        load_votes(records(spark, texts, first_id=first_id), str(out))
+        return stored_votes(spark, str(out))
+
+    def days_by_vote(votes):
+        return sorted((row.vote_id, row.creation_day.day) for row in votes.collect())
+
+    earlier = load(0, {"1": 25, "2": 26, "3": 27})
+    load(10, {"2": 27})
+    current = load(20, {"4": 27})
+
+    assert days_by_vote(earlier.read()) == [(1, 25), (2, 26), (3, 27)]
+    assert days_by_vote(current.read()) == [(1, 25), (2, 27), (3, 27), (4, 27)]
+    assert days_by_vote(current.read([date(2024, 12, 25), date(2024, 12, 26)])) == [(1, 25)]
+    assert [path.name for path in Path(current.release.path).glob("rows/day=*")] == ["day=2024-12-27"]
+    assert unused_releases(spark, current.folder) == [f"{current.folder}/release-000000002"]
+    with pytest.raises(Py4JJavaError, match="already exists"):
+        earlier.replace(earlier.read())

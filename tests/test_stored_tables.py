@@ -17,7 +17,7 @@ from wareloom.plans.ingest.loads import load_clean_files, load_valid_lines
 from wareloom.plans.products.exports import export_by_type
 from wareloom.sinks import keyed_table
 from wareloom.sinks.keyed_table import KeyedTable
-from wareloom.sinks.releases import latest_release, publish
+from wareloom.sinks.releases import latest_release, publish, unused_releases
 from wareloom.sources.delimited import PRODUCT_FORMAT, BadInputError, parse_lines
 from wareloom.sources.tables import literal_table
 
@@ -83,7 +83,7 @@ def test_small_parts_are_folded_without_rewriting_a_large_one(spark, sums, monke
     parts = latest_release(spark, sums.folder).manifest["parts"]
     assert base.name in parts and len(parts) <= 3
     assert_rows(sums.read().where("key in (7, 8)"), [(7, 13), (8, 8)])
-    unused = {path.rpartition("/")[2] for path in sums.unused_releases()}
+    unused = {path.rpartition("/")[2] for path in unused_releases(spark, sums.folder)}
     assert unused == set(files.list_names(spark, sums.folder)) - set(parts)
 
 

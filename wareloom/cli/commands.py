@@ -11,7 +11,7 @@ from wareloom.plans.catalog.jobs import JOBS, JobOptions
 from wareloom.plans.catalog.nightly import refresh_catalog
 from wareloom.plans.catalog.runner import run_job, run_jobs
 from wareloom.plans.feeds.user_prices import extract_prices
-from wareloom.plans.feeds.votes import conform_feed, load_votes, read_votes
+from wareloom.plans.feeds.votes import conform_feed, load_votes, stored_votes
 from wareloom.plans.history.current import apply_deliveries, catalog_known_at, stored_catalog
 from wareloom.plans.ingest.archive import SnapshotArchive
 from wareloom.plans.ingest.loads import load_clean_files, load_valid_lines, report_bad_lines
@@ -132,7 +132,7 @@ def prices(spark: SparkSession, args: Namespace) -> DataFrame:
 def votes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge vote records into a typed table with one current row per vote."""
     load_votes(load_table(spark, args.source, "vote_records"), args.output)
-    return read_votes(spark, args.output)
+    return stored_votes(spark, args.output).read()
 
 
 def watch(spark: SparkSession, args: Namespace) -> DataFrame:

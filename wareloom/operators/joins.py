@@ -50,6 +50,17 @@ def join_null_safe(table: DataFrame, other: DataFrame, keys: Names, how: str = "
     return join_by_size(table.select("*", key), facts, "_key", how).drop("_key")
 
 
+def matching_rows(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Return the rows of a large table that match some row of ``wanted`` on all of its columns.
+
+    The scan skips what lies outside the wanted range of the first column, and for few keys nothing is shuffled.
+    """
+    first = wanted.columns[0]
+    least, greatest = wanted.agg(F.min(first), F.max(first)).first()
+    in_range = table.where(F.col(first).between(least, greatest))
+    return join_by_size(in_range, wanted.distinct(), wanted.columns, "left_semi")
+
+
 def join_pairs(
     left: DataFrame,
     right: DataFrame,

@@ -5,6 +5,7 @@ whose ``creation_date`` is a real time written like ``2024-12-27 00:00:00 UTC``.
 corrected; its valid delivery with the greatest ``delivery_id`` counts.
 """
 
+from datetime import date
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wareloom.operators.aggregates import count_values, greatest_per_key
+from wareloom.operators.calendar import distinct_days
 from wareloom.operators.columns import Names, computed_once
-from wareloom.sinks.releases import latest_release, publish
-from wareloom.sinks.tables import write_table
+from wareloom.operators.joins import matching_rows
+from wareloom.sinks.daily_table import DailyTable
+from wareloom.sinks.tables import append_new
 from wareloom.sources.records import conform_records, quarantine_faulty
 from wareloom.sources.schema_files import schema_from_json
-from wareloom.sources.tables import SCHEMAS, literal_table, load_table
+from wareloom.sources.tables import SCHEMAS, load_table
 from wareloom.workspace import materialize, new_folder, scratch_folder
 
 VOTE_SCHEMA = "vote_id bigint, created_at timestamp_ntz, post_id bigint, vote_type_id bigint, delivery_id bigint"
@@ -26,7 +29,6 @@ INVALID = "invalid"
 
 _ID = r"\A[0-9]{1,18}\z"
 _UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC\z"
-_STORED_SCHEMAS = {"votes": f"{VOTE_SCHEMA}, creation_day date", "quarantine": INVALID_RECORD_SCHEMA}
 
 
 def vote_record_schema() -> StructType:
@@ -75,26 +77,24 @@ def latest_deliveries(votes: DataFrame, keys: Names = "vote_id") -> DataFrame:
     return greatest_per_key(votes, keys, "delivery_id")
 
 
+def stored_votes(spark: SparkSession, folder: str) -> DailyTable:
+    """Open the table of current votes, by ``creation_day``, that ``load_votes`` keeps in a folder."""
+    return DailyTable.open(spark, f"{folder}/votes", f"{VOTE_SCHEMA}, creation_day date", "creation_day")
+
+
 def load_votes(records: DataFrame, folder: str) -> None:
-    """Merge records into the stored ``votes``, partitioned by ``creation_day``, and their ``quarantine``.
+    """Merge records into the stored votes and add the invalid ones to ``quarantine``. A repeat changes neither.
 
-    Both tables are rewritten as one release, because a correction can move a vote to another day. Loading the
-    same records again changes neither.
+    Only the days of the arriving votes are rewritten, and those from which a correction may take a vote away.
     """
     spark = records.sparkSession
-    with scratch_folder(spark) as scratch, publish(spark, folder, after=latest_release(spark, folder)) as draft:
+    table = stored_votes(spark, folder)
+    with scratch_folder(spark) as scratch:
         parsed = materialize(parse_votes(records), scratch)
-        invalid = invalid_records(parsed).unionByName(read_votes(spark, folder, "quarantine"))
-        write_table(invalid.distinct(), f"{draft.path}/quarantine")
-        votes = latest_deliveries(valid_votes(parsed).unionByName(read_votes(spark, folder).drop("creation_day")))
-        by_day = votes.withColumn("creation_day", F.col("created_at").cast("date"))
-        write_table(by_day, f"{draft.path}/votes", partition_by="creation_day", cluster=True)
-
-
-def read_votes(spark: SparkSession, folder: str, table: str = "votes") -> DataFrame:
-    """Scan the current ``votes`` or ``quarantine`` that ``load_votes`` keeps in a folder."""
-    schema, release = _STORED_SCHEMAS[table], latest_release(spark, folder)
-    return spark.read.schema(schema).parquet(f"{release.path}/{table}") if release else literal_table(spark, [], schema)
+        append_new(invalid_records(parsed), f"{folder}/quarantine", "delivery_id")
+        arrived = valid_votes(parsed).withColumn("creation_day", F.col("created_at").cast("date"))
+        days = _days_at_stake(table.read(), arrived) if table.release else []
+        table.replace(latest_deliveries(arrived.unionByName(table.read(days))), emptied=days)
 
 
 def vote_shares(votes: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def vote_typed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the vote records into a typed table with one current row per vote."""
     folder = new_folder(spark, "vote_typed_load")
     load_votes(load_table(spark, sf_dir, "vote_records"), folder)
-    return read_votes(spark, folder).drop("delivery_id", "creation_day")
+    return stored_votes(spark, folder).read().drop("delivery_id", "creation_day")
 
 
 def post_vote_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,3 +139,7 @@ def post_vote_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vote_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show how redeliveries move votes between types, which explains why published counts get revised."""
     return redelivered_types(valid_votes(parse_votes(load_table(spark, sf_dir, "vote_records"))))
+
+
+def _days_at_stake(stored: DataFrame, arrived: DataFrame) -> list[date]:
+    return distinct_days(arrived.unionByName(matching_rows(stored, arrived.select("vote_id"))), "creation_day")

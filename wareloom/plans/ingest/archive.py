@@ -13,7 +13,7 @@ from wareloom.operators.calendar import distinct_days
 from wareloom.session import run_concurrently
 from wareloom.sinks.tables import empty_days, replace_days
 from wareloom.sources.delimited import PRODUCT_FORMAT, parse_lines
-from wareloom.sources.tables import literal_table, load_table
+from wareloom.sources.tables import load_table, scan_folders
 from wareloom.workspace import new_folder
 
 _SCHEMAS = {
@@ -37,9 +37,7 @@ class SnapshotArchive:
     def read(self, table: str = "history") -> DataFrame:
         """Scan one of the three tables. A filter on the date reads only that date's folder."""
         path = f"{self.folder}/{table}"
-        if not files.exists(self.spark, path):
-            return literal_table(self.spark, [], _SCHEMAS[table])
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(path)
+        return scan_folders(self.spark, [path] if files.exists(self.spark, path) else [], _SCHEMAS[table])
 
     def backfill(self, lines: DataFrame, days: Collection[date] | None = None) -> list[date]:
         """Load the dates that are not in the archive yet, and return them. Repeat it after a stop.

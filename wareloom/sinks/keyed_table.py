@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom import files
-from wareloom.operators.joins import join_by_size
+from wareloom.operators.joins import matching_rows
 from wareloom.sinks.releases import Release, latest_release, publish
-from wareloom.sources.tables import literal_table
+from wareloom.sources.tables import scan_folders
 
 MAX_PARTS = 16
 
@@ -39,17 +39,9 @@ class KeyedTable:
         return self._merged(rows) if _may_repeat_keys(current) else rows
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """Return the current rows that match ``wanted`` on its columns, which must be among the keys.
-
-        Rows outside the wanted range are skipped by the scan, and for few keys the stored rows are not shuffled.
-        """
+        """Return the current rows that match ``wanted`` on its columns, which must be among the keys."""
         parts = _parts(self._latest())
-        if not parts:
-            return self._scan(parts)
-        first = wanted.columns[0]
-        least, greatest = wanted.agg(F.min(first), F.max(first)).first()
-        in_range = self._scan(parts).where(F.col(first).between(least, greatest))
-        return self._merged(join_by_size(in_range, wanted.distinct(), wanted.columns, "left_semi"))
+        return self._merged(matching_rows(self._scan(parts), wanted)) if parts else self._scan(parts)
 
     def has_applied(self, source: str, position: int) -> bool:
         """Tell whether a source, such as a stream, has been applied up to a position, such as a batch id."""
@@ -84,12 +76,6 @@ class KeyedTable:
         if _may_repeat_keys(current := self._latest()):
             self._fold(current, _parts(current))
 
-    def unused_releases(self) -> list[str]:
-        """List the folders that the current rows no longer need, for a retention job to clear."""
-        current = self._latest()
-        names = files.list_names(self.spark, self.folder, "release-") if current else []
-        return [f"{self.folder}/{name}" for name in names if name < current.name and name not in _parts(current)]
-
     def _add_part(self, write: Callable[[str], None], progress: Mapping[str, int], unique: bool) -> None:
         self._commit(self._latest(), write, unique, replaced={}, progress=progress)
         current = self._latest()
@@ -124,9 +110,7 @@ class KeyedTable:
         return latest_release(self.spark, self.folder)
 
     def _scan(self, parts: Mapping[str, int]) -> DataFrame:
-        if not parts:
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{name}/rows" for name in parts))
+        return scan_folders(self.spark, [f"{self.folder}/{name}/rows" for name in parts], self.schema)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows, self.keys)

@@ -2,7 +2,8 @@
 
 A release is a numbered folder that is filled under a hidden name and then renamed, which needs a file system
 with an atomic rename, as streaming checkpoints do. The highest number is current. Earlier releases are never
-touched, so a reader is not disturbed by the next run.
+touched, so a reader is not disturbed by the next run. One that builds on others lists them as ``parts`` in its
+manifest.
 """
 
 import json
@@ -36,6 +37,15 @@ def latest_release(spark: SparkSession, folder: str) -> Release | None:
     return Release(names[-1], path, json.loads(files.read_text(spark, f"{path}/{_MANIFEST}")))
 
 
+def unused_releases(spark: SparkSession, folder: str) -> list[str]:
+    """List the paths of the releases that the current one does not need, for a retention job to clear."""
+    current = latest_release(spark, folder)
+    if current is None:
+        return []
+    earlier = (name for name in files.list_names(spark, folder, _PREFIX) if name < current.name)
+    return [f"{folder}/{name}" for name in earlier if name not in current.manifest.get("parts", ())]
+
+
 @contextmanager
 def publish(spark: SparkSession, folder: str, after: Release | None) -> Iterator[Release]:
     """Yield a draft to write into, and publish it as the successor of ``after`` if the block succeeds.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wareloom import files
+from wareloom.operators.joins import matching_rows
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +24,15 @@ def write_table(table: DataFrame, path: str, partition_by: str | None = None, cl
     return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
+def append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Add to a table the rows whose key it does not hold yet, so that a repeat adds nothing."""
+    spark = rows.sparkSession
+    if files.exists(spark, path):
+        stored = spark.read.schema(rows.schema).parquet(path).select(key)
+        rows = rows.join(matching_rows(stored, rows.select(key)), key, "left_anti")
+    rows.write.parquet(path, mode="append")
+
+
 def replace_days(table: DataFrame, path: str, column: str, days: Iterable[date]) -> None:
     """Replace the given days of a table partitioned by date, and leave the other days alone.
 

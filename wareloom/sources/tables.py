@@ -51,3 +51,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def scan_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """Scan any number of Parquet folders, none included, as one table."""
+    return spark.read.schema(schema).parquet(*folders) if folders else literal_table(spark, [], schema)
