@@ -24,6 +24,7 @@ SKEW_AWARE_QUERIES = [
     "split_by_type",
     "split_crossings",
     "stream_catalog_lookup",
+    "stream_price_changes",
     "strict_file_load",
     "type_price_movement",
     "type_total_bridge",

@@ -40,8 +40,12 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """Return the current rows that match ``wanted`` on its columns, which must be among the keys."""
+        return self._merged(self.lookup_unmerged(wanted))
+
+    def lookup_unmerged(self, wanted: DataFrame) -> DataFrame:
+        """Return the matching rows of all parts, which saves a shuffle if the caller merges them anyway."""
         parts = _parts(self._latest())
-        return self._merged(matching_rows(self._scan(parts), wanted)) if parts else self._scan(parts)
+        return matching_rows(self._scan(parts), wanted) if parts else self._scan(parts)
 
     def has_applied(self, source: str, position: int) -> bool:
         """Tell whether a source, such as a stream, has been applied up to a position, such as a batch id."""

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wareloom.functions.numbers import total
 from wareloom.operators.aggregates import greatest_per_key
 from wareloom.operators.bags import union_all, union_tagged
+from wareloom.operators.skew import in_one_shuffle
 from wareloom.plans.history.timelines import DAILY_KEY, by_day
 from wareloom.plans.policies import HIGH_OUTPUT, LOW_OUTPUT, PRICE_LIMIT, newest_versions
 from wareloom.sinks.keyed_table import KeyedTable
@@ -105,9 +106,10 @@ class PriceChanges(UpsertJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(F.col("price").isNotNull()).select(*DAILY_KEY, "price")
-        stored = self.prices.lookup(arrived.select("product_id"))
+        stored = self.prices.lookup_unmerged(arrived.select("product_id"))
+        known = union_all([arrived, stored.withColumn("stored_price", F.col("price"))], fill_missing=True)
         with scratch_folder(self.spark) as scratch:
-            revised = materialize(_revisions(arrived, stored), scratch)
+            revised = materialize(in_one_shuffle(known, "product_id", _revisions), scratch)
             entries = revised.where("entry_changed").select(
                 *DAILY_KEY, "entry.*", F.lit(batch_id).cast("bigint").alias("revision")
             )
@@ -139,13 +141,9 @@ def stream_price_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return PriceChanges.run_on_folder(spark, sf_dir)
 
 
-def _revisions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Work out every date's log ``entry`` with and without the new prices, and keep the dates that differ."""
-    history = (
-        union_all([arrived, stored.withColumn("stored_price", F.col("price"))], fill_missing=True)
-        .groupBy(*DAILY_KEY)
-        .agg(F.max("price").alias("price"), F.max("stored_price").alias("stored_price"))
-    )
+def _revisions(known: DataFrame) -> DataFrame:
+    """Work out every date's log ``entry`` from all prices and from the stored ones, and keep those that differ."""
+    history = known.groupBy(*DAILY_KEY).agg(F.max("price").alias("price"), F.max("stored_price").alias("stored_price"))
     return (
         history.withColumns({"entry": _log_entry(F.col("price")), "stored_entry": _log_entry(F.col("stored_price"))})
         .select(
