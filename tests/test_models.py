@@ -45,7 +45,10 @@ def test_types_are_learned_and_every_row_gets_a_listed_one(spark, catalog, out):
     assert len({(row.product_name, row.predicted_type_id) for row in rows}) == len({row.product_name for row in rows})
     hits = [row.predicted_type_id == row.product_type_id for row in rows if row.held_out and row.product_id < 9000]
     assert fmean(hits) > 0.95
-    assert_rows(spark.read.parquet(str(out)), [(len(hits), fmean(hits))])
+    taught = Counter(row.product_type_id for row in rows if not row.held_out)
+    commonest = max(dict(TYPES), key=lambda type_id: (taught[type_id], type_id))
+    baseline = fmean(row.product_type_id == commonest for row in rows if row.held_out and row.product_id < 9000)
+    assert_rows(spark.read.parquet(str(out)), [(len(hits), fmean(hits), baseline)])
 
 
 def test_prices_are_learned_and_every_row_gets_a_positive_one(spark, catalog, out):
@@ -56,7 +59,16 @@ def test_prices_are_learned_and_every_row_gets_a_positive_one(spark, catalog, ou
     assert len({(row[1:3], row.predicted_price) for row in rows}) == len({row[1:3] for row in rows})
     errors = [abs(math.log(row.predicted_price / row.price)) for row in rows if row.held_out]
     assert fmean(errors) < 0.11
-    assert_rows(spark.read.parquet(str(out)), [(len(errors), fmean(errors))])
+    usual = fmean(math.log(row.price) for row in rows if not row.held_out and (row.price or 0) > 0)
+    baseline = fmean(abs(math.log(row.price) - usual) for row in rows if row.held_out)
+    assert_rows(spark.read.parquet(str(out)), [(len(errors), fmean(errors), baseline)])
+
+
+def test_a_product_without_a_type_is_priced_by_its_name(spark, catalog, out):
+    untyped = [(10_000 + 5 * product_id, name, None, price) for product_id, name, _, price in catalog[::5]]
+    rows = predicted_prices(spark, catalog + untyped, out).where("product_type_id is null").collect()
+    assert len(rows) == len(untyped)
+    assert fmean(abs(math.log(row.predicted_price / row.price)) for row in rows) < 0.11
 
 
 @pytest.mark.parametrize("predict", [predicted_types, predicted_prices])

@@ -24,6 +24,7 @@ _DATE = {"type": date.fromisoformat, "metavar": "DATE"}
 _ARGUMENTS = {
     "job": {"choices": JOBS},
     "jobs": {"nargs": "*", "metavar": "JOB", "help": "the jobs to run (default: all)"},
+    "target": {"choices": ("types", "prices")},
     "stream": {"choices": STREAM_JOBS},
     "query": {"choices": _QUERIES, "metavar": "QUERY", "help": "one of those below"},
     "--products": {**_PATHS, "help": "product files, folders or patterns"},
@@ -74,6 +75,7 @@ _COMMANDS = {
     "conform": (commands.conform, "--input", "--schema-file"),
     "prices": (commands.prices, "--source"),
     "votes": (commands.votes, "--source"),
+    "suggest": (commands.suggest, "target", "--source"),
     "watch": (commands.watch, "--landing", "--types", "--every"),
     "stream": (commands.stream, "stream", "--source", "--every"),
     "query": (commands.query, "query", "--source"),

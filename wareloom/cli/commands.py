@@ -5,6 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wareloom.models.product_type import suggest_types
+from wareloom.models.usual_price import suggest_prices
 from wareloom.operators.bags import bag_difference
 from wareloom.plans.catalog.inputs import InputPaths
 from wareloom.plans.catalog.jobs import JOBS, JobOptions
@@ -135,6 +137,16 @@ def votes(spark: SparkSession, args: Namespace) -> DataFrame:
     return stored_votes(spark, args.output).read()
 
 
+def suggest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Suggest a type or a price for every product, and report how well that works on held-out products."""
+    products, report_path = load_table(spark, args.source, "products"), f"{args.output}/evaluation"
+    if args.target == "types":
+        suggestions = suggest_types(products, load_table(spark, args.source, "product_types"), report_path)
+    else:
+        suggestions = suggest_prices(products, report_path)
+    return write_table(suggestions, f"{args.output}/table")
+
+
 def watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load snapshot text files as they land, and label their products if type files are given."""
     lines = stream_snapshot_lines(spark, args.landing)

@@ -1 +1 @@
-"""Models that fill gaps in the catalogue and flag its likely errors. Each is trained in one scan of its input."""
+"""Models that fill gaps in the catalogue and flag its likely errors. They are fitted by aggregation alone."""

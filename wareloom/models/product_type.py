@@ -50,6 +50,11 @@ class TypeModel:
         order = np.lexsort((buckets, -reliability))
         return cls(buckets[order], type_ids[order])
 
+    @property
+    def commonest_type_id(self) -> int | None:
+        """The type of most training rows, if there were any."""
+        return next(iter(self.type_ids[self.buckets == _ANY_NAME].tolist()), None)
+
     def predict(self, products: DataFrame) -> DataFrame:
         """Add ``predicted_type_id``, which is null only if the model was fitted to no rows."""
         if not len(self.buckets):
@@ -70,13 +75,17 @@ class TypeModel:
 def suggest_types(products: DataFrame, types: DataFrame, report_path: str) -> DataFrame:
     """Predict every product's type from the listed types of the products that are not held out.
 
-    The accuracy on the held-out products is logged and written to ``report_path``.
+    The accuracy on the held-out products is logged and written to ``report_path``, beside that of always
+    guessing the commonest type.
     """
     products = products.select("product_id", "product_name", "product_type_id", is_held_out().alias("held_out"))
     labelled = join_by_size(products, types.select("product_type_id"), "product_type_id", "left_semi")
     model = TypeModel.fit(labelled.where(~F.col("held_out")))
-    hit = F.col("predicted_type_id").eqNullSafe(F.col("product_type_id")).cast("int")
-    scores = model.predict(labelled.where("held_out")).agg(F.count("*").alias("rows"), F.avg(hit).alias("accuracy"))
+    scores = model.predict(labelled.where("held_out")).agg(
+        F.count("*").alias("rows"),
+        _accuracy(F.col("predicted_type_id")).alias("accuracy"),
+        _accuracy(F.lit(model.commonest_type_id)).alias("baseline_accuracy"),
+    )
     logger.info("Type model on held-out products: %s", write_table(scores, report_path).first())
     return model.predict(products)
 
@@ -87,5 +96,9 @@ def product_type_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return suggest_types(products, types, f"{new_folder(spark, 'product_type_model')}/evaluation")
 
 
+def _accuracy(guess: Column) -> Column:
+    return F.avg(guess.eqNullSafe(F.col("product_type_id")).cast("int"))
+
+
 def _name_buckets() -> Column:
     return F.array_append(F.transform(name_terms(), lambda word: F.pmod(F.hash(word), WORD_BUCKETS)), _ANY_NAME)

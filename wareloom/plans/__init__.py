@@ -1,6 +1,6 @@
 """The jobs and reports, built from the operators.
 
 Functions that take ``(spark, sf_dir)`` are ready-made queries over the source folder ``sf_dir``, which holds
-the tables of ``wareloom.sources.tables``. Those that write do so in a new
-folder under ``spark.checkpoint.dir``. A ``.sql`` file beside a query states the same result in plain SQL.
+the tables of ``wareloom.sources.tables``. Those that write do so in a new folder under
+``spark.checkpoint.dir``. A ``.sql`` file beside a query states the same result in plain SQL.
 """

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
@@ -34,3 +35,8 @@ def run_concurrently[Item, Result](
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Call different actions as ``run_concurrently`` does."""
+    return run_concurrently(spark, lambda action: action(), actions)
