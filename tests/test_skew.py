@@ -15,7 +15,9 @@ SKEW_AWARE_QUERIES = [
     "above_type_average",
     "catalog_four_joins",
     "catalog_lookup",
+    "cogroup",
     "duplicate_product_audit",
+    "group_concat",
     "join_full",
     "join_on_fields",
     "product_version_history",
@@ -64,9 +66,18 @@ def test_a_salted_join_equals_a_plain_one_even_if_key_types_differ(spark, lopsid
     assert_rows(salted_join(lopsided, labels, "key", how), lopsided.join(labels, "key", how))
 
 
-def test_a_join_that_keeps_the_copied_side_is_refused(lopsided):
+def test_hot_keys_may_be_on_either_side_or_on_both(spark):
+    def side(keys):
+        return literal_table(spark, enumerate(keys), "number int, key int")
+
+    left, right = side([1, 2, None] * 30 + [3, 4, 5]), side([1, 3, None] * 20 + [2, 4, 6]).toDF("other", "key")
+    assert_rows(salted_join(left, right, "key", both_sides=True), left.join(right, "key"))
+
+
+@pytest.mark.parametrize(("how", "both_sides"), [("full", False), ("left", True)])
+def test_a_join_that_keeps_a_copied_side_is_refused(lopsided, how, both_sides):
     with pytest.raises(ValueError, match="cannot be salted"):
-        salted_join(lopsided, lopsided, "key", "full")
+        salted_join(lopsided, lopsided, "key", how, both_sides)
 
 
 def test_no_task_gets_a_hot_key_whole(lopsided):
@@ -74,6 +85,7 @@ def test_no_task_gets_a_hot_key_whole(lopsided):
 
     assert largest_task_share(lopsided.join(sizes, "key")) > 0.4
     assert largest_task_share(salted_join(lopsided, sizes, "key")) < 0.25
+    assert largest_task_share(salted_join(sizes, lopsided, "key", both_sides=True)) < 0.25
     assert largest_task_share(in_one_shuffle(lopsided, "key", lambda rows: rows.distinct())) < 0.25
 
 

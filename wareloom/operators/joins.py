@@ -71,8 +71,8 @@ def join_pairs(
 ) -> DataFrame:
     """Join two tables into pairs of whole rows, ``lhs`` and ``rhs``. A missing side is null as a whole.
 
-    Put the larger or more skewed table on the right, where hot keys are salted; those on the left are left to
-    adaptive execution. ``small_left`` says that the left table is worth measuring for a broadcast.
+    Put the larger or more skewed table on the right: hot keys are salted there, and on the left too unless
+    unmatched right rows are kept. ``small_left`` says that the left table is worth measuring for a broadcast.
 
     A side whose unmatched rows are kept can be neither broadcast nor copied to shards. So the unmatched left
     rows come from a second join, with only the distinct keys of the right side.
@@ -91,7 +91,8 @@ def join_pairs(
         # The keys that both sides share are no larger than the left side.
         used_keys = F.broadcast(used_keys.join(F.broadcast(lhs), keys, "left_semi").distinct())
     else:
-        pairs, used_keys = salted_join(rhs, lhs, keys, main_kind), used_keys.distinct()
+        pairs = salted_join(rhs, lhs, keys, main_kind, both_sides=not keep_right)
+        used_keys = used_keys.distinct()
     if keep_left:
         pairs = pairs.unionByName(lhs.join(used_keys, keys, "left_anti"), allowMissingColumns=True)
     return pairs.select("lhs", "rhs")

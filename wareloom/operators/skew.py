@@ -4,7 +4,7 @@ Counting every key costs about as much as the shuffle that it is meant to protec
 hash bucket of their key instead. That takes a fixed amount of memory, and no key is larger than its bucket.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -19,31 +19,29 @@ BUCKETS = 1 << 15
 LEAST_HOT_ROWS = 10_000
 
 
-def salted_join(table: DataFrame, other: DataFrame, keys: Names, how: str = "inner") -> DataFrame:
+def salted_join(
+    table: DataFrame, other: DataFrame, keys: Names, how: str = "inner", both_sides: bool = False
+) -> DataFrame:
     """Join by a shuffle in which the hot keys of ``table`` are cut into shards of ordinary size.
 
     The matching rows of ``other`` are copied to every shard, so the join may not keep its unmatched rows.
+    ``both_sides`` cuts the hot keys of ``other`` as well, which only an inner join allows.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join cannot be salted")
+    if how not in (("inner",) if both_sides else ("inner", "left", "left_semi", "left_anti")):
+        raise ValueError(f"A {how} join cannot be salted in this way")
     keys = as_list(keys)
     # Equal values hash alike only if they are of one type.
     common_types = table.select(*keys).union(other.select(*keys)).schema
     bucket = _bucket([F.col(field.name).cast(field.dataType) for field in common_types])
-    hot = _hot_buckets(table, bucket)
-    if not hot:
-        return table.join(other, keys, how)
-    shard_counts = F.broadcast(literal_table(table.sparkSession, hot.items(), "_bucket bigint, _shards int"))
-    shards = F.coalesce("_shards", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.withColumn("_bucket", bucket).join(shard_counts, "_bucket", "left")
-        return counted.select(*side.columns, salt.alias("_salt"))
-
-    # The partition id spreads even identical rows, and unlike a random number it is the same on a retry.
-    spread = salted(table, F.spark_partition_id() % shards)
-    copied = salted(other, F.explode(F.sequence(F.lit(0), shards - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    hot, other_hot = _hot_buckets(table, bucket), _hot_buckets(other, bucket) if both_sides else {}
+    salts = []
+    if hot:
+        salts.append("_salt")
+        table, other = _salt(table, other, bucket, hot, salts[-1])
+    if other_hot:
+        salts.append("_other_salt")
+        other, table = _salt(other, table, bucket, other_hot, salts[-1])
+    return table.join(other, keys + salts, how).drop(*salts)
 
 
 def in_one_shuffle(table: DataFrame, keys: Names, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -70,6 +68,22 @@ def keys_larger_than(table: DataFrame, keys: Names, rows: int) -> DataFrame | No
     return None if large.isEmpty() else large
 
 
+def _salt(
+    spread: DataFrame, copied: DataFrame, bucket: Column, hot: Mapping[int, int], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``name``: one of its bucket's shards for a row of ``spread``, each of them for ``copied``."""
+    shard_counts = F.broadcast(literal_table(spread.sparkSession, hot.items(), "_bucket bigint, _shards int"))
+    shards = F.coalesce("_shards", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_bucket", bucket).join(shard_counts, "_bucket", "left")
+        return counted.select(*side.columns, salt.alias(name))
+
+    # The partition id spreads even identical rows, and unlike a random number it is the same on a retry.
+    one_shard, every_shard = F.spark_partition_id() % shards, F.explode(F.sequence(F.lit(0), shards - 1))
+    return salted(spread, one_shard), salted(copied, every_shard)
+
+
 def _hot_buckets(table: DataFrame, bucket: Column) -> dict[int, int]:
     """Map each hot bucket to the number of shards that it needs. At most ``BUCKETS`` counts are fetched."""
     buckets, sizes = _sizes(table, bucket).toArrow().to_pydict().values()

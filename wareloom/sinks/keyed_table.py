@@ -49,15 +49,17 @@ class KeyedTable:
 
     def has_applied(self, source: str, position: int) -> bool:
         """Tell whether a source, such as a stream, has been applied up to a position, such as a batch id."""
-        return _applied(self._latest()).get(source, -1) >= position
+        return _has_reached(self._latest(), source, position)
 
     def upsert(self, rows: DataFrame, source: str, position: int = 0, unique: bool = False) -> None:
         """Merge rows into the table, unless their source has already been applied up to their position.
 
         ``unique`` promises that no key occurs twice in ``rows``, which saves a shuffle.
         """
-        if not self.has_applied(source, position):
-            self._add_part((rows if unique else self._merged(rows)).write.parquet, {source: position}, unique=True)
+        current = self._latest()
+        if not _has_reached(current, source, position):
+            part = rows if unique else self._merged(rows)
+            self._add_part(current, part.write.parquet, {source: position}, unique=True)
 
     def upsert_each(self, rows: DataFrame, column: str, fingerprints: Mapping[str, int]) -> None:
         """Apply a backlog as one upsert per source, in the order given, but in a single scan and with no shuffle.
@@ -73,15 +75,17 @@ class KeyedTable:
             rows.where(F.col(column).isin(pending)).write.parquet(f"{staging}/backlog", partitionBy=column)
             for source in pending:
                 move = partial(files.rename, self.spark, f"{staging}/backlog/{column}={source}")
-                self._add_part(move, {source: fingerprints[source]}, unique=False)
+                self._add_part(self._latest(), move, {source: fingerprints[source]}, unique=False)
 
     def compact(self) -> None:
         """Fold all parts into one, which any Parquet reader can use as it is."""
         if _may_repeat_keys(current := self._latest()):
             self._fold(current, _parts(current))
 
-    def _add_part(self, write: Callable[[str], None], progress: Mapping[str, int], unique: bool) -> None:
-        self._commit(self._latest(), write, unique, replaced={}, progress=progress)
+    def _add_part(
+        self, previous: Release | None, write: Callable[[str], None], progress: Mapping[str, int], unique: bool
+    ) -> None:
+        self._commit(previous, write, unique, replaced={}, progress=progress)
         current = self._latest()
         parts = _parts(current)
         if len(parts) > MAX_PARTS:
@@ -128,5 +132,9 @@ def _applied(release: Release | None) -> dict[str, int]:
     return release.manifest["applied"] if release else {}
 
 
+def _has_reached(release: Release | None, source: str, position: int) -> bool:
+    return _applied(release).get(source, -1) >= position
+
+
 def _may_repeat_keys(release: Release | None) -> bool:
     return release is not None and not release.manifest["unique_keys"]
