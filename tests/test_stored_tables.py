@@ -1,6 +1,7 @@
 """Tables that outlive a run: releases, upserts, the archive and the loads."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -49,6 +50,19 @@ def test_of_two_concurrent_publishers_the_second_fails(spark, out):
     assert len(list(out.iterdir())) == 1
 
 
+def test_releases_work_with_a_connector_that_has_only_the_older_interface(spark, out, request):
+    hadoop, name = spark._jsc.hadoopConfiguration(), "fs.AbstractFileSystem.file.impl"
+    request.addfinalizer(partial(hadoop.set, name, hadoop.get(name)))
+    hadoop.unset(name)
+
+    with publish(spark, str(out), after=None) as first:
+        first.manifest["by"] = "first"
+    with pytest.raises(FileExistsError), publish(spark, str(out), after=None) as second:
+        second.manifest["by"] = "second"
+
+    assert latest_release(spark, str(out)).manifest == {"by": "first"}
+
+
 def test_the_highest_number_is_the_current_release_whatever_the_folder_is_called(spark, tmp_path):
     folder = str(tmp_path / "shop [a] 10:30")
     for number in range(12):

@@ -65,11 +65,19 @@ def rename(spark: SparkSession, source: str, target: str, replace: bool = False)
     """Rename a file or folder in one step. An existing target is an error unless ``replace`` is set."""
     system, origin = _resolve(spark, source)
     _, destination = _resolve(spark, target)
-    rename_option = _hadoop_class(spark, "Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename_option, 1)
-    options[0] = rename_option.OVERWRITE if replace else rename_option.NONE
-    context = _hadoop_class(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
-    context.rename(system.makeQualified(origin), system.makeQualified(destination), options)
+    settings = spark._jsc.hadoopConfiguration()
+    if settings.get(f"fs.AbstractFileSystem.{system.getUri().getScheme()}.impl"):
+        rename_option = _hadoop_class(spark, "Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename_option, 1)
+        options[0] = rename_option.OVERWRITE if replace else rename_option.NONE
+        context = _hadoop_class(spark, "FileContext").getFileContext(system.getUri(), settings)
+        context.rename(system.makeQualified(origin), system.makeQualified(destination), options)
+        return
+    # Some connectors offer only Hadoop's older interface, which cannot look at the target in the same step.
+    if not replace and system.exists(destination):
+        raise FileExistsError(f"{target} already exists")
+    if not system.rename(origin, destination):
+        raise OSError(f"Could not rename {source} to {target}")
 
 
 @contextmanager
