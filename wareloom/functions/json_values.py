@@ -32,7 +32,10 @@ def is_absent(value: Column) -> Column:
 
 
 def value_as(value: Column, data_type: T.DataType) -> Column:
-    """Convert a variant, giving null if it is of another kind than the type asks for, or does not fit."""
+    """Convert a variant, giving null if it is of another kind than the type asks for, or does not fit.
+
+    The values inside an array or object are cast without a look at their kind.
+    """
     converted = F.try_variant_get(value, "$", data_type.simpleString())
     fits = kind_of(value) == _kind_holding(data_type)
     if isinstance(data_type, T.IntegralType):
