@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, assert_rows, largest_task_share, settings, write_source_folder
 from wareloom.operators import joins, skew
+from wareloom.operators.grouping import collect_groups
 from wareloom.operators.numbering import number_sorted
-from wareloom.operators.skew import in_one_shuffle, keys_larger_than, salted_join
+from wareloom.operators.skew import in_one_shuffle, salted_join, split_hot_keys
 from wareloom.registry import all_queries
 from wareloom.sources.tables import literal_table
 
@@ -89,11 +90,23 @@ def test_no_task_gets_a_hot_key_whole(lopsided):
     assert largest_task_share(in_one_shuffle(lopsided, "key", lambda rows: rows.distinct())) < 0.25
 
 
-def test_large_keys_are_told_from_crowded_buckets(lopsided, monkeypatch):
+def test_a_table_is_split_between_keys_and_only_if_one_is_hot(lopsided, monkeypatch):
+    monkeypatch.setattr(skew, "LEAST_HOT_ROWS", 6000)
+    assert split_hot_keys(lopsided, "key") == (lopsided, None)
+
+    ordinary, hot = split_hot_keys(lopsided, "key", most_rows=500)
+
+    assert_rows(ordinary.union(hot), lopsided)
+    ordinary_keys, hot_keys = ({row.key for row in part.collect()} for part in (ordinary, hot))
+    assert {0, None} <= hot_keys and len(hot_keys) < 5 and not ordinary_keys & hot_keys
+
+
+@pytest.mark.parametrize(("page_rows", "paged"), [(2, [(0, 1000), (None, 500)]), (2000, []), (6000, [])])
+def test_large_keys_are_told_from_crowded_buckets(lopsided, monkeypatch, page_rows, paged):
     monkeypatch.setattr(skew, "BUCKETS", 2)
-    assert_rows(keys_larger_than(lopsided, "key", 2), [(0, 2000), (None, 1000)])
-    assert keys_larger_than(lopsided, "key", 2000) is None
-    assert keys_larger_than(lopsided, "key", 6000) is None
+    pages = collect_groups(lopsided, "key", "entries", page_rows)
+    assert_rows(pages.where("page_count > 1").groupBy("key").count(), paged)
+    assert_rows(pages.select("key", F.inline("entries")), lopsided)
 
 
 def test_identical_rows_are_numbered_by_many_tasks(spark):

@@ -17,7 +17,8 @@ from wareloom.operators.bags import union_all
 from wareloom.operators.columns import Names, as_list, key_by
 from wareloom.operators.joins import join_null_safe, join_pairs, kept_sides
 from wareloom.operators.numbering import number_sorted
-from wareloom.operators.skew import in_one_shuffle, keys_larger_than
+from wareloom.operators.skew import split_hot_keys
+from wareloom.workspace import materialize
 
 # At some 100 bytes a row this is half of the 2 GiB that Spark allows a value. Such a page needs a large heap.
 LARGEST_PAGE_ROWS = 10_000_000
@@ -63,23 +64,27 @@ def join_cogrouped(groups: DataFrame, keys: Names, left: str, right: str, how: s
 
 
 def _gather(table: DataFrame, keys: list[str], aggregates: list[Column], page_rows: int) -> DataFrame:
-    def as_single_pages(rows: DataFrame) -> DataFrame:
-        one_page = [F.lit(1).cast("bigint").alias(name) for name in PAGE_COLUMNS]
-        return in_one_shuffle(rows, keys, lambda part: part.groupBy(*keys).agg(*one_page, *aggregates))
+    ordinary, hot = split_hot_keys(table, keys, page_rows)
+    # Partial lists are no smaller than their rows, so for small groups it is quicker to build none.
+    pages = _single_pages(ordinary.repartition(*keys), keys, aggregates)
+    return pages if hot is None else pages.unionByName(_hot_pages(hot, keys, aggregates, page_rows))
 
-    def page_of(position: str) -> Column:
-        return F.ceil(F.col(position) / page_rows)
 
-    large = keys_larger_than(table, keys, page_rows)
-    if large is None:
-        return as_single_pages(table)
-    page_counts = large.select(*keys, page_of("row_count").alias("page_count"))
+def _single_pages(table: DataFrame, keys: list[str], aggregates: list[Column]) -> DataFrame:
+    return table.groupBy(*keys).agg(*(F.lit(1).cast("bigint").alias(name) for name in PAGE_COLUMNS), *aggregates)
+
+
+def _hot_pages(table: DataFrame, keys: list[str], aggregates: list[Column], page_rows: int) -> DataFrame:
+    page_count = F.ceil(F.count("*") / page_rows).alias("page_count")
+    large = materialize(table.groupBy(*keys).agg(page_count).where(F.col("page_count") > 1))
+    if large.isEmpty():
+        return _single_pages(table, keys, aggregates)
     pages = (
-        number_sorted(join_null_safe(table, page_counts, keys), keys, "_row_no")
-        .groupBy(*keys, page_of("_row_no").alias("page_no"), "page_count")
+        number_sorted(join_null_safe(table, large, keys), keys, "_row_no")
+        .groupBy(*keys, F.ceil(F.col("_row_no") / page_rows).alias("page_no"), "page_count")
         .agg(*aggregates)
     )
-    return as_single_pages(join_null_safe(table, large, keys, "left_anti")).unionByName(pages)
+    return _single_pages(join_null_safe(table, large, keys, "left_anti"), keys, aggregates).unionByName(pages)
 
 
 def _part_null_keys(groups: DataFrame, keys: list[str]) -> DataFrame:

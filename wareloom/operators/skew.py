@@ -5,14 +5,13 @@ hash bucket of their key instead. That takes a fixed amount of memory, and no ke
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wareloom.operators.columns import Names, as_list
 from wareloom.sources.tables import literal_table
-from wareloom.workspace import materialize
 
 BUCKETS = 1 << 15
 # A bucket is hot if it holds more rows than this, and more than twice its even share.
@@ -51,21 +50,22 @@ def in_one_shuffle(table: DataFrame, keys: Names, steps: Callable[[DataFrame], D
     keys are shuffled once, by ``keys``, and that serves all steps. Hot keys still take the long way, on which
     they are spread out and reduced before their rows meet.
     """
-    keys = as_list(keys)
-    hot = _hot_buckets(table, _bucket(keys))
-    if not hot:
-        return steps(table.repartition(*keys))
-    is_hot = _bucket(keys).isin(*hot)
-    return steps(table.where(~is_hot).repartition(*keys)).unionByName(steps(table.where(is_hot)))
+    ordinary, hot = split_hot_keys(table, keys)
+    result = steps(ordinary.repartition(*as_list(keys)))
+    return result if hot is None else result.unionByName(steps(hot))
 
 
-def keys_larger_than(table: DataFrame, keys: Names, rows: int) -> DataFrame | None:
-    """Return the keys that have more than so many rows, with their ``row_count``; none if there is no such key."""
-    keys, is_large = as_list(keys), F.col("row_count") > rows
-    if _sizes(table, _bucket(keys)).where(is_large).isEmpty():
-        return None
-    large = materialize(_sizes(table, *keys).where(is_large))
-    return None if large.isEmpty() else large
+def split_hot_keys(table: DataFrame, keys: Names, most_rows: float = inf) -> tuple[DataFrame, DataFrame | None]:
+    """Divide a table by key into ordinary rows and, if there are any, the rows of hot buckets.
+
+    No ordinary key has more than ``most_rows`` rows. Small keys that share a hot bucket go with it.
+    """
+    bucket = _bucket(as_list(keys))
+    hot = _hot_buckets(table, bucket, most_rows)
+    if not hot:
+        return table, None
+    is_hot = bucket.isin(*hot)
+    return table.where(~is_hot), table.where(is_hot)
 
 
 def _salt(
@@ -84,16 +84,12 @@ def _salt(
     return salted(spread, one_shard), salted(copied, every_shard)
 
 
-def _hot_buckets(table: DataFrame, bucket: Column) -> dict[int, int]:
+def _hot_buckets(table: DataFrame, bucket: Column, most_rows: float = inf) -> dict[int, int]:
     """Map each hot bucket to the number of shards that it needs. At most ``BUCKETS`` counts are fetched."""
-    buckets, sizes = _sizes(table, bucket).toArrow().to_pydict().values()
-    limit = max(LEAST_HOT_ROWS, 2 * sum(sizes) / BUCKETS)
-    return {bucket: ceil(size / limit) for bucket, size in zip(buckets, sizes, strict=True) if size > limit}
+    buckets, sizes = table.groupBy(bucket).count().toArrow().to_pydict().values()
+    limit = min(most_rows, max(LEAST_HOT_ROWS, 2 * sum(sizes) / BUCKETS))
+    return {number: ceil(size / limit) for number, size in zip(buckets, sizes, strict=True) if size > limit}
 
 
 def _bucket(keys: Sequence[Column | str]) -> Column:
     return F.xxhash64(*keys).bitwiseAND(BUCKETS - 1)
-
-
-def _sizes(table: DataFrame, *groups: Column | str) -> DataFrame:
-    return table.groupBy(*groups).agg(F.count("*").alias("row_count"))

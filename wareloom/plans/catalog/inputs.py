@@ -41,16 +41,19 @@ def load_inputs(
     paths: InputPaths,
     names: Iterable[str],
     quarantine_dir: str,
-    work_dir: str,
+    work_dir: str | None = None,
     strict: bool = False,
 ) -> dict[str, DataFrame]:
     """Quarantine the bad lines of the named inputs and return their valid rows. With ``strict``, any is an error.
 
-    The text is read and parsed once, into a typed copy in ``work_dir`` that serves the quarantine and all outputs.
+    Rows that will be read several times should be given a ``work_dir``. The text is then parsed only once, into a
+    typed copy there.
     """
 
     def load(name: str) -> DataFrame:
-        parsed = _parse(spark, name, paths.of(name)).stored(work_dir)
+        parsed = _parse(spark, name, paths.of(name))
+        if work_dir:
+            parsed = parsed.stored(work_dir)
         parsed.quarantine(f"{quarantine_dir}/{name}", strict)
         return parsed.valid("source_file", "snapshot_date") if name == SNAPSHOTS else parsed.valid()
 

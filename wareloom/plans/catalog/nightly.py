@@ -10,7 +10,6 @@ from wareloom.plans.policies import PRICE_LIMIT, newest_versions, type_labels
 from wareloom.session import run_concurrently
 from wareloom.sinks.releases import latest_release, publish
 from wareloom.sinks.tables import write_table
-from wareloom.workspace import scratch_folder
 
 
 def refresh_catalog(
@@ -22,9 +21,8 @@ def refresh_catalog(
     release in ``output_dir``. If the run stops, the previous release stays current. Bad lines go to
     ``quarantine``, beside the releases, where they can be read even if nothing is published.
     """
-    previous = latest_release(spark, output_dir)
-    with scratch_folder(spark) as scratch, publish(spark, output_dir, after=previous) as draft:
-        inputs = load_inputs(spark, paths, (SNAPSHOTS, TYPES), f"{output_dir}/quarantine", scratch, strict)
+    with publish(spark, output_dir, after=latest_release(spark, output_dir)) as draft:
+        inputs = load_inputs(spark, paths, (SNAPSHOTS, TYPES), f"{output_dir}/quarantine", strict=strict)
         merged = newest_versions(inputs[SNAPSHOTS].drop("source_file"))
         labelled = lookup_join(merged, type_labels(inputs[TYPES]), "product_type_id", keep_misses=True)
         catalog = write_table(labelled, f"{draft.path}/catalog")
