@@ -24,6 +24,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that must not exist yet, and return its path with the scheme of its file system."""
+    system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    system.mkdirs(location)
+    return qualified(spark, path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return a path with the scheme of its file system, so that it means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Return the sorted names in a folder that start with ``prefix``; none if the folder is missing."""
     system, location = _resolve(spark, folder)
