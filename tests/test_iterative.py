@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from tests.support import assert_rows, settings
+from tests.support import assert_rows
 from wareloom.operators.components import connected_components
 from wareloom.operators.distributions import settle_splits, summarize
 from wareloom.plans.products.prices import cut_at_high_mean, cut_between_means
@@ -88,7 +88,6 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, edges_per_ta
     links += [(chance.randrange(2000, 2300), chance.randrange(2000, 2300)) for _ in range(150)]
     links += [(5000, 5000), (6001, 6000), (6000, 6001)]
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_task}):
-        found = connected_components(literal_table(spark, [*links, (7000, None)], "a bigint, b bigint"), 1)
+    found = connected_components(literal_table(spark, [*links, (7000, None)], "a bigint, b bigint"), edges_per_task)
 
     assert_rows(found, components_by_merging_sets(links))

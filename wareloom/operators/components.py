@@ -7,7 +7,7 @@ Before each pass, every task also contracts the edges it happens to hold, which
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,27 +17,30 @@ from pyspark.sql import functions as F
 from wareloom.operators.skew import salted_join
 from wareloom.workspace import materialize, scratch_folder
 
-CHUNK_BATCHES = 100
+CHUNK_EDGES = 1 << 19
 
 _EDGE_SCHEMA = "node bigint, parent bigint"
 
 
-def connected_components(links: DataFrame, chunk_batches: int = CHUNK_BATCHES) -> DataFrame:
+def connected_components(links: DataFrame, chunk_edges: int = CHUNK_EDGES, folder: str | None = None) -> DataFrame:
     """Map each ``node`` to its ``component``, the least id that it is connected with.
 
     ``links`` has two id columns. Ids that are the least of their component get no row. A task contracts at
-    most ``chunk_batches`` Arrow batches of edges at a time.
+    most ``chunk_edges`` edges at a time. The result is stored in ``folder``, by default the shared one.
     """
     one, other = links.columns
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).cast("bigint").alias("node"), F.least(one, other).cast("bigint").alias("parent")
     )
-    contract = partial(_contract_chunks, chunk_batches)
+    contract = partial(_contract_chunks, chunk_edges)
     with scratch_folder(links.sparkSession) as scratch:
         while True:
-            edges = materialize(edges.distinct().mapInArrow(contract, _EDGE_SCHEMA), scratch)
-            if _are_stars(edges):
-                return materialize(edges.toDF("node", "component"))
+            edges = materialize(edges.distinct(), scratch)
+            # The fuller a chunk is, the more of the graph it contracts.
+            chunks = max(1, ceil(edges.count() / chunk_edges))
+            edges = edges.coalesce(chunks).mapInArrow(contract, _EDGE_SCHEMA)
+            if chunks == 1 or _are_stars(edges := materialize(edges, scratch)):
+                return materialize(edges.toDF("node", "component"), folder)
             edges = _small_star(materialize(_large_star(edges), scratch))
 
 
@@ -64,17 +67,28 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return salted_join(edges, _least_parents(edges), "node").select(moved.alias("node"), F.col("least").alias("parent"))
 
 
-def _contract_chunks(chunk_batches: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract_chunks(chunk_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each chunk of edges by stars around the least id of each of its own components."""
-    for chunk in batched(batches, chunk_batches):
-        edges = pa.Table.from_batches(chunk)
+    for edges in _chunks(batches, chunk_edges):
         ids, ends = np.unique(np.concatenate([edges["node"], edges["parent"]]), return_inverse=True)
-        roots = _least_connected(len(ids), ends.reshape(2, -1))
+        roots = least_connected(len(ids), ends.reshape(2, -1))
         attached = ids[roots] != ids
         yield pa.record_batch({"node": ids[attached], "parent": ids[roots[attached]]})
 
 
-def _least_connected(count: int, ends: np.ndarray) -> np.ndarray:
+def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        table = pa.Table.from_batches([*waiting, batch])
+        whole = table.num_rows - table.num_rows % rows
+        yield from (table.slice(first, rows) for first in range(0, whole, rows))
+        waiting = table.slice(whole).to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def least_connected(count: int, ends: np.ndarray) -> np.ndarray:
+    """Return for each of ``count`` nodes the least that it is connected with. ``ends`` has a column per edge."""
     roots = np.arange(count)
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
