@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wareloom.llm.arrays import offsets_of, spans
 
 MIB = 1 << 20
+WORD_START, WORD_END = "<", ">"
 
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int) -> Column:
@@ -60,7 +61,19 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the distinct values and each value's index among them. Hashing is quicker than NumPy's sort."""
     encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    return np.array(encoded.dictionary), np.array(encoded.indices)
+
+
+def look_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Return the index of each wanted value among distinct keys, or -1. For many values this beats a search."""
+    return pc.index_in(pa.array(wanted), pa.array(keys)).fill_null(-1).to_numpy()
+
+
+def code_points(words: pa.Array, before: str = WORD_START, after: str = WORD_END) -> tuple[np.ndarray, np.ndarray]:
+    """Return words, each put between two marks, as a ragged array of code points."""
+    marked = pc.binary_join_element_wise(before, words.cast(pa.string()), after, "")
+    points = np.frombuffer(bytes_of(marked)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    return points, offsets_of(pc.utf8_length(marked).to_numpy())
 
 
 @dataclass(frozen=True)
