@@ -3,23 +3,66 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareloom.llm.corpus import load_corpus_table, vocabulary_path
+from wareloom.llm.corpus import is_held_out, load_corpus_table, vocabulary_path
 from wareloom.llm.hamming_search import nearest_codes, sign_code
+from wareloom.llm.language_id import LanguageModel, fit_languages, identify_languages
+from wareloom.llm.minhash import Similarity
 from wareloom.llm.mixing import mix_sources, temperature_weights
+from wareloom.llm.near_duplicates import near_duplicate_groups
 from wareloom.llm.part_files import data_folder
+from wareloom.llm.piece_models import PieceModel
+from wareloom.llm.pieces import encode_pieces
 from wareloom.llm.sharding import assign_shards
 from wareloom.llm.token_files import read_token_documents, write_token_files
+from wareloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from wareloom.llm.warc_reader import read_warc
 from wareloom.llm.warc_writer import PAGE_ID, REFERS_TO_PAGE_ID, write_warc
 from wareloom.workspace import new_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_ID = 2
+CLOSE_COPIES = Similarity(threshold=0.85, shingle_words=3)
 SHARDS = 16
 NEIGHBORS = 10
 QUERY_EVERY = 50
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """Learn toxicity from the labelled documents that are not held out."""
+    labels = load_corpus_table(spark, folder, "labels").where(~is_held_out())
+    return fit_toxicity(load_corpus_table(spark, folder, "documents"), labels)
+
+
+def language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """Learn the languages of the documents that are not held out."""
+    return fit_languages(load_corpus_table(spark, folder, "documents").where(~is_held_out()))
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that share at least 85% of their three-word shingles, directly or through others."""
+    return near_duplicate_groups(load_corpus_table(spark, sf_dir, "documents"), CLOSE_COPIES)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity, marking those on which the model can be judged."""
+    scored = score_toxicity(load_corpus_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict the language of every document, marking those on which the model can be judged."""
+    identified = identify_languages(load_corpus_table(spark, sf_dir, "documents"), language_model(spark, sf_dir))
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document into SentencePiece ids, and tell whether they decode to its text."""
+    model = PieceModel.load(spark, vocabulary_path(PIECE_VOCABULARY))
+    encoded = encode_pieces(load_corpus_table(spark, sf_dir, "documents"), model)
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "round_trip")
+
+
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order in which to train on the documents, with sources weighted by the square root of their size."""
     documents = load_corpus_table(spark, sf_dir, "documents").select("doc_id", "source")
