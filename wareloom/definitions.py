@@ -13,8 +13,7 @@ _SUBQUERY = re.compile(r"\$(\w+)")
 
 def sql_definition(query: Callable) -> str | None:
     """Return a query's self-contained statement; none if SQL cannot state its result."""
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / f"{query.__name__}.sql"
+    statement = files(query.__module__) / f"{query.__name__}.sql"
     return _expand(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 
