@@ -61,8 +61,10 @@ class PieceEncoder:
     """Encodes Arrow arrays of texts."""
 
     def __init__(self, model: PieceModel):
-        texts = list(model.pieces)
-        ids, scores = zip(*model.pieces.values(), strict=True)
+        # A character can take part in merges even if it is unknown by itself.
+        merged_only = sorted(set("".join(model.pieces)) - model.pieces.keys()) if model.is_bpe else []
+        texts = [*model.pieces, *merged_only]
+        ids, scores = zip(*model.pieces.values(), *[(model.unknown_id, 0.0)] * len(merged_only), strict=True)
         self.serialized, self.unknown_id = model.serialized, model.unknown_id
         self.ids, self.byte_ids = np.array([*ids, model.unknown_id], np.int32), np.array(model.byte_ids, np.int32)
         self.lengths = np.array([*map(len, texts), 1], np.int32)
@@ -103,7 +105,7 @@ class PieceEncoder:
         symbols[offsets[1:] - 1] = 0
         ends, pieces = self._segment(symbols)
         ids, offsets = self.ids[pieces], np.searchsorted(ends, offsets)
-        unknown = np.flatnonzero(pieces == self.no_piece)
+        unknown = np.flatnonzero(ids == self.unknown_id)
         if not (unknown.size and self.byte_ids.size):
             return list_array(ids, offsets)
         data, byte_offsets = bytes_of(pa.array(map(chr, points[ends[unknown] - 1].tolist()), pa.string()))
@@ -164,6 +166,10 @@ class PieceDecoder:
         self.surfaces, self.unknown_id = pa.array(model.surfaces, pa.binary()), model.unknown_id
         self.has_added_space = np.array([model.adds_space and surface[:1] == b" " for surface in model.surfaces])
         self.has_added_space[[model.unknown_id, *model.byte_ids]] = False
+        # A control id ends a run of byte pieces, so a continuation byte behind it is as invalid as 0xFF.
+        self.is_control = np.array([not surface for surface in model.surfaces])
+        self.behind_control = np.arange(len(model.surfaces))
+        self.behind_control[model.byte_ids[0x80:0xC0]] = model.byte_ids[-1:]
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """Return the text of each list."""
@@ -174,6 +180,8 @@ class PieceDecoder:
     def _decode(self, lists: pa.ListArray, sizes: np.ndarray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
+        interrupted = np.flatnonzero(self.is_control[ids[:-1]]) + 1
+        ids[interrupted] = self.behind_control[ids[interrupted]]
         data, piece_offsets = bytes_of(self.surfaces.take(ids))
         offsets = piece_offsets[offsets_of(sizes)]
         starts = offsets[:-1][np.diff(offsets) > 0]
