@@ -23,7 +23,7 @@ from wareloom.sources.tables import literal_table
 # The period has a row per slot and is broadcast, so its length and with it the number of sources are checked.
 MAX_PERIOD = 1 << 18
 MAX_SOURCES = 1 << 16
-_EPOCHS_AT_ONCE = 1 << 16
+_EPOCHS_AT_ONCE = 1 << 20
 
 Weights = Mapping[str | None, float | Fraction]
 
@@ -98,16 +98,19 @@ def mix_sources(
     quotas = _whole_quotas([weights[names[number]] for number in present])
     period = [turn._replace(source_no=present[turn.source_no]) for turn in pfair_period(quotas)]
     draws = _draws(period, sum(sizes.values()) if length is None else length, block_rows)
-    plans = literal_table(
-        spark,
-        [(number, sizes[number], quota, draws[number]) for number, quota in zip(present, quotas, strict=True)],
-        "source_no int, size bigint, quota bigint, draws bigint",
-    )
+    # A source that is repeated very often gets several rows here, so that no row's list of draws gets long.
+    stretches = [
+        (number, sizes[number], quota, first, min(first + sizes[number] * _EPOCHS_AT_ONCE, draws[number]) - 1)
+        for number, quota in zip(present, quotas, strict=True)
+        for first in range(0, draws[number], sizes[number] * _EPOCHS_AT_ONCE)
+    ]
+    plans = literal_table(spark, stretches, "source_no int, size bigint, quota bigint, first bigint, last bigint")
     turns = literal_table(spark, period, "source_no int, turn bigint, slot bigint, release bigint, deadline bigint")
 
-    block = _quotient(F.col("draw"), F.lit(block_rows))
+    first_draw, block = F.col("first") + F.col("row_no"), _quotient(F.col("draw"), F.lit(block_rows))
     placed = (
-        _every_draw(numbered.join(F.broadcast(plans), "source_no"))
+        numbered.join(F.broadcast(plans), "source_no")
+        .withColumn("draw", F.explode(F.when(first_draw <= F.col("last"), F.sequence(first_draw, "last", "size"))))
         .withColumn("turn", block % F.col("quota"))
         .join(F.broadcast(turns), ["source_no", "turn"])
     )
@@ -139,15 +142,5 @@ def _draws(period: Sequence[Turn], length: int, block_rows: int) -> Counter[int]
     return draws
 
 
-def _every_draw(rows: DataFrame) -> DataFrame:
-    """Repeat a row for each ``draw`` of its source that falls on it, in two steps so that no array gets long."""
-    last, stride = F.col("draws") - 1, F.col("size") * _EPOCHS_AT_ONCE
-    return (
-        rows.where(F.col("row_no") <= last)
-        .withColumn("draw", F.explode(F.sequence("row_no", last, stride)))
-        .withColumn("draw", F.explode(F.sequence("draw", F.least(last, F.col("draw") + stride - 1), "size")))
-    )
-
-
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
