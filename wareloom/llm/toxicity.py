@@ -31,6 +31,9 @@ _TOLERATED_ODDS = 3.0
 _EVIDENCE = 7.0
 # Every text counts as this many words longer, so that one odd word cannot condemn a very short one.
 _NEUTRAL_WORDS = 50
+# Ordinary texts lie within about this many nats per word of zero. Toxic ones spread over multiples of it, so beyond
+# it the calibration sees the logarithm of the ratio.
+_ORDINARY_RATIO = 0.03
 _SLICE_BYTES = 16 * MIB
 _VOCABULARY_BYTES = MIB // 2
 
@@ -146,11 +149,12 @@ def _emphasis_without_each_fold(occurrences: np.ndarray) -> np.ndarray:
 
 
 def _ratios_per_word(spelling: SpellingModels, words: Words) -> np.ndarray:
-    """Return each text's length-normalised log-likelihood ratio under each pair of models."""
+    """Return each text's length-normalised log-likelihood ratio under each pair of models, on a compressed scale."""
     parts = map(spelling.log_likelihoods, slices(words.vocabulary, _VOCABULARY_BYTES))
     likelihoods = np.vstack([np.zeros((0, spelling.count)), *parts])
     ratios = (likelihoods[:, 1::2] - likelihoods[:, 0::2]).astype(np.float32)
-    return sums(ratios.take(words.codes, axis=0), words.offsets) / (np.diff(words.offsets)[:, None] + _NEUTRAL_WORDS)
+    lengths = np.diff(words.offsets)[:, None] + _NEUTRAL_WORDS
+    return np.arcsinh(sums(ratios.take(words.codes, axis=0), words.offsets) / lengths / _ORDINARY_RATIO)
 
 
 def _out_of_fold(examples: DataFrame, spelling: SpellingModels) -> tuple[np.ndarray, np.ndarray]:
