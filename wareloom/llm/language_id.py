@@ -180,7 +180,7 @@ def _calibrate(logit_table: np.ndarray, batches: Iterator[_Batch]) -> tuple[floa
         chances = _softmax(logits * (sharpness * lengths / (lengths + half_length))[:, None])
         return -np.log(chances[np.arange(len(labels)), labels] + 1e-12).mean()
 
-    return min(product(np.geomspace(1 / 4, 4, 17).tolist(), (0.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0)), key=loss)
+    return min(product(np.geomspace(1 / 8, 32, 33).tolist(), [0.0, *np.geomspace(4, 4096, 11).tolist()]), key=loss)
 
 
 def _subwords(words: pa.Array, bucket_count: int) -> tuple[np.ndarray, np.ndarray]:
