@@ -102,7 +102,6 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.when(is_revisit, stated_digest).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
         "record_type",
         headers[REFERS_TO_PAGE_ID.lower()].cast("bigint").alias("refers_to"),
-        "url",
     )
 
 
