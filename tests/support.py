@@ -61,10 +61,8 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 def assert_matches_sql(result: DataFrame, query: Query, folder: str) -> None:
     """Check a result's columns, types and rows against the query's SQL definition over a source folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(table_path(folder, name))
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         expected = database.sql(sql_definition(query)).to_arrow_table()
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString()
