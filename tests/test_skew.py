@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_rows, largest_task_share, settings, write_source_folder
-from wareloom.operators import joins, skew
+from tests.support import assert_matches_sql, assert_rows, final_plan, largest_task_share, settings, write_source_folder
+from wareloom.operators import grouping, joins, skew
 from wareloom.operators.grouping import collect_groups
+from wareloom.operators.hot_keys import in_one_shuffle, split_hot_keys
 from wareloom.operators.numbering import number_sorted
-from wareloom.operators.skew import in_one_shuffle, salted_join, split_hot_keys
+from wareloom.operators.skew import salted_join
 from wareloom.registry import all_queries
 from wareloom.sources.tables import literal_table
 
@@ -98,7 +99,24 @@ def test_a_table_is_split_between_keys_and_only_if_one_is_hot(lopsided, monkeypa
 
     assert_rows(ordinary.union(hot), lopsided)
     ordinary_keys, hot_keys = ({row.key for row in part.collect()} for part in (ordinary, hot))
-    assert {0, None} <= hot_keys and len(hot_keys) < 5 and not ordinary_keys & hot_keys
+    assert hot_keys == {0, None} and not ordinary_keys & hot_keys
+
+
+def test_a_table_that_fills_every_bucket_evenly_has_no_hot_part(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BUCKETS", 16)
+    even = spark.range(100_000).select((F.col("id") % 25_000).alias("key"))
+    assert split_hot_keys(even, "key", most_rows=10) == (even, None)
+
+
+@pytest.mark.parametrize("name", ["group_collect", "cogroup", "group_concat"])
+def test_a_key_that_is_sorted_in_pieces_still_gives_one_whole_row(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(grouping, "PIECE_ROWS", 2)
+    query, folder = all_queries()[name], write_source_folder(tmp_path, odd_tables(seed=6))
+
+    groups = query(spark, folder)
+
+    assert "page_no" in final_plan(groups)
+    assert_matches_sql(groups, query, folder)
 
 
 @pytest.mark.parametrize(("page_rows", "paged"), [(2, [(0, 1000), (None, 500)]), (2000, []), (6000, [])])

@@ -1,13 +1,15 @@
 """Gathering the rows of each key into a list or a block of text.
 
-A list is one value and has to fit into one task's memory, which a hot key may not. So a group of more than
-``page_rows`` rows is sorted by many tasks and comes back as several rows, numbered by ``page_no`` from 1 to
-its ``page_count``. One after the other, its pages hold the whole sorted group. Any other group is one page.
+By default every key gives one row. A hot key is sorted in pieces by many tasks, but its one value still has to fit
+into a task's memory and into the 2 GiB that Spark allows a value; beyond that the job fails.
+
+With ``page_rows`` there is no such limit. A larger group comes back as several rows, numbered by ``page_no`` from 1
+to its ``page_count``, which one after the other hold the whole sorted group. Any other group is one page.
 
 Totals, merges and plain joins never go through these operators.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,35 +17,42 @@ from pyspark.sql import functions as F
 from wareloom.functions.text import join_fields
 from wareloom.operators.bags import union_all
 from wareloom.operators.columns import Names, as_list, key_by
+from wareloom.operators.hot_keys import find_hot_keys
 from wareloom.operators.joins import join_null_safe, join_pairs, kept_sides
 from wareloom.operators.numbering import number_sorted
-from wareloom.operators.skew import split_hot_keys
-from wareloom.workspace import materialize
 
-# At some 100 bytes a row this is half of the 2 GiB that Spark allows a value. Such a page needs a large heap.
-LARGEST_PAGE_ROWS = 10_000_000
+PIECE_ROWS = 100_000
 PAGE_COLUMNS = ("page_no", "page_count")
 
+# A column's aggregate over the rows of a piece, and how an array of pieces in order becomes the whole.
+Gathered = tuple[Column, Callable[[Column], Column]]
+
 
-def collect_groups(table: DataFrame, keys: Names, name: str, page_rows: int = LARGEST_PAGE_ROWS) -> DataFrame:
+def collect_groups(table: DataFrame, keys: Names, name: str, page_rows: int | None = None) -> DataFrame:
     """Gather the other columns of each key's rows into a sorted list of structs."""
     return cogroup({name: table}, keys, page_rows)
 
 
-def cogroup(tables: Mapping[str, DataFrame], keys: Names, page_rows: int = LARGEST_PAGE_ROWS) -> DataFrame:
+def cogroup(tables: Mapping[str, DataFrame], keys: Names, page_rows: int | None = None) -> DataFrame:
     """Gather any number of tables by key in one shuffle, with a sorted and possibly empty list from each."""
     stacked = union_all((key_by(table, keys, name) for name, table in tables.items()), fill_missing=True)
-    lists = [F.sort_array(F.collect_list(name)).alias(name) for name in tables]
+    lists = {name: (F.sort_array(F.collect_list(name)), F.flatten) for name in tables}
     return _gather(stacked, as_list(keys), lists, page_rows)
 
 
-def concat_groups(table: DataFrame, keys: Names, page_rows: int = LARGEST_PAGE_ROWS) -> DataFrame:
+def concat_groups(table: DataFrame, keys: Names, page_rows: int | None = None) -> DataFrame:
     """Render the other columns of each row as a line, and each key's sorted lines as one ``listing``."""
     keys = as_list(keys)
     line = join_fields(table.drop(*keys).columns)
-    listing = F.array_join(F.sort_array(F.collect_list("line")), "\n")
-    aggregates = [F.count("*").alias("line_count"), listing.alias("listing")]
-    return _gather(table.select(*keys, line.alias("line")), keys, aggregates, page_rows)
+
+    def as_text(lines: Column) -> Column:
+        return F.array_join(lines, "\n")
+
+    columns = {
+        "line_count": (F.count("*"), lambda counts: F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, b: a + b)),
+        "listing": (as_text(F.sort_array(F.collect_list("line"))), as_text),
+    }
+    return _gather(table.select(*keys, line.alias("line")), keys, columns, page_rows)
 
 
 def join_cogrouped(groups: DataFrame, keys: Names, left: str, right: str, how: str = "inner") -> DataFrame:
@@ -63,28 +72,28 @@ def join_cogrouped(groups: DataFrame, keys: Names, left: str, right: str, how: s
     return one_left_each.select(*keys, "lhs", explode_rights("rights").alias("rhs"))
 
 
-def _gather(table: DataFrame, keys: list[str], aggregates: list[Column], page_rows: int) -> DataFrame:
-    ordinary, hot = split_hot_keys(table, keys, page_rows)
+def _gather(table: DataFrame, keys: list[str], columns: Mapping[str, Gathered], page_rows: int | None) -> DataFrame:
+    aggregates = [aggregate.alias(name) for name, (aggregate, _) in columns.items()]
+    piece_rows = page_rows or PIECE_ROWS
+    hot = find_hot_keys(table, keys, piece_rows)
+    ordinary = table if hot is None else join_null_safe(table, hot, keys, "left_anti")
+    one_page = [F.lit(1).cast("bigint").alias(name) for name in PAGE_COLUMNS if page_rows]
     # Partial lists are no smaller than their rows, so for small groups it is quicker to build none.
-    pages = _single_pages(ordinary.repartition(*keys), keys, aggregates)
-    return pages if hot is None else pages.unionByName(_hot_pages(hot, keys, aggregates, page_rows))
-
-
-def _single_pages(table: DataFrame, keys: list[str], aggregates: list[Column]) -> DataFrame:
-    return table.groupBy(*keys).agg(*(F.lit(1).cast("bigint").alias(name) for name in PAGE_COLUMNS), *aggregates)
-
+    groups = ordinary.repartition(*keys).groupBy(*keys).agg(*one_page, *aggregates)
+    if hot is None:
+        return groups
 
-def _hot_pages(table: DataFrame, keys: list[str], aggregates: list[Column], page_rows: int) -> DataFrame:
-    page_count = F.ceil(F.count("*") / page_rows).alias("page_count")
-    large = materialize(table.groupBy(*keys).agg(page_count).where(F.col("page_count") > 1))
-    if large.isEmpty():
-        return _single_pages(table, keys, aggregates)
+    page_no, page_count = (F.ceil(F.col(name) / piece_rows) for name in ("_row_no", "_key_rows"))
     pages = (
-        number_sorted(join_null_safe(table, large, keys), keys, "_row_no")
-        .groupBy(*keys, F.ceil(F.col("_row_no") / page_rows).alias("page_no"), "page_count")
+        number_sorted(join_null_safe(table, hot, keys), keys, "_row_no")
+        .groupBy(*keys, page_no.alias("page_no"), page_count.alias("page_count"))
         .agg(*aggregates)
     )
-    return _single_pages(join_null_safe(table, large, keys, "left_anti"), keys, aggregates).unionByName(pages)
+    if page_rows:
+        return groups.unionByName(pages)
+    in_order = F.sort_array(F.collect_list(F.struct("page_no", *columns)))
+    wholes = (whole(in_order[name]).alias(name) for name, (_, whole) in columns.items())
+    return groups.unionByName(pages.groupBy(*keys).agg(*wholes))
 
 
 def _part_null_keys(groups: DataFrame, keys: list[str]) -> DataFrame:

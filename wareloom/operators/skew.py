@@ -4,7 +4,7 @@ Counting every key costs about as much as the shuffle that it is meant to protec
 hash bucket of their key instead. That takes a fixed amount of memory, and no key is larger than its bucket.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame
@@ -43,29 +43,16 @@ def salted_join(
     return table.join(other, keys + salts, how).drop(*salts)
 
 
-def in_one_shuffle(table: DataFrame, keys: Names, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Return ``steps(table)``, for steps that group by ever fewer columns but always by ``keys``.
-
-    Left alone, Spark shuffles for each such step, though the first may hardly reduce the rows. Here ordinary
-    keys are shuffled once, by ``keys``, and that serves all steps. Hot keys still take the long way, on which
-    they are spread out and reduced before their rows meet.
-    """
-    ordinary, hot = split_hot_keys(table, keys)
-    result = steps(ordinary.repartition(*as_list(keys)))
-    return result if hot is None else result.unionByName(steps(hot))
-
-
-def split_hot_keys(table: DataFrame, keys: Names, most_rows: float = inf) -> tuple[DataFrame, DataFrame | None]:
-    """Divide a table by key into ordinary rows and, if there are any, the rows of hot buckets.
-
-    No ordinary key has more than ``most_rows`` rows. Small keys that share a hot bucket go with it.
-    """
+def in_hot_buckets(table: DataFrame, keys: Names, most_rows: float = inf) -> tuple[DataFrame | None, float]:
+    """Return the rows of the hot buckets, if there are any, and the size above which a bucket is hot."""
     bucket = _bucket(as_list(keys))
-    hot = _hot_buckets(table, bucket, most_rows)
+    sizes, limit = _bucket_sizes(table, bucket)
+    limit = min(limit, most_rows)
+    hot = [(number,) for number, size in sizes.items() if size > limit]
     if not hot:
-        return table, None
-    is_hot = bucket.isin(*hot)
-    return table.where(~is_hot), table.where(is_hot)
+        return None, limit
+    numbers = literal_table(table.sparkSession, hot, "_bucket bigint")
+    return table.join(F.broadcast(numbers), bucket == numbers["_bucket"], "left_semi"), limit
 
 
 def _salt(
@@ -84,11 +71,16 @@ def _salt(
     return salted(spread, one_shard), salted(copied, every_shard)
 
 
-def _hot_buckets(table: DataFrame, bucket: Column, most_rows: float = inf) -> dict[int, int]:
-    """Map each hot bucket to the number of shards that it needs. At most ``BUCKETS`` counts are fetched."""
+def _hot_buckets(table: DataFrame, bucket: Column) -> dict[int, int]:
+    """Map each hot bucket to the number of shards that it needs."""
+    sizes, limit = _bucket_sizes(table, bucket)
+    return {number: ceil(size / limit) for number, size in sizes.items() if size > limit}
+
+
+def _bucket_sizes(table: DataFrame, bucket: Column) -> tuple[dict[int, int], float]:
+    """Fetch at most ``BUCKETS`` counts, and say above which of them a bucket is hot."""
     buckets, sizes = table.groupBy(bucket).count().toArrow().to_pydict().values()
-    limit = min(most_rows, max(LEAST_HOT_ROWS, 2 * sum(sizes) / BUCKETS))
-    return {number: ceil(size / limit) for number, size in zip(buckets, sizes, strict=True) if size > limit}
+    return dict(zip(buckets, sizes, strict=True)), max(LEAST_HOT_ROWS, 2 * sum(sizes) / BUCKETS)
 
 
 def _bucket(keys: Sequence[Column | str]) -> Column:

@@ -7,7 +7,7 @@ from wareloom.functions.numbers import distinct_in_id_block, id_block
 from wareloom.operators.aggregates import count_values
 from wareloom.operators.bags import bag_difference
 from wareloom.operators.calendar import distinct_days
-from wareloom.operators.skew import in_one_shuffle
+from wareloom.operators.hot_keys import in_one_shuffle
 from wareloom.plans.history.timelines import DAILY_KEY, PRODUCT_VALUES
 from wareloom.sources.tables import load_table
 

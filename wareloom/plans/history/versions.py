@@ -27,8 +27,8 @@ def join_on_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def group_collect(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gather all versions of each product into one sorted list, or several if one value cannot hold them."""
-    return grouping.collect_groups(_versions(spark, sf_dir), "product_id", "versions").drop(*grouping.PAGE_COLUMNS)
+    """Gather all versions of each product into one sorted list."""
+    return grouping.collect_groups(_versions(spark, sf_dir), "product_id", "versions")
 
 
 def group_collect_paged(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def group_collect_paged(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cogroup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gather each product's base rows and snapshot rows side by side, in one row if one can hold them."""
-    return grouping.cogroup(_both_sides(spark, sf_dir), "product_id").drop(*grouping.PAGE_COLUMNS)
+    """Gather each product's base rows and snapshot rows side by side, in one row."""
+    return grouping.cogroup(_both_sides(spark, sf_dir), "product_id")
 
 
 def cogroup_inner(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.functions.text import words
-from wareloom.operators.grouping import PAGE_COLUMNS, concat_groups
+from wareloom.operators.grouping import concat_groups
 from wareloom.sources.tables import load_table
 
 
@@ -24,5 +24,5 @@ def name_word_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def group_concat(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Render the entries that share a name as one block of sorted lines, or several if one cannot hold them."""
-    return concat_groups(load_table(spark, sf_dir, "products"), "product_name").drop(*PAGE_COLUMNS)
+    """Render the entries that share a name as one block of sorted lines."""
+    return concat_groups(load_table(spark, sf_dir, "products"), "product_name")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wareloom.functions.numbers import total
 from wareloom.operators.aggregates import greatest_per_key
 from wareloom.operators.bags import union_all, union_tagged
-from wareloom.operators.skew import in_one_shuffle
+from wareloom.operators.hot_keys import in_one_shuffle
 from wareloom.plans.history.timelines import DAILY_KEY, by_day
 from wareloom.plans.policies import HIGH_OUTPUT, LOW_OUTPUT, PRICE_LIMIT, newest_versions
 from wareloom.sinks.keyed_table import KeyedTable
@@ -31,10 +31,10 @@ class PriceSplit(AppendJob):
 
     price_limit: int = PRICE_LIMIT
 
-    def route(self, stream: DataFrame) -> DataFrame:
+    def route(self, batch: DataFrame) -> DataFrame:
         price = F.col("price")
         output = F.when(price.isNull(), "quarantine").when(price > self.price_limit, "high").otherwise("low")
-        return stream.drop("arrived_at").withColumn("output", output)
+        return batch.drop("arrived_at").withColumn("output", output)
 
     def read(self) -> DataFrame:
         return union_tagged({HIGH_OUTPUT: self.output("high"), LOW_OUTPUT: self.output("low")}, "output_no")
