@@ -23,8 +23,8 @@ from wareloom.llm.minhash import BayesianPruning, ExactVerification, ShingleSets
 from wareloom.llm.rows import content_hash, pack, unpack
 from wareloom.llm.texts import MIB, binary_array, bytes_of, map_texts, valid_text
 from wareloom.operators.components import connected_components
+from wareloom.operators.hot_keys import split_hot_keys
 from wareloom.operators.joins import join_by_size
-from wareloom.operators.skew import split_hot_keys
 from wareloom.workspace import materialize, scratch_folder
 
 BLOCK_BYTES = 2 * MIB
