@@ -1,6 +1,7 @@
 """Every stream must end up with its SQL definition's rows, whatever the order, the batches and the stops."""
 
 import random
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -80,8 +81,7 @@ def test_files_of_an_unfinished_batch_are_not_read(spark, tmp_path, out, name):
     job = STREAM_JOBS[name]
     source = Source(tmp_path, job.source)
     job.run_on_folder(spark, source.deliver(0), str(out))
-    for path in list((out / "rows").glob("output=*/part-*")):
-        path.with_name(f"part-orphan-{path.name}").write_bytes(path.read_bytes())
+    shutil.copytree(out / "rows" / "batch=0", out / "rows" / "_staging-orphan" / "rows")
 
     result = job.run_on_folder(spark, source.deliver(1), str(out))
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from wareloom.cli.arguments import build_parser
 from wareloom.session import build_session
 from wareloom.sources.delimited import BadInputError
+from wareloom.workspace import scratch_scope
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -16,7 +17,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("wareloom").setLevel(logging.INFO)
     spark = build_session(f"wareloom {args.command}", settings=dict(args.conf))
     try:
-        args.handler(spark, args).show(truncate=False)
+        with scratch_scope(spark):
+            args.handler(spark, args).show(truncate=False)
     except BadInputError as error:
         print(error, file=sys.stderr)
         return 1

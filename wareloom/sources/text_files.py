@@ -46,6 +46,17 @@ def read_snapshot_lines(spark: SparkSession, paths: Sequence[str], numbered: boo
     return _with_dates(spark, paths, lambda group: read_lines(spark, group, numbered))
 
 
+def read_named_snapshot_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read dated files, adding their bare ``file_name``. For a text file, ``source_file`` is its whole URL."""
+    groups = (
+        read_snapshot_lines(spark, [f"{day}={path}" if day else path for path in group]).withColumn(
+            "file_name", F.col("source_file") if _are_line_tables(group) else _file_name(F.col("source_file"))
+        )
+        for day, group in _by_given_day(paths).items()
+    )
+    return union_all(groups, fill_missing=True)
+
+
 def snapshot_days(spark: SparkSession, paths: Sequence[str]) -> list[date]:
     """Return the dates of snapshot files in ascending order, without reading any text file."""
 
@@ -56,21 +67,29 @@ def snapshot_days(spark: SparkSession, paths: Sequence[str]) -> list[date]:
 
 
 def stream_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the dated text files that land in a folder as a stream of lines, which have no ``line_no``.
+    """Read the text files that land in a folder as a stream of lines, to be numbered by ``number_landed_lines``.
 
-    A file must appear complete, as by a rename. One without eight digits in its name is left alone.
+    A file must appear complete, as by a rename. One without a date in its name has a null ``snapshot_date``.
     """
-    reader = spark.readStream.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, pathGlobFilter=f"*{'[0-9]' * 8}*")
     path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    return reader.text(folder).select(
-        path.alias("source_file"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.col("value").alias("line"),
-        _date_in_name(path).alias("snapshot_date"),
-        on_utc_clock(modified).alias("arrived_at"),
+    return (
+        spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+        .text(folder)
+        .select(
+            _file_name(path).alias("source_file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line"),
+            _date_in_name(path).alias("snapshot_date"),
+            on_utc_clock(modified).alias("arrived_at"),
+        )
     )
 
 
+def number_landed_lines(batch: DataFrame) -> DataFrame:
+    """Give a batch of streamed lines their ``line_no``, unless they come from a line table and have it."""
+    return batch if "line_no" in batch.columns else number_in_place(batch, "source_file", "block", "line_no")
+
+
 def fingerprint_files(spark: SparkSession, paths: Sequence[str]) -> str:
     """Return a text that changes when a file is added, removed, rewritten or given another date, reading none."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -84,7 +103,9 @@ def _with_dates(spark: SparkSession, paths: Sequence[str], read: Callable[[list[
     def dated(day: str, group: list[str]) -> DataFrame:
         if not day and _are_line_tables(group):
             return spark.read.schema(SCHEMAS["snapshot_lines"]).parquet(*group).drop("arrived_at")
-        snapshot_date = F.lit(date.fromisoformat(day)) if day else _date_in_name(F.col("source_file"))
+        missing = F.raise_error(F.concat(F.lit("No snapshot date in the file name: "), "source_file"))
+        in_name = F.coalesce(_date_in_name(F.col("source_file")), missing)
+        snapshot_date = F.lit(date.fromisoformat(day)) if day else in_name
         return read(group).withColumn("snapshot_date", snapshot_date)
 
     return union_all([dated(day, group) for day, group in _by_given_day(paths).items()], fill_missing=True)
@@ -110,5 +131,10 @@ def _date_in_name(path: Column) -> Column:
     digits = F.regexp_extract(F.substring_index(path, "/", -1), _DATE_IN_FILE_NAME, 1)
     # This runs for every line, and a cast is much quicker than a date pattern.
     dashed = F.overlay(F.overlay(digits, F.lit("-"), 7, 0), F.lit("-"), 5, 0)
-    missing = F.raise_error(F.concat(F.lit("No snapshot date in the file name: "), path))
-    return F.coalesce(dashed.try_cast("date"), missing)
+    return dashed.try_cast("date")
+
+
+def _file_name(path: Column) -> Column:
+    name = F.substring_index(path, "/", -1)
+    # In a path a plus is itself, but the decoder would take it for a space.
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wareloom import files
 from wareloom.sinks.keyed_table import KeyedTable
-from wareloom.sources.tables import stream_table
-from wareloom.workspace import new_folder
+from wareloom.sources.tables import scan_folders, stream_table
+from wareloom.workspace import new_folder, scratch_scope
 
 # The source name under which a job's tables record its batch ids.
 STREAM = "stream"
@@ -26,10 +27,19 @@ class StreamJob(ABC):
     spark: SparkSession
     folder: str
 
-    @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Return the job, ready to be given a trigger and started."""
 
+        def apply_in_scope(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                self.apply_batch(batch, batch_id)
+
+        return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(apply_in_scope)
+
+    @abstractmethod
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the job's tables up to date with one batch, which may be one that they already have."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """Return the job's result so far."""
@@ -56,31 +66,31 @@ class StreamJob(ABC):
         """Set the job up. One that needs further tables of the source folder reads them here."""
         return cls(spark, folder)
 
-    def _checkpointed(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-
 
 class AppendJob(StreamJob):
-    """Appends each row to one of several outputs, which are the ``output=<name>`` folders of one file sink.
+    """Appends each row to one of several outputs, in the folders ``rows/batch=<id>/output=<name>``.
 
-    The sink's log commits a batch to all outputs at once. Read them through ``output``, or through the folder
-    above them, since only the log knows which files count.
+    A batch is written under a hidden name and then renamed, so it appears in all outputs at once.
     """
 
     schema: ClassVar[str]
 
     @abstractmethod
-    def route(self, stream: DataFrame) -> DataFrame:
+    def route(self, batch: DataFrame) -> DataFrame:
         """Return the rows to store, with the name of their ``output``."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self._checkpointed(self.route(stream))
-        return writer.format("parquet").partitionBy("output").option("path", f"{self.folder}/rows")
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        target = f"{self.folder}/rows/batch={batch_id}"
+        if not files.exists(self.spark, target):
+            with files.staging_folder(self.spark, f"{self.folder}/rows") as staging:
+                self.route(batch).write.parquet(f"{staging}/rows", partitionBy="output")
+                files.rename(self.spark, f"{staging}/rows", target)
 
     def output(self, name: str) -> DataFrame:
         """Return the committed rows of one output."""
-        rows = self.spark.read.schema(f"{self.schema}, output string").parquet(f"{self.folder}/rows")
-        return rows.where(F.col("output") == name).drop("output")
+        path = f"{self.folder}/rows"
+        rows = scan_folders(self.spark, [path] if files.exists(self.spark, path) else [], f"{self.schema}, output string")
+        return rows.where(F.col("output") == name).drop("output", "batch")
 
 
 class UpsertJob(StreamJob):
@@ -90,12 +100,5 @@ class UpsertJob(StreamJob):
     after a stop then finds either the state that it saw before, or that nothing is left to do.
     """
 
-    @abstractmethod
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the job's tables up to date with one batch."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._checkpointed(stream).foreachBatch(self.apply_batch)
-
     def _table(self, name: str, schema: str, keys: list[str], merge: Callable) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, merge)

@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 from wareloom.operators.joins import lookup_join
 from wareloom.plans.ingest.loads import load_valid_lines, parsed_table
 from wareloom.plans.policies import type_labels
-from wareloom.sources.delimited import BAD, PRODUCT_FORMAT, SKIPPED, parse_lines
+from wareloom.sources.delimited import PRODUCT_FORMAT, SKIPPED, parse_lines
 from wareloom.sources.tables import SCHEMAS
+from wareloom.sources.text_files import number_landed_lines
 from wareloom.streaming.base import AppendJob
 
 
 class SnapshotIngest(AppendJob):
-    """Appends valid lines to the output ``valid``, typed, and bad lines to ``quarantine``."""
+    """Appends valid lines to the output ``valid``, typed, and bad or undated lines to ``quarantine``."""
 
     source = "snapshot_lines"
     schema = f"{SCHEMAS['snapshot_lines']}, {PRODUCT_FORMAT.ddl}, bad_field string"
 
-    def route(self, stream: DataFrame) -> DataFrame:
-        return _checked_lines(stream)
+    def route(self, batch: DataFrame) -> DataFrame:
+        return _checked_lines(batch)
 
     def read(self) -> DataFrame:
         return self.output("valid").select("source_file", "line_no", "snapshot_date", *PRODUCT_FORMAT.schema.names)
@@ -36,8 +37,8 @@ class CatalogLookup(AppendJob):
 
     types: DataFrame
 
-    def route(self, stream: DataFrame) -> DataFrame:
-        rows = lookup_join(_checked_lines(stream), type_labels(self.types), "product_type_id", keep_misses=True)
+    def route(self, batch: DataFrame) -> DataFrame:
+        rows = lookup_join(_checked_lines(batch), type_labels(self.types), "product_type_id", keep_misses=True)
         by_label = F.when(F.col("product_type").isNull(), "unlabelled").otherwise("labelled")
         return rows.withColumn("output", F.when(F.col("output") == "valid", by_label).otherwise(F.col("output")))
 
@@ -61,6 +62,10 @@ def stream_catalog_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _checked_lines(lines: DataFrame) -> DataFrame:
-    parsed = parse_lines(lines, PRODUCT_FORMAT).without_valid_text()
-    output = F.when(F.col("status") == BAD, "quarantine").otherwise("valid")
-    return parsed.where(F.col("status") != SKIPPED).withColumn("output", output).drop("status")
+    parsed = parse_lines(number_landed_lines(lines), PRODUCT_FORMAT).table.where(F.col("status") != SKIPPED)
+    is_bad = F.col("bad_field").isNotNull()
+    return (
+        parsed.withColumn("bad_field", F.coalesce("bad_field", F.when(F.col("snapshot_date").isNull(), "snapshot_date")))
+        .withColumns({"line": F.when(is_bad, F.col("line")), "output": F.when(is_bad, "quarantine").otherwise("valid")})
+        .drop("status")
+    )

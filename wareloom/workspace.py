@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wareloom import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPE_SETTING = "spark.wareloom.scratchScope"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all machines can reach. Only a local session may do without the setting."""
+    if scope := spark.conf.get(_SCOPE_SETTING, None):
+        return scope
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if spark.sparkContext.master.partition("[")[0] != "local":
@@ -32,6 +36,21 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return files.staging_folder(spark, shared_folder(spark))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let everything that the session stores in the shared folder during a ``with`` block end with the block.
+
+    Results have to be written elsewhere before then. The scope covers all threads that use the session.
+    """
+    outer = spark.conf.get(_SCOPE_SETTING, "")
+    with scratch_folder(spark) as scratch:
+        spark.conf.set(_SCOPE_SETTING, scratch)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCOPE_SETTING, outer)
+
+
 def materialize(table: DataFrame, folder: str | None = None) -> DataFrame:
     """Write a table to ``folder`` (by default the shared folder) and return a scan of it.
 
