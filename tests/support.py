@@ -82,6 +82,15 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned_rows(table: DataFrame) -> int:
+    """Run a query and count the rows that its file scans did not skip."""
+    with settings(table.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        table.collect()
+    leaves = table._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
 def largest_task_share(table: DataFrame) -> float:
     """Return the share of a result's rows that its busiest task produces."""
     sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]

@@ -7,10 +7,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.odd_tables import odd_tables
-from tests.support import Stop, assert_rows, settings, table_of
+from tests.support import Stop, assert_rows, scanned_rows, settings, table_of, write_rows
 from wareloom import files
 from wareloom.operators.aggregates import sum_per_key
-from wareloom.plans.history.current import apply_deliveries, stored_catalog
+from wareloom.plans.history import current
+from wareloom.plans.history.current import apply_deliveries, apply_new_files, stored_catalog
 from wareloom.plans.ingest import archive as archive_module
 from wareloom.plans.ingest.archive import SnapshotArchive
 from wareloom.plans.ingest.file_audits import resent_files
@@ -18,7 +19,7 @@ from wareloom.plans.ingest.loads import load_clean_files, load_valid_lines
 from wareloom.plans.products.exports import export_by_type
 from wareloom.sinks import keyed_table
 from wareloom.sinks.keyed_table import KeyedTable
-from wareloom.sinks.releases import latest_release, publish, unused_releases
+from wareloom.sinks.releases import RETENTION_SETTING, latest_release, publish, unused_releases
 from wareloom.sources.delimited import PRODUCT_FORMAT, BadInputError, parse_lines
 from wareloom.sources.tables import literal_table
 
@@ -101,6 +102,61 @@ def test_small_parts_are_folded_without_rewriting_a_large_one(spark, sums, monke
     assert unused == set(files.list_names(spark, sums.folder)) - set(parts)
 
 
+def test_recent_keys_and_one_old_key_read_only_part_of_the_state(spark, sums):
+    sums.upsert(spark.range(10**6, numPartitions=1).selectExpr("id * 7919 % 1000000 as key", "1L as amount"), "base", unique=True)
+    wanted = [3, *range(999_000, 1_000_100, 2), None]
+
+    found = sums.lookup(literal_table(spark, [(key,) for key in wanted], "key bigint"))
+
+    assert scanned_rows(found) <= 50_000
+    assert_rows(found.select("key"), [(key,) for key in wanted[:501]])
+
+
+def test_keys_at_both_ends_of_the_integers_are_found(spark, sums):
+    rows = literal_table(spark, [(-(2**63), 1), (0, 2), (2**63 - 1, 3)], SUMS)
+    sums.upsert(rows, "base")
+    assert_rows(sums.lookup(rows.select("key")), rows)
+
+
+def test_retention_bounds_the_releases_of_a_run_and_spares_those_of_others(spark, sums, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PARTS", 2)
+    sums.upsert(literal_table(spark, [(7, 1)], SUMS), "earlier run")
+    monkeypatch.setattr(files, "_published", set())
+
+    with settings(spark, {RETENTION_SETTING: 1}):
+        for position in range(8):
+            sums.upsert(literal_table(spark, [(7, 1)], SUMS), "feed", position)
+
+    earliest, _ = unused_releases(spark, sums.folder)
+    assert earliest.endswith("release-000000001")
+    assert_rows(sums.read(), [(7, 9)])
+
+
+def test_only_new_and_corrected_files_are_read_and_the_base_is_not_rewritten(spark, tmp_path, out, monkeypatch):
+    catalog, rows_read, arrival = stored_catalog(spark, str(out)), [], datetime(2025, 1, 2, 8)
+
+    def counting(catalog, base, snapshots):
+        rows_read.append((base.count(), snapshots.count()))
+        apply_deliveries(catalog, base, snapshots)
+
+    def deliver(name, product_id, price):
+        rows = [(product_id, "new", 1, price, TUESDAY, arrival)]
+        write_rows(tmp_path / "product_snapshots.parquet" / name, "product_snapshots", rows)
+        apply_new_files(catalog, str(tmp_path))
+
+    monkeypatch.setattr(current, "apply_deliveries", counting)
+    write_rows(tmp_path / "products.parquet", "products", [(1, "base", 1, 5)])
+    deliver("a", 1, 10)
+    deliver("b", 2, 20)
+    write_rows(tmp_path / "products.parquet", "products", [(1, "base", 1, 5), (3, "added", 1, 6)])
+    deliver("b", 2, 99)
+    apply_new_files(catalog, str(tmp_path))
+
+    assert rows_read == [(1, 1), (0, 1), (2, 1)]
+    assert_rows(catalog.read().select("product_id", "price"), [(1, 10), (2, 99), (3, 6)])
+    assert "release-000000001" in latest_release(spark, str(out)).manifest["parts"]
+
+
 def test_deliveries_resume_with_the_first_that_was_not_applied(spark, tmp_path, monkeypatch):
     tables = odd_tables(seed=3)
     base, snapshots = (table_of(spark, name, tables[name]) for name in ("products", "product_snapshots"))

@@ -8,6 +8,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this process filled and published. Besides staging folders, only these can be removed.
+_published: set[str] = set()
+
 
 def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
@@ -97,10 +100,7 @@ def rename(spark: SparkSession, source: str, target: str, replace: bool = False)
 
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new hidden folder in ``parent`` and remove whatever is left of it on exit.
-
-    This is the library's only delete, and it can only reach the folder made here.
-    """
+    """Make a new hidden folder in ``parent`` and remove whatever is left of it on exit."""
     path = f"{parent}/_staging-{uuid4().hex}"
     system, location = _resolve(spark, path)
     system.mkdirs(location)
@@ -108,3 +108,17 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         yield path
     finally:
         system.delete(location, True)
+
+
+def publish_folder(spark: SparkSession, staging: str, target: str) -> None:
+    """Give a staging folder its final name, which must be free."""
+    rename(spark, staging, target)
+    _published.add(target)
+
+
+def withdraw_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder if this process published it. Any other is left alone."""
+    if path in _published:
+        _published.discard(path)
+        system, location = _resolve(spark, path)
+        system.delete(location, True)

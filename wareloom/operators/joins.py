@@ -1,5 +1,8 @@
 """Equi-joins that hold up when one key owns much of the large side. Unless stated, a null key matches nothing."""
 
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from wareloom.operators.skew import salted_join
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
+_SCAN_RANGES = 64
+_RANGE_STEPS = 1 << 14
 
 # For each kind of join, whether it keeps the unmatched rows of its left and of its right side.
 JOIN_KINDS = {
@@ -37,8 +42,7 @@ def join_by_size(table: DataFrame, other: DataFrame, keys: Names, how: str = "in
     """Join a large table to one that is likely small: by broadcast if it measures so, else by a salted shuffle."""
     if fits_broadcast(other):
         return table.join(F.broadcast(other), as_list(keys), how)
-    # A stream's keys cannot be counted ahead. Its batch size bounds what a hot key brings to one task.
-    return table.join(other, as_list(keys), how) if table.isStreaming else salted_join(table, other, keys, how)
+    return salted_join(table, other, keys, how)
 
 
 def join_null_safe(table: DataFrame, other: DataFrame, keys: Names, how: str = "inner") -> DataFrame:
@@ -53,12 +57,12 @@ def join_null_safe(table: DataFrame, other: DataFrame, keys: Names, how: str = "
 def matching_rows(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """Return the rows of a large table that match some row of ``wanted`` on all of its columns.
 
-    The scan skips what lies outside the wanted range of the first column, and for few keys nothing is shuffled.
+    The first column must be an integer. The scan is asked for a few tight ranges around its wanted values, so of
+    files that are sorted by it only the pages near those are read. For few keys nothing is shuffled.
     """
     first = wanted.columns[0]
-    least, greatest = wanted.agg(F.min(first), F.max(first)).first()
-    in_range = table.where(F.col(first).between(least, greatest))
-    return join_by_size(in_range, wanted.distinct(), wanted.columns, "left_semi")
+    near = " OR ".join(f"(`{first}` >= {low}L AND `{first}` <= {high}L)" for low, high in _covering_ranges(wanted, first))
+    return join_by_size(table.where(near or "false"), wanted.distinct(), wanted.columns, "left_semi")
 
 
 def join_pairs(
@@ -126,3 +130,16 @@ def lookup_join(table: DataFrame, lookup: DataFrame, keys: Names, keep_misses: b
     )
     joined = join_by_size(table, entries, keys, "left" if keep_misses else "inner")
     return joined.select(*table.columns, *lookup.drop(*keys).columns)
+
+
+def _covering_ranges(table: DataFrame, column: str) -> list[tuple[int, int]]:
+    """Cover the values of an integer column with at most ``_SCAN_RANGES`` ranges that leave out the widest gaps."""
+    least, greatest = table.agg(F.min(column), F.max(column)).first()
+    if least is None:
+        return []
+    step = F.shiftright(column, ((greatest - least) // _RANGE_STEPS).bit_length())
+    steps = table.groupBy(step).agg(F.min(column), F.max(column)).toArrow()
+    lows, highs = (sorted(ends.drop_null().to_pylist()) for ends in steps.columns[1:])
+    gaps = [at for at in range(1, len(lows)) if lows[at] - highs[at - 1] > 1]
+    cuts = sorted(nlargest(_SCAN_RANGES - 1, gaps, key=lambda at: lows[at] - highs[at - 1]))
+    return [(lows[start], highs[end - 1]) for start, end in pairwise([0, *cuts, len(lows)])]

@@ -2,15 +2,17 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wareloom import files
 from wareloom.functions.times import clock_time
+from wareloom.operators.bags import union_tagged
 from wareloom.operators.calendar import distinct_days
 from wareloom.plans.policies import VERSION_RANKING, newest_versions
 from wareloom.sinks.keyed_table import KeyedTable
-from wareloom.sources.tables import SCHEMAS, load_table
-from wareloom.workspace import new_folder
+from wareloom.sources.tables import SCHEMAS, load_table, scan_folders, table_path
+from wareloom.workspace import materialize, new_folder, scratch_folder
 
 
 def stored_catalog(spark: SparkSession, folder: str) -> KeyedTable:
@@ -20,17 +22,37 @@ def stored_catalog(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def apply_deliveries(catalog: KeyedTable, base: DataFrame, snapshots: DataFrame) -> None:
-    """Start a stored catalogue from ``base`` and upsert the snapshot rows, one delivery per day of arrival.
+    """Upsert ``base`` and then the snapshot rows, one delivery per day of arrival, into a stored catalogue.
 
-    Deliveries that the catalogue already has are passed over, so this resumes after a stop and serves as the
-    daily run too. A day whose number of rows or span of arrival has changed since is applied again.
+    Deliveries are known by their content. Those that the catalogue already has are passed over, so this resumes
+    after a stop. A changed one is applied again, and its rows compete with the stored ones like any others.
     """
-    catalog.upsert(base.withColumns({"snapshot_date": F.lit(None).cast("date"), "in_base": F.lit(True)}), "base")
+    base_rows, base_mark = base.agg(F.count("*"), _content_mark(base)).first()
+    if base_rows:
+        undated = base.withColumns({"snapshot_date": F.lit(None).cast("date"), "in_base": F.lit(True)})
+        catalog.upsert(undated, f"base {base_mark}")
     rows = snapshots.withColumns({"in_base": F.lit(False), "delivery": F.col("arrived_at").cast("date")})
-    fingerprint = F.xxhash64(F.count("*"), F.min("arrived_at"), F.max("arrived_at"))
-    deliveries = sorted(rows.groupBy("delivery").agg(fingerprint).collect())
+    deliveries = sorted(rows.groupBy("delivery").agg(_content_mark(snapshots)).collect())
     catalog.upsert_each(rows.drop("arrived_at"), "delivery", {day.isoformat(): mark for day, mark in deliveries})
-    catalog.compact()
+
+
+def apply_new_files(catalog: KeyedTable, source_folder: str) -> None:
+    """Apply the files of ``products`` and ``product_snapshots`` that are new or changed, and read no others.
+
+    The files are noted only afterwards, so a stopped run meets the same ones again.
+    """
+    spark, ledger = catalog.spark, f"{catalog.folder}/applied_files"
+    names = ("products", "product_snapshots")
+    listings = {name: spark.read.format("binaryFile").load(table_path(source_folder, name)) for name in names}
+    present = union_tagged(listings, "table").drop("content")
+    applied = scan_folders(spark, [ledger] if files.exists(spark, ledger) else [], present.schema.toDDL())
+    with scratch_folder(spark) as scratch:
+        new = materialize(present.join(applied, present.columns, "left_anti"), scratch)
+        # Spark plans any scan from such a list of files.
+        if found := new.select("table", "path").collect():
+            paths = {name: [row.path for row in found if row.table == name] for name in names}
+            apply_deliveries(catalog, *(scan_folders(spark, paths[name], SCHEMAS[name]) for name in names))
+            new.write.parquet(ledger, mode="append")
 
 
 def catalog_known_at(snapshots: DataFrame, day: date, cutoff: datetime) -> DataFrame:
@@ -64,7 +86,7 @@ def dearest_per_type(catalog: DataFrame, count: int = 10) -> DataFrame:
 def catalog_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring a stored catalogue up to date and say whether each product was kept, replaced or inserted."""
     catalog = stored_catalog(spark, new_folder(spark, "catalog_upsert"))
-    apply_deliveries(catalog, load_table(spark, sf_dir, "products"), load_table(spark, sf_dir, "product_snapshots"))
+    apply_new_files(catalog, sf_dir)
     outcome = F.when(F.col("snapshot_date").isNull(), "kept").when(F.col("in_base"), "replaced").otherwise("inserted")
     return catalog.read().withColumn("outcome", outcome).drop("in_base")
 
@@ -84,6 +106,12 @@ def top_priced_per_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dearest_per_type(newest_versions(load_table(spark, sf_dir, "product_snapshots").drop("arrived_at")))
 
 
+def _content_mark(table: DataFrame) -> Column:
+    """Hash a bag of rows. The hash of a row alone would not tell in which column a null stands."""
+    row_hash = F.xxhash64(*table.columns, *(F.col(name).isNull() for name in table.columns))
+    return F.xxhash64(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)")))
+
+
 def _merge_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
     # Base rows have no date, which ranks them below every snapshot.
     merged = rows.groupBy(*keys).agg(

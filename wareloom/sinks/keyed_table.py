@@ -1,7 +1,7 @@
 """A Parquet table that takes upserts, each applied whole and exactly once."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +58,7 @@ class KeyedTable:
         """
         current = self._latest()
         if not _has_reached(current, source, position):
-            part = rows if unique else self._merged(rows)
+            part = self._sorted(rows if unique else self._merged(rows))
             self._add_part(current, part.write.parquet, {source: position}, unique=True)
 
     def upsert_each(self, rows: DataFrame, column: str, fingerprints: Mapping[str, int]) -> None:
@@ -85,8 +85,7 @@ class KeyedTable:
     def _add_part(
         self, previous: Release | None, write: Callable[[str], None], progress: Mapping[str, int], unique: bool
     ) -> None:
-        self._commit(previous, write, unique, replaced={}, progress=progress)
-        current = self._latest()
+        current = self._commit(previous, write, unique, replaced={}, progress=progress)
         parts = _parts(current)
         if len(parts) > MAX_PARTS:
             # The largest part is rewritten only once the others have grown to its size.
@@ -95,8 +94,7 @@ class KeyedTable:
             self._fold(current, others if sum(others.values()) < parts[largest] else parts)
 
     def _fold(self, current: Release, parts: Mapping[str, int]) -> None:
-        # Sorted files let a later lookup skip most of their rows.
-        folded = self._merged(self._scan(parts)).sortWithinPartitions(*self.keys)
+        folded = self._sorted(self._merged(self._scan(parts)))
         self._commit(current, folded.write.parquet, unique=True, replaced=parts, progress={})
 
     def _commit(
@@ -106,13 +104,14 @@ class KeyedTable:
         unique: bool,
         replaced: Mapping[str, int],
         progress: Mapping[str, int],
-    ) -> None:
+    ) -> Release:
         with publish(self.spark, self.folder, after=current) as draft:
             write(f"{draft.path}/rows")
             kept = {name: size for name, size in _parts(current).items() if name not in replaced}
             draft.manifest["parts"] = {**kept, draft.name: files.size_in_bytes(self.spark, draft.path)}
             draft.manifest["applied"] = {**_applied(current), **progress}
             draft.manifest["unique_keys"] = unique and not kept
+        return replace(draft, path=f"{self.folder}/{draft.name}")
 
     def _latest(self) -> Release | None:
         return latest_release(self.spark, self.folder)
@@ -123,6 +122,10 @@ class KeyedTable:
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows, self.keys)
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        """Sort each file by key, so that a lookup can skip all pages but those near its keys."""
+        return rows.sortWithinPartitions(*self.keys)
+
 
 def _parts(release: Release | None) -> dict[str, int]:
     return release.manifest["parts"] if release else {}

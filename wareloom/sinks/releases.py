@@ -1,9 +1,12 @@
 """Outputs that appear all at once or not at all.
 
 A release is a numbered folder that is filled under a hidden name and then renamed, which needs a file system
-with an atomic rename, as streaming checkpoints do. The highest number is current. Earlier releases are never
+with an atomic rename, as streaming checkpoints do. The highest number is current. Earlier releases are not
 touched, so a reader is not disturbed by the next run. One that builds on others lists them as ``parts`` in its
 manifest.
+
+With the setting ``spark.wareloom.keepUnusedReleases``, a process keeps only that many of the releases that are no
+longer needed, and removes the older ones that it published itself. Those of earlier runs always stay.
 """
 
 import json
@@ -15,6 +18,8 @@ from pyspark.sql import SparkSession
 
 from wareloom import files
 
+RETENTION_SETTING = "spark.wareloom.keepUnusedReleases"
+
 _PREFIX = "release-"
 _MANIFEST = "_manifest.json"
 
@@ -58,4 +63,11 @@ def publish(spark: SparkSession, folder: str, after: Release | None) -> Iterator
         draft = Release(name, staging)
         yield draft
         files.write_text(spark, f"{staging}/{_MANIFEST}", json.dumps(draft.manifest, indent=2))
-        files.rename(spark, staging, f"{folder}/{name}")
+        keep = spark.conf.get(RETENTION_SETTING, None)
+        # Where releases are removed, a free name does not prove that nobody has gone further.
+        if keep and max(files.list_names(spark, folder, _PREFIX), default=name) > name:
+            raise FileExistsError(f"A later release than {name} already exists in {folder}")
+        files.publish_folder(spark, staging, f"{folder}/{name}")
+    if keep:
+        for path in unused_releases(spark, folder)[::-1][int(keep) :]:
+            files.withdraw_folder(spark, path)
