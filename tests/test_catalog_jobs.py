@@ -9,10 +9,10 @@ import pytest
 
 from tests.shop import NEWER_PRODUCTS, PRODUCT_HEADER, PRODUCTS, TYPE_HEADER, TYPES, write_file
 from tests.support import Stop, assert_rows, file_lines
-from wareloom.plans.catalog import nightly, runner
+from wareloom.plans.catalog import inputs, nightly, runner
 from wareloom.plans.catalog.inputs import InputPaths
 from wareloom.plans.catalog.jobs import JOBS, JobOptions
-from wareloom.plans.catalog.runner import run_job, run_jobs
+from wareloom.plans.catalog.runner import inner_join_lines, prepare_job, run_job, run_jobs
 from wareloom.sinks.releases import latest_release
 from wareloom.sources.delimited import BadInputError
 
@@ -75,16 +75,82 @@ def test_union_keeps_both_copies_and_tags_them(spark, shop, out):
     written = [line.rpartition(",") for line in data_lines(out / "union_products")]
     older = [(line, "snapshot-20241230.csv") for line in lines(PRODUCTS)]
     newer = [(line, "snapshot-20241231.csv") for line in lines(NEWER_PRODUCTS)]
-    assert_rows([(row, Path(source).name) for row, _, source in written], older + newer)
+    assert_rows([(row, source) for row, _, source in written], older + newer)
 
 
-def test_union_keeps_the_rows_of_a_file_with_a_comma_in_its_name(spark, tmp_path, out):
-    path = write_file(tmp_path / "20241230,again.csv", PRODUCT_HEADER, PRODUCTS)
+@pytest.mark.parametrize("name", ["20241230,again.csv", 'new "prices"+tax 100% é 20241230.csv'])
+def test_union_tags_rows_with_the_bare_name_of_their_file(spark, tmp_path, out, name):
+    path = write_file(tmp_path / "in dir" / name, PRODUCT_HEADER, PRODUCTS)
 
     report = run_job(spark, "snapshot_union", InputPaths(snapshots=[path]), str(out)).first()
 
-    sources = [Path(row[-1]).name for row in csv.reader(data_lines(report.path))]
-    assert sources == ["20241230,again.csv"] * len(PRODUCTS) and report.row_count == len(PRODUCTS)
+    sources = [row[-1] for row in csv.reader(data_lines(report.path))]
+    assert sources == [name] * len(PRODUCTS) and report.row_count == len(PRODUCTS)
+
+
+def test_the_inner_join_of_two_files_as_lines(spark, tmp_path, out):
+    products = [(1, "chair", "+01", 100), (3, "fish tank (small)", 2, 250), (4, "stray", 9, 5), (5, "lamp", 1, "12.50")]
+    paths = InputPaths(
+        [write_file(tmp_path / "p.csv", PRODUCT_HEADER, products)], [write_file(tmp_path / "t.csv", TYPE_HEADER, TYPES)]
+    )
+
+    joined = inner_join_lines(spark, paths, str(out))
+
+    assert_rows(joined, [("1,chair,100,furniture",), ("3,fish tank (small),250,fish tank",)])
+    assert_rows(spark.read.parquet(str(out / "quarantine" / "products")).select("line"), [("5, lamp, 1, 12.50",)])
+    with pytest.raises(BadInputError, match="1 bad line"):
+        inner_join_lines(spark, paths, str(out), strict=True)
+
+
+def test_a_rerun_in_the_other_file_mode_leaves_no_old_rows(spark, shop, out):
+    folder, file = out / "select_products", out / "select_products.csv"
+    run_job(spark, "catalog_export", shop, str(out), OPTIONS)
+
+    for single_file, current, earlier in ((True, file, folder), (False, folder, file)):
+        run_job(spark, "catalog_export", shop, str(out), replace(OPTIONS, single_file=single_file))
+        assert (data_lines(current), data_lines(earlier)) == (sorted(PRICE_LIST), [])
+
+
+def test_files_that_are_not_an_earlier_output_are_left_alone(spark, shop, out):
+    foreign = {out / "a" / "select_products.csv": "Notes", out / "b" / "select_products" / "mine.csv": PRICE_LIST_HEADER}
+    for path, header in foreign.items():
+        write_file(path, header, [("keep",)])
+
+    run_job(spark, "catalog_export", shop, str(out / "a"), OPTIONS)
+    run_job(spark, "catalog_export", shop, str(out / "b"), replace(OPTIONS, single_file=True))
+
+    assert all(path.read_text() == f"{header}\nkeep" for path, header in foreign.items())
+
+
+@pytest.mark.parametrize(
+    ("job", "stored_rows"),
+    [("catalog_export", []), ("catalog_search", [1 + 2]), ("type_totals", [4, 3 + 2]), ("catalog_four_joins", [4, 7 + 2])],
+)
+def test_a_job_stores_only_the_bad_lines_and_what_it_needs(spark, shop, tmp_path, out, job, stored_rows):
+    write_file(Path(shop.products[0]), PRODUCT_HEADER, [*PRODUCTS, (8, "rice", 1, "x"), (8, "rice", 1, "x")])
+
+    prepare_job(spark, job, shop, str(out), OPTIONS, str(tmp_path / "work"))
+
+    assert sorted(spark.read.parquet(str(table)).count() for table in tmp_path.glob("work/*")) == stored_rows
+    assert spark.read.parquet(str(out / "quarantine" / "products")).count() == 2
+
+
+def test_the_nightly_run_reads_the_snapshots_once(spark, shop, out, monkeypatch):
+    lines_read, read = spark.sparkContext.accumulator(0), inputs.read_named_snapshot_lines
+
+    def counted(batches):
+        for batch in batches:
+            lines_read.add(batch.num_rows)
+            yield batch
+
+    def read_and_count(spark, paths):
+        lines = read(spark, paths)
+        return lines.mapInArrow(counted, lines.schema)
+
+    monkeypatch.setattr(inputs, "read_named_snapshot_lines", read_and_count)
+    nightly.refresh_catalog(spark, shop, str(out))
+
+    assert lines_read.value == 2 + len(PRODUCTS) + len(NEWER_PRODUCTS)
 
 
 def test_merge_takes_given_dates_and_keeps_products_that_left(spark, tmp_path, out):

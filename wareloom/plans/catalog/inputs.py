@@ -1,15 +1,15 @@
 """The inputs of the catalogue jobs, each checked once however many jobs read it."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareloom.session import run_concurrently
-from wareloom.sources.delimited import PRODUCT_FORMAT, TYPE_FORMAT, ParsedLines, parse_lines
+from wareloom.sources.delimited import PRODUCT_FORMAT, TYPE_FORMAT, ParsedLines, parse_lines, quarantine_tagged
 from wareloom.sources.tables import table_path
-from wareloom.sources.text_files import read_lines, read_snapshot_lines, snapshot_days
+from wareloom.sources.text_files import read_lines, read_named_snapshot_lines, read_snapshot_lines, snapshot_days
+from wareloom.workspace import materialize
 
 PRODUCTS, TYPES, SNAPSHOTS, NEWEST_SNAPSHOT = "products", "types", "snapshots", "newest_snapshot"
 
@@ -36,35 +36,37 @@ class InputPaths:
         return list(paths)
 
 
-def load_inputs(
-    spark: SparkSession,
-    paths: InputPaths,
-    names: Iterable[str],
-    quarantine_dir: str,
-    work_dir: str | None = None,
-    strict: bool = False,
-) -> dict[str, DataFrame]:
-    """Quarantine the bad lines of the named inputs and return their valid rows. With ``strict``, any is an error.
-
-    Rows that will be read several times should be given a ``work_dir``. The text is then parsed only once, into a
-    typed copy there.
-    """
-
-    def load(name: str) -> DataFrame:
-        parsed = _parse(spark, name, paths.of(name))
-        if work_dir:
-            parsed = parsed.stored(work_dir)
-        parsed.quarantine(f"{quarantine_dir}/{name}", strict)
-        return parsed.valid("source_file", "snapshot_date") if name == SNAPSHOTS else parsed.valid()
-
-    names = sorted(set(names))
-    return dict(zip(names, run_concurrently(spark, load, names), strict=True))
+@dataclass(frozen=True)
+class Input:
+    """The parsed lines of one input, which have not been read yet, and where its bad lines go."""
 
+    parsed: ParsedLines
+    extra_columns: tuple[str, ...]
+    quarantine: str
+    strict: bool
 
-def _parse(spark: SparkSession, name: str, paths: list[str]) -> ParsedLines:
-    lines = read_lines(spark, paths) if name in (PRODUCTS, TYPES) else read_snapshot_lines(spark, paths)
-    if name == NEWEST_SNAPSHOT:
-        # As a literal, the date lets the scan skip the other snapshots.
-        newest = max(snapshot_days(spark, paths), default=None)
-        lines = lines.where(F.col("snapshot_date") == F.lit(newest))
-    return parse_lines(lines, TYPE_FORMAT if name == TYPES else PRODUCT_FORMAT)
+    @classmethod
+    def open(cls, spark: SparkSession, paths: InputPaths, name: str, output_dir: str, strict: bool = False) -> "Input":
+        """Find the named input. With ``strict``, reading it fails on any bad line, once that is set aside."""
+        files = paths.of(name)
+        if name == SNAPSHOTS:
+            lines = read_named_snapshot_lines(spark, files)
+        elif name == NEWEST_SNAPSHOT:
+            # As a literal, the date lets the scan skip the other snapshots.
+            newest = max(snapshot_days(spark, files), default=None)
+            lines = read_snapshot_lines(spark, files).where(F.col("snapshot_date") == F.lit(newest))
+        else:
+            lines = read_lines(spark, files)
+        parsed = parse_lines(lines, TYPE_FORMAT if name == TYPES else PRODUCT_FORMAT)
+        extra_columns = ("file_name", "snapshot_date") if name == SNAPSHOTS else ()
+        return cls(parsed, extra_columns, f"{output_dir}/quarantine/{name}", strict)
+
+    def unstored(self) -> DataFrame:
+        """Quarantine the bad lines and return the valid rows, which are parsed again whenever they are read."""
+        self.parsed.quarantine(self.quarantine, self.strict)
+        return self.parsed.valid(*self.extra_columns)
+
+    def stored(self, work_dir: str, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Parse the text once, storing only the bad lines and what ``condense`` makes of the tagged valid ones."""
+        tagged = materialize(condense(self.parsed.tagged(*self.extra_columns)), work_dir)
+        return quarantine_tagged(tagged, self.quarantine, self.strict)

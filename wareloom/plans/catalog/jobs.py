@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from wareloom.functions.text import starts_with_ignoring_case
 from wareloom.functions.times import date_stamp
-from wareloom.operators.aggregates import at_or_above_mean, dimension_totals
-from wareloom.operators.joins import JOIN_KINDS, lookup_join
+from wareloom.operators.aggregates import at_or_above_mean, dimension_totals, sum_per_key
+from wareloom.operators.joins import JOIN_KINDS, join_by_size
 from wareloom.operators.routing import split_by
 from wareloom.plans.catalog.inputs import NEWEST_SNAPSHOT, PRODUCTS, SNAPSHOTS, TYPES
-from wareloom.plans.policies import PRICE_LIMIT, join_types, newest_versions, price_output, type_labels
-from wareloom.sources.delimited import PRODUCT_FORMAT
+from wareloom.plans.policies import PRICE_LIMIT, newest_versions, price_output, type_labels
+from wareloom.sources.delimited import BAD_LINE, PRODUCT_FORMAT
+from wareloom.workspace import materialize
 
 # The header lines that consumers of the output files expect.
 PRODUCT_HEADER = PRODUCT_FORMAT.header
@@ -23,7 +24,7 @@ LABELLED_HEADER = "ProductId, ProductName, Price, ProductType"
 TOTALS_HEADER = "ProductTypeId, ProductTypeName, Sum"
 TAGGED_HEADER = "ProductId, ProductName, ProductTypeId, Price, SourceFile"
 
-LABELLED_FIELDS = ("rhs.product_id", "rhs.product_name", "rhs.price", "lhs.product_type")
+LABELLED_COLUMNS = ("product_id", "product_name", "price", "product_type")
 
 
 @dataclass(frozen=True)
@@ -54,14 +55,18 @@ class Output:
 
 @dataclass(frozen=True)
 class Job:
-    """A function from the named inputs, followed by the named options, to outputs.
+    """A function from the named inputs, followed by the named options, to outputs. The first input is the large one.
 
+    ``condense`` takes the same arguments and turns the first input into what ``build`` needs of it. It has to pass
+    on the rows that have a ``bad_line``. A job without it either reads its first input once or sets ``rereads``.
     ``needs_unique_types`` marks the jobs for which a repeated type id is a fault.
     """
 
     build: Callable[..., list[Output]]
     inputs: tuple[str, ...]
     options: tuple[str, ...] = ()
+    condense: Callable[..., DataFrame] | None = None
+    rereads: bool = False
     needs_unique_types: bool = False
 
 
@@ -76,38 +81,53 @@ def export(products: DataFrame, run_date: date) -> list[Output]:
     return [Output("select_products", PRICE_LIST_HEADER, price_list(products, run_date))]
 
 
-def search(products: DataFrame, prefix: str, run_date: date) -> list[Output]:
-    """The price list of the products whose name starts with the prefix, in any case."""
-    found = products.where(starts_with_ignoring_case(F.col("product_name"), prefix))
+def with_prefix(products: DataFrame, prefix: str, _run_date: date) -> DataFrame:
+    """Keep the products whose name starts with the prefix, in any case."""
+    return products.where(F.col(BAD_LINE).isNotNull() | starts_with_ignoring_case(F.col("product_name"), prefix))
+
+
+def search(found: DataFrame, _prefix: str, run_date: date) -> list[Output]:
+    """The price list of the products that were found."""
     return [Output("where_products", PRICE_LIST_HEADER, price_list(found, run_date))]
 
 
-def join(products: DataFrame, types: DataFrame) -> list[Output]:
-    """Every product with each label of its type, or with null if its type is not listed."""
-    labelled = join_types(products, types, "right").select(*LABELLED_FIELDS)
-    return [Output("join_products", LABELLED_HEADER, labelled)]
+def with_labels(products: DataFrame, types: DataFrame) -> DataFrame:
+    """Give every product each label of its type, or null if its type is not listed. No listed label is null."""
+    return join_by_size(products, types, "product_type_id", "left")
+
+
+def join(labelled: DataFrame, _types: DataFrame) -> list[Output]:
+    """Every product with its labels."""
+    return [Output("join_products", LABELLED_HEADER, labelled.select(*LABELLED_COLUMNS))]
 
 
-def four_joins(products: DataFrame, types: DataFrame) -> list[Output]:
-    """The inner, left, right and full join of types and products, each as a part of the full one."""
-    pairs = join_types(products, types, "full")
-    has_type, has_product = F.col("lhs").isNotNull(), F.col("rhs").isNotNull()
+def four_joins(labelled: DataFrame, types: DataFrame) -> list[Output]:
+    """The inner, left, right and full join, from the labelled products and the types that none of them has."""
+    matched = labelled.where(F.col("product_type").isNotNull())
+    unused = materialize(types.join(matched.select("product_type_id").distinct(), "product_type_id", "left_anti"))
     outputs = []
     for kind, (keep_types, keep_products) in JOIN_KINDS.items():
-        kept = pairs.where((has_product | F.lit(keep_types)) & (has_type | F.lit(keep_products)))
-        outputs.append(Output(f"group_{kind}_join_products", LABELLED_HEADER, kept.select(*LABELLED_FIELDS), kind))
+        rows = labelled if keep_products else matched
+        if keep_types:
+            rows = rows.unionByName(unused, allowMissingColumns=True)
+        outputs.append(Output(f"group_{kind}_join_products", LABELLED_HEADER, rows.select(*LABELLED_COLUMNS), kind))
     return outputs
 
 
 def by_type(products: DataFrame, types: DataFrame) -> list[Output]:
     """The labelled products, those of one type next to each other in every file."""
-    labelled = join_types(products, types, "inner").select("lhs.product_type_id", *LABELLED_FIELDS)
+    labelled = join_by_size(products, types, "product_type_id").select("product_type_id", *LABELLED_COLUMNS)
     return [Output("group_products", LABELLED_HEADER, labelled, grouped_by="product_type_id")]
 
 
-def totals(products: DataFrame, types: DataFrame) -> list[Output]:
+def price_sums(products: DataFrame, _types: DataFrame) -> DataFrame:
+    """Sum the prices of each type id."""
+    return sum_per_key(products.select("product_type_id", BAD_LINE, "price"), ["product_type_id", BAD_LINE])
+
+
+def totals(prices: DataFrame, types: DataFrame) -> list[Output]:
     """The total price of every listed type, 0.0 if it has no product."""
-    sums = dimension_totals(types, products, "product_type_id", "price", "total_price").select(
+    sums = dimension_totals(types, prices, "product_type_id", "price", "total_price").select(
         "product_type_id", F.col("product_type").alias("product_type_name"), F.col("total_price").cast("double")
     )
     return [Output("type_totals", TOTALS_HEADER, sums)]
@@ -120,19 +140,24 @@ def above_average(products: DataFrame) -> list[Output]:
 
 def lookup(products: DataFrame, types: DataFrame) -> list[Output]:
     """Each product once with the label of its type. Products of unlisted or ambiguous types are dropped."""
-    labelled = lookup_join(products, type_labels(types), "product_type_id").drop("product_type_id")
+    labelled = join_by_size(products, materialize(type_labels(types)), "product_type_id").select(*LABELLED_COLUMNS)
     return [Output("lookup_products", LABELLED_HEADER, labelled)]
 
 
 def union(snapshots: DataFrame) -> list[Output]:
     """The rows of all snapshots, each with the file that it came from."""
-    return [Output("union_products", TAGGED_HEADER, snapshots.drop("snapshot_date"), quoted=True)]
+    tagged = snapshots.drop("snapshot_date").withColumnRenamed("file_name", "source_file")
+    return [Output("union_products", TAGGED_HEADER, tagged, quoted=True)]
+
+
+def newest_only(snapshots: DataFrame) -> DataFrame:
+    """Keep the newest version of every product, including products that later snapshots lack."""
+    return newest_versions(snapshots.drop("file_name"), ["product_id", BAD_LINE])
 
 
-def merge(snapshots: DataFrame) -> list[Output]:
-    """The newest version of every product, including products that later snapshots lack."""
-    merged = newest_versions(snapshots.drop("source_file")).drop("snapshot_date")
-    return [Output("merged_products", PRODUCT_HEADER, merged)]
+def merge(newest: DataFrame) -> list[Output]:
+    """The merged catalogue."""
+    return [Output("merged_products", PRODUCT_HEADER, newest.drop("snapshot_date"))]
 
 
 def split(newest_snapshot: DataFrame, price_limit: int) -> list[Output]:
@@ -145,14 +170,14 @@ def split(newest_snapshot: DataFrame, price_limit: int) -> list[Output]:
 
 JOBS = {
     "catalog_export": Job(export, (PRODUCTS,), ("run_date",)),
-    "catalog_search": Job(search, (PRODUCTS,), ("prefix", "run_date")),
-    "catalog_join": Job(join, (PRODUCTS, TYPES)),
-    "catalog_four_joins": Job(four_joins, (PRODUCTS, TYPES)),
+    "catalog_search": Job(search, (PRODUCTS,), ("prefix", "run_date"), with_prefix),
+    "catalog_join": Job(join, (PRODUCTS, TYPES), condense=with_labels),
+    "catalog_four_joins": Job(four_joins, (PRODUCTS, TYPES), condense=with_labels),
     "catalog_by_type": Job(by_type, (PRODUCTS, TYPES)),
-    "type_totals": Job(totals, (PRODUCTS, TYPES)),
-    "above_average": Job(above_average, (PRODUCTS,)),
+    "type_totals": Job(totals, (PRODUCTS, TYPES), condense=price_sums),
+    "above_average": Job(above_average, (PRODUCTS,), rereads=True),
     "catalog_lookup": Job(lookup, (PRODUCTS, TYPES), needs_unique_types=True),
     "snapshot_union": Job(union, (SNAPSHOTS,)),
-    "snapshot_merge": Job(merge, (SNAPSHOTS,)),
-    "price_split": Job(split, (NEWEST_SNAPSHOT,), ("price_limit",)),
+    "snapshot_merge": Job(merge, (SNAPSHOTS,), condense=newest_only),
+    "price_split": Job(split, (NEWEST_SNAPSHOT,), ("price_limit",), rereads=True),
 }

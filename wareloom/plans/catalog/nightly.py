@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.functions.numbers import mean_ceiling
-from wareloom.operators.joins import lookup_join
-from wareloom.plans.catalog.inputs import SNAPSHOTS, TYPES, InputPaths, load_inputs
-from wareloom.plans.policies import PRICE_LIMIT, newest_versions, type_labels
-from wareloom.session import run_concurrently
+from wareloom.operators.joins import join_by_size
+from wareloom.plans.catalog.inputs import SNAPSHOTS, TYPES, Input, InputPaths
+from wareloom.plans.catalog.jobs import newest_only
+from wareloom.plans.policies import PRICE_LIMIT, type_labels
+from wareloom.session import run_concurrently, run_together
 from wareloom.sinks.releases import latest_release, publish
 from wareloom.sinks.tables import write_table
+from wareloom.workspace import materialize, scratch_folder
 
 
 def refresh_catalog(
@@ -21,10 +23,14 @@ def refresh_catalog(
     release in ``output_dir``. If the run stops, the previous release stays current. Bad lines go to
     ``quarantine``, beside the releases, where they can be read even if nothing is published.
     """
-    with publish(spark, output_dir, after=latest_release(spark, output_dir)) as draft:
-        inputs = load_inputs(spark, paths, (SNAPSHOTS, TYPES), f"{output_dir}/quarantine", strict=strict)
-        merged = newest_versions(inputs[SNAPSHOTS].drop("source_file"))
-        labelled = lookup_join(merged, type_labels(inputs[TYPES]), "product_type_id", keep_misses=True)
+    snapshots, types = (Input.open(spark, paths, name, output_dir, strict) for name in (SNAPSHOTS, TYPES))
+    with publish(spark, output_dir, after=latest_release(spark, output_dir)) as draft, scratch_folder(spark) as scratch:
+        merged, labels = run_together(
+            spark,
+            lambda: snapshots.stored(scratch, newest_only),
+            lambda: materialize(type_labels(types.unstored()), scratch),
+        )
+        labelled = join_by_size(merged, labels, "product_type_id", "left").select(*merged.columns, "product_type")
         catalog = write_table(labelled, f"{draft.path}/catalog")
         derived = {
             "high_priced": catalog.where(F.col("price") > price_limit),

@@ -1,17 +1,19 @@
-"""The catalogue jobs as queries: each runs its job on a source folder and returns the rows that it wrote."""
+"""The catalogue jobs as queries: each runs its job on a source folder and reads the files that it wrote back.
+
+The outer joins return the stored rows that their files were written from instead, because in those files a missing
+value looks like the text ``null``.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wareloom.functions.text import join_fields
 from wareloom.operators.bags import union_tagged
-from wareloom.plans.catalog.inputs import PRODUCTS, TYPES, InputPaths, load_inputs
-from wareloom.plans.catalog.jobs import LABELLED_FIELDS, JobOptions
+from wareloom.plans.catalog.inputs import InputPaths
+from wareloom.plans.catalog.jobs import JobOptions
 from wareloom.plans.catalog.nightly import refresh_catalog
-from wareloom.plans.catalog.runner import prepare_job, run_job, run_jobs, write_outputs
-from wareloom.plans.policies import join_types
-from wareloom.sources.delimited import PRODUCT_FORMAT, read_delimited
+from wareloom.plans.catalog.runner import inner_join_lines, prepare_job, run_jobs, write_outputs
+from wareloom.sinks.delimited import read_written
 from wareloom.workspace import new_folder
 
 # The run date is fixed so that a query gives the same rows on any day.
@@ -30,12 +32,12 @@ def catalog_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Label the products with their types, keeping those whose type is not listed."""
-    return _run(spark, sf_dir, "catalog_join")["main"]
+    return _run(spark, sf_dir, "catalog_join", has_nulls=True)["main"]
 
 
 def catalog_four_joins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the inner, left, right and full join of types and products, stacked by ``join_kind``."""
-    return union_tagged(_run(spark, sf_dir, "catalog_four_joins"), "join_kind")
+    return union_tagged(_run(spark, sf_dir, "catalog_four_joins", has_nulls=True), "join_kind")
 
 
 def catalog_by_type(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,9 +66,8 @@ def snapshot_union(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def snapshot_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge all snapshots into the newest version of every product, and read the merged files back."""
-    written = run_job(spark, "snapshot_merge", InputPaths.in_folder(sf_dir), new_folder(spark, "snapshot_merge"))
-    return read_delimited(spark, [written.first().path], PRODUCT_FORMAT)
+    """Merge all snapshots into the newest version of every product."""
+    return _run(spark, sf_dir, "snapshot_merge")["main"]
 
 
 def price_split(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,10 +78,7 @@ def price_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_inner_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Render every matching pair of a product and a type as one ``line``."""
-    quarantine_dir = f"{new_folder(spark, 'catalog_inner_join')}/quarantine"
-    inputs = load_inputs(spark, InputPaths.in_folder(sf_dir), (PRODUCTS, TYPES), quarantine_dir)
-    labelled = join_types(inputs[PRODUCTS], inputs[TYPES], "inner").select(*LABELLED_FIELDS)
-    return labelled.select(join_fields(labelled.columns).alias("line"))
+    return inner_join_lines(spark, InputPaths.in_folder(sf_dir), new_folder(spark, "catalog_inner_join"))
 
 
 def catalog_jobs_run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,8 +92,13 @@ def nightly_catalog_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refresh_catalog(spark, InputPaths.in_folder(sf_dir), new_folder(spark, "nightly_catalog_refresh"))
 
 
-def _run(spark: SparkSession, sf_dir: str, job: str) -> dict[str, DataFrame]:
+def _run(spark: SparkSession, sf_dir: str, job: str, has_nulls: bool = False) -> dict[str, DataFrame]:
     folder = new_folder(spark, job)
     outputs = prepare_job(spark, job, InputPaths.in_folder(sf_dir), folder, QUERY_OPTIONS, f"{folder}/work")
-    write_outputs(spark, outputs, folder, QUERY_OPTIONS)
-    return {output.name: output.rows for output in outputs}
+    written = write_outputs(spark, outputs, folder, QUERY_OPTIONS)
+    if has_nulls:
+        return {output.name: output.rows for output in outputs}
+    return {
+        output.name: read_written(spark, written[output.name].path, output.rows.schema, output.quoted)
+        for output in outputs
+    }

@@ -7,13 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareloom.plans.catalog.inputs import TYPES, InputPaths, load_inputs
-from wareloom.plans.catalog.jobs import JOBS, Job, JobOptions, Output
-from wareloom.session import run_concurrently
+from wareloom.functions.text import join_fields
+from wareloom.operators.joins import join_by_size
+from wareloom.plans.catalog.inputs import PRODUCTS, TYPES, Input, InputPaths
+from wareloom.plans.catalog.jobs import JOBS, LABELLED_COLUMNS, Job, JobOptions, Output
+from wareloom.session import run_concurrently, run_together
 from wareloom.sinks.delimited import WrittenFiles, write_delimited, write_quoted
 from wareloom.sinks.releases import latest_release, publish
 from wareloom.sinks.tables import write_quarantine
-from wareloom.sources.delimited import BadInputError
+from wareloom.sources.delimited import BAD_LINE, BadInputError
 from wareloom.sources.tables import literal_table
 from wareloom.sources.text_files import fingerprint_files
 from wareloom.workspace import scratch_folder
@@ -55,11 +57,11 @@ def run_jobs(
     logger.info("%d of %d job(s) are due: %s", len(due), len(jobs), ", ".join(due) or "none")
 
     with scratch_folder(spark) as scratch:
-        inputs = _checked_inputs(spark, [jobs[name] for name in due], paths, output_dir, options, scratch)
+        inputs = _shared_inputs(spark, [jobs[name] for name in due], paths, output_dir, options, scratch)
 
         def publish_job(name: str) -> None:
             with publish(spark, f"{output_dir}/{name}", after=releases[name]) as draft:
-                written = write_outputs(spark, _build(jobs[name], inputs, options), draft.path, options)
+                written = write_outputs(spark, _from_shared(jobs[name], inputs, options), draft.path, options)
                 draft.manifest["recipe"] = recipes[name]
                 draft.manifest["outputs"] = {
                     output: {"rows": files.row_count, "file": files.path.removeprefix(f"{draft.path}/")}
@@ -73,9 +75,31 @@ def run_jobs(
 def prepare_job(
     spark: SparkSession, name: str, paths: InputPaths, output_dir: str, options: JobOptions, work_dir: str
 ) -> list[Output]:
-    """Check a job's inputs and return its outputs, not yet written. They may read from ``work_dir``."""
+    """Check a job's inputs and return its outputs, not yet written. They may read from ``work_dir``.
+
+    Of the large input no more is stored there than the job needs: nothing, if its rows go straight to one output.
+    """
     job = _job_named(name)
-    return _build(job, _checked_inputs(spark, [job], paths, output_dir, options, work_dir), options)
+    large, *small = (Input.open(spark, paths, input_name, output_dir, options.strict) for input_name in job.inputs)
+    settings = _settings(job, options)
+
+    def load_large() -> DataFrame:
+        if job.condense:
+            sides = [side.parsed.valid() for side in small]
+            return large.stored(work_dir, lambda rows: job.condense(rows, *sides, *settings))
+        return large.stored(work_dir) if job.rereads else large.unstored()
+
+    tables = run_together(spark, load_large, *(partial(side.stored, work_dir) for side in small))
+    if job.needs_unique_types:
+        _report_repeated_types(tables[job.inputs.index(TYPES)], output_dir, options.strict)
+    return job.build(*tables, *settings)
+
+
+def inner_join_lines(spark: SparkSession, paths: InputPaths, output_dir: str, strict: bool = False) -> DataFrame:
+    """Render every matching pair of a product and a type as one ``line``. Bad lines go to ``output_dir/quarantine``."""
+    inputs = [Input.open(spark, paths, name, output_dir, strict) for name in (PRODUCTS, TYPES)]
+    products, types = run_concurrently(spark, Input.unstored, inputs)
+    return join_by_size(products, types, "product_type_id").select(join_fields(LABELLED_COLUMNS).alias("line"))
 
 
 def write_outputs(
@@ -97,22 +121,33 @@ def _job_named(name: str) -> Job:
     return JOBS[name]
 
 
-def _build(job: Job, inputs: Mapping[str, DataFrame], options: JobOptions) -> list[Output]:
-    return job.build(*(inputs[name] for name in job.inputs), *(getattr(options, name) for name in job.options))
+def _settings(job: Job, options: JobOptions) -> list:
+    return [getattr(options, name) for name in job.options]
 
 
-def _checked_inputs(
+def _shared_inputs(
     spark: SparkSession, jobs: Sequence[Job], paths: InputPaths, output_dir: str, options: JobOptions, work_dir: str
 ) -> dict[str, DataFrame]:
-    names = {name for job in jobs for name in job.inputs}
-    quarantine_dir = f"{output_dir}/quarantine"
-    inputs = load_inputs(spark, paths, names, quarantine_dir, work_dir, options.strict)
+    """Parse each input of several jobs once, into a typed copy that all of them read."""
+
+    def load(name: str) -> tuple[str, DataFrame]:
+        return name, Input.open(spark, paths, name, output_dir, options.strict).stored(work_dir)
+
+    inputs = dict(run_concurrently(spark, load, sorted({name for job in jobs for name in job.inputs})))
     if any(job.needs_unique_types for job in jobs):
-        _report_repeated_types(inputs[TYPES], f"{quarantine_dir}/repeated_type_ids", options.strict)
+        _report_repeated_types(inputs[TYPES], output_dir, options.strict)
     return inputs
 
 
-def _report_repeated_types(types: DataFrame, path: str, strict: bool) -> None:
+def _from_shared(job: Job, inputs: Mapping[str, DataFrame], options: JobOptions) -> list[Output]:
+    large, *rest = *(inputs[name] for name in job.inputs), *_settings(job, options)
+    if job.condense:
+        large = job.condense(large.withColumn(BAD_LINE, F.lit(None)), *rest).drop(BAD_LINE)
+    return job.build(large, *rest)
+
+
+def _report_repeated_types(types: DataFrame, output_dir: str, strict: bool) -> None:
+    path = f"{output_dir}/quarantine/repeated_type_ids"
     listings = types.groupBy("product_type_id").agg(
         F.count("*").alias("line_count"), (F.min("product_type") != F.max("product_type")).alias("ambiguous")
     )

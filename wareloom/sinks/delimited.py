@@ -4,14 +4,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
-from posixpath import dirname
+from posixpath import basename, dirname
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from wareloom import files
 from wareloom.functions.text import NULL_TOKEN, join_fields
+from wareloom.sources.tables import literal_table
 
 _CSV_OPTIONS = {"header": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Unquoted files go through Spark's CSV writer too, because it starts every file with the header. It is given
@@ -42,7 +43,8 @@ def write_delimited(
     """Write a table as unquoted UTF-8 lines, replacing an earlier output. An empty table still gets its header.
 
     By default the folder ``path`` gets one file per task. ``single_file`` writes the one file ``path`` +
-    ``suffix`` instead, through one task, which is only fit for small outputs.
+    ``suffix`` instead, through one task, which is only fit for small outputs. An earlier output of the other form
+    is replaced too, by one without rows.
 
     ``grouped_by`` names a column that is not written, but whose equal values stay adjacent in every file.
 
@@ -91,6 +93,15 @@ def write_quoted(
     return WrittenFiles(written, counts.get["rows"])
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType, quoted: bool = False) -> DataFrame:
+    """Read an output that holds no nulls back. A null could not be told from a text that equals its token."""
+    if quoted:
+        return spark.read.csv(path, schema, header=True, escape='"', multiLine=True).fillna("")
+    fields = F.split("line", ",")
+    lines = spark.read.options(**_CSV_OPTIONS, **_VERBATIM_OPTIONS).csv(path, "line string")
+    return lines.select(*(fields[place].cast(field.dataType).alias(field.name) for place, field in enumerate(schema)))
+
+
 def _is_unwritable(values: DataFrame) -> Column:
     texts = [
         F.col(field.name).cast("string") for field in values.schema if not isinstance(field.dataType, NumericType)
@@ -102,6 +113,23 @@ def _is_unwritable(values: DataFrame) -> Column:
 
 
 def _save(rows: DataFrame, options: Mapping[str, str], path: str, suffix: str, single_file: bool) -> str:
+    spark = rows.sparkSession
+    written = _save_as(rows, options, path, suffix, single_file)
+    if _is_earlier_output(spark, path if single_file else path + suffix, ",".join(rows.columns), written):
+        _save_as(literal_table(spark, [], rows.schema), options, path, suffix, not single_file)
+    return written
+
+
+def _is_earlier_output(spark: SparkSession, path: str, header: str, written: str) -> bool:
+    """Tell whether a path holds this sink's files under the same header, and nothing else."""
+    if path == written or not files.exists(spark, path):
+        return False
+    if not all(name == basename(path) or name.startswith(("part-", "_", ".")) for name in files.list_names(spark, path)):
+        return False
+    return spark.read.text(path).first() == (header,)
+
+
+def _save_as(rows: DataFrame, options: Mapping[str, str], path: str, suffix: str, single_file: bool) -> str:
     spark, writer = rows.sparkSession, rows.write.options(**_CSV_OPTIONS, **options)
     if not single_file:
         writer.option("extension", suffix.lstrip(".")).csv(path, mode="overwrite")

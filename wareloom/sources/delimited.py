@@ -21,9 +21,9 @@ from wareloom.operators.columns import computed_once
 from wareloom.sinks.tables import write_quarantine
 from wareloom.sources.tables import SCHEMAS
 from wareloom.sources.text_files import read_lines
-from wareloom.workspace import materialize
 
 VALID, BAD, SKIPPED = "valid", "bad", "skipped"
+BAD_LINE = "bad_line"
 
 _CLOSING_COMMAS = r"(?<!,),++\z"
 
@@ -73,18 +73,27 @@ class ParsedLines:
         """Return the bad lines as they came, each with its ``bad_field``."""
         return self.table.where(F.col("status") == BAD).drop("status", *self.line_format.schema.names)
 
-    def without_valid_text(self) -> DataFrame:
-        """Return the table in the form worth storing, in which only bad lines keep their text."""
-        return self.table.withColumn("line", F.when(F.col("status") == BAD, F.col("line")))
+    def tagged(self, *keep: str) -> DataFrame:
+        """Return the valid and the bad lines in one table, for steps that want both from one reading of the text.
 
-    def stored(self, folder: str | None = None) -> "ParsedLines":
-        """Store the result, so that several readers do not each parse the text."""
-        return ParsedLines(materialize(self.without_valid_text(), folder), self.line_format)
+        A valid line is as ``valid`` gives it. A bad one has only ``bad_line``, a struct that no other row shares,
+        so it comes through any step that keeps unmatched rows or also groups by that column.
+        """
+        is_bad = F.col("status") == BAD
+        bad_line = F.struct(F.monotonically_increasing_id().alias("place"), F.struct(*self.bad().columns).alias("row"))
+        values = (F.when(~is_bad, F.col(name)).alias(name) for name in (*self.line_format.schema.names, *keep))
+        return self.table.where(F.col("status") != SKIPPED).select(*values, F.when(is_bad, bad_line).alias(BAD_LINE))
 
     def quarantine(self, path: str, strict: bool = False) -> None:
         """Write the bad lines to ``path``. With ``strict``, then fail if there are any."""
-        if (count := write_quarantine(self.bad(), path)) and strict:
-            raise BadInputError(f"{count} bad line(s), listed in {path}")
+        _set_aside(self.bad(), path, strict)
+
+
+def quarantine_tagged(tagged: DataFrame, path: str, strict: bool = False) -> DataFrame:
+    """Write the bad lines of a tagged table to ``path``, as ``ParsedLines.quarantine`` does, and return the rest."""
+    bad_line = F.col(BAD_LINE)
+    _set_aside(tagged.where(bad_line.isNotNull()).select(f"{BAD_LINE}.row.*"), path, strict)
+    return tagged.where(bad_line.isNull()).drop(BAD_LINE)
 
 
 def parse_lines(lines: DataFrame, line_format: LineFormat) -> ParsedLines:
@@ -131,6 +140,11 @@ def pick_fields(lines: DataFrame, positions: Mapping[str, int]) -> DataFrame:
     return lines.withColumns({name: trim(F.get(fields, position)) for name, position in positions.items()})
 
 
+def _set_aside(bad_lines: DataFrame, path: str, strict: bool) -> None:
+    if (count := write_quarantine(bad_lines, path)) and strict:
+        raise BadInputError(f"{count} bad line(s), listed in {path}")
+
+
 def _is_skipped(line: Column, header: str) -> Column:
     return is_blank(line) | line.contains(header)
 
