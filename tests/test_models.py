@@ -8,7 +8,7 @@ from statistics import fmean
 
 import pytest
 
-from tests.support import assert_rows, table_of
+from tests.support import assert_rows, final_plan, table_of
 from wareloom.models.mispricing import flag_prices
 from wareloom.models.product_type import product_type_model, suggest_types
 from wareloom.models.usual_price import product_price_model, suggest_prices
@@ -64,6 +64,26 @@ def test_prices_are_learned_and_every_row_gets_a_positive_one(spark, catalog, ou
     assert_rows(spark.read.parquet(str(out)), [(len(errors), fmean(errors), baseline)])
 
 
+def test_a_brand_moves_the_price_wherever_it_stands_and_nothing_is_shuffled(spark, catalog, out):
+    reordered = [(number, " ".join(name.split()[::-1]), *rest) for number, name, *rest in catalog]
+    probes = [(10_000, "oak Brand0 noun3", 3, None), (10_005, "oak Brand9 noun3", 3, None)]
+
+    predicted = predicted_prices(spark, reordered + probes, out)
+
+    cheap, dear = (row.predicted_price for row in predicted.where("price is null").orderBy("product_id").collect())
+    assert dear / cheap == pytest.approx(1.1**9, rel=0.1)
+    assert "Exchange" not in final_plan(predicted)
+
+
+def test_one_more_example_hardly_moves_a_score(spark):
+    products = [(number, "thing", 1, 10**7 if number == 0 else (50, 200)[number % 2]) for number in range(101)]
+    scores = [
+        flag_prices(table_of(spark, "products", products[:count]), table_of(spark, "product_snapshots", [])).first().score
+        for count in (99, 101)
+    ]
+    assert scores[0] == pytest.approx(scores[1], rel=0.02)
+
+
 def test_a_product_without_a_type_is_priced_by_its_name(spark, catalog, out):
     untyped = [(10_000 + 5 * product_id, name, None, price) for product_id, name, _, price in catalog[::5]]
     rows = predicted_prices(spark, catalog + untyped, out).where("product_type_id is null").collect()
