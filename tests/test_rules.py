@@ -1,11 +1,13 @@
 from operator import add, or_
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from wareloom.operators.rules import combine_rows, flat_map_rows, map_rows, with_side_inputs
-from wareloom.plans.products.shop_rules import shelf_label
+from wareloom.operators.keyed_rules import combine_per_key, combine_rows, map_groups
+from wareloom.operators.rules import flat_map_rows, map_rows, with_side_inputs
+from wareloom.plans.products.shop_rules import add_tallies, drift_alerts, shelf_label, tally_of
 from wareloom.sources.tables import literal_table
 
 
@@ -52,3 +54,43 @@ def test_a_state_may_be_any_python_value(numbers):
 @pytest.mark.parametrize(("product_id", "code"), [(1234, "12344"), (18, "182"), (-18, "182"), (0, "00"), (5, "59")])
 def test_label_codes_end_in_their_check_digit(product_id, code):
     assert shelf_label(product_id, -3) == (code, "-3")
+
+
+@pytest.mark.parametrize("count_repeats", [False, True])
+def test_a_hot_key_and_the_null_key_are_reduced_exactly(spark, count_repeats):
+    key, price = "case id % 3 when 0 then 7 when 1 then null else 8 end", "if(id % 3 = 2, null, int(2147483647 - id % 30))"
+    table = spark.range(90_000, numPartitions=9).selectExpr(f"{key} as key", f"{price} as price")
+    schema = "rows bigint, total bigint, top array<int>"
+
+    tallies = combine_per_key(table, "key", tally_of, add_tallies, (0, 0, []), schema, count_repeats=count_repeats)
+
+    expected = [
+        (7, 30_000, 64_424_509_005_000, [2147483647, 2147483644, 2147483641]),
+        (None, 30_000, 64_424_508_975_000, [2147483646, 2147483643, 2147483640]),
+        (8, 30_000, 0, []),
+    ]
+    assert_rows(tallies, expected)
+
+
+def test_a_group_rule_streams_each_side_in_the_order_named(spark):
+    long_side = spark.range(30_000, numPartitions=5).selectExpr("double('nan') as key", "-id as rank", "id")
+    short_side = literal_table(spark, [(float("nan"), "b"), (float("nan"), None), (None, "c")], "key double, tag string")
+
+    def summary(numbers, tags):
+        yield [row["id"] for _, row in zip(range(2), numbers)], [row["tag"] for row in tags]
+
+    tables, schema = {"numbers": long_side, "tags": short_side}, "ids array<bigint>, tags array<string>"
+    result = map_groups(tables, "key", summary, schema, {"numbers": "rank", "tags": "tag"})
+
+    assert_rows(result.selectExpr("string(key)", "ids", "tags"), [("NaN", [29_999, 29_998], [None, "b"]), (None, [], ["c"])])
+    with pytest.raises(PythonException, match="numbers must be read before those of tags"):
+        map_groups(tables, "key", lambda numbers, tags: [(len([*tags, *numbers]),)], "rows int").collect()
+
+
+@pytest.mark.parametrize(
+    ("base", "prices", "alerts"),
+    [([90, 100], [105, 110, 111, 100, 99], [(1, 2, 100, 111), (2, 4, 111, 99)]), ([], [50, 56], [(1, 1, 50, 56)])],
+)
+def test_small_moves_add_up_and_exactly_a_tenth_is_no_alert(base, prices, alerts):
+    days = [{"snapshot_date": day, "price": price} for day, price in enumerate(prices)]
+    assert list(drift_alerts([{"price": price} for price in base], days)) == alerts

@@ -4,9 +4,7 @@ A rule is a plain function of a row's input values, with ``None`` for null. Only
 in Arrow batches. Prefer a column expression wherever one can state the rule.
 """
 
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,12 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from wareloom.operators.aggregates import count_values
 from wareloom.operators.columns import Names, as_list
 from wareloom.operators.joins import lookup_join
-from wareloom.sources.tables import literal_table
-
-_STATE_SCHEMA = "state binary"
 
 
 def map_rows(table: DataFrame, rule: Callable[..., tuple], inputs: Names, schema: str) -> DataFrame:
@@ -51,62 +45,15 @@ def with_side_inputs(
     return table.select("*", *(value.scalar().alias(name) for name, value in (values or {}).items()))
 
 
-def combine_rows[State](
-    table: DataFrame,
-    lift: Callable[..., State],
-    combine: Callable[[State, State], State],
-    start: State,
-    schema: str,
-    finish: Callable[[State], tuple] = tuple,
-    count_repeats: bool = False,
-) -> DataFrame:
-    """Reduce a whole table to one row of ``schema``.
-
-    ``lift`` turns a row's values into a state. ``combine`` merges two states without changing them; it must
-    be associative and commutative, with ``start`` as its neutral state. Each task reduces its own rows, and
-    only their states meet. ``finish`` turns the last state into the row.
-
-    ``count_repeats`` suits input with few distinct rows: Spark counts them first, and a row that occurs n
-    times takes about log n calls of the rule.
-    """
-    row_type = to_arrow_type(StructType.fromDDL(schema))
-
-    def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = start
-        for batch in batches:
-            for *values, repeats in _rows(batch.columns):
-                state = combine(state, _repeated(combine, lift(*values), repeats))
-        yield pa.record_batch({"state": [pickle.dumps(state)]})
-
-    def reduce_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states = (pickle.loads(state) for batch in batches for (state,) in _rows(batch.columns))
-        yield pa.RecordBatch.from_struct_array(pa.array([finish(reduce(combine, states))], row_type))
-
-    counted = (
-        count_values(table, table.columns, "_repeats") if count_repeats else table.select("*", F.lit(1))
-    )
-    # The starting state is a row of its own, so that an empty table has a result too.
-    seed = literal_table(table.sparkSession, [(pickle.dumps(start),)], _STATE_SCHEMA)
-    states = counted.mapInArrow(reduce_rows, _STATE_SCHEMA).union(seed)
-    return states.repartition(1).mapInArrow(reduce_states, schema)
-
-
 def _call(rule: Callable, inputs: Names, result_type: DataType) -> Column:
     arrow_type = to_arrow_type(result_type)
 
     def apply_rule(*columns: pa.Array) -> pa.Array:
-        return pa.array([rule(*values) for values in _rows(columns)], arrow_type)
+        return pa.array([rule(*values) for values in rows_of(columns)], arrow_type)
 
     return F.arrow_udf(apply_rule, result_type)(*as_list(inputs))
 
 
-def _rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:
+def rows_of(columns: Sequence[pa.Array]) -> Iterator[tuple]:
+    """Turn Arrow columns into rows of Python values."""
     return zip(*(column.to_pylist() for column in columns), strict=True)
-
-
-def _repeated[State](combine: Callable[[State, State], State], state: State, times: int) -> State:
-    """Combine ``times`` copies of a state by doubling."""
-    if times == 1:
-        return state
-    pairs = _repeated(combine, combine(state, state), times // 2)
-    return combine(pairs, state) if times % 2 else pairs

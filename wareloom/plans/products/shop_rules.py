@@ -1,18 +1,23 @@
-"""The shop's own Python rules, and the queries that run them through ``wareloom.operators.rules``."""
+"""The shop's own Python rules, and the queries that run them."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wareloom.functions.numbers import mean
 from wareloom.functions.text import NON_BLANK
-from wareloom.operators.rules import combine_rows, flat_map_rows, map_rows, with_side_inputs
+from wareloom.operators.keyed_rules import combine_per_key, combine_rows, map_groups
+from wareloom.operators.rules import flat_map_rows, map_rows, with_side_inputs
 from wareloom.plans.policies import type_labels
 from wareloom.sources.tables import load_table
 
 Moments = tuple[int, int, int]
+Tally = tuple[int, int, list[int]]
+
+TOP_PRICES = 3
 
 _WORD = re.compile(f"{NON_BLANK}+")
 # The digit sum of twice each digit, for the Luhn check digit.
@@ -46,6 +51,28 @@ def add_moments(left: Moments, right: Moments) -> Moments:
     return left[0] + right[0], left[1] + right[1], left[2] + right[2]
 
 
+def tally_of(price: int | None) -> Tally:
+    """Return the row count, total and highest prices of one row."""
+    return (1, 0, []) if price is None else (1, price, [price])
+
+
+def add_tallies(left: Tally, right: Tally) -> Tally:
+    """Add two tallies, keeping the highest distinct prices of both."""
+    return left[0] + right[0], left[1] + right[1], sorted({*left[2], *right[2]}, reverse=True)[:TOP_PRICES]
+
+
+def drift_alerts(base: Iterable[dict], days: Iterable[dict]) -> Iterator[tuple]:
+    """Report each day whose price is over a tenth away from the last one reported, or at first from the base price."""
+    anchor, alerts = max((row["price"] for row in base), default=None), 0
+    for day in days:
+        if anchor is None:
+            anchor = day["price"]
+        elif 10 * abs(day["price"] - anchor) > anchor:
+            alerts += 1
+            yield alerts, day["snapshot_date"], anchor, day["price"]
+            anchor = day["price"]
+
+
 def user_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Make every product's shelf label: a code with a check digit, and its price as text."""
     products = load_table(spark, sf_dir, "products").select("product_id", "price")
@@ -80,3 +107,32 @@ def user_combine(spark: SparkSession, sf_dir: str) -> DataFrame:
         finish=lambda moments: (moments[0], moments[1], Decimal(moments[2])),
         count_repeats=True,
     )
+
+
+def user_combine_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reduce each type's snapshot rows to their count, total price and three highest distinct prices."""
+    return combine_per_key(
+        load_table(spark, sf_dir, "product_snapshots").select("product_type_id", "price"),
+        "product_type_id",
+        lift=tally_of,
+        combine=add_tallies,
+        start=(0, 0, []),
+        schema="row_count bigint, total_price bigint, top_prices array<int>",
+        count_repeats=True,
+    )
+
+
+def user_group_map(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Alert whenever a product's price has drifted by more than 10%, in one move or in many small ones."""
+
+    def highest_prices(name: str, *per: str) -> DataFrame:
+        priced = load_table(spark, sf_dir, name).where(F.col("price") > 0)
+        return priced.groupBy("product_id", *per).agg(F.max("price").alias("price"))
+
+    return map_groups(
+        {"base": highest_prices("products"), "days": highest_prices("product_snapshots", "snapshot_date")},
+        "product_id",
+        drift_alerts,
+        "alert_no int, snapshot_date date, reference_price int, price int",
+        order={"days": "snapshot_date"},
+    )
