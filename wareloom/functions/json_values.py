@@ -48,7 +48,8 @@ def plain_values(text: Column, schema: T.StructType) -> Column:
 
     A feed's producer writes nearly all records that way, and matching them is much cheaper than parsing them.
     """
-    if not schema or not all(field.dataType in _PLAIN_VALUE and field.name.isidentifier() for field in schema):
+    are_plain = (field.dataType in _PLAIN_VALUE and field.name.isidentifier() and not field.metadata for field in schema)
+    if not schema or not all(are_plain):
         return F.lit(None).cast("array<string>")
     layout = r"\A\{" + ", ?".join(f'"{field.name}": ?{_PLAIN_VALUE[field.dataType]}' for field in schema) + r"\}\z"
     between_quotes = '"'.join(f"${number}" for number in range(1, len(schema) + 1))

@@ -8,7 +8,7 @@ corrected; its valid delivery with the greatest ``delivery_id`` counts.
 from datetime import date
 from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ from wareloom.operators.aggregates import count_values, greatest_per_key
 from wareloom.operators.calendar import distinct_days
 from wareloom.operators.columns import Names, computed_once
 from wareloom.operators.joins import matching_rows
+from wareloom.plans.feeds.schema_loads import parse_feed_text
 from wareloom.sinks.daily_table import DailyTable
 from wareloom.sinks.tables import append_new
 from wareloom.sources.records import conform_records, quarantine_faulty
@@ -27,8 +28,8 @@ VOTE_SCHEMA = "vote_id bigint, created_at timestamp_ntz, post_id bigint, vote_ty
 INVALID_RECORD_SCHEMA = f"{SCHEMAS['vote_records']}, problem string"
 INVALID = "invalid"
 
-_ID = r"\A[0-9]{1,18}\z"
-_UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC\z"
+# The field of a record behind each column of a vote.
+_FIELDS = {"vote_id": "id", "created_at": "creation_date", "post_id": "post_id", "vote_type_id": "vote_type_id"}
 
 
 def vote_record_schema() -> StructType:
@@ -43,17 +44,8 @@ def conform_feed(records: DataFrame, schema: StructType, quarantine: str) -> Dat
 
 def parse_votes(records: DataFrame) -> DataFrame:
     """Add the typed fields of a vote and its ``problem``. Only records with a problem keep their JSON."""
-
-    def number(name: str) -> Column:
-        return F.when(F.col(name).rlike(_ID), F.col(name).cast("bigint"))
-
-    time = F.col("creation_date")
-    typed = {
-        "vote_id": number("id"),
-        "created_at": F.when(time.rlike(_UTC_TIME), F.substring(time, 1, 19).try_cast("timestamp_ntz")),
-        "post_id": number("post_id"),
-        "vote_type_id": number("vote_type_id"),
-    }
+    columns = StructType.fromDDL(VOTE_SCHEMA)
+    typed = {name: parse_feed_text(F.col(field), columns[name].dataType) for name, field in _FIELDS.items()}
     vote = F.struct(*(value.alias(name) for name, value in typed.items()))
     parsed = computed_once(conform_records(records, vote_record_schema()), {"vote": vote})
     problem = F.coalesce("problem", *(F.when(F.col("vote")[name].isNull(), INVALID) for name in typed))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, StructType
+from pyspark.sql.types import AtomicType, DataType, StructField, StructType
 
 from wareloom.functions.json_values import is_absent, kind_of, plain_values, value_as
 from wareloom.operators.columns import computed_once
 from wareloom.sinks.tables import write_quarantine
+from wareloom.sources.schema_files import SYMBOLS
 from wareloom.workspace import materialize
 
 UNREADABLE, INCOMPLETE, MISTYPED = "unreadable", "incomplete", "mistyped"
@@ -29,8 +30,9 @@ def conform_records(records: DataFrame, schema: StructType, column: str = "recor
         field.name: F.coalesce(_plain_value(plain, position, field.dataType), value_as(raw[field.name], field.dataType))
         for position, field in enumerate(schema)
     }
+    values = {field.name: among_symbols(values[field.name], field) for field in schema}
     table = computed_once(records, {"_plain": plain_values(text, schema)})
-    table = computed_once(_with_record(table, F.when(plain.isNull(), text)), values)
+    table = computed_once(with_parsed_record(table, F.when(plain.isNull(), text)), values)
 
     problem = F.when(record.isNull(), UNREADABLE)
     for field in schema:
@@ -56,7 +58,7 @@ def field_profile(records: DataFrame, column: str = "record_json") -> DataFrame:
     """Count records by top-level field name and kind of value. Unreadable ones count under a null name."""
     record = F.col("_record")
     fields = (
-        _with_record(records, F.col(column))
+        with_parsed_record(records, F.col(column))
         .where(record.isNull() | (F.size(record) > 0))
         .select(F.explode_outer(record).alias("field_name", "value"))
     )
@@ -64,11 +66,7 @@ def field_profile(records: DataFrame, column: str = "record_json") -> DataFrame:
     return fields.groupBy("field_name", value_kind).agg(F.count("*").alias("row_count"))
 
 
-def _plain_value(plain: Column, position: int, data_type: DataType) -> Column:
-    return plain[position].cast(data_type) if isinstance(data_type, AtomicType) else F.lit(None)
-
-
-def _with_record(records: DataFrame, text: Column) -> DataFrame:
+def with_parsed_record(records: DataFrame, text: Column) -> DataFrame:
     """Add ``_record``, a map from field name to variant that is null unless the text is one JSON object."""
     # Spark's parser ignores whatever follows the first value. So the text goes into an array, followed by
     # its own hash, which is the second element only if the text held one value and nothing else.
@@ -79,3 +77,12 @@ def _with_record(records: DataFrame, text: Column) -> DataFrame:
         F.try_variant_get("_sealed", "$[0]", "map<string,variant>"),
     )
     return computed_once(computed_once(records, {"_sealed": sealed}), {"_record": record}).drop("_sealed")
+
+
+def among_symbols(value: Column, field: StructField) -> Column:
+    """Give null for a value that is none of the field's symbols, if it is an enumeration."""
+    return F.when(value.isin(field.metadata[SYMBOLS]), value) if SYMBOLS in field.metadata else value
+
+
+def _plain_value(plain: Column, position: int, data_type: DataType) -> Column:
+    return plain[position].cast(data_type) if isinstance(data_type, AtomicType) else F.lit(None)

@@ -7,6 +7,9 @@ from pyspark.sql import types as T
 
 from wareloom import files
 
+# The key of a field's metadata that lists the values of an enumeration.
+SYMBOLS = "symbols"
+
 _AVRO_PRIMITIVES = {
     "boolean": T.BooleanType(),
     "int": T.IntegerType(),
@@ -15,6 +18,7 @@ _AVRO_PRIMITIVES = {
     "double": T.DoubleType(),
     "string": T.StringType(),
 }
+_AVRO_TIMESTAMPS = ("timestamp-millis", "timestamp-micros", "local-timestamp-millis", "local-timestamp-micros")
 
 
 def read_schema_file(spark: SparkSession, path: str) -> T.StructType:
@@ -23,18 +27,40 @@ def read_schema_file(spark: SparkSession, path: str) -> T.StructType:
 
 
 def schema_from_json(text: str) -> T.StructType:
-    """Convert the content of a schema file. An Avro field is nullable if it is a union with ``null``."""
+    """Convert the content of a schema file. An Avro field is nullable if it is a union with ``null``.
+
+    A top-level enumeration becomes a string with its ``SYMBOLS``, and a timestamp one without a zone. A type or
+    logical type without a counterpart is refused.
+    """
     match json.loads(text):
         case {"type": "struct"} as schema:
             return T.StructType.fromJson(schema)
-        case {"type": "record"} as schema:
-            return _from_avro(schema)
+        case {"type": "record", "fields": fields}:
+            return T.StructType([_top_level_field(field["name"], field["type"]) for field in fields])
         case _:
             raise ValueError("A schema file must hold an Avro record or a Spark struct")
 
 
+def _top_level_field(name: str, avro_type: str | list | dict, nullable: bool = False) -> T.StructField:
+    match avro_type:
+        case ["null", inner] | [inner, "null"]:
+            return _top_level_field(name, inner, nullable=True)
+        case {"type": "enum", "symbols": symbols}:
+            return T.StructField(name, T.StringType(), nullable, {SYMBOLS: symbols})
+        case _:
+            return T.StructField(name, _from_avro(avro_type), nullable)
+
+
 def _from_avro(avro_type: str | list | dict) -> T.DataType:
     match avro_type:
+        case {"type": "int", "logicalType": "date"}:
+            return T.DateType()
+        case {"type": "long", "logicalType": name} if name in _AVRO_TIMESTAMPS:
+            return T.TimestampNTZType()
+        case {"type": "bytes" | "fixed", "logicalType": "decimal", "precision": precision} if precision <= 38:
+            return T.DecimalType(precision, avro_type.get("scale", 0))
+        case {"logicalType": _}:
+            raise ValueError(f"Unsupported Avro logical type: {avro_type}")
         case str(name) | {"type": str(name)} if name in _AVRO_PRIMITIVES:
             return _AVRO_PRIMITIVES[name]
         case ["null", inner] | [inner, "null"]:
