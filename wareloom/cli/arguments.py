@@ -50,6 +50,13 @@ _ARGUMENTS = {
     "--date": {**_DATE, "required": True, "help": "the last snapshot date to merge"},
     "--cutoff": {"type": datetime.fromisoformat, "required": True, "help": "ignore rows delivered from then on"},
     "--schema-file": {"required": True, "metavar": "PATH", "help": "the target schema, as Avro or Spark JSON"},
+    "--replace": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("PATTERN", "TEXT"),
+        "help": "a repair by regular expression, in place of the usual repairs",
+    },
     "--every": {"metavar": "INTERVAL", "help": "keep running with a batch every, say, '1 minute'"},
     "--conf": {"type": setting, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Spark setting"},
 }
@@ -62,9 +69,11 @@ _COMMANDS = {
     "job": (commands.job, "job", *_JOB_INPUTS, *_JOB_OPTIONS),
     "run": (commands.run, "jobs", *_JOB_INPUTS, *_JOB_OPTIONS),
     "nightly": (commands.nightly, "--snapshots", "--types", "--strict", "--price-limit"),
+    "join-lines": (commands.join_lines, "--products", "--types", "--strict"),
     "load": (commands.load, "--input", *_LINE_FORMAT, "--strict"),
     "load-files": (commands.load_files, "--input"),
     "bad-lines": (commands.bad_lines, "--input", *_LINE_FORMAT),
+    "replay": (commands.replay, "--snapshots", "--replace"),
     "archive": (commands.archive, "--input", "--reload"),
     "upsert": (commands.upsert, "--source"),
     "as-of": (commands.as_of, "--source", "--date", "--cutoff"),
@@ -73,6 +82,7 @@ _COMMANDS = {
     "split-by-type": (commands.split_by_type, "--source"),
     "split-evenly": (commands.split_evenly, "--source", "--parts"),
     "conform": (commands.conform, "--input", "--schema-file"),
+    "feed": (commands.feed, "--input", "--schema-file"),
     "prices": (commands.prices, "--source"),
     "votes": (commands.votes, "--source"),
     "suggest": (commands.suggest, "target", "--source"),

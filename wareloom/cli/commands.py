@@ -2,8 +2,10 @@
 
 from argparse import Namespace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wareloom.models.product_type import suggest_types
 from wareloom.models.usual_price import suggest_prices
@@ -11,12 +13,14 @@ from wareloom.operators.bags import bag_difference
 from wareloom.plans.catalog.inputs import InputPaths
 from wareloom.plans.catalog.jobs import JOBS, JobOptions
 from wareloom.plans.catalog.nightly import refresh_catalog
-from wareloom.plans.catalog.runner import run_job, run_jobs
+from wareloom.plans.catalog.runner import inner_join_lines, run_job, run_jobs
+from wareloom.plans.feeds.schema_loads import load_feed
 from wareloom.plans.feeds.user_prices import extract_prices
 from wareloom.plans.feeds.votes import conform_feed, load_votes, stored_votes
-from wareloom.plans.history.current import apply_deliveries, catalog_known_at, stored_catalog
+from wareloom.plans.history.current import apply_new_files, catalog_known_at, stored_catalog
 from wareloom.plans.ingest.archive import SnapshotArchive
 from wareloom.plans.ingest.loads import load_clean_files, load_valid_lines, report_bad_lines
+from wareloom.plans.ingest.repairs import USUAL_REPAIRS, RepairableLoad
 from wareloom.plans.products.exports import export_balanced, export_by_type
 from wareloom.registry import STREAM_JOBS, all_queries
 from wareloom.sinks.delimited import write_delimited
@@ -46,6 +50,13 @@ def nightly(spark: SparkSession, args: Namespace) -> DataFrame:
     return refresh_catalog(spark, paths, args.output, args.price_limit, args.strict)
 
 
+def join_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Render every matching pair of a product and a type as one line of text."""
+    lines = inner_join_lines(spark, InputPaths(args.products, args.types), args.output, args.strict)
+    lines.write.mode("overwrite").text(f"{args.output}/lines")
+    return spark.read.schema(lines.schema).text(f"{args.output}/lines")
+
+
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load delimited files into a typed table."""
     return load_valid_lines(parse_lines(read_lines(spark, args.input), _line_format(args)), args.output, args.strict)
@@ -62,6 +73,16 @@ def bad_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     return report_bad_lines({args.kind: parsed}, f"{args.output}/quarantine")
 
 
+def replay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Repair the quarantined lines of a snapshot load and add those that now parse. Any input is loaded first."""
+    stored = RepairableLoad(spark, args.output)
+    if args.snapshots:
+        stored.load(read_snapshot_lines(spark, args.snapshots, numbered=True))
+    repairs = [partial(F.regexp_replace, pattern=pattern, replacement=text) for pattern, text in args.replace]
+    stored.replay(repairs or USUAL_REPAIRS)
+    return stored.table(recovered_only=True)
+
+
 def archive(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the missing dates of snapshot files to an archive, or load given dates again."""
     history, lines = SnapshotArchive(spark, args.output), read_snapshot_lines(spark, args.input)
@@ -75,8 +96,7 @@ def archive(spark: SparkSession, args: Namespace) -> DataFrame:
 def upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply the deliveries that a stored catalogue does not have yet."""
     catalog = stored_catalog(spark, args.output)
-    base, snapshots = (load_table(spark, args.source, name) for name in ("products", "product_snapshots"))
-    apply_deliveries(catalog, base, snapshots)
+    apply_new_files(catalog, args.source)
     return catalog.read()
 
 
@@ -125,6 +145,11 @@ def conform(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(conformed, f"{args.output}/table")
 
 
+def feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load a Parquet table of JSON records into a typed table, by a schema file."""
+    return load_feed(spark.read.parquet(*args.input), read_schema_file(spark, args.schema_file), f"{args.output}/records")
+
+
 def prices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the price records into a typed table of users and prices."""
     pairs = extract_prices(load_table(spark, args.source, "price_records"), f"{args.output}/quarantine")
