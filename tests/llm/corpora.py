@@ -20,8 +20,8 @@ ODD_TEXTS = [
     "one",
     "  Two\twords ",
     "12 34 !?",
-    "no break em  space  x \n\n y\x1c z ",
-    "nul\x00byte, 漢字かな and 🙂🙂 é é",
+    "no\u00a0break\u2003em  space \u00a0x \n\n y\x1c z ",
+    "nul\x00byte, 漢字かな and 🙂🙂 é e\u0301",
     "it's we'll 'd  'll ##  <|endoftext|> <s> <unk> <0x41>",
 ]
 # The names of the operators' working and result columns, and some that need quoting.

@@ -51,14 +51,17 @@ def test_estimates_for_large_sets_are_unbiased(spark):
 def test_a_sketch_is_the_start_of_all_hashes_in_order(spark):
     texts = [*ODD_TEXTS, *(counting(0, size) for size in range(0, 400, 7)), f"{counting(0, 80)} " * 50]
     documents = documents_of(spark, enumerate(texts))
-    for few, every, restored in documents.select(sketch("text", 8), sketch("text", 1000), from_hex(to_hex(sketch("text", 8)))).collect():
+    small = sketch("text", 8)
+    for few, every, restored in documents.select(small, sketch("text", 1000), from_hex(to_hex(small))).collect():
         assert few == restored == sorted(set(every))[:8]
 
 
 def test_parts_merge_into_the_sketch_of_the_whole(spark):
     parts = [(None, counting(first, first + 104)) for first in range(0, 3000, 100)] * 2 + [(1, "short"), (2, None)]
     wholes = [(None, counting(0, 3004)), (1, "short"), (2, "")]
-    of_parts, of_wholes = (documents_of(spark, rows).select("doc_id", sketch("text").alias("sketch")) for rows in (parts, wholes))
+    of_parts, of_wholes = (
+        documents_of(spark, rows).select("doc_id", sketch("text").alias("sketch")) for rows in (parts, wholes)
+    )
     halves = merge(sketch(F.lit(counting(0, 1504))), sketch(F.lit(counting(1500, 3004))))
 
     merged = merge_groups(with_clashing_columns(of_parts), "doc_id")

@@ -23,7 +23,9 @@ def nearest_by_scanning(codes, queries, k):
         yield from ((query_id, rank, vec_id, distance) for rank, (distance, vec_id) in enumerate(ranked[:k], 1))
 
 
-@pytest.mark.parametrize(("count", "length", "k"), [(1, 1, 1), (300, 1, 40), (3000, 8, 10), (500, 3, 500), (900, 21, 3)])
+@pytest.mark.parametrize(
+    ("count", "length", "k"), [(1, 1, 1), (300, 1, 40), (3000, 8, 10), (500, 3, 500), (900, 21, 3)]
+)
 def test_the_index_finds_what_a_scan_finds(monkeypatch, count, length, k):
     monkeypatch.setattr(hamming_search, "_CANDIDATES_AT_ONCE", 500)
     chance = np.random.default_rng(count)

@@ -31,7 +31,8 @@ def test_unseen_texts_are_identified_from_a_small_sample(spark, dimensions):
     training = labelled(spark, texts_in_all_languages(1, 100, 50))
     model = fit_languages(training, max_sample_bytes=20_000, dimensions=dimensions, steps=200)
     rows = [(text.upper(), language) for text, language in texts_in_all_languages(2, 50, 4)]
-    assert all(row.lang_pred == row.lang and not row.rejected for row in identify_languages(labelled(spark, rows), model).collect())
+    identified = identify_languages(labelled(spark, rows), model).collect()
+    assert all(row.lang_pred == row.lang and not row.rejected for row in identified)
 
 
 def test_the_whole_of_a_long_text_decides(spark, model):
@@ -41,13 +42,14 @@ def test_the_whole_of_a_long_text_decides(spark, model):
 
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):
-    documents = with_clashing_columns(labelled(spark, [(text, None) for text in [*ODD_TEXTS, "́", "γειά σου κόσμε"] * 2]))
+    texts = [*ODD_TEXTS, "\u0301", "γειά σου κόσμε"] * 2
+    documents = with_clashing_columns(labelled(spark, [(text, None) for text in texts]))
 
     identified = identify_languages(documents, model)
 
     results = {row.text: (row.lang_pred, row.score, row.rejected) for row in identified.collect()}
     undetermined = {text for text, result in results.items() if result == ("und", 0, True)}
-    assert undetermined == {None, "", " \t\r\n\x0b\x0c", "12 34 !?", "́"}
+    assert undetermined == {None, "", " \t\r\n\x0b\x0c", "12 34 !?", "\u0301"}
     assert all(results[text][0] in SYLLABLES for text in results.keys() - undetermined)
     assert results["γειά σου κόσμε"][2] and model.languages == sorted(SYLLABLES)
     assert_passed_through(identified, "score")

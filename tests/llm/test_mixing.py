@@ -80,7 +80,8 @@ def test_odd_rows_are_drawn_like_any_others(spark):
 
 def test_an_empty_table(documents):
     nothing = documents.limit(0)
-    assert mix_sources(nothing, temperature_weights(nothing)).collect() == mix_sources(nothing, WEIGHTS, 9).collect() == []
+    assert mix_sources(nothing, temperature_weights(nothing)).collect() == []
+    assert mix_sources(nothing, WEIGHTS, 9).collect() == []
 
 
 @pytest.mark.parametrize("weights", [{"web": -1}, {"web": 0.1234567891, "code": 0.5}])

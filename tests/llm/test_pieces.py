@@ -60,7 +60,8 @@ def test_ids_equal_those_of_the_library(model, library, monkeypatch):
     monkeypatch.setattr(pieces, "_LATTICE_BYTES", 20_000)
     chance = random.Random(1)
     fragments = [piece.replace("▁", " ") for piece in model.pieces]
-    texts = [text or "" for text in ODD_TEXTS] + [" " * size + "a" for size in range(40)] + ["a▁b", "=" * 777, "a" * 999]
+    texts = [text or "" for text in ODD_TEXTS] + ["a▁b", "=" * 777, "a" * 999]
+    texts += [" " * size + "a" for size in range(40)]
     texts += ["".join(chance.choices(fragments[:size], k=30)) for size in (300, 3000, None) for _ in range(300)]
 
     assert PieceEncoder(model).encode(pa.array(texts)).to_pylist() == library.encode(texts)
@@ -86,7 +87,8 @@ def test_any_ids_decode_as_in_the_library(model, library):
     chance = random.Random(2)
     choices = [0, 1, 2, 35, 259, 272, 28705, 28706, 198, 172, 229, 153, 243, 162]
     lists = [chance.choices(choices, k=chance.randrange(6)) for _ in range(3000)]
-    assert PieceDecoder(model).decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == list(map(library.decode, lists))
+    decoded = PieceDecoder(model).decode(pa.array(lists, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == list(map(library.decode, lists))
 
 
 def test_odd_rows_make_the_round_trip(spark, model, library):
@@ -95,7 +97,8 @@ def test_odd_rows_make_the_round_trip(spark, model, library):
 
     encoded = encode_pieces(documents, model)
 
-    expected = [(library.encode(text or ""), True, text or "") for text in texts] + [(library.encode("a b"), False, "a b")]
+    expected = [(library.encode(text or ""), True, text or "") for text in texts]
+    expected.append((library.encode("a b"), False, "a b"))
     assert_rows(decode_pieces(encoded, model).select("ids", "round_trip", "text"), expected)
     assert_passed_through(encoded, "ids")
     assert encode_pieces(documents.limit(0), model).collect() == []

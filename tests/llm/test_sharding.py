@@ -72,5 +72,6 @@ def test_the_query_measures_texts_in_bytes(spark, tmp_path):
     rows = document_shards(spark, str(tmp_path)).collect()
 
     contents = [(text or "").encode() for text in ODD_TEXTS * 4]
-    assert_rows([row[:4] for row in rows], [(i, len(data) + 1, zlib.crc32(data), "rows") for i, data in enumerate(contents)])
+    expected = [(doc_id, len(data) + 1, zlib.crc32(data), "rows") for doc_id, data in enumerate(contents)]
+    assert_rows([row[:4] for row in rows], expected)
     assert_even_and_gapless(rows, 16)

@@ -33,7 +33,7 @@ def library_encoder(name=BYTE_VOCABULARY):
 @pytest.mark.parametrize("name", [BYTE_VOCABULARY, "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_library_for_each_whole_text(name):
     encoder, encode = TextEncoder(definition(name)), library_encoder(name)
-    fragments = st.sampled_from([*"   \n\t\x1c\x85\xa0 　aZ9.'é漢🙂«", "'s", " the", "<|endoftext|>"])
+    fragments = st.sampled_from([*"   \n\t\x1c\x85\xa0\u2003\u3000aZ9.'é漢🙂«", "'s", " the", "<|endoftext|>"])
 
     @examples(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(fragments, max_size=12).map("".join), min_size=1, max_size=6))
@@ -49,21 +49,26 @@ def test_documents_and_sequences_come_back_in_order(spark, out, end_id, id_type)
     texts = [*ODD_TEXTS, "# ends with #", prose(chance, 30_000), *(prose(chance, size) for size in range(90))]
     rows = chance.sample(list(enumerate(texts)), len(texts))
     documents = with_clashing_columns(documents_of(spark, rows))
-    small_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 5}
+    small_tasks = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 5,
+    }
 
     with settings(spark, small_tasks):
         manifest = write_token_files(documents, str(out), vocabulary_path(BYTE_VOCABULARY), end_id, 16, batch_tokens=50)
 
     expected = [[*encode(text), end_id] for text in texts]
     starts = accumulate(map(len, expected), initial=0)
-    read = [(*row[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in read_token_documents(spark, str(out)).collect()]
+    stored = read_token_documents(spark, str(out)).collect()
+    read = [(*row[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in stored]
     assert sorted(read) == [(i, start, len(ids), ids) for i, (ids, start) in enumerate(zip(expected, starts))]
 
     parts = {row: TokenFile(str(out / "data" / row.file)) for row in sorted(manifest.collect())}
     sequences = [sequence for part in parts.values() for sequence in part]
     assert len(parts) > 1 and all(len(part) == row.sequences for row, part in parts.items())
     assert all(len(s.input_ids) == 16 and s.input_ids.dtype == id_type for s in sequences)
-    assert [i for s in sequences for i in s.input_ids[s.attention_mask.to_pylist()]] == [i for ids in expected for i in ids]
+    attended = [s.input_ids[s.attention_mask.to_pylist()] for s in sequences]
+    assert np.array_equal(np.concatenate(attended), np.concatenate(expected))
     assert [doc_id for s in sequences for doc_id in s.doc_ids.to_pylist()] == list(range(len(texts)))
     assert all(s.end_mask.true_count == len(s.doc_ids) for s in sequences)
 

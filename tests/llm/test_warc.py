@@ -26,7 +26,8 @@ def member(block, level=6, fields=b""):
 
 def blocks_by_splits(data, size, skip_damaged=False):
     archive = Archive(pa.BufferReader(data), "archive")
-    return [record.block for start in range(0, len(data), size) for record in archive.split(start, start + size, skip_damaged)]
+    splits = (archive.split(start, start + size, skip_damaged) for start in range(0, len(data), size))
+    return [record.block for records in splits for record in records]
 
 
 @pytest.mark.parametrize("split_bytes", [1, 2, 3, 50, 1000, 10**6])
@@ -76,7 +77,8 @@ def test_pages_come_back_with_each_payload_stored_once(spark, out, monkeypatch,
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(skew, "LEAST_HOT_ROWS", 5)
     bodies = [*ODD_TEXTS, "x" * 99, "é" * 50, prose(random.Random(3), 100_000)] * 2 + ["é" * 50] * 20
-    pages = with_clashing_columns(pages_of(spark, [(i, f"http://example.org/{i}", body) for i, body in enumerate(bodies)]))
+    rows = [(page_id, f"http://example.org/{page_id}", body) for page_id, body in enumerate(bodies)]
+    pages = with_clashing_columns(pages_of(spark, rows))
 
     manifest = write_warc(pages.repartition(3), str(out))
     records = read_warc(spark, data_folder(str(out)), split_bytes=20_000).collect()
@@ -104,7 +106,8 @@ def test_null_ids_repeated_rows_and_unsafe_urls(spark, out):
 
 
 def test_an_empty_table_gives_no_archive_and_a_folder_is_never_reused(spark, out):
-    assert write_warc(pages_of(spark, []), str(out)).collect() == read_warc(spark, data_folder(str(out))).collect() == []
+    assert write_warc(pages_of(spark, []), str(out)).collect() == []
+    assert read_warc(spark, data_folder(str(out))).collect() == []
     with pytest.raises(FileExistsError):
         write_warc(pages_of(spark, []), str(out))
 

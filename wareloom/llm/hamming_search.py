@@ -34,8 +34,9 @@ def sign_code(vector: Column) -> Column:
     """
 
     def byte_from(first: Column) -> Column:
-        positive = (F.nanvl(F.get(vector, first + bit), F.lit(0.0)) > 0 for bit in range(8))
-        return F.lpad(F.hex(sum(F.when(is_set, 128 >> bit).otherwise(0) for bit, is_set in enumerate(positive))), 2, "0")
+        elements = (F.nanvl(F.get(vector, first + bit), F.lit(0.0)) for bit in range(8))
+        byte = sum(F.when(element > 0, 128 >> bit).otherwise(0) for bit, element in enumerate(elements))
+        return F.lpad(F.hex(byte), 2, "0")
 
     digits = F.transform(F.sequence(F.lit(0), F.size(vector) - 1, F.lit(8)), byte_from)
     return F.when(F.size(vector) > 0, F.unhex(F.array_join(digits, "")))
@@ -61,7 +62,8 @@ def nearest_codes(
         raise ValueError("k must be at least 1")
     # Of equal codes only the k least ids can be in any answer. Spark applies this limit before it shuffles.
     among_equals = F.row_number().over(Window.partitionBy("code").orderBy("id"))
-    indexed = materialize(_usable(codes, key, code).withColumn("nth", among_equals).where(F.col("nth") <= k).drop("nth"))
+    numbered = _usable(codes, key, code).withColumn("nth", among_equals)
+    indexed = materialize(numbered.where(F.col("nth") <= k).drop("nth"))
     asked = materialize(_usable(queries, key, code))
 
     (index_bytes,) = indexed.agg(F.sum(F.length("code") + _ID_BYTES)).first()

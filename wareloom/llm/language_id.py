@@ -64,7 +64,7 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, scores], ["language", "score"])
 
     def _summed_logits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Sum over each text's subwords and count them. Sums commute with the output layer, so the narrower is summed."""
+        """Sum and count each text's subwords, before or after the output layer, whichever is narrower."""
         dimensions, languages = self.output.shape
         is_narrower = languages < dimensions
         table = self.embeddings @ self.output if is_narrower else self.embeddings
@@ -96,7 +96,8 @@ def fit_languages(
     """
     examples = documents.select(F.col(language).cast("string").alias("label"), valid_text(text).alias("item"))
     sample = sample_by_class(examples.where(F.col("item").rlike(r"\p{L}")), F.octet_length("item"), max_sample_bytes)
-    sample = sample.withColumn("lot", F.xxhash64("item")).toArrow().sort_by([("label", "ascending"), ("lot", "ascending")])
+    sample = sample.withColumn("lot", F.xxhash64("item")).toArrow()
+    sample = sample.sort_by([("label", "ascending"), ("lot", "ascending")])
     labels = sample["label"].combine_chunks().dictionary_encode()
     chance = np.random.default_rng(seed)
     # Embeddings start at zero, so subwords that were never seen speak for no language.
@@ -119,8 +120,9 @@ def identify_languages(
 ) -> DataFrame:
     """Add each row's ``lang_pred`` and ``score``, and ``rejected`` for ``und`` or a score below ``least_score``."""
     prediction = model.predict(text)
-    rejected = (prediction["language"] == UNDETERMINED) | (prediction["score"] < least_score)
-    return documents.withColumns({"lang_pred": prediction["language"], "score": prediction["score"], "rejected": rejected})
+    language, score = prediction["language"], prediction["score"]
+    rejected = (language == UNDETERMINED) | (score < least_score)
+    return documents.withColumns({"lang_pred": language, "score": score, "rejected": rejected})
 
 
 @dataclass(frozen=True)

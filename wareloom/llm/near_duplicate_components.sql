@@ -6,7 +6,8 @@ words AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
     FROM words WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),

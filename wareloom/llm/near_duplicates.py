@@ -3,8 +3,8 @@
 1. One pass over the texts gives each a signature. Texts with equal shingle sets go on as one.
 2. Signatures that share a band are candidates. Their hashes are compared batch by batch, and a pair is pruned as
    soon as the posterior probability that it reaches the threshold is negligible.
-3. The surviving pairs connect documents into clusters. Only the texts in those are shuffled, and within a cluster
-   the survivors are verified on their full shingle sets.
+3. The surviving pairs connect documents into clusters. The texts of a cluster are brought together, and its
+   survivors are verified on their full shingle sets.
 4. The connected components of the verified links are the groups.
 
 No bucket or cluster is capped; ``group_linking`` spreads large ones over many tasks.
@@ -52,9 +52,9 @@ def near_duplicate_groups(
         sketches = materialize(_sketches(texts, similarity), scratch)
         linkable = sketches.where(F.col("id").isNotNull() & (F.col("size") > 0))
         copies = materialize(_copies(linkable, scratch), scratch)
-        originals = materialize(linkable.join(copies, ["id", "digest"], "left_anti").dropDuplicates(["id", "digest"]), scratch)
+        originals = linkable.join(copies, ["id", "digest"], "left_anti").dropDuplicates(["id", "digest"])
 
-        candidates = _banded_candidates(originals, similarity, scratch)
+        candidates = _banded_candidates(materialize(originals, scratch), similarity, scratch)
         survivors = link_within_groups(candidates, partial(_prune, similarity, least_matches), block_bytes, scratch)
         clustered = _clustered_texts(texts, connected_components(survivors, folder=scratch), scratch)
         links = link_within_groups(clustered, partial(_verify, similarity, least_matches), block_bytes, scratch)
@@ -123,7 +123,9 @@ def _banded_candidates(sketches: DataFrame, similarity: Similarity, scratch: str
     ordinary, hot = split_hot_keys(bands, "group")
     bucket_size = F.count("*").over(Window.partitionBy("group"))
     shared = ordinary.withColumn("members", bucket_size).where(F.col("members") > 1).drop("members")
-    buckets = (shared if hot is None else shared.unionByName(hot)).groupBy("id").agg(F.collect_set("group").alias("groups"))
+    if hot is not None:
+        shared = shared.unionByName(hot)
+    buckets = shared.groupBy("id").agg(F.collect_set("group").alias("groups"))
     candidates = materialize(sketches.select("id", "size", "signature").join(buckets, "id"), scratch)
     return candidates.select(
         F.explode("groups").alias("group"),

@@ -27,7 +27,9 @@ class BestScore:
         """Return the best score up to each position."""
         return np.zeros(positions)
 
-    def relax(self, best: np.ndarray, last: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> None:
+    def relax(
+        self, best: np.ndarray, last: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray
+    ) -> None:
         """Settle the given end positions, all of whose edges are among those given."""
         totals = best[starts] + self.scores[pieces]
         order = np.lexsort((starts, -totals, ends))
@@ -76,7 +78,9 @@ class MergeOrder:
         """Return an empty memo of pairs. An entry is twice the pair's key, plus one if the pair may be neighbours."""
         return np.full(min(_MEMO_SLOTS, 4 * positions + 1), -1)
 
-    def relax(self, memo: np.ndarray, last: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> None:
+    def relax(
+        self, memo: np.ndarray, last: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray
+    ) -> None:
         """Settle the given end positions, all of whose edges are among those given."""
         keys = last[starts] * np.int64(self.count) + pieces
         entries = memo[keys % len(memo)]

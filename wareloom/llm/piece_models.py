@@ -40,7 +40,8 @@ class PieceModel:
         processor = SentencePieceProcessor(model_proto=serialized)
         parts = dict(_fields(serialized))
         trainer, normalizer = (dict(_fields(parts.get(number, b""))) for number in (_TRAINER, _NORMALIZER))
-        types = [dict(_fields(piece)).get(_PIECE_TYPE, _NORMAL) for part, piece in _fields(serialized) if part == _PIECES]
+        entries = (dict(_fields(entry)) for part, entry in _fields(serialized) if part == _PIECES)
+        types = [entry.get(_PIECE_TYPE, _NORMAL) for entry in entries]
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX):
             raise ValueError("Only unigram and BPE models that put the space before a word are supported")

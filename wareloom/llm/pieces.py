@@ -174,7 +174,8 @@ class PieceDecoder:
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """Return the text of each list."""
         sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        parts = (self._decode(lists[first:end], sizes[first:end]) for first, end in spans(offsets_of(sizes), _IDS_AT_ONCE))
+        cuts = spans(offsets_of(sizes), _IDS_AT_ONCE)
+        parts = (self._decode(lists[first:end], sizes[first:end]) for first, end in cuts)
         return pa.chunked_array(parts, pa.string()).combine_chunks()
 
     def _decode(self, lists: pa.ListArray, sizes: np.ndarray) -> pa.Array:
@@ -191,4 +192,4 @@ class PieceDecoder:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([_ESCAPED_BYTE.sub("�", text) for text in escaped], pa.string())
+            return pa.array([_ESCAPED_BYTE.sub("\ufffd", text) for text in escaped], pa.string())

@@ -35,7 +35,7 @@ _NEUTRAL_WORDS = 50
 # it the calibration sees the logarithm of the ratio.
 _ORDINARY_RATIO = 0.03
 _SLICE_BYTES = 16 * MIB
-_VOCABULARY_BYTES = MIB // 2
+_VOCABULARY_BYTES = MIB
 
 
 @dataclass(frozen=True)
@@ -82,8 +82,9 @@ def fit_toxicity(
     chosen = sample_by_class(verdicts, F.lit(1), max_examples)
     texts = documents.select(F.col(key).alias("item"), valid_text(text).alias("text")).join(F.broadcast(chosen), "item")
     fold = F.pmod(F.xxhash64("text"), _FOLDS).cast("int")
+    distinct = texts.groupBy("text").agg(F.max("label").alias("label")).withColumn("fold", fold)
     with scratch_folder(documents.sparkSession) as scratch:
-        examples = materialize(texts.groupBy("text").agg(F.max("label").alias("label")).withColumn("fold", fold), scratch)
+        examples = materialize(distinct, scratch)
         counts = count_ngrams(*_widespread_words(examples, max_words, longest_word), order)
         ratios, outcomes = _out_of_fold(examples, SpellingModels.estimate(counts, _emphasis_without_each_fold))
     class_sizes = dict(verdicts.groupBy("label").count().collect())
@@ -150,11 +151,12 @@ def _emphasis_without_each_fold(occurrences: np.ndarray) -> np.ndarray:
 
 def _ratios_per_word(spelling: SpellingModels, words: Words) -> np.ndarray:
     """Return each text's length-normalised log-likelihood ratio under each pair of models, on a compressed scale."""
-    parts = map(spelling.log_likelihoods, slices(words.vocabulary, _VOCABULARY_BYTES))
+    parts = map(spelling.log_likelihoods, slices(words.vocabulary, _VOCABULARY_BYTES // spelling.count))
     likelihoods = np.vstack([np.zeros((0, spelling.count)), *parts])
     ratios = (likelihoods[:, 1::2] - likelihoods[:, 0::2]).astype(np.float32)
     lengths = np.diff(words.offsets)[:, None] + _NEUTRAL_WORDS
-    return np.arcsinh(sums(ratios.take(words.codes, axis=0), words.offsets) / lengths / _ORDINARY_RATIO)
+    totals = np.column_stack([sums(column[words.codes], words.offsets) for column in ratios.T])
+    return np.arcsinh(totals / lengths / _ORDINARY_RATIO)
 
 
 def _out_of_fold(examples: DataFrame, spelling: SpellingModels) -> tuple[np.ndarray, np.ndarray]:

@@ -101,7 +101,8 @@ def _record(page: dict, date: str, content_type: str) -> bytes:
         PAGE_ID: page["id"],
     }
     if refers_to is not None:
-        fields |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": record_id(refers_to), REFERS_TO_PAGE_ID: refers_to}
+        fields["WARC-Profile"] = _REVISIT_PROFILE
+        fields |= {"WARC-Refers-To": record_id(refers_to), REFERS_TO_PAGE_ID: refers_to}
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     return _head("WARC/1.1", fields) + block + b"\r\n\r\n"
 
