@@ -1,31 +1,38 @@
 """From raw documents to token ids: drop toxic, unidentifiable and near-duplicate texts, mix the sources, encode.
 
 A stage takes what its predecessor kept and the corpus folder, from whose labelled documents its model learns.
+
+    python corpus_pipeline.py --source corpus --output tokens
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.llm.corpus import limit_arrow_batches, load_corpus_table, vocabulary_path
-from wareloom.llm.language_id import LEAST_SCORE
+from wareloom.llm.language_id import identify_languages
 from wareloom.llm.mixing import mix_sources, temperature_weights
 from wareloom.llm.near_duplicates import drop_near_duplicates
 from wareloom.llm.piece_models import PieceModel
 from wareloom.llm.pieces import encode_pieces
 from wareloom.llm.queries import PIECE_VOCABULARY, language_model, toxicity_model
 from wareloom.llm.rows import pack, unpack
-from wareloom.llm.toxicity import THRESHOLD
-from wareloom.workspace import materialize, scratch_folder
+from wareloom.llm.toxicity import score_toxicity
+from wareloom.session import build_session
+from wareloom.workspace import materialize, new_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Null and empty texts stay."""
-    return docs.where(toxicity_model(spark, sf_dir).score("text") < THRESHOLD)
+    scored = score_toxicity(pack(docs, text=F.col("text")), toxicity_model(spark, sf_dir))
+    return unpack(scored.where(F.col("predicted") == 0))
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is doubtful, among them all whose text is null or has no letter."""
-    return docs.where(language_model(spark, sf_dir).predict("text")["score"] >= LEAST_SCORE)
+    identified = identify_languages(pack(docs, text=F.col("text")), language_model(spark, sf_dir))
+    return unpack(identified.where(~F.col("rejected")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +68,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
-    docs = load_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents, and return the result from the shared folder."""
+    return run_into(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Write the result to a new Parquet table. The tables between the stages are removed when it is complete."""
+    docs = load_corpus_table(spark, source, "documents")
     *earlier, (_, last) = STAGES
-    with scratch_folder(spark) as scratch:
+    with scratch_scope(spark):
         for _, stage in earlier:
-            docs = materialize(stage(spark, docs, sf_dir), scratch)
-        return materialize(last(spark, docs, sf_dir))
+            docs = materialize(stage(spark, docs, source))
+        last(spark, docs, source).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--source", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the new Parquet table")
+    arguments = parser.parse_args()
+    run_into(build_session("corpus pipeline"), arguments.source, arguments.output).show()
+
+
+if __name__ == "__main__":
+    main()
