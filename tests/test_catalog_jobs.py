@@ -112,7 +112,7 @@ def test_a_rerun_in_the_other_file_mode_leaves_no_old_rows(spark, shop, out):
 
 
 def test_files_that_are_not_an_earlier_output_are_left_alone(spark, shop, out):
-    foreign = {out / "a" / "select_products.csv": "Notes", out / "b" / "select_products" / "mine.csv": PRICE_LIST_HEADER}
+    foreign = {out / "a/select_products.csv": "Notes", out / "b/select_products/mine.csv": PRICE_LIST_HEADER}
     for path, header in foreign.items():
         write_file(path, header, [("keep",)])
 
@@ -124,7 +124,12 @@ def test_files_that_are_not_an_earlier_output_are_left_alone(spark, shop, out):
 
 @pytest.mark.parametrize(
     ("job", "stored_rows"),
-    [("catalog_export", []), ("catalog_search", [1 + 2]), ("type_totals", [4, 3 + 2]), ("catalog_four_joins", [4, 7 + 2])],
+    [
+        ("catalog_export", []),
+        ("catalog_search", [1 + 2]),
+        ("type_totals", [4, 3 + 2]),
+        ("catalog_four_joins", [4, 7 + 2]),
+    ],
 )
 def test_a_job_stores_only_the_bad_lines_and_what_it_needs(spark, shop, tmp_path, out, job, stored_rows):
     write_file(Path(shop.products[0]), PRODUCT_HEADER, [*PRODUCTS, (8, "rice", 1, "x"), (8, "rice", 1, "x")])

@@ -77,10 +77,8 @@ def test_a_brand_moves_the_price_wherever_it_stands_and_nothing_is_shuffled(spar
 
 def test_one_more_example_hardly_moves_a_score(spark):
     products = [(number, "thing", 1, 10**7 if number == 0 else (50, 200)[number % 2]) for number in range(101)]
-    scores = [
-        flag_prices(table_of(spark, "products", products[:count]), table_of(spark, "product_snapshots", [])).first().score
-        for count in (99, 101)
-    ]
+    snapshots = table_of(spark, "product_snapshots", [])
+    scores = [flag_prices(table_of(spark, "products", products[:size]), snapshots).first().score for size in (99, 101)]
     assert scores[0] == pytest.approx(scores[1], rel=0.02)
 
 

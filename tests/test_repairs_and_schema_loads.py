@@ -15,23 +15,24 @@ from wareloom.sources.schema_files import schema_from_json
 
 NOTHING = (None,) * 4
 REPLAYED = {
-    "1, Oak chair,2, 30": ("recovered", 1, "Oak chair", 2, 30),
+    "1,\u00a0Oak\u00a0chair,2,\u00a030": ("recovered", 1, "Oak chair", 2, 30),
     "2;lamp;3;40": ("recovered", 2, "lamp", 3, 40),
     "3;a,b;3;40": ("bad", *NOTHING),
     '4, "pots, pans", 5, 60': ("recovered", 4, '"pots pans"', 5, 60),
     '5, "a,b" 12" rule, 5, 60': ("recovered", 5, '"ab" 12" rule', 5, 60),
     '6, 12" rule, steel, 5, 60': ("bad", *NOTHING),
-    " ": ("skipped", *NOTHING),
+    "\u00a0": ("skipped", *NOTHING),
     "ProductId; ProductName; ProductTypeId; Price": ("skipped", *NOTHING),
 }
 LINES = [
     ("a.csv", number, line, date(2025, 1, 2), datetime(2025, 1, 2))
-    for number, line in enumerate([*REPLAYED, *REPLAYED, "7,valid name,1,1", ""])
+    for number, line in enumerate([*REPLAYED, *REPLAYED, "7,valid\u00a0name,1,1", ""])
 ]
 
 
 def avro(**types):
-    return schema_from_json(json.dumps({"type": "record", "fields": [{"name": n, "type": t} for n, t in types.items()]}))
+    fields = [{"name": name, "type": avro_type} for name, avro_type in types.items()]
+    return schema_from_json(json.dumps({"type": "record", "fields": fields}))
 
 
 def test_each_bad_line_is_recovered_skipped_or_left(spark, tmp_path):
@@ -54,7 +55,7 @@ def test_a_stopped_or_repeated_replay_loses_and_doubles_nothing(spark, out, monk
     stored.replay()
     stored.replay()
 
-    names = ["Oak chair", "lamp", '"pots pans"', '"ab" 12" rule'] * 2 + ["valid name"]
+    names = ["Oak chair", "lamp", '"pots pans"', '"ab" 12" rule'] * 2 + ["valid\u00a0name"]
     assert_rows(stored.table().select("product_name"), zip(names))
     assert_rows(stored.quarantine().select("line"), zip(["3;a,b;3;40", '6, 12" rule, steel, 5, 60'] * 2))
 

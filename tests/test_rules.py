@@ -1,3 +1,4 @@
+from math import nan
 from operator import add, or_
 
 import pytest
@@ -58,7 +59,8 @@ def test_label_codes_end_in_their_check_digit(product_id, code):
 
 @pytest.mark.parametrize("count_repeats", [False, True])
 def test_a_hot_key_and_the_null_key_are_reduced_exactly(spark, count_repeats):
-    key, price = "case id % 3 when 0 then 7 when 1 then null else 8 end", "if(id % 3 = 2, null, int(2147483647 - id % 30))"
+    key = "case id % 3 when 0 then 7 when 1 then null else 8 end"
+    price = "if(id % 3 = 2, null, int(2147483647 - id % 30))"
     table = spark.range(90_000, numPartitions=9).selectExpr(f"{key} as key", f"{price} as price")
     schema = "rows bigint, total bigint, top array<int>"
 
@@ -74,7 +76,7 @@ def test_a_hot_key_and_the_null_key_are_reduced_exactly(spark, count_repeats):
 
 def test_a_group_rule_streams_each_side_in_the_order_named(spark):
     long_side = spark.range(30_000, numPartitions=5).selectExpr("double('nan') as key", "-id as rank", "id")
-    short_side = literal_table(spark, [(float("nan"), "b"), (float("nan"), None), (None, "c")], "key double, tag string")
+    short_side = literal_table(spark, [(nan, "b"), (nan, None), (None, "c")], "key double, tag string")
 
     def summary(numbers, tags):
         yield [row["id"] for _, row in zip(range(2), numbers)], [row["tag"] for row in tags]
@@ -82,7 +84,8 @@ def test_a_group_rule_streams_each_side_in_the_order_named(spark):
     tables, schema = {"numbers": long_side, "tags": short_side}, "ids array<bigint>, tags array<string>"
     result = map_groups(tables, "key", summary, schema, {"numbers": "rank", "tags": "tag"})
 
-    assert_rows(result.selectExpr("string(key)", "ids", "tags"), [("NaN", [29_999, 29_998], [None, "b"]), (None, [], ["c"])])
+    expected = [("NaN", [29_999, 29_998], [None, "b"]), (None, [], ["c"])]
+    assert_rows(result.selectExpr("string(key)", "ids", "tags"), expected)
     with pytest.raises(PythonException, match="numbers must be read before those of tags"):
         map_groups(tables, "key", lambda numbers, tags: [(len([*tags, *numbers]),)], "rows int").collect()
 

@@ -103,7 +103,8 @@ def test_small_parts_are_folded_without_rewriting_a_large_one(spark, sums, monke
 
 
 def test_recent_keys_and_one_old_key_read_only_part_of_the_state(spark, sums):
-    sums.upsert(spark.range(10**6, numPartitions=1).selectExpr("id * 7919 % 1000000 as key", "1L as amount"), "base", unique=True)
+    shuffled = spark.range(10**6, numPartitions=1).selectExpr("id * 7919 % 1000000 as key", "1L as amount")
+    sums.upsert(shuffled, "base", unique=True)
     wanted = [3, *range(999_000, 1_000_100, 2), None]
 
     found = sums.lookup(literal_table(spark, [(key,) for key in wanted], "key bigint"))

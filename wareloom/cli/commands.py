@@ -147,7 +147,8 @@ def conform(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a Parquet table of JSON records into a typed table, by a schema file."""
-    return load_feed(spark.read.parquet(*args.input), read_schema_file(spark, args.schema_file), f"{args.output}/records")
+    schema = read_schema_file(spark, args.schema_file)
+    return load_feed(spark.read.parquet(*args.input), schema, f"{args.output}/records")
 
 
 def prices(spark: SparkSession, args: Namespace) -> DataFrame:

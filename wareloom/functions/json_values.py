@@ -48,14 +48,17 @@ def plain_values(text: Column, schema: T.StructType) -> Column:
 
     A feed's producer writes nearly all records that way, and matching them is much cheaper than parsing them.
     """
-    are_plain = (field.dataType in _PLAIN_VALUE and field.name.isidentifier() and not field.metadata for field in schema)
-    if not schema or not all(are_plain):
+    if not schema or not all(map(_is_plain, schema)):
         return F.lit(None).cast("array<string>")
     layout = r"\A\{" + ", ?".join(f'"{field.name}": ?{_PLAIN_VALUE[field.dataType]}' for field in schema) + r"\}\z"
     between_quotes = '"'.join(f"${number}" for number in range(1, len(schema) + 1))
     return F.when(text.rlike(layout), F.split(F.regexp_replace(text, layout, between_quotes), '"'))
 
 
+def _is_plain(field: T.StructField) -> bool:
+    return field.dataType in _PLAIN_VALUE and field.name.isidentifier() and not field.metadata
+
+
 def _kind_holding(data_type: T.DataType) -> str:
     match data_type:
         case T.NumericType():

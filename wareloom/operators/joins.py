@@ -61,7 +61,8 @@ def matching_rows(table: DataFrame, wanted: DataFrame) -> DataFrame:
     files that are sorted by it only the pages near those are read. For few keys nothing is shuffled.
     """
     first = wanted.columns[0]
-    near = " OR ".join(f"(`{first}` >= {low}L AND `{first}` <= {high}L)" for low, high in _covering_ranges(wanted, first))
+    ranges = _covering_ranges(wanted, first)
+    near = " OR ".join(f"(`{first}` >= {low}L AND `{first}` <= {high}L)" for low, high in ranges)
     return join_by_size(table.where(near or "false"), wanted.distinct(), wanted.columns, "left_semi")
 
 

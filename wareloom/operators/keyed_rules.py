@@ -55,8 +55,8 @@ def combine_per_key[State](
         states = (_repeated(combine, lift(*values), repeats) for *values, repeats in rows)
         yield (pickle.dumps(reduce(combine, states, start)),)
 
-    counted = count_values(table, table.columns, "_repeats") if count_repeats else table.withColumn("_repeats", F.lit(1))
-    states = _per_key(_keyed(counted, keys, *values, "_repeats"), reduce_rows, "state binary")
+    counted = count_values(table, table.columns, "_times") if count_repeats else table.withColumn("_times", F.lit(1))
+    states = _per_key(_keyed(counted, keys, *values, "_times"), reduce_rows, "state binary")
     if not keys:
         # The starting state is a row of its own, so that an empty table has a result too.
         states = states.union(_keyed(table.sparkSession.range(1, numPartitions=1), keys, F.lit(pickle.dumps(start))))

@@ -51,7 +51,8 @@ def convert_feed(records: DataFrame, schema: T.StructType, column: str = "record
 
     Only a nullable field may be missing or null. A record with a fault keeps its JSON, and no other does.
     """
-    if taken := {name.lower() for name in schema.names} & {name.lower() for name in (*records.columns, "fault", "output")}:
+    others = {name.lower() for name in (*records.columns, "fault", "output")}
+    if taken := {name.lower() for name in schema.names} & others:
         raise ValueError(f"The schema's fields {sorted(taken)} clash with other columns")
     text, record, values = F.col(column), F.col("_record"), F.col("_values")
     raw = {field.name: F.try_element_at(record, F.lit(field.name)) for field in schema}

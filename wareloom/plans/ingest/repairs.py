@@ -21,7 +21,7 @@ _PLACE_SCHEMA = "source_file string, line_no bigint, snapshot_date date"
 
 def plain_spaces(line: Column) -> Column:
     """Turn no-break spaces into spaces."""
-    return F.translate(line, " ", " ")
+    return F.translate(line, "\u00a0", " ")
 
 
 def semicolons_to_commas(line: Column) -> Column:
@@ -55,7 +55,7 @@ class RepairableLoad:
 
     def load(self, lines: DataFrame) -> None:
         """Replace the table and the quarantine by what numbered, dated lines give."""
-        self._publish(lines, (), latest_release(self.spark, self.folder), kept_parts=[])
+        self._publish(lines, (), latest_release(self.spark, self.folder), kept=[])
 
     def replay(self, repairs: Iterable[Repair] = USUAL_REPAIRS) -> None:
         """Repair the quarantined lines by each rule in turn, and move those that are now valid to the table.
@@ -74,14 +74,15 @@ class RepairableLoad:
         """Return the lines that are still bad."""
         return self._quarantine(self._current())
 
-    def _publish(self, lines: DataFrame, repairs: Iterable[Repair], after: Release | None, kept_parts: list[str]) -> None:
+    def _publish(self, lines: DataFrame, repairs: Iterable[Repair], after: Release | None, kept: list[str]) -> None:
         repaired = reduce(lambda line, repair: repair(line), repairs, F.col("line"))
-        parsed = parse_lines(lines.select(*_PLACE, F.col("line").alias("original"), repaired.alias("line")), PRODUCT_FORMAT)
+        both = lines.select(*_PLACE, F.col("line").alias("original"), repaired.alias("line"))
+        parsed = parse_lines(both, PRODUCT_FORMAT)
         still_bad = F.when(F.col("status") == BAD, F.col("original")).alias("line")
         rows = parsed.table.select(*_PLACE, *PRODUCT_FORMAT.schema.names, still_bad, "status")
         with publish(self.spark, self.folder, after) as draft:
             rows.where(F.col("status") != SKIPPED).write.parquet(f"{draft.path}/rows", partitionBy="status")
-            draft.manifest["parts"] = [*kept_parts, draft.name]
+            draft.manifest["parts"] = [*kept, draft.name]
 
     def _current(self) -> Release:
         if (current := latest_release(self.spark, self.folder)) is None:
@@ -103,7 +104,8 @@ def quarantine_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored.load(load_table(spark, sf_dir, "snapshot_lines"))
     once_bad = stored.quarantine().select(*_PLACE)
     stored.replay()
-    outcome = F.when(F.col("product_id").isNotNull(), "recovered").when(F.col("line").isNotNull(), BAD).otherwise(SKIPPED)
+    is_loaded, is_quarantined = F.col("product_id").isNotNull(), F.col("line").isNotNull()
+    outcome = F.when(is_loaded, "recovered").when(is_quarantined, BAD).otherwise(SKIPPED)
     return (
         once_bad.join(stored.table(recovered_only=True), _PLACE, "left")
         .join(stored.quarantine(), _PLACE, "left")

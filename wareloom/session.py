@@ -9,6 +9,8 @@ from pyspark.util import inheritable_thread_target
 
 CONCURRENT_ACTIONS = 4
 DEFAULT_SETTINGS = {
+    # Recording the Python line of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",

@@ -124,9 +124,8 @@ def _is_earlier_output(spark: SparkSession, path: str, header: str, written: str
     """Tell whether a path holds this sink's files under the same header, and nothing else."""
     if path == written or not files.exists(spark, path):
         return False
-    if not all(name == basename(path) or name.startswith(("part-", "_", ".")) for name in files.list_names(spark, path)):
-        return False
-    return spark.read.text(path).first() == (header,)
+    others = [name for name in files.list_names(spark, path) if not name.startswith(("part-", "_", "."))]
+    return others in ([], [basename(path)]) and spark.read.text(path).first() == (header,)
 
 
 def _save_as(rows: DataFrame, options: Mapping[str, str], path: str, suffix: str, single_file: bool) -> str:

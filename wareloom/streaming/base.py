@@ -88,8 +88,8 @@ class AppendJob(StreamJob):
 
     def output(self, name: str) -> DataFrame:
         """Return the committed rows of one output."""
-        path = f"{self.folder}/rows"
-        rows = scan_folders(self.spark, [path] if files.exists(self.spark, path) else [], f"{self.schema}, output string")
+        folders = [path for path in [f"{self.folder}/rows"] if files.exists(self.spark, path)]
+        rows = scan_folders(self.spark, folders, f"{self.schema}, output string")
         return rows.where(F.col("output") == name).drop("output", "batch")
 
 

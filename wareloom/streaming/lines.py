@@ -63,9 +63,10 @@ def stream_catalog_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _checked_lines(lines: DataFrame) -> DataFrame:
     parsed = parse_lines(number_landed_lines(lines), PRODUCT_FORMAT).table.where(F.col("status") != SKIPPED)
+    undated = F.when(F.col("snapshot_date").isNull(), "snapshot_date")
     is_bad = F.col("bad_field").isNotNull()
     return (
-        parsed.withColumn("bad_field", F.coalesce("bad_field", F.when(F.col("snapshot_date").isNull(), "snapshot_date")))
+        parsed.withColumn("bad_field", F.coalesce("bad_field", undated))
         .withColumns({"line": F.when(is_bad, F.col("line")), "output": F.when(is_bad, "quarantine").otherwise("valid")})
         .drop("status")
     )
