@@ -76,6 +76,16 @@ def test_hot_keys_may_be_on_either_side_or_on_both(spark):
     assert_rows(salted_join(left, right, "key", both_sides=True), left.join(right, "key"))
 
 
+@pytest.mark.parametrize("how", joins.JOIN_KINDS)
+def test_hot_keys_of_the_left_side_are_split_in_every_kind_of_join(spark, lopsided, how):
+    labels = spark.range(0, 4000, 2).selectExpr("int(id) as key", "-id as label")
+
+    pairs = joins.join_pairs(lopsided, labels, "key", how=how)
+
+    assert_rows(pairs.select("lhs.id", "rhs.label"), lopsided.join(labels, "key", how).drop("key"))
+    assert largest_task_share(pairs) < 0.25
+
+
 @pytest.mark.parametrize(("how", "both_sides"), [("full", False), ("left", True)])
 def test_a_join_that_keeps_a_copied_side_is_refused(lopsided, how, both_sides):
     with pytest.raises(ValueError, match="cannot be salted"):

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wareloom.functions.numbers import total
+from wareloom.operators.bags import union_all
 from wareloom.operators.columns import Names, as_list, key_by
-from wareloom.operators.skew import salted_join
+from wareloom.operators.skew import in_hot_buckets, salted_join
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
@@ -76,11 +77,12 @@ def join_pairs(
 ) -> DataFrame:
     """Join two tables into pairs of whole rows, ``lhs`` and ``rhs``. A missing side is null as a whole.
 
-    Put the larger or more skewed table on the right: hot keys are salted there, and on the left too unless
-    unmatched right rows are kept. ``small_left`` says that the left table is worth measuring for a broadcast.
+    Put the larger table on the right. Hot keys are salted on both sides. ``small_left`` says that the left table is
+    worth measuring for a broadcast.
 
     A side whose unmatched rows are kept can be neither broadcast nor copied to shards. So the unmatched left
-    rows come from a second join, with only the distinct keys of the right side.
+    rows come from a second join, with only the distinct keys of the right side. The unmatched right rows do so too
+    if the left side has a hot key.
     """
     keep_left, keep_right = kept_sides(how)
     left_keys, right_keys = as_list(left_on), as_list(right_on or left_on)
@@ -90,17 +92,21 @@ def join_pairs(
     lhs = left.select(*left_keys, F.struct("*")).toDF(*keys, "lhs")
     rhs = right.select(*right_keys, F.struct("*")).toDF(*keys, "rhs")
 
-    main_kind, used_keys = "left" if keep_right else "inner", rhs.select(*keys)
+    main_kind = "left" if keep_right else "inner"
     if small_left and fits_broadcast(lhs):
-        pairs = rhs.join(F.broadcast(lhs), keys, main_kind)
-        # The keys that both sides share are no larger than the left side.
-        used_keys = F.broadcast(used_keys.join(F.broadcast(lhs), keys, "left_semi").distinct())
+        parts = [rhs.join(F.broadcast(lhs), keys, main_kind)]
+        if keep_left:
+            # The keys that both sides share are no larger than the left side.
+            used_keys = rhs.select(*keys).join(F.broadcast(lhs), keys, "left_semi").distinct()
+            parts.append(lhs.join(F.broadcast(used_keys), keys, "left_anti"))
     else:
-        pairs = salted_join(rhs, lhs, keys, main_kind, both_sides=not keep_right)
-        used_keys = used_keys.distinct()
-    if keep_left:
-        pairs = pairs.unionByName(lhs.join(used_keys, keys, "left_anti"), allowMissingColumns=True)
-    return pairs.select("lhs", "rhs")
+        if keep_right and in_hot_buckets(lhs, keys)[0] is not None:
+            parts = [salted_join(rhs, lhs, keys, both_sides=True), _unmatched(rhs, lhs, keys)]
+        else:
+            parts = [salted_join(rhs, lhs, keys, main_kind, both_sides=not keep_right)]
+        if keep_left:
+            parts.append(_unmatched(lhs, rhs, keys))
+    return union_all(parts, fill_missing=True).select("lhs", "rhs")
 
 
 def unambiguous_lookup(table: DataFrame, key: str, value: str) -> DataFrame:
@@ -133,6 +139,10 @@ def lookup_join(table: DataFrame, lookup: DataFrame, keys: Names, keep_misses: b
     return joined.select(*table.columns, *lookup.drop(*keys).columns)
 
 
+def _unmatched(table: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    return salted_join(table, other.select(*keys).distinct(), keys, "left_anti")
+
+
 def _covering_ranges(table: DataFrame, column: str) -> list[tuple[int, int]]:
     """Cover the values of an integer column with at most ``_SCAN_RANGES`` ranges that leave out the widest gaps."""
     least, greatest = table.agg(F.min(column), F.max(column)).first()
