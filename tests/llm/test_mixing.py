@@ -60,7 +60,7 @@ def test_only_the_seed_changes_the_draw(documents):
 
 def test_sources_without_weight_or_without_rows_are_left_out(documents):
     mixture = mix_sources(documents, {"books": 1, "code": 3, "web": 0, "absent": 9})
-    assert_rows(mixture.groupBy("source").count(), [("books", 34), ("code", 102)])
+    assert_rows(mixture.groupBy("source", "target_share").count(), [("books", 0.25, 34), ("code", 0.75, 102)])
 
 
 def test_temperature_flattens_the_natural_mixture(documents):

@@ -78,7 +78,8 @@ def mix_sources(
 
     Each source is shuffled by a hash of ``key`` and served in blocks of ``block_rows`` rows. A source with more
     rows than its share leaves the rest undrawn, and one with fewer starts again in a further ``epoch``. Also added
-    are a row's ``position``, from 0 without gaps, and its block's ``slot``, ``release`` and ``deadline``.
+    are a row's ``position``, from 0 without gaps, its block's ``slot``, ``release`` and ``deadline``, and the
+    ``target_share`` of its source.
 
     Weights count relative to each other, and ``None`` names the null source. Sources without a positive weight are
     left out, and the weights of sources without rows are ignored. Rows with equal or null keys are ordered by a
@@ -120,6 +121,7 @@ def mix_sources(
         position=(period_start + F.col("slot")) * block_rows + F.col("draw") % block_rows,
         epoch=_quotient(F.col("draw"), F.col("size")),
         **{name: period_start + F.col(name) for name in ("slot", "release", "deadline")},
+        target_share=F.try_divide("quota", F.lit(len(period))),
     )
 
 
