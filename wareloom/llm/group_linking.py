@@ -3,9 +3,10 @@
 A group is cut into blocks of bounded size, and a task holds a *tile* of one or two blocks at a time. It tests only
 pairs that it has not connected yet, and passes on at most one link per member.
 
-First every block is searched by itself, in two different cuts. That connects a large group of copies in linear
-time. Then all blocks of a group meet, except that those of its largest component need not meet each other. So no
-link is lost, and only members that really are apart cost quadratic work, which is spread over many tasks.
+A group that fills several blocks is first dealt out twice into small handfuls, each searched by itself. That connects
+a large group of copies in linear time. Then all blocks of the group meet, except that those of its largest component
+need not meet each other. So no link is lost, and only members that really are apart cost quadratic work, which is
+spread over many tasks.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,6 +27,7 @@ PairTest = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], tuple[np.ndar
 
 # In a tile of two blocks, those of the one side face those of the other. In a tile of one, all face each other.
 _FIRST_SIDE, _BOTH_SIDES, _SECOND_SIDE = -1, 0, 1
+_HANDFUL = 32
 
 
 def link_within_groups(members: DataFrame, test: PairTest, block_bytes: int, scratch: str) -> DataFrame:
@@ -41,13 +43,14 @@ def link_within_groups(members: DataFrame, test: PairTest, block_bytes: int, scr
     def block_among(count: Column, cut: Column) -> Column:
         return F.pmod(F.xxhash64("group", "id", cut), count).cast("int")
 
-    sizes = members.groupBy("group").agg(blocks_for(F.sum("bytes")).alias("blocks"))
-    large = materialize(sizes.where(F.col("blocks") > 1), scratch)
-    blocks, cut = F.coalesce("blocks", F.lit(1)), F.col("cut")
+    sizes = members.groupBy("group").agg(blocks_for(F.sum("bytes")).alias("blocks"), F.count("*").alias("members"))
+    handfuls = F.greatest("blocks", F.ceil(F.col("members") / _HANDFUL).cast("int"))
+    large = materialize(sizes.where(F.col("blocks") > 1).select("group", handfuls.alias("handfuls")), scratch)
+    parts, cut = F.coalesce("handfuls", F.lit(1)), F.col("cut")
     alone = (
         join_by_size(members, large, "group", "left")
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.least(blocks, F.lit(2)))))
-        .withColumns({"tile": F.xxhash64("group", cut, block_among(blocks, cut)), "side": F.lit(_BOTH_SIDES)})
+        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.least(parts, F.lit(2)))))
+        .withColumns({"tile": F.xxhash64("group", cut, block_among(parts, cut)), "side": F.lit(_BOTH_SIDES)})
     )
     links = _search_tiles(alone, "id", test, block_bytes)
     if large.isEmpty():
