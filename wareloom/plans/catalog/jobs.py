@@ -114,10 +114,10 @@ def four_joins(labelled: DataFrame, types: DataFrame) -> list[Output]:
     return outputs
 
 
-def by_type(products: DataFrame, types: DataFrame) -> list[Output]:
-    """The labelled products, those of one type next to each other in every file."""
-    labelled = join_by_size(products, types, "product_type_id").select("product_type_id", *LABELLED_COLUMNS)
-    return [Output("group_products", LABELLED_HEADER, labelled, grouped_by="product_type_id")]
+def by_type(labelled: DataFrame, _types: DataFrame) -> list[Output]:
+    """The products that have a label, those of one type next to each other in every file."""
+    matched = labelled.where(F.col("product_type").isNotNull()).select("product_type_id", *LABELLED_COLUMNS)
+    return [Output("group_products", LABELLED_HEADER, matched, grouped_by="product_type_id")]
 
 
 def price_sums(products: DataFrame, _types: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ JOBS = {
     "catalog_search": Job(search, (PRODUCTS,), ("prefix", "run_date"), with_prefix),
     "catalog_join": Job(join, (PRODUCTS, TYPES), condense=with_labels),
     "catalog_four_joins": Job(four_joins, (PRODUCTS, TYPES), condense=with_labels),
-    "catalog_by_type": Job(by_type, (PRODUCTS, TYPES)),
+    "catalog_by_type": Job(by_type, (PRODUCTS, TYPES), condense=with_labels),
     "type_totals": Job(totals, (PRODUCTS, TYPES), condense=price_sums),
     "above_average": Job(above_average, (PRODUCTS,), rereads=True),
     "catalog_lookup": Job(lookup, (PRODUCTS, TYPES), needs_unique_types=True),

@@ -1,7 +1,7 @@
 """The catalogue jobs as queries: each runs its job on a source folder and reads the files that it wrote back.
 
-The outer joins return the stored rows that their files were written from instead, because in those files a missing
-value looks like the text ``null``.
+The joins return the stored rows that their files were written from instead, because those files hold no type ids, and
+a missing value in them looks like the text ``null``.
 """
 
 from datetime import date
@@ -32,17 +32,17 @@ def catalog_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Label the products with their types, keeping those whose type is not listed."""
-    return _run(spark, sf_dir, "catalog_join", has_nulls=True)["main"]
+    return _run(spark, sf_dir, "catalog_join", read_back=False)["main"]
 
 
 def catalog_four_joins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the inner, left, right and full join of types and products, stacked by ``join_kind``."""
-    return union_tagged(_run(spark, sf_dir, "catalog_four_joins", has_nulls=True), "join_kind")
+    return union_tagged(_run(spark, sf_dir, "catalog_four_joins", read_back=False), "join_kind")
 
 
 def catalog_by_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the labelled products so that those of one type are adjacent."""
-    return _run(spark, sf_dir, "catalog_by_type")["main"]
+    return _run(spark, sf_dir, "catalog_by_type", read_back=False)["main"]
 
 
 def type_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,11 +92,11 @@ def nightly_catalog_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refresh_catalog(spark, InputPaths.in_folder(sf_dir), new_folder(spark, "nightly_catalog_refresh"))
 
 
-def _run(spark: SparkSession, sf_dir: str, job: str, has_nulls: bool = False) -> dict[str, DataFrame]:
+def _run(spark: SparkSession, sf_dir: str, job: str, read_back: bool = True) -> dict[str, DataFrame]:
     folder = new_folder(spark, job)
     outputs = prepare_job(spark, job, InputPaths.in_folder(sf_dir), folder, QUERY_OPTIONS, f"{folder}/work")
     written = write_outputs(spark, outputs, folder, QUERY_OPTIONS)
-    if has_nulls:
+    if not read_back:
         return {output.name: output.rows for output in outputs}
     return {
         output.name: read_written(spark, written[output.name].path, output.rows.schema, output.quoted)
