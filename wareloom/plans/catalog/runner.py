@@ -89,7 +89,7 @@ def prepare_job(
             return large.stored(work_dir, lambda rows: job.condense(rows, *sides, *settings))
         return large.stored(work_dir) if job.rereads else large.unstored()
 
-    tables = run_together(spark, load_large, *(partial(side.stored, work_dir) for side in small))
+    tables = run_together(spark, load_large, *(side.unstored for side in small))
     if job.needs_unique_types:
         _report_repeated_types(tables[job.inputs.index(TYPES)], output_dir, options.strict)
     return job.build(*tables, *settings)
