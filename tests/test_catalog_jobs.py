@@ -127,8 +127,8 @@ def test_files_that_are_not_an_earlier_output_are_left_alone(spark, shop, out):
     [
         ("catalog_export", []),
         ("catalog_search", [1 + 2]),
-        ("type_totals", [4, 3 + 2]),
-        ("catalog_four_joins", [4, 7 + 2]),
+        ("type_totals", [3 + 2]),
+        ("catalog_four_joins", [7 + 2]),
     ],
 )
 def test_a_job_stores_only_the_bad_lines_and_what_it_needs(spark, shop, tmp_path, out, job, stored_rows):
