@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wareloom.llm.arrays import offsets_of, runs, spans
+from wareloom.llm.texts import freeing_memory
 from wareloom.operators.components import connected_components, least_connected
 from wareloom.operators.joins import join_by_size
 from wareloom.workspace import materialize
@@ -96,7 +97,7 @@ def _search_tiles(tiled: DataFrame, label: str, test: PairTest, block_bytes: int
 def _search_partition(test: PairTest, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search many small tiles at once, up to ``limit`` bytes. The last tile of a batch may go on in the next."""
     unfinished = []
-    for batch in batches:
+    for batch in freeing_memory(batches):
         rows = pa.concat_batches([*unfinished, batch])
         starts = runs(rows["tile"].to_numpy())[:-1]
         for first, end in spans(offsets_of(rows["bytes"].to_numpy())[starts], limit):

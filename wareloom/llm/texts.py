@@ -23,12 +23,18 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], resul
     """Compute one value per text, from slices of about ``limit`` bytes. Only the text leaves the JVM."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in freeing_memory(batches):
             yield from map(compute, slices(batch, limit))
 
     return F.arrow_udf(over_slices, result_type)(valid_text(text))
 
 
+def freeing_memory[Batch](batches: Iterator[Batch]) -> Iterator[Batch]:
+    """Yield a task's batches, and then give Arrow's spare memory back, which the idle worker would hold on to."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def valid_text(text: Column | str) -> Column:
     """Read a null text as empty, and bytes that are not UTF-8 as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

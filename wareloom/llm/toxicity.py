@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wareloom.llm.arrays import runs, sums
 from wareloom.llm.kneser_ney import SpellingModels, count_ngrams
-from wareloom.llm.texts import MIB, Words, list_array, map_texts, slices, valid_text
+from wareloom.llm.texts import MIB, Words, freeing_memory, list_array, map_texts, slices, valid_text
 from wareloom.llm.training_samples import sample_by_class
 from wareloom.workspace import materialize, scratch_folder
 
@@ -34,7 +34,7 @@ _NEUTRAL_WORDS = 50
 # Ordinary texts lie within about this many nats per word of zero. Toxic ones spread over multiples of it, so beyond
 # it the calibration sees the logarithm of the ratio.
 _ORDINARY_RATIO = 0.03
-_SLICE_BYTES = 16 * MIB
+_SLICE_BYTES = 8 * MIB
 _VOCABULARY_BYTES = MIB
 
 
@@ -118,7 +118,7 @@ def _widespread_words(examples: DataFrame, max_words: int, longest_word: int) ->
 
 
 def _count_words(cells: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in freeing_memory(batches):
         cell_of = batch["cell"].to_numpy()
         for texts in slices(batch["text"], _SLICE_BYTES):
             words = Words.of_letters(texts)
