@@ -14,7 +14,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "16m"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def load_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,13 +23,13 @@ def load_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
+def limit_arrow_batches(spark: SparkSession, size: str = "4m") -> None:
     """Hand texts to Python in smaller batches than Spark's default, unless the session has chosen a size.
 
     Each task holds several copies of a batch outside the executor's heap.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+        spark.conf.set(_BATCH_SETTING, size)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:

@@ -107,6 +107,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents as token files, and list where each lies in them with a checksum of its ids."""
+    # The tokenizer is the whole cost here, and a larger batch has fewer distinct words for its size.
+    limit_arrow_batches(spark, "16m")
     folder = new_folder(spark, "tokens")
     write_token_files(load_corpus_table(spark, sf_dir, "documents"), folder, vocabulary_path(BYTE_VOCABULARY), END_ID)
     return read_token_documents(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
