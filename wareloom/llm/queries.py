@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareloom.llm.corpus import is_held_out, load_corpus_table, vocabulary_path
+from wareloom.llm.corpus import is_held_out, limit_arrow_batches, load_corpus_table, vocabulary_path
 from wareloom.llm.hamming_search import nearest_codes, sign_code
 from wareloom.llm.language_id import LanguageModel, fit_languages, identify_languages
 from wareloom.llm.minhash import Similarity
