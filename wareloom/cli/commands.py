@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wareloom.files import replaceable
 from wareloom.models.product_type import suggest_types
 from wareloom.models.usual_price import suggest_prices
 from wareloom.operators.bags import bag_difference
@@ -53,7 +54,7 @@ def nightly(spark: SparkSession, args: Namespace) -> DataFrame:
 def join_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     """Render every matching pair of a product and a type as one line of text."""
     lines = inner_join_lines(spark, InputPaths(args.products, args.types), args.output, args.strict)
-    lines.write.mode("overwrite").text(f"{args.output}/lines")
+    lines.write.mode("overwrite").text(replaceable(spark, f"{args.output}/lines"))
     return spark.read.schema(lines.schema).text(f"{args.output}/lines")
 
 

@@ -1,5 +1,6 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from posixpath import basename
@@ -8,6 +9,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# What Spark leaves in an output folder: parts, partition folders, checksums, and its committers' markers and drafts.
+_SPARK_OUTPUT = re.compile(r"part-\d+.*|[^=]+=.*|\..+\.crc|_SUCCESS|_temporary|__magic.*|\.spark-staging-.+")
 # The folders that this process filled and published. Besides staging folders, only these can be removed.
 _published: set[str] = set()
 
@@ -53,6 +56,17 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in map(basename, listing.splitlines()) if name.startswith(prefix))
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return a path for Spark to overwrite, after making sure that it holds nothing but an earlier output of Spark's.
+
+    A mistyped output path then fails the job and leaves the folder as it is.
+    """
+    for name in list_names(spark, path):
+        if not _SPARK_OUTPUT.fullmatch(name):
+            raise FileExistsError(f"Refusing to replace {path}: {name} is not part of an earlier output")
+    return path
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Return the size of a file, or of everything in a folder."""
     system, location = _resolve(spark, path)

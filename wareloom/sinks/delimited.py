@@ -72,7 +72,8 @@ def write_delimited(
     rows, rejected = counts.get["rows"], counts.get["rejected"]
     if quarantine:
         # With nothing to set aside, an earlier quarantine is emptied without a second scan.
-        table.where(unwritable if rejected else F.lit(False)).write.parquet(quarantine, mode="overwrite")
+        set_aside = table.where(unwritable if rejected else F.lit(False))
+        set_aside.write.parquet(files.replaceable(table.sparkSession, quarantine), mode="overwrite")
     return WrittenFiles(written, rows - rejected)
 
 
@@ -131,7 +132,7 @@ def _is_earlier_output(spark: SparkSession, path: str, header: str, written: str
 def _save_as(rows: DataFrame, options: Mapping[str, str], path: str, suffix: str, single_file: bool) -> str:
     spark, writer = rows.sparkSession, rows.write.options(**_CSV_OPTIONS, **options)
     if not single_file:
-        writer.option("extension", suffix.lstrip(".")).csv(path, mode="overwrite")
+        writer.option("extension", suffix.lstrip(".")).csv(files.replaceable(spark, path), mode="overwrite")
         return path
     with files.staging_folder(spark, dirname(path) or ".") as staging:
         writer.option("maxRecordsPerFile", 0).csv(f"{staging}/lines")

@@ -19,6 +19,7 @@ def write_table(table: DataFrame, path: str, partition_by: str | None = None, cl
     Every task writes a file for each ``partition_by`` value that it holds. Where there are many values,
     ``cluster`` first shuffles them into tasks of even size: small values share a task, a hot one gets several.
     """
+    path = files.replaceable(table.sparkSession, path)
     writer = (table.hint("rebalance", partition_by) if cluster else table).write
     writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
@@ -49,12 +50,12 @@ def empty_days(like: DataFrame, path: str, column: str, days: Iterable[date]) ->
     """Leave no rows for the given days in a table that is partitioned by date and has the columns of ``like``."""
     for folder in (f"{path}/{column}={day}" for day in days):
         if files.exists(like.sparkSession, folder):
-            like.drop(column).limit(0).write.parquet(folder, mode="overwrite")
+            like.drop(column).limit(0).write.parquet(files.replaceable(like.sparkSession, folder), mode="overwrite")
 
 
 def write_quarantine(rows: DataFrame, path: str) -> int:
     """Replace a table of rows that a job set aside. Returns their number, and logs it if there are any."""
-    written = Observation()
+    written, path = Observation(), files.replaceable(rows.sparkSession, path)
     rows.observe(written, F.count("*").alias("rows")).write.parquet(path, mode="overwrite")
     if count := written.get["rows"]:
         logger.info("Set aside %d row(s) in %s", count, path)
