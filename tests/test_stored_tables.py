@@ -17,9 +17,11 @@ from wareloom.plans.ingest.archive import SnapshotArchive
 from wareloom.plans.ingest.file_audits import resent_files
 from wareloom.plans.ingest.loads import load_clean_files, load_valid_lines
 from wareloom.plans.products.exports import export_by_type
-from wareloom.sinks import keyed_table
+from wareloom.sinks import keyed_table, releases
+from wareloom.sinks.delimited import write_delimited
 from wareloom.sinks.keyed_table import KeyedTable
 from wareloom.sinks.releases import RETENTION_SETTING, latest_release, publish, unused_releases
+from wareloom.sinks.tables import write_quarantine, write_table
 from wareloom.sources.delimited import PRODUCT_FORMAT, BadInputError, parse_lines
 from wareloom.sources.tables import literal_table
 
@@ -48,7 +50,7 @@ def test_of_two_concurrent_publishers_the_second_fails(spark, out):
             quick.manifest["by"] = "quick"
 
     assert latest_release(spark, str(out)).manifest == {"by": "quick"}
-    assert len(list(out.iterdir())) == 1
+    assert {path.name for path in out.iterdir()} == {"release-000000001", "_bookmark"}
 
 
 def test_releases_work_with_a_connector_that_has_only_the_older_interface(spark, out, request):
@@ -72,6 +74,58 @@ def test_the_highest_number_is_the_current_release_whatever_the_folder_is_called
         assert latest_release(spark, folder).manifest == {"number": number}
 
 
+def publish_several(spark, folder, count):
+    for _ in range(count):
+        with publish(spark, folder, after=latest_release(spark, folder)):
+            pass
+
+
+def test_neither_publishing_nor_reading_lists_the_releases(spark, out, monkeypatch):
+    publish_several(spark, str(out), 1)
+    list_names, listed = files.list_names, set()
+
+    def recording(spark, folder, prefix):
+        listed.add(folder)
+        return list_names(spark, folder, prefix)
+
+    monkeypatch.setattr(files, "list_names", recording)
+    publish_several(spark, str(out), 4)
+
+    assert latest_release(spark, str(out)).name == "release-000000005"
+    assert listed == {str(out / "_bookmark")}
+    assert list_names(spark, str(out / "_bookmark")) == ["release-000000005"]
+
+
+def test_a_lagging_bookmark_still_leads_to_the_current_release(spark, out, monkeypatch):
+    publish_several(spark, str(out), 2)
+    monkeypatch.setattr(releases, "_move_bookmark", lambda *_: None)
+    publish_several(spark, str(out), 3)
+
+    assert latest_release(spark, str(out)).name == "release-000000005"
+    assert unused_releases(spark, str(out)) == [str(out / "release-000000001")]
+
+
+def test_a_release_can_be_rolled_back_by_hand(spark, out, tmp_path):
+    publish_several(spark, str(out), 3)
+    (out / "release-000000003").rename(tmp_path / "withdrawn")
+    assert latest_release(spark, str(out)).name == "release-000000002"
+
+
+def test_a_slow_publisher_cannot_take_a_name_that_retention_has_freed(spark, out):
+    with pytest.raises(FileExistsError), publish(spark, str(out), after=None), settings(spark, {RETENTION_SETTING: 0}):
+        publish_several(spark, str(out), 3)
+    assert files.list_names(spark, str(out), "release-") == ["release-000000003"]
+
+
+@pytest.mark.parametrize("write", [write_table, write_quarantine, partial(write_delimited, header="id")])
+@pytest.mark.parametrize(("name", "target"), [("notes.txt", ""), ("notes.txt", "notes.txt"), (".profile", "")])
+def test_a_sink_replaces_nothing_but_an_earlier_output(spark, tmp_path, write, name, target):
+    (tmp_path / name).write_text("precious")
+    with pytest.raises(FileExistsError, match=name):
+        write(spark.range(3), str(tmp_path / target))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["precious"]
+
+
 def test_an_upsert_is_applied_once_and_does_not_disturb_a_reader(spark, sums):
     assert sums.read().isEmpty()
     sums.upsert(literal_table(spark, [(1, 1), (1, 2), (None, 5)], SUMS), "feed", 0)
@@ -99,7 +153,7 @@ def test_small_parts_are_folded_without_rewriting_a_large_one(spark, sums, monke
     assert base.name in parts and len(parts) <= 3
     assert_rows(sums.read().where("key in (7, 8)"), [(7, 13), (8, 8)])
     unused = {path.rpartition("/")[2] for path in unused_releases(spark, sums.folder)}
-    assert unused == set(files.list_names(spark, sums.folder)) - set(parts)
+    assert unused == set(files.list_names(spark, sums.folder)) - {*parts, "_bookmark"}
 
 
 def test_recent_keys_and_one_old_key_read_only_part_of_the_state(spark, sums):

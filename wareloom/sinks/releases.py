@@ -5,15 +5,20 @@ with an atomic rename, as streaming checkpoints do. The highest number is curren
 touched, so a reader is not disturbed by the next run. One that builds on others lists them as ``parts`` in its
 manifest.
 
+A bookmark spares readers a listing of all releases. It is an empty file that bears a recent release's name and is
+only ever renamed to a later one. Nothing from the bookmark on is removed, so counting on from it finds the current
+release, even if a writer stopped before it could move the bookmark.
+
 With the setting ``spark.wareloom.keepUnusedReleases``, a process keeps only that many of the releases that are no
 longer needed, and removes the older ones that it published itself. Those of earlier runs always stay.
 """
 
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from wareloom import files
@@ -22,6 +27,7 @@ RETENTION_SETTING = "spark.wareloom.keepUnusedReleases"
 
 _PREFIX = "release-"
 _MANIFEST = "_manifest.json"
+_BOOKMARK_FOLDER = "_bookmark"
 
 
 @dataclass(frozen=True)
@@ -35,11 +41,11 @@ class Release:
 
 def latest_release(spark: SparkSession, folder: str) -> Release | None:
     """Return the current release in a folder, if there is one."""
-    names = files.list_names(spark, folder, _PREFIX)
-    if not names:
+    name = _current_name(spark, folder)
+    if not name:
         return None
-    path = f"{folder}/{names[-1]}"
-    return Release(names[-1], path, json.loads(files.read_text(spark, f"{path}/{_MANIFEST}")))
+    path = f"{folder}/{name}"
+    return Release(name, path, json.loads(files.read_text(spark, f"{path}/{_MANIFEST}")))
 
 
 def unused_releases(spark: SparkSession, folder: str) -> list[str]:
@@ -47,7 +53,8 @@ def unused_releases(spark: SparkSession, folder: str) -> list[str]:
     current = latest_release(spark, folder)
     if current is None:
         return []
-    earlier = (name for name in files.list_names(spark, folder, _PREFIX) if name < current.name)
+    first_kept = min(current.name, _bookmark(spark, folder) or current.name)
+    earlier = (name for name in files.list_names(spark, folder, _PREFIX) if name < first_kept)
     return [f"{folder}/{name}" for name in earlier if name not in current.manifest.get("parts", ())]
 
 
@@ -57,17 +64,48 @@ def publish(spark: SparkSession, folder: str, after: Release | None) -> Iterator
 
     Publishing fails if another writer has added a release meanwhile.
     """
-    number = int(after.name.removeprefix(_PREFIX)) + 1 if after else 1
-    name = f"{_PREFIX}{number:09d}"
+    name = _successor(after.name if after else "")
     with files.staging_folder(spark, folder) as staging:
         draft = Release(name, staging)
         yield draft
         files.write_text(spark, f"{staging}/{_MANIFEST}", json.dumps(draft.manifest, indent=2))
-        keep = spark.conf.get(RETENTION_SETTING, None)
         # Where releases are removed, a free name does not prove that nobody has gone further.
-        if keep and max(files.list_names(spark, folder, _PREFIX), default=name) > name:
+        if _current_name(spark, folder) > name:
             raise FileExistsError(f"A later release than {name} already exists in {folder}")
         files.publish_folder(spark, staging, f"{folder}/{name}")
-    if keep:
+    _move_bookmark(spark, folder, name)
+    if keep := spark.conf.get(RETENTION_SETTING, None):
         for path in unused_releases(spark, folder)[::-1][int(keep) :]:
             files.withdraw_folder(spark, path)
+
+
+def _successor(name: str) -> str:
+    return f"{_PREFIX}{int(name.removeprefix(_PREFIX) or 0) + 1:09d}"
+
+
+def _greatest_name(spark: SparkSession, folder: str) -> str:
+    return max(files.list_names(spark, folder, _PREFIX), default="")
+
+
+def _bookmark(spark: SparkSession, folder: str) -> str:
+    return _greatest_name(spark, f"{folder}/{_BOOKMARK_FOLDER}")
+
+
+def _current_name(spark: SparkSession, folder: str) -> str:
+    """Return the name of the current release, empty if there is none. Without a valid bookmark all are listed."""
+    name = _bookmark(spark, folder)
+    if not name or not files.exists(spark, f"{folder}/{name}"):
+        return _greatest_name(spark, folder)
+    while files.exists(spark, f"{folder}/{_successor(name)}"):
+        name = _successor(name)
+    return name
+
+
+def _move_bookmark(spark: SparkSession, folder: str, name: str) -> None:
+    """Move the bookmark on to a published release. If another writer gets in the way, it only lags behind."""
+    old, place = _bookmark(spark, folder), f"{folder}/{_BOOKMARK_FOLDER}"
+    with suppress(Py4JJavaError, OSError):
+        if not old:
+            files.write_text(spark, f"{place}/{name}", "")
+        elif old < name:
+            files.rename(spark, f"{place}/{old}", f"{place}/{name}")
