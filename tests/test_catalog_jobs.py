@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.shop import NEWER_PRODUCTS, PRODUCT_HEADER, PRODUCTS, TYPE_HEADER, TYPES, write_file
-from tests.support import Stop, assert_rows, file_lines
+from tests.support import Stop, assert_rows, file_lines, final_plan
 from wareloom.plans.catalog import inputs, nightly, runner
 from wareloom.plans.catalog.inputs import InputPaths
 from wareloom.plans.catalog.jobs import JOBS, JobOptions
@@ -277,3 +277,22 @@ def test_the_nightly_run_publishes_all_outputs_or_none(spark, shop, out, monkeyp
     assert sizes == {"catalog": 12, "high_priced": 3, "low_priced": 9, "summary": 4}
     assert (3, "electric", 7, 4680, 3, 3) in summary.collect()
     assert_rows(nightly.refresh_catalog(spark, shop, str(out)), summary)
+
+
+def test_the_nightly_summary_scans_the_catalogue_once(spark, shop, out, monkeypatch):
+    write_table, plans = nightly.write_table, []
+
+    def recording(table, path):
+        if path.endswith("summary"):
+            plans.append(final_plan(table))
+        return write_table(table, path)
+
+    monkeypatch.setattr(nightly, "write_table", recording)
+    nightly.refresh_catalog(spark, shop, str(out))
+
+    assert [plan.count("FileScan") for plan in plans] == [1]
+
+
+def test_a_nightly_run_without_products_publishes_an_empty_summary(spark, shop, tmp_path, out):
+    empty = write_file(tmp_path / "snapshot-20250101.csv", PRODUCT_HEADER, [])
+    assert nightly.refresh_catalog(spark, InputPaths(types=shop.types, snapshots=[empty]), str(out)).collect() == []

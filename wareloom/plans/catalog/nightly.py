@@ -1,6 +1,6 @@
 """The nightly run from raw snapshot files to a published catalogue."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom.functions.numbers import mean_ceiling
@@ -31,27 +31,24 @@ def refresh_catalog(
             lambda: materialize(type_labels(types.unstored()), scratch),
         )
         labelled = join_by_size(merged, labels, "product_type_id", "left").select(*merged.columns, "product_type")
-        catalog = write_table(labelled, f"{draft.path}/catalog")
+        prices = Observation()
+        catalog = write_table(labelled.observe(prices, mean_ceiling("price").alias("mean")), f"{draft.path}/catalog")
         derived = {
             "high_priced": catalog.where(F.col("price") > price_limit),
             "low_priced": catalog.where(F.col("price") <= price_limit),
-            "summary": summarize_types(catalog, price_limit),
+            "summary": summarize_types(catalog, price_limit, prices.get["mean"]),
         }
         run_concurrently(spark, lambda name: write_table(derived[name], f"{draft.path}/{name}"), derived)
         draft.manifest.update(tables=["catalog", *derived], price_limit=price_limit)
     return spark.read.schema(derived["summary"].schema).parquet(f"{output_dir}/{draft.name}/summary")
 
 
-def summarize_types(catalog: DataFrame, price_limit: int) -> DataFrame:
+def summarize_types(catalog: DataFrame, price_limit: int, mean_price: int | None) -> DataFrame:
     """Count and total each type's products, and count those over the limit and those reaching the overall mean."""
     price = F.col("price")
-    return (
-        catalog.withColumn("reaches_mean", price >= catalog.agg(mean_ceiling(price)).scalar())
-        .groupBy("product_type_id", "product_type")
-        .agg(
-            F.count("*").alias("product_count"),
-            F.sum(price).alias("total_price"),
-            F.count_if(price > price_limit).alias("high_count"),
-            F.count_if("reaches_mean").alias("above_average_count"),
-        )
+    return catalog.groupBy("product_type_id", "product_type").agg(
+        F.count("*").alias("product_count"),
+        F.sum(price).alias("total_price"),
+        F.count_if(price > price_limit).alias("high_count"),
+        F.count_if(price >= F.lit(mean_price)).alias("above_average_count"),
     )
