@@ -10,12 +10,14 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, with_clashing_columns
 from tests.support import assert_rows, settings
 from wareloom.llm.corpus import vocabulary_path
 from wareloom.llm.queries import BYTE_VOCABULARY, token_file_contents
+from wareloom.llm.texts import joined
 from wareloom.llm.token_files import TokenFile, read_token_documents, write_token_files
 from wareloom.llm.tokenizing import TextEncoder
 
@@ -73,6 +75,29 @@ def test_documents_and_sequences_come_back_in_order(spark, out, end_id, id_type)
     assert all(s.end_mask.true_count == len(s.doc_ids) for s in sequences)
 
 
+@pytest.mark.parametrize(("sizes", "expected"), [([], []), ([1, 2, 1, 1], [4, 1]), ([9, 1, 0, 2, 5], [9, 3, 5])])
+def test_small_batches_are_joined_in_order(sizes, expected):
+    numbers = np.arange(sum(sizes), dtype=np.int8)
+    batches = [pa.record_batch({"n": part}) for part in np.split(numbers, list(accumulate(sizes)))[:-1]]
+
+    result = list(joined(iter(batches), 4))
+
+    assert [batch.num_rows for batch in result] == expected
+    assert [number for batch in result for number in batch["n"].to_pylist()] == numbers.tolist()
+
+
+def test_a_file_goes_on_from_one_slice_of_texts_to_the_next(spark, out):
+    word, repeats = " international", 500_000
+    documents = spark.range(3).select(F.col("id").alias("doc_id"), F.repeat(F.lit(word), repeats).alias("text"))
+    ids = np.array([*library_encoder()(word) * repeats, 2], "<u4")
+
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        write_token_files(documents, str(out), vocabulary_path(BYTE_VOCABULARY), 2)
+
+    stored = read_token_documents(spark, str(out)).select("doc_id", "start", F.crc32("ids"))
+    assert_rows(stored, [(doc_id, doc_id * len(ids), zlib.crc32(ids)) for doc_id in range(3)])
+
+
 def test_random_access_copies_nothing(spark, out):
     write_token_files(documents_of(spark, [(1, "a b " * 400_000)]), str(out), vocabulary_path(BYTE_VOCABULARY), 2)
     allocated = pa.total_allocated_bytes()

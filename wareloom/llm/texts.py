@@ -35,6 +35,19 @@ def freeing_memory[Batch](batches: Iterator[Batch]) -> Iterator[Batch]:
     pa.default_memory_pool().release_unused()
 
 
+def joined(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches into ones of at most ``limit`` bytes. A larger batch stays as it is."""
+    waiting, size = [], 0
+    for batch in batches:
+        if waiting and size + batch.nbytes > limit:
+            full, waiting, size = pa.concat_batches(waiting), [], 0
+            yield full
+        waiting.append(batch)
+        size += batch.nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def valid_text(text: Column | str) -> Column:
     """Read a null text as empty, and bytes that are not UTF-8 as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

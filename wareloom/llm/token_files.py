@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wareloom import files
 from wareloom.llm.part_files import data_folder, open_file, read_manifest, write_parts
-from wareloom.llm.texts import MIB, binary_array, list_array, slices, valid_text
+from wareloom.llm.texts import MIB, binary_array, joined, list_array, slices, valid_text
 from wareloom.llm.tokenizing import TextEncoder
 
 SEQUENCE_LENGTH = 2048
@@ -157,7 +157,8 @@ class _Tokens:
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: TextEncoder) -> Iterator[tuple[pa.Array, pa.ListArray]]:
-    for batch in batches:
+    # The tokenizer is the whole cost, and a larger slice has fewer distinct words for its size.
+    for batch in joined(batches, _SLICE_BYTES):
         doc_ids = batch["id"]
         for texts in slices(batch["text"], _SLICE_BYTES):
             yield doc_ids[: len(texts)], encoder.encode(texts)
