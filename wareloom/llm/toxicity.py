@@ -34,6 +34,8 @@ _NEUTRAL_WORDS = 50
 # Ordinary texts lie within about this many nats per word of zero. Toxic ones spread over multiples of it, so beyond
 # it the calibration sees the logarithm of the ratio.
 _ORDINARY_RATIO = 0.03
+# A handful of examples can tilt the calibration the wrong way. A higher ratio must still give a higher score.
+_LEAST_SLOPE = 0.1
 _SLICE_BYTES = 8 * MIB
 _VOCABULARY_BYTES = MIB
 
@@ -183,7 +185,7 @@ def _fit_line(ratios: np.ndarray, outcomes: np.ndarray, class_sizes: np.ndarray)
         chances = _logistic(inputs @ line)
         curvature = (inputs.T * weights * chances * (1 - chances)) @ inputs + 1e-3 * np.eye(2)
         line += np.clip(np.linalg.solve(curvature, inputs.T @ (weights * (targets - chances))), -1, 1)
-    return float(line[0] / ratios.std()), float(line[1])
+    return max(float(line[0] / ratios.std()), _LEAST_SLOPE), float(line[1])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
