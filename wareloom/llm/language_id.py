@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wareloom.llm.arrays import offsets_of, ranges, sums
 from wareloom.llm.texts import MIB, Words, code_points, distinct, map_texts, slices, valid_text
-from wareloom.llm.training_samples import sample_by_class
+from wareloom.llm.training_samples import releasing_memory, sample_by_class
 
 UNDETERMINED = "und"
 # By default a prediction is rejected if it is likelier to be wrong than right.
@@ -78,6 +78,7 @@ class LanguageModel:
         return totals if is_narrower else totals @ self.output, lengths
 
 
+@releasing_memory()
 def fit_languages(
     documents: DataFrame,
     max_sample_bytes: int = 8 * MIB,
@@ -140,7 +141,11 @@ class _Passages:
 
     def __init__(self, words: Words, labels: np.ndarray, bucket_count: int):
         self.words, self.labels = words, labels
-        self.buckets, self.bucket_offsets = _subwords(words.vocabulary, bucket_count)
+        # Hashing needs many times the memory of its result, so it takes the vocabulary in slices.
+        hashed = [_subwords(some, bucket_count) for some in slices(words.vocabulary, _VOCABULARY_BYTES)]
+        self.buckets = np.concatenate([np.zeros(0, np.int32), *(buckets for buckets, _ in hashed)])
+        sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(offsets) for _, offsets in hashed)])
+        self.bucket_offsets = offsets_of(sizes)
         self.rank_in_language = np.arange(len(labels)) - np.searchsorted(labels, labels)
 
     def batches(self, is_used: np.ndarray, longest: int, count: int, chance: np.random.Generator) -> Iterator[_Batch]:

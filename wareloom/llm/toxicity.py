@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wareloom.llm.arrays import runs, sums
 from wareloom.llm.kneser_ney import SpellingModels, count_ngrams
 from wareloom.llm.texts import MIB, Words, freeing_memory, list_array, map_texts, slices, valid_text
-from wareloom.llm.training_samples import sample_by_class
+from wareloom.llm.training_samples import releasing_memory, sample_by_class
 from wareloom.workspace import materialize, scratch_folder
 
 THRESHOLD = 0.7
@@ -59,6 +59,7 @@ class ToxicityModel:
         return map_texts(text, compute, "double", _SLICE_BYTES)
 
 
+@releasing_memory()
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,

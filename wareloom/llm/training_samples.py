@@ -1,5 +1,12 @@
-"""Drawing the bounded samples of labelled rows on which classifiers are fitted."""
+"""Drawing the bounded samples of labelled rows on which classifiers are fitted, and cleaning up after a fit."""
 
+import ctypes
+import gc
+import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,3 +36,19 @@ def sample_by_class(examples: DataFrame, size: Column, budget: int) -> DataFrame
     )
     before = F.sum("size").over(Window.partitionBy("label").orderBy("lot")) - F.col("size")
     return drawn.withColumn("before", before).where(F.col("before") < share).select("label", "item")
+
+
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Give unused memory back to the system before and after a fit, so that the peaks of several do not add up."""
+    _release_unused()
+    yield
+    _release_unused()
+
+
+def _release_unused() -> None:
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    # The GNU C library keeps freed arrays of up to 32 MiB for the life of the process unless it is asked for them.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
