@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareloom import files
+from wareloom.operators.hot_keys import in_one_shuffle
 from wareloom.operators.joins import matching_rows
+from wareloom.operators.skew import shuffle_tasks
 from wareloom.sinks.releases import Release, latest_release, publish
 from wareloom.sources.tables import scan_folders
 
@@ -40,7 +42,7 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """Return the current rows that match ``wanted`` on its columns, which must be among the keys."""
-        return self._merged(self.lookup_unmerged(wanted))
+        return self.merge(self.lookup_unmerged(wanted), self.keys)
 
     def lookup_unmerged(self, wanted: DataFrame) -> DataFrame:
         """Return the matching rows of all parts, which saves a shuffle if the caller merges them anyway."""
@@ -51,15 +53,20 @@ class KeyedTable:
         """Tell whether a source, such as a stream, has been applied up to a position, such as a batch id."""
         return _has_reached(self._latest(), source, position)
 
-    def upsert(self, rows: DataFrame, source: str, position: int = 0, unique: bool = False) -> None:
+    def upsert(
+        self, rows: DataFrame, source: str, position: int = 0, unique: bool = False, ordered: bool = False
+    ) -> None:
         """Merge rows into the table, unless their source has already been applied up to their position.
 
-        ``unique`` promises that no key occurs twice in ``rows``, which saves a shuffle.
+        ``unique`` promises that no key occurs twice in ``rows``, which saves the merge. Such rows are stored as they
+        are if they are also ``ordered``, in long runs that are sorted by key. All others are counted before they are
+        sorted, so any that are costly to compute should be materialized first.
         """
         current = self._latest()
         if not _has_reached(current, source, position):
-            part = self._sorted(rows if unique else self._merged(rows))
-            self._add_part(current, part.write.parquet, {source: position}, unique=True)
+            if not (unique and ordered):
+                rows = self._sorted(self._spread(rows) if unique else self._merged(rows))
+            self._add_part(current, rows.write.parquet, {source: position}, unique=True)
 
     def upsert_each(self, rows: DataFrame, column: str, fingerprints: Mapping[str, int]) -> None:
         """Apply a backlog as one upsert per source, in the order given, but in a single scan and with no shuffle.
@@ -120,7 +127,16 @@ class KeyedTable:
         return scan_folders(self.spark, [f"{self.folder}/{name}/rows" for name in parts], self.schema)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows, self.keys)
+        """Merge rows by key. Many rows get more tasks, not larger ones."""
+        return in_one_shuffle(rows, self.keys, lambda part: self.merge(part, self.keys))
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Cut many rows with unique keys into ranges that are small enough for one task to sort.
+
+        A scan's own tasks are sized by compressed bytes, so one of them may hold many millions of narrow rows.
+        """
+        tasks = shuffle_tasks(self.spark, rows.count())
+        return rows.repartitionByRange(tasks, *self.keys) if tasks else rows
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         """Sort each file by key, so that a lookup can skip all pages but those near its keys."""

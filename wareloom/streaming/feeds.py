@@ -43,7 +43,7 @@ class UserPriceHours(UpsertJob):
             shares = unseen.groupBy(*self.totals.keys).agg(
                 F.count("*").alias("record_count"), F.sum("price").alias("total_price")
             )
-            self.totals.upsert(shares, STREAM, batch_id, unique=True)
+            self.totals.upsert(materialize(shares, scratch), STREAM, batch_id, unique=True)
             self.seen.upsert(records.select("record_id"), STREAM, batch_id, unique=True)
 
     def read(self) -> DataFrame:
@@ -78,7 +78,8 @@ class VoteCounts(UpsertJob):
             arrived = valid_votes(parsed)
             before = self.votes.lookup(arrived.select("vote_id"))
             after = latest_deliveries(arrived.unionByName(before))
-            self.counts.upsert(_tallied(after, 1).unionByName(_tallied(before, -1)), STREAM, batch_id)
+            changes = sum_per_key(_tallied(after, 1).unionByName(_tallied(before, -1)), self.counts.keys)
+            self.counts.upsert(materialize(changes, scratch), STREAM, batch_id, unique=True)
             self.votes.upsert(arrived, STREAM, batch_id)
 
     def read(self) -> DataFrame:

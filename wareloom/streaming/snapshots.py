@@ -78,7 +78,8 @@ class TypeTotals(UpsertJob):
             # Spark saves the aggregation's state only while a batch is being read, even a replayed one.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            self.totals.upsert(batch, STREAM, batch_id, unique=True)
+            with scratch_folder(self.spark) as scratch:
+                self.totals.upsert(materialize(batch, scratch), STREAM, batch_id, unique=True)
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -109,13 +110,13 @@ class PriceChanges(UpsertJob):
         stored = self.prices.lookup_unmerged(arrived.select("product_id"))
         known = union_all([arrived, stored.withColumn("stored_price", F.col("price"))], fill_missing=True)
         with scratch_folder(self.spark) as scratch:
-            revised = materialize(in_one_shuffle(known, "product_id", _revisions), scratch)
+            revised = materialize(in_one_shuffle(known, "product_id", _revisions, by_range=True), scratch)
             entries = revised.where("entry_changed").select(
                 *DAILY_KEY, "entry.*", F.lit(batch_id).cast("bigint").alias("revision")
             )
             prices = revised.where("price_changed").select(*DAILY_KEY, "price")
-            self.log.upsert(entries, STREAM, batch_id, unique=True)
-            self.prices.upsert(prices, STREAM, batch_id, unique=True)
+            self.log.upsert(entries, STREAM, batch_id, unique=True, ordered=True)
+            self.prices.upsert(prices, STREAM, batch_id, unique=True, ordered=True)
 
     def read(self) -> DataFrame:
         return self.log.read().where(F.col("previous_date").isNotNull()).drop("revision")
@@ -154,6 +155,8 @@ def _revisions(known: DataFrame) -> DataFrame:
             (~F.col("entry").eqNullSafe(F.col("stored_entry"))).alias("entry_changed"),
         )
         .where(F.col("price_changed") | F.col("entry_changed"))
+        # The window leaves the rows in this order, so Spark does not sort them again.
+        .sortWithinPartitions(*DAILY_KEY)
     )
 
 
